@@ -2,4 +2,13 @@
 
 They fix the parameters of the analyses and jobs. Whatever they write goes to scratch tables and folders that last
 as long as the application, so running one never changes the data; call ``uncrate.jobs`` to write for good.
+
+Where SQL can state a query's result, a ``.sql`` file in this package does so for DuckDB, as an independent check.
 """
+
+from importlib import resources
+
+
+def duckdb_sql(name: str) -> str:
+    """The DuckDB statement of a query, over views that are named after the tables."""
+    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

@@ -25,7 +25,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
     The settings only affect speed and memory: every job gives the same rows in any session.
     """
-    builder = SparkSession.builder.appName("uncrate").config(map=dict(settings or {}))
+    # Recording where each column expression was written takes longer than building it.
+    builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    builder = builder.appName("uncrate").config(map=dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     for key, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(key, None) is None:

@@ -45,5 +45,5 @@ def finish_feed(spark: SparkSession, feed: Feed, target: Target) -> DataFrame:
     while n_emitted < feed.length:
         query = start_feed(spark, feed, at_once)
         query.awaitTermination()
-        n_emitted = json.loads(query.lastProgress.sources[0].endOffset)["offset"]
+        n_emitted = json.loads(query.lastProgress.json)["sources"][0]["endOffset"]["offset"]
     return read_output(spark, target.folder, TRANSACTION_SCHEMA)
