@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from tests import awkward
+from tests import awkward, brute_force
+from tests.builders import write_tree
 from uncrate.operators.members import PIECE_SETTING
 from uncrate.operators.skew import BROADCAST_SETTING
 from uncrate.plans.data import SCHEMAS
@@ -90,3 +91,18 @@ def data_dir(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFa
         both = pa.concat_tables([sample, pa.Table.from_pylist(odd_rows, sample.schema)])
         pq.write_table(both, folder / f"{name}.parquet", row_group_size=1000)
     return str(folder)
+
+
+def _tree(data_dir: str, name: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    files = {file.path: file.content for file in brute_force.table(data_dir, name)}
+    return write_tree(tmp_path_factory.mktemp(name), files)
+
+
+@pytest.fixture(scope="session")
+def image_tree(data_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return _tree(data_dir, "imaging_files", tmp_path_factory)
+
+
+@pytest.fixture(scope="session")
+def text_tree(data_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return _tree(data_dir, "text_archives", tmp_path_factory)

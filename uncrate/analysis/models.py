@@ -62,7 +62,8 @@ def impute_body_regions(catalog: DataFrame) -> DataFrame:
         n_held_out=F.count_if(is_held_out),
         accuracy=F.avg(F.when(is_held_out, F.col("predicted").eqNullSafe(F.col("label")).cast("double"))),
     )
-    logger.info("Body region accuracy on %(n_held_out)d held-out series: %(accuracy)s", result.metrics)
+    if result.metrics["n_held_out"]:
+        logger.info("Body region accuracy on %(n_held_out)d held-out series: %(accuracy).3f", result.metrics)
     return result.frame
 
 

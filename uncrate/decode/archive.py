@@ -28,6 +28,9 @@ _FORMAT_ERRORS = (
     zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error,
     EOFError, NotImplementedError, OverflowError, ValueError,
 )
+# The bzip2 module is alone in reporting corrupt data as an OSError, with this message.
+_CORRUPT_BZIP2 = "Invalid data stream"
+
 _BATCH_BYTES = 16 << 20
 _BATCH_ROWS = 4096
 
@@ -101,12 +104,14 @@ class Member(NamedTuple):
         info = zipfile.ZipInfo(entry.name)
         info.compress_type, info.CRC = entry.method, entry.crc
         info.compress_size, info.file_size = entry.packed_size, entry.size
-        # The bzip2 module is alone in reporting corrupt data as an OSError.
-        errors = (*_FORMAT_ERRORS, OSError) if entry.method == zipfile.ZIP_BZIP2 else _FORMAT_ERRORS
         try:
             seek_packed_bytes(self.stream, entry)
             yield zipfile.ZipExtFile(self.stream, "r", info)
-        except errors as error:
+        except _FORMAT_ERRORS as error:
+            raise DamagedInput(BAD_MEMBER, error) from error
+        except OSError as error:
+            if str(error) != _CORRUPT_BZIP2:
+                raise
             raise DamagedInput(BAD_MEMBER, error) from error
 
     def read(self) -> bytes:

@@ -34,10 +34,13 @@ def resolve(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def open_file(uri: str) -> BinaryIO:
-    """Open a file for buffered, seekable reading."""
+    """Open a file for seekable reading; a small one is fetched in a single request."""
     filesystem, path = resolve(uri)
     source = filesystem.open_input_file(path)
-    return io.BufferedReader(source, min(_READ_AHEAD, source.size() + 1))
+    if source.size() > _READ_AHEAD:
+        return io.BufferedReader(source, _READ_AHEAD)
+    with source:
+        return io.BytesIO(source.read())
 
 
 def publish_file(uri: str, content: bytes) -> None:

@@ -16,9 +16,10 @@ from uncrate.filesystem import literal, qualify
 
 logger = logging.getLogger(__name__)
 
-# Spark's defaults trim spaces, treat backslashes as escapes and rewrite line breaks inside quotes.
+# Spark's defaults trim spaces, treat backslashes and NULs as escapes and rewrite line breaks inside quotes.
 _LOSSLESS_CSV = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
