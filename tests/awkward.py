@@ -26,11 +26,15 @@ def later(**amount) -> dt.datetime:
 
 
 def _file_rows(files: dict[str, bytes]) -> list[tuple]:
-    return [(path, later(days=number % 3), len(content), content) for number, (path, content) in enumerate(files.items())]
+    return [
+        (path, later(days=number % 3), len(content), content) for number, (path, content) in enumerate(files.items())
+    ]
 
 
 def imaging_files() -> list[tuple]:
-    nested = {"00081140": ("SQ", [{"00100010": ("PN", "Inner^Ida"), "00081140": ("SQ", [{}, {"00081155": ("UI", "1")}])}])}
+    nested = {
+        "00081140": ("SQ", [{"00100010": ("PN", "Inner^Ida"), "00081140": ("SQ", [{}, {"00081155": ("UI", "1")}])}])
+    }
     wordy = {"00080005": ("CS", "ISO_IR 192"), "00204000": ("LT", ' a,"b"\\c\r\nd\ne 画'), "00100010": ("PN", "=山^川")}
     mixed = [
         ("dir/", b""),
@@ -69,7 +73,7 @@ def imaging_files() -> list[tuple]:
         "odd/.trash/hidden.zip": series_archive(925, 1),
         "odd/empty.zip": b"",
         "odd\U0001f600.zip": series_archive(926, 1),
-        "odd￠.zip": series_archive(927, 1),
+        "odd\uffe0.zip": series_archive(927, 1),
     })
 
 
@@ -88,7 +92,10 @@ def text_archives() -> list[tuple]:
     )
     return _file_rows({
         "odd/lines.zip": archive(
-            ("log.txt", b"\xef\xbb\xbfFAILED first\r\n\xff bad\ntimeout\n\nlone\rreturn\r\r\n\xff failed\nlast TimeOut\r"),
+            (
+                "log.txt",
+                b"\xef\xbb\xbfFAILED first\r\n\xff bad\ntimeout\n\nlone\rreturn\r\r\n\xff failed\nlast TimeOut\r"
+            ),
             ("log.txt", "faİled\nfailed failed \x85\x0b\x00\n".encode()),
             ("empty.txt", b""),
             ("dir/", b""),
@@ -115,7 +122,9 @@ def text_archives() -> list[tuple]:
 
 def archive_deliveries() -> list[tuple]:
     first = archive(("a.dcm", image(931)), ("b.dcm", image(932)), ("n.txt", b"1"))
-    second = archive(("a.dcm", image(931)), ("a.dcm", image(933)), ("a.dcm", image(934)), ("c.dcm", b"junk"), bad_crc=[3])
+    second = archive(
+        ("a.dcm", image(931)), ("a.dcm", image(933)), ("a.dcm", image(934)), ("c.dcm", b"junk"), bad_crc=[3]
+    )
     versions = [
         (9001, "odd/story.zip", 2, second),
         (9002, "odd/story.zip", 1, first),
@@ -137,8 +146,9 @@ def _unusable_headers() -> list[str | None]:
     good = meta({tags.SERIES_UID: "odd.never", "hash": "never"})
     return [
         None, "", " ", "null", "[]", "7", '"text"', good[:-1], good + " x", good + good, good + "]", f"{good},{good}",
-        "﻿" + good, '{"hash":"a","hash":"b"}', '{"00080060":{"vr":"CS","vr":"CS"}}', '{"hash":"a",}',
-        '{"00180050":{"vr":"DS","Value":[NaN]}}', "{'hash': True}", "{'hash': 'cut", "{'hash': 'a'} x", "{'hash': '\\q'}",
+        "\ufeff" + good, '{"hash":"a","hash":"b"}', '{"00080060":{"vr":"CS","vr":"CS"}}', '{"hash":"a",}',
+        '{"00180050":{"vr":"DS","Value":[NaN]}}', "{'hash': True}", "{'hash': 'cut", "{'hash': 'a'} x",
+        "{'hash': '\\q'}",
         repr(document({tags.IMAGE_COMMENTS: "it's \"None\" \\x \x07\x85 \U000e0001\né", tags.CT_DOSE_INDEX: [None]})),
         repr(document({tags.IMAGE_COMMENTS: "it's", "hash": "da39a3ee5e6b4b0d3255bfef95601890afd80709"})),
         repr(document({tags.PATIENT_NAME: {"vr": "PN", "Value": [{"Alphabetic": "O'Madeup"}]}, "hash": "real"})),
@@ -152,12 +162,29 @@ def _oddly_typed_headers() -> list[str]:
         deep = {"0040A730": (deep, {})}
     return [
         "{}",
-        " \n" + meta({tags.MODALITY: 7, tags.SLICE_THICKNESS: "1.5", tags.INSTANCE_NUMBER: 3.0, tags.STUDY_DATE: "00000101"}) + "\n",
+        " \n" + meta(
+            {tags.MODALITY: 7, tags.SLICE_THICKNESS: "1.5", tags.INSTANCE_NUMBER: 3.0, tags.STUDY_DATE: "00000101"}
+        ) + "\n",
         meta({tags.MODALITY: "", tags.SLICE_THICKNESS: True, tags.INSTANCE_NUMBER: 2.5, tags.STUDY_DATE: "20230229"}),
-        meta({tags.MODALITY: " çt\t", tags.INSTANCE_NUMBER: 2**63 - 1, tags.STUDY_DATE: "20240229\n", tags.ECHO_TIME: False}),
-        meta({tags.INSTANCE_NUMBER: 2**63, tags.STUDY_DATE: "15821010", tags.IMAGE_TYPE: ["A", 1, None], tags.ECHO_TIME: 0}),
+        meta(
+            {
+                tags.MODALITY: " çt\t", tags.INSTANCE_NUMBER: 2**63 - 1, tags.STUDY_DATE: "20240229\n",
+                tags.ECHO_TIME: False
+            }
+        ),
+        meta(
+            {
+                tags.INSTANCE_NUMBER: 2**63, tags.STUDY_DATE: "15821010", tags.IMAGE_TYPE: ["A", 1, None],
+                tags.ECHO_TIME: 0
+            }
+        ),
         meta({tags.INSTANCE_NUMBER: 1e-30, tags.PIXEL_SPACING: [1, "2", None, True, 0.5], tags.IMAGE_TYPE: []}),
-        meta({tags.INSTANCE_NUMBER: True, tags.PATIENT_ID: [None], tags.IDENTITY_REMOVED: " yes", tags.BIRTH_DATE: "x", "hash": 5}),
+        meta(
+            {
+                tags.INSTANCE_NUMBER: True, tags.PATIENT_ID: [None], tags.IDENTITY_REMOVED: " yes",
+                tags.BIRTH_DATE: "x", "hash": 5
+            }
+        ),
         '{"00200013":{"vr":"IS","Value":[1e3]},"\\u00300081155":{"vr":"UI","Value":["odd.\\u0065scaped"]}}',
         meta(deep),
         meta({"00091001": ({tags.MODALITY: "CT", tags.PATIENT_ID: "in"},), tags.PATIENT_NAME: {"vr": "PN"}}),
@@ -205,7 +232,9 @@ def _overlapping_archives() -> list[tuple[str, str]]:
 def image_catalog() -> list[tuple]:
     headers = [*_unusable_headers(), *_oddly_typed_headers(), *_series_and_studies(), *_derived_images()]
     loads = [(f"odd/all.zip::{number}.dcm", text) for number, text in enumerate(headers)] + _overlapping_archives()
-    loads += [(path, "{}") for path in ("", "::", "odd/x.zip::", "odd/x.zip:::a::b", "odd/tiny.zip::kept.dcm", "odd/gone.zip")]
+    loads += [
+        (path, "{}") for path in ("", "::", "odd/x.zip::", "odd/x.zip:::a::b", "odd/tiny.zip::kept.dcm", "odd/gone.zip")
+    ]
     loads += [(f"odd/{name}.zip::a.dcm", "{}") for name in ("story", "gone", "emptied", "never", "nothing", "mixed")]
     collections = itertools.cycle(["odd", None, ""])
     rows = [(-number, path, text, next(collections), NOON) for number, (path, text) in enumerate(loads)]
@@ -224,7 +253,8 @@ def image_catalog() -> list[tuple]:
     def tied(first: str, region: str, dose: float) -> str:
         return meta({
             "00080001": first, tags.SERIES_UID: "odd.tied", tags.INSTANCE_UID: "odd.tied.1", tags.BODY_REGION: region,
-            tags.TUBE_VOLTAGE: 1, tags.TUBE_CURRENT: 1, tags.CT_DOSE_INDEX: dose, tags.MANUFACTURER: region, "hash": region,
+            tags.TUBE_VOLTAGE: 1, tags.TUBE_CURRENT: 1, tags.CT_DOSE_INDEX: dose, tags.MANUFACTURER: region,
+            "hash": region,
         })
 
     ties = [(tied("a", "SPINE", 9), "z"), (tied("b", "HEAD", 1), None), (tied("b", "HEAD", 1), "odd"), (None, "z")]
@@ -234,21 +264,28 @@ def image_catalog() -> list[tuple]:
 
 
 def store_listing() -> list[tuple]:
-    lengths = {"odd/x.zip": 1, "odd/a/b/c/d.zip": 2**40, "odd/b.zip": 2**40, "odd/c.zip": 4, "odd/C.ZIP": 9, "odd/.h/e.zip": 9}
+    lengths = {
+        "odd/x.zip": 1, "odd/a/b/c/d.zip": 2**40, "odd/b.zip": 2**40, "odd/c.zip": 4, "odd/C.ZIP": 9, "odd/.h/e.zip": 9
+    }
     return [(path, NOON, length) for path, length in {**lengths, "odd/all.zip": 0, "odd": 3, "odd.zip": 5}.items()]
 
 
 def card_transactions() -> list[tuple]:
     sound = ["odd-twice", "7", "10.5", "2024-02-29", "Madeup & Co", "approved"]
     variants = [
-        ["", " padded ", "﻿mark", "#comment"],
+        ["", " padded ", "\ufeffmark", "#comment"],
         ["0", "2000", "2001", "0" * 50 + "7", " 7 ", "+7", "7\n", "٧", "9" * 30, None],
         ["0.0", "0.1", "10000", "10000.1", "0" * 50 + "1.5", "1.", ".5", "1.50", "1e2", "\t1.0", "9" * 50, ""],
-        ["1999-12-31", "2025-01-01", "2025-01-02", "2023-02-29", "0000-01-01", "0001-01-01", "2024-2-9", " 2024-01-01 "],
+        [
+            "1999-12-31", "2025-01-01", "2025-01-02", "2023-02-29", "0000-01-01", "0001-01-01", "2024-2-9",
+            " 2024-01-01 "
+        ],
         [" ", '"', '""', "\\", '\\"', "a\r\nb", "a\rb", "a\n", "\x00", "null", "\\N", ",", "\U0001f600", "x" * 70_000],
         ["DECLINED", " Approved ", "declİned", "pending", None],
     ]
-    changed = [(*sound[:column], value, *sound[column + 1 :]) for column, values in enumerate(variants) for value in values]
+    changed = [
+        (*sound[:column], value, *sound[column + 1 :]) for column, values in enumerate(variants) for value in values
+    ]
     return [tuple(sound), tuple(sound), ("", None, None, None, None, None), *changed]
 
 

@@ -86,7 +86,9 @@ def filtered(image, keys=BULK_DATA) -> dict:
 
 
 def fingerprinted(image) -> tuple:
-    return image.path, filtered(image), image.hash, image.pixel_hash, len(filtered(image).keys() - {"hash", "pixel_hash"})
+    return image.path, filtered(image), image.hash, image.pixel_hash, len(
+        filtered(image).keys() - {"hash", "pixel_hash"}
+    )
 
 
 def zip_member_explode(data_dir):
@@ -103,7 +105,8 @@ def zip_directory_report(data_dir):
             continue
         suffixes = Counter(lower(member.name)[-4:] for member in listed)
         yield (
-            file.path, True, len(listed), suffixes[".dcm"], suffixes[".zip"], len(listed) - len({m.name for m in listed}),
+            file.path, True, len(listed), suffixes[".dcm"], suffixes[".zip"],
+            len(listed) - len({m.name for m in listed}),
             sum(member.info.compress_size for member in listed), sum(member.info.file_size for member in listed),
         )
 
@@ -148,7 +151,9 @@ def dicom_header_elements(data_dir):
                     yield from values(value, f"{parents}{tag}/{number}/")
                     continue
                 if element["vr"] == "PN":
-                    value = "=".join(value.get(group, "") for group in ("Alphabetic", "Ideographic", "Phonetic")).rstrip("=")
+                    value = "=".join(
+                        value.get(group, "") for group in ("Alphabetic", "Ideographic", "Phonetic")
+                    ).rstrip("=")
                 yield parents + tag, number, element["vr"], catalog.as_text(value), catalog.as_number(value)
 
     return [(image.path, image.entry_no, *value) for image in images(data_dir) for value in values(image.document, "")]
@@ -167,7 +172,9 @@ def dicom_any_encoding_scan(data_dir):
 
 
 def dicom_encoding_census(data_dir):
-    for key, group in grouped(images(data_dir), lambda image: (image.syntax, first(image.document, "00080005"))).items():
+    for key, group in grouped(
+        images(data_dir), lambda image: (image.syntax, first(image.document, "00080005"))
+    ).items():
         yield *key, len(group), len({image.file.path for image in group}), sum(len(image.content) for image in group)
 
 
@@ -178,7 +185,9 @@ def pixel_length_check(data_dir):
         frames = first(image.document, "00280008")
         frames = 1 if frames is None else frames
         factors = [first(image.document, tag) for tag in ("00280010", "00280011", "00280002", "00280100")]
-        expected, stored = None if None in factors else math.ceil(frames * math.prod(factors) / 16) * 2, len(image.pixels)
+        expected, stored = None if None in factors else math.ceil(
+            frames * math.prod(factors) / 16
+        ) * 2, len(image.pixels)
         if image.encapsulated or expected is None:
             verdict = "encapsulated" if image.encapsulated else "unknown"
         else:
@@ -187,7 +196,9 @@ def pixel_length_check(data_dir):
 
 
 def temp_view_sql(data_dir):
-    for modality, group in grouped(images(data_dir, BOTH_KINDS), lambda image: first(image.document, "00080060")).items():
+    for modality, group in grouped(
+        images(data_dir, BOTH_KINDS), lambda image: first(image.document, "00080060")
+    ).items():
         yield modality, len(group), len({image.file.path for image in group})
 
 

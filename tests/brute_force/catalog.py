@@ -7,7 +7,6 @@ import datetime as dt
 import itertools
 import json
 import re
-from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 from functools import cache
 
@@ -129,8 +128,9 @@ def dicom_typed_columns(data_dir):
         image_type, spacing = row.values("00080008"), row.values("00280030")
         yield (
             row.rowid, row.path, row.text(INSTANCE), row.text(MODALITY), row.date("00080020"),
-            (first(row.document, "00100010") or {}).get("Alphabetic"), row.whole("00200013", 64), row.number("00180050"),
-            image_type and [as_text(value) for value in image_type], spacing and [as_number(value) for value in spacing],
+            (first(row.document, "00100010") or {}).get("Alphabetic"), row.whole("00200013", 64),
+            row.number("00180050"),
+            list(map(as_text, image_type or [])) or None, list(map(as_number, spacing or [])) or None,
             as_text(first(first(row.document, "00081140"), "00081155")),
         )
 
@@ -160,7 +160,8 @@ def identifier_audit(data_dir):
         (row.collection, row.code("00120062") == "YES", tag, row, parents)
         for row in parsable(data_dir)
         for parents, tag, element in walk(row.document)
-        if (element["vr"] == "PN" or tag in IDENTIFYING) and any(value is not None for value in element.get("Value", []))
+        if (element["vr"] == "PN" or tag in IDENTIFYING)
+        and any(value is not None for value in element.get("Value", []))
     ]
     for key, group in grouped(found, lambda one: one[:3]).items():
         nested = {row.path for *_, row, parents in group if parents}
@@ -173,7 +174,8 @@ def series_index(data_dir):
         numbers = sorted(distinct(holders))
         span = (numbers[0], numbers[-1], numbers[-1] - numbers[0] + 1 - len(numbers)) if numbers else (None,) * 3
         yield (
-            uid, min(by_text(rows, STUDY), default=None), min(distinct(row.code(MODALITY) for row in rows), default=None),
+            uid, min(by_text(rows, STUDY), default=None),
+            min(distinct(row.code(MODALITY) for row in rows), default=None),
             len(by_text(rows, INSTANCE)), len({row.zipfile for row in rows}), *span,
             sum(len(by_text(holders[number], INSTANCE)) > 1 for number in numbers),
         )
@@ -264,7 +266,9 @@ def duplicate_pixel_groups(data_dir):
     for picture, rows in grouped(parsable(data_dir), lambda row: row.pixel_hash).items():
         if picture is not None and len(by_path(rows)) > 1:
             archives, files = {row.zipfile for row in rows}, distinct(row.hash for row in rows)
-            yield picture, len(by_path(rows)), len(archives), len(files), len(by_text(rows, PATIENT)), min(by_path(rows))
+            yield picture, len(by_path(rows)), len(archives), len(files), len(
+                by_text(rows, PATIENT)
+            ), min(by_path(rows))
 
 
 def instance_uid_conflicts(data_dir):
@@ -338,7 +342,10 @@ def _legacy(meta: str | None) -> dict | None:
     if has_foreign_escape or any(isinstance(getattr(node, "value", None), bool) for node in ast.walk(tree)):
         return None
     document = ast.literal_eval(tree)
-    return {key: value for key, value in document.items() if (key, value) != ("hash", "da39a3ee5e6b4b0d3255bfef95601890afd80709")}
+    return {
+        key: value
+        for key, value in document.items() if (key, value) != ("hash", "da39a3ee5e6b4b0d3255bfef95601890afd80709")
+    }
 
 
 def header_identifier_removal(data_dir):

@@ -63,14 +63,16 @@ def fields(line: str | None) -> list[str] | None:
     # The csv module would end the line at a lone CR; no line holds an LF, or this stand-in.
     stand_in = "\ud800"
     try:
-        return [field.replace(stand_in, "\r") for field in next(csv.reader([line.replace("\r", stand_in)], strict=True))]
+        return [
+            field.replace(stand_in, "\r") for field in next(csv.reader([line.replace("\r", stand_in)], strict=True))
+        ]
     except csv.Error:
         return None
 
 
 def header(member) -> list[str] | None:
     first_line = next(iter(lines(member.content)), None)
-    names = fields(first_line and first_line.removeprefix("﻿"))
+    names = fields(first_line and first_line.removeprefix("\ufeff"))
     return names and [lower(name.strip(" ")) for name in names]
 
 
@@ -96,8 +98,12 @@ def zip_csv_header_drift(data_dir):
     found = [(header(member), file) for file, member in text_members(data_dir, ".csv")]
     for layout, group in grouped(found, lambda one: one[0] and ",".join(one[0])).items():
         names, archives = set(group[0][0] or []), [file for _, file in group]
-        drift = [",".join(sorted(set(COLUMNS) - names)), ",".join(sorted(names - set(COLUMNS)))] if names else [None] * 2
-        yield layout, len(group), len({file.path for file in archives}), min(f.modification_time for f in archives), *drift
+        drift = [
+            ",".join(sorted(set(COLUMNS) - names)), ",".join(sorted(names - set(COLUMNS)))
+        ] if names else [None] * 2
+        yield layout, len(group), len({file.path for file in archives}), min(
+            f.modification_time for f in archives
+        ), *drift
 
 
 def zip_csv_upsert(data_dir):

@@ -25,6 +25,7 @@ LARGE_DATA_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -34,6 +35,8 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 
 @pytest.fixture(scope="session")
 def spark(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    # Tests run many small plans once each, so the optimising compiler would only double their time.
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", _QUICK_JVM)
     session = build_session("local[*]", {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",

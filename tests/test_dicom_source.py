@@ -20,7 +20,9 @@ def load(request, spark):
     def by_function(path, pattern="*.zip", recursive=True, base=None, **options):
         return read_dicom(spark, path, ScanOptions(**options), pattern=pattern, recursive=recursive, base=base)
 
-    def by_format(path, pattern=None, recursive=None, base=None, strict=True, tasks=None, key_filter=None, dictionary=None):
+    def by_format(
+        path, pattern=None, recursive=None, base=None, strict=True, tasks=None, key_filter=None, dictionary=None
+    ):
         register_formats(spark)
         options = {
             "pathGlobFilter": pattern,
@@ -31,7 +33,9 @@ def load(request, spark):
             "dicomKeysFilter": key_filter,
             "tagDictionary": dictionary and dictionary_option(dictionary),
         }
-        return spark.read.format("zipdcm").load(path, **{name: value for name, value in options.items() if value is not None})
+        return spark.read.format("zipdcm").load(
+            path, **{name: value for name, value in options.items() if value is not None}
+        )
 
     return by_function if request.param == "function" else by_format
 
@@ -52,7 +56,9 @@ def test_tolerant_scan_matches_brute_force(spark, data_dir, image_tree, load, pa
     headers = load(image_tree, pattern=pattern, base=image_tree, strict=False, dictionary=dictionary)
     assert headers.dtypes == [("rowid", "bigint"), ("path", "string"), ("meta", "string")]
     assert_unique_rowids(headers)
-    assert_same_rows(with_fingerprints(headers.drop("rowid")), map(expected.fingerprinted, expected.images(data_dir, (pattern,))))
+    assert_same_rows(
+        with_fingerprints(headers.drop("rowid")), map(expected.fingerprinted, expected.images(data_dir, (pattern,)))
+    )
 
 
 def test_paths_start_as_the_caller_spelled_them(load, small_tree):
@@ -101,7 +107,9 @@ def test_rows_and_ids_depend_on_neither_entry_point_nor_tasks(spark, tmp_path):
     single = sorted(read_dicom(spark, root, ScanOptions(tasks=1)).collect())
     assert len({row.rowid for row in single}) == 156
     for tasks in (2, 32):
-        for headers in (read_dicom(spark, root, ScanOptions(tasks=tasks)), spark.read.load(root, "zipdcm", numPartitions=tasks)):
+        for headers in (
+            read_dicom(spark, root, ScanOptions(tasks=tasks)), spark.read.load(root, "zipdcm", numPartitions=tasks)
+        ):
             assert 2 <= headers.rdd.getNumPartitions() <= tasks
             assert sorted(headers.collect()) == single
 

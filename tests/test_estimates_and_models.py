@@ -51,7 +51,10 @@ def test_tag_cardinality(spark, data_dir):
 
 def test_frequent_values(spark, data_dir):
     truth, estimates = texts_by_tag(data_dir), catalog.approx_frequent_tag_values(spark, data_dir).collect()
-    needed = {(tag, text) for tag, texts in truth.items() for text, count in texts.most_common(50) if count * 50 >= texts.total()}
+    needed = {
+        (tag, text)
+        for tag, texts in truth.items() for text, count in texts.most_common(50) if count * 50 >= texts.total()
+    }
     assert needed <= {row[:2] for row in estimates}
     for tag, text, estimate, tag_rows in estimates:
         assert tag_rows == truth[tag].total()
@@ -107,7 +110,9 @@ def test_held_out_labels_teach_nothing(spark):
         return {SERIES: uid, tags.BODY_REGION: label, tags.SERIES_DESCRIPTION: description}
 
     held_out = [labelled(f"{number}1", "KNEE", "lung") for number in range(20)]
-    trained = models.impute_body_regions(catalog_of(spark, [*held_out, labelled("2", "CHEST", "LUNG"), labelled("3", "HEAD", "x")]))
+    trained = models.impute_body_regions(
+        catalog_of(spark, [*held_out, labelled("2", "CHEST", "LUNG"), labelled("3", "HEAD", "x")])
+    )
     assert Counter(row.predicted for row in trained.collect()) == {"CHEST": 21, "HEAD": 1}
     assert {row.predicted for row in models.impute_body_regions(catalog_of(spark, held_out)).collect()} == {None}
 

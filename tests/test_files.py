@@ -12,7 +12,7 @@ from uncrate.analysis.store import Search, find_files
 from uncrate.functions.paths import pattern_regex
 from uncrate.jobs.ingest import take_inventory
 from uncrate.plans.store import drop_content
-from uncrate.sources.files import largest_file, list_files, select_files
+from uncrate.sources.files import largest_file, list_files, locate_files, select_files
 
 
 def paths_of(files) -> list[str]:
@@ -66,6 +66,13 @@ def test_base_must_hold_the_path(spark, tmp_path):
         list_files(spark, write_tree(tmp_path / "ab", {}), base=str(tmp_path / "a"))
 
 
+def test_an_inventory_can_stand_in_for_a_listing(spark, data_dir, image_tree):
+    located = locate_files(drop_content(spark, data_dir), image_tree)
+    assert_same_rows(
+        located.select("path", "uri"), list_files(spark, image_tree, base=image_tree).select("path", "uri").collect()
+    )
+
+
 def test_largest_file(spark, data_dir, image_tree):
     visible = {file.path for file in expected.files(data_dir)}
     _, path = min((-file.length, file.path) for file in table(data_dir, "imaging_files") if file.path in visible)

@@ -48,10 +48,14 @@ def test_load_report(spark, data_dir, image_tree, table):
     replace_table(spark.range(3), table)
     report = ingest.ingest_and_report(spark, image_tree, table, tolerant_scan(spark, data_dir))
     images = expected.images(data_dir)
-    sizes = {name: len({one.path for one in group}) for name, group in grouped(images, lambda one: one.file.path).items()}
+    sizes = {
+        name: len({one.path for one in group}) for name, group in grouped(images, lambda one: one.file.path).items()
+    }
     fullest = max(sorted(sizes), key=sizes.get)
     n_archives = len(expected.files(data_dir))
-    assert report.totals.collect() == [(n_archives, sum(sizes.values()), len(sizes), len(images), len(images), fullest, sizes[fullest])]
+    assert report.totals.collect() == [
+        (n_archives, sum(sizes.values()), len(sizes), len(images), len(images), fullest, sizes[fullest])
+    ]
     assert_same_rows(report.ranking.drop("size_rank"), sizes.items())
     assert len(report.preview) == min(100, len(images))
     assert read_table(spark, table).columns == ["rowid", "path", "meta"]
@@ -73,7 +77,8 @@ def test_rehearsal_tells_which_archives_would_fail(spark, data_dir, image_tree,
     scans = {file.path: expected.scan(data_dir, file) for file in expected.files(data_dir)}
     failed = {path for path, items in scans.items() if any(item.damage for item in items)}
     assert_same_rows(outcomes.selectExpr("zipfile", "outcome", "n_images", "contains(error, zipfile)"), [
-        (path, "failed", None, True) if path in failed else (path, "ok", len(items), None) for path, items in scans.items()
+        (path, "failed", None, True) if path in failed else (path, "ok", len(items), None)
+        for path, items in scans.items()
     ])
     assert any(path in caplog.text for path in failed)
 
@@ -100,7 +105,9 @@ def test_incremental_ingest_opens_only_what_is_due(spark, tmp_path, table, quara
         updates.ingest_incrementally(list_files(spark, root, base=root), table, quarantine, collection="fresh")
         runs.append(sorted(read_table(spark, table).collect()))
     assert runs[0] == runs[1]
-    assert paths_in(spark, table) == ["broken.zip::old.dcm", "changed.zip::1.dcm", "new.zip::2.dcm", "same.zip::old.dcm"]
+    assert paths_in(spark, table) == [
+        "broken.zip::old.dcm", "changed.zip::1.dcm", "new.zip::2.dcm", "same.zip::old.dcm"
+    ]
     assert all((row.rowid > 3) == (row.collection == "fresh") == (row.ingested_at > NOON) for row in runs[0])
     assert_unique_rowids(read_table(spark, table))
     assert spark.table(quarantine).collect() == [("broken.zip", 0, None, "bad_archive")]
@@ -123,9 +130,14 @@ def test_a_half_finished_append_is_done_again(spark, tmp_path, table, quarantine
 
 
 def test_merging_the_same_deliveries_again_changes_nothing(spark, table, quarantine):
-    replace_table(saved_rows(spark, *((path, "{}") for path in ("a.zip::1.dcm", "a.zip::9.dcm", "b.zip::1.dcm", "c.dcm"))), table)
+    replace_table(
+        saved_rows(spark, *((path, "{}") for path in ("a.zip::1.dcm", "a.zip::9.dcm", "b.zip::1.dcm", "c.dcm"))), table
+    )
     deliveries = spark.createDataFrame(
-        [(1, "a.zip", NOON, NOON, series_archive(1, 2)), (2, "b.zip", NOON, NOON, None), (3, "a.zip", NOON, NOON, b"junk")] * 2,
+        [
+            (1, "a.zip", NOON, NOON, series_archive(1, 2)), (2, "b.zip", NOON, NOON, None),
+            (3, "a.zip", NOON, NOON, b"junk")
+        ] * 2,
         SCHEMAS["archive_deliveries"],
     )
     runs = []
@@ -133,7 +145,9 @@ def test_merging_the_same_deliveries_again_changes_nothing(spark, table, quarant
         updates.merge_deliveries(deliveries, table, quarantine)
         runs.append(sorted(read_table(spark, table).drop("ingested_at").collect()))
     assert runs[0] == runs[1]
-    assert [(row.path, row.collection) for row in runs[0]] == [("a.zip::1.dcm", "old"), ("c.dcm", "old"), ("a.zip::2.dcm", None)]
+    assert [(row.path, row.collection) for row in runs[0]] == [
+        ("a.zip::1.dcm", "old"), ("c.dcm", "old"), ("a.zip::2.dcm", None)
+    ]
     assert_unique_rowids(read_table(spark, table))
     assert spark.table(quarantine).collect() == [(3, "a.zip", 0, None, "bad_archive")]
 
@@ -164,14 +178,18 @@ def test_exported_headers_read_back_whole(spark, data_dir, image_tree, tmp_path)
 
 def test_text_export_reports_what_it_skipped(spark, data_dir, text_tree, tmp_path, caplog):
     with caplog.at_level("INFO", "uncrate"):
-        assert_same_rows(exports.export_text(spark, text_tree, str(tmp_path / "out")), expected_text.zip_line_format(data_dir))
+        assert_same_rows(
+            exports.export_text(spark, text_tree, str(tmp_path / "out")), expected_text.zip_line_format(data_dir)
+        )
     assert f"'n_bad_lines': {sum(row[5] for row in expected_text.scan_tolerant(data_dir))}" in caplog.text
     assert exports.export_text(spark, str(tmp_path / "missing"), str(tmp_path / "out"), mode="overwrite").isEmpty()
 
 
 def test_extracted_images_are_distinct_and_unchanged(spark, tmp_path):
     thick = image(3, more={"00180050": ("DS", "5")})
-    root = write_tree(tmp_path / "in", {"a.zip": series_archive(1, 2), "b.zip": archive(("1.dcm", image(1)), ("3.dcm", thick))})
+    root = write_tree(
+        tmp_path / "in", {"a.zip": series_archive(1, 2), "b.zip": archive(("1.dcm", image(1)), ("3.dcm", thick))}
+    )
     folder = write_tree(tmp_path / "out", {"stale.dcm": b"made up"})
     for _ in range(2):
         exports.extract_images(list_files(spark, root), folder, mode="overwrite")
@@ -180,18 +198,26 @@ def test_extracted_images_are_distinct_and_unchanged(spark, tmp_path):
 
 
 def test_invalid_transactions_are_quarantined_as_they_came(spark, table, quarantine):
-    good, bad = ("a", " 07", "1.5", "2020-01-01", "Madeup", "APPROVED"), ("b", "0", "1.5", "2020-01-01", " ", "approved")
-    transactions.load_typed(spark.createDataFrame([good, bad], TRANSACTION_SCHEMA), table, quarantine, dt.date(2025, 1, 1))
+    good, bad = (
+        "a", " 07", "1.5", "2020-01-01", "Madeup", "APPROVED"
+    ), ("b", "0", "1.5", "2020-01-01", " ", "approved")
+    transactions.load_typed(
+        spark.createDataFrame([good, bad], TRANSACTION_SCHEMA), table, quarantine, dt.date(2025, 1, 1)
+    )
     assert spark.table(table).collect() == [("a", 7, 1.5, dt.date(2020, 1, 1), "Madeup", "approved")]
     assert spark.table(quarantine).collect() == [(*bad, "card_id,merchant")]
 
 
 def test_upserting_the_same_exports_again_changes_nothing(spark, tmp_path, table):
     replace_table(spark.createDataFrame([(key, *"12345") for key in "aab"], TRANSACTION_SCHEMA), table)
-    files = list_files(spark, write_tree(tmp_path, {"a.zip": archive(("a.csv", b"status,transaction_id\nx,a\ny,a\nz,c"))}))
+    files = list_files(
+        spark, write_tree(tmp_path, {"a.zip": archive(("a.csv", b"status,transaction_id\nx,a\ny,a\nz,c"))})
+    )
     for _ in range(2):
         transactions.upsert_zipped_csv(files, table)
-        assert_same_rows(read_table(spark, table).select("transaction_id", "status"), [("a", "y"), ("b", "5"), ("c", "z")])
+        assert_same_rows(
+            read_table(spark, table).select("transaction_id", "status"), [("a", "y"), ("b", "5"), ("c", "z")]
+        )
 
 
 def test_views_put_all_three_formats_before_sql(spark, data_dir, image_tree, text_tree):

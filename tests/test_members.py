@@ -54,9 +54,12 @@ def test_a_storage_failure_is_never_taken_for_damage(method):
 
 def test_cutting_archives_into_pieces_changes_no_row(spark, data_dir, as_large_data):
     assert_same_rows(member_contents(image_files(spark, data_dir)), expected.zip_member_explode(data_dir))
-    file_rows = expand_members(image_files(spark, data_dir), Decoder()).where("entry_no = 0").select("zipfile", "damage")
+    file_rows = expand_members(
+        image_files(spark, data_dir), Decoder()
+    ).where("entry_no = 0").select("zipfile", "damage")
     assert_same_rows(file_rows, [
-        (file.path, "bad_archive" if expected.members(file.content) is None else None) for file in expected.files(data_dir)
+        (file.path, "bad_archive" if expected.members(file.content) is None else None)
+        for file in expected.files(data_dir)
     ])
 
 

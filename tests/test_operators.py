@@ -87,7 +87,9 @@ def test_components_of_a_long_chain_a_hub_and_strays(spark, configure, monkeypat
     edges += [(chance.randrange(1000, 1200), chance.randrange(1000, 1200)) for _ in range(120)]
     passes = count_calls(monkeypatch, graph, "store")
     components = graph.connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
-    assert_same_rows(components, [(node, min(group)) for node, group in merged_groups(edges).items() if node != min(group)])
+    assert_same_rows(
+        components, [(node, min(group)) for node, group in merged_groups(edges).items() if node != min(group)]
+    )
     assert len(passes) < 20
 
 
@@ -104,7 +106,9 @@ def test_nearest_roots_in_a_long_chain_and_a_tangle(spark, monkeypatch):
 
 
 def members_of(spark, sets: dict):
-    return spark.createDataFrame([(owner, item) for owner, items in sets.items() for item in items], "owner int, item int")
+    return spark.createDataFrame(
+        [(owner, item) for owner, items in sets.items() for item in items], "owner int, item int"
+    )
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])

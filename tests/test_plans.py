@@ -118,7 +118,9 @@ def test_ranking_comes_fullest_first(spark, data_dir):
 
 
 def test_preview_shows_a_hundred_unchanged_rows(spark, data_dir):
-    saved = {(row.rowid, row.path, row.meta, row.collection, row.ingested_at) for row in expected_catalog.all_rows(data_dir)}
+    saved = {
+        (row.rowid, row.path, row.meta, row.collection, row.ingested_at) for row in expected_catalog.all_rows(data_dir)
+    }
     shown = catalog.preview_limit(spark, data_dir).collect()
     assert len(shown) == 100
     assert set(map(tuple, shown)) <= saved
@@ -134,7 +136,9 @@ def test_row_ids_are_stable_and_follow_path_and_entry(spark, data_dir):
 
 def test_overwritten_table_has_old_then_new_columns(spark, data_dir):
     result = upkeep.sink_table_merge_schema(spark, data_dir)
-    assert result.dtypes == [*spark.createDataFrame([], SCHEMAS["image_catalog"]).dtypes, ("zipfile", "string"), ("dcmfile", "string")]
+    assert result.dtypes == [
+        *spark.createDataFrame([], SCHEMAS["image_catalog"]).dtypes, ("zipfile", "string"), ("dcmfile", "string")
+    ]
     assert_unique_rowids(result)
     assert_same_rows(result.drop("rowid"), [
         (image.path, expected_archives.filtered(image), None, None, image.file.path, image.member)

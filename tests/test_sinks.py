@@ -16,7 +16,7 @@ from uncrate.sinks.tables import drop_table, read_table, replace_table
 
 
 def test_any_short_text_survives_csv(spark, tmp_path):
-    alphabet = ['"', ",", "\\", "\r", "\n", " ", "#", "\x00", "﻿", "é"]
+    alphabet = ['"', ",", "\\", "\r", "\n", " ", "#", "\x00", "\ufeff", "é"]
     texts = ["".join(letters) for length in (1, 2, 3) for letters in itertools.product(alphabet, repeat=length)]
     rows = [(None, None), *((text, text) for text in texts)]
     write_csv(spark.createDataFrame(rows, "a string, b string"), str(tmp_path / "[csv]"))
@@ -24,7 +24,7 @@ def test_any_short_text_survives_csv(spark, tmp_path):
 
 
 def test_a_folder_is_only_overwritten_on_request(spark, tmp_path):
-    folder, lines = str(tmp_path / "text"), [("",), ("lone\rreturn\r",), (" ﻿ ",)]
+    folder, lines = str(tmp_path / "text"), [("",), ("lone\rreturn\r",), (" \ufeff ",)]
     write_lines(spark.range(9).selectExpr("'old' AS line"), folder)
     with pytest.raises(AnalysisException, match="already exists"):
         write_lines(spark.createDataFrame(lines, "line string"), folder)

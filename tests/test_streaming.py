@@ -55,12 +55,16 @@ def replay(spark, data_dir, tmp_path, target):
 
 def test_each_delivery_is_ingested_once(spark, data_dir, replay, target):
     replay("archive_deliveries", lambda rows, to: deliveries.start_ingest(rows, to, tolerant_scan(spark, data_dir)))
-    found = [item for row in expected.deliveries(data_dir) if row.content is not None for item in expected.scan(data_dir, row)]
+    found = [
+        item
+        for row in expected.deliveries(data_dir) if row.content is not None for item in expected.scan(data_dir, row)
+    ]
     assert_same_rows(with_fingerprints(deliveries.ingested_images(spark, target)), [
         (item.file.delivery_id, item.entry_no, *expected.fingerprinted(item)) for item in found if not item.damage
     ])
     assert_same_rows(deliveries.quarantined_items(spark, target), [
-        (item.file.delivery_id, item.file.path, item.entry_no, item.member, item.damage) for item in found if item.damage
+        (item.file.delivery_id, item.file.path, item.entry_no, item.member, item.damage)
+        for item in found if item.damage
     ])
 
 
@@ -99,7 +103,9 @@ def test_each_new_picture_is_reported_once(spark, data_dir, replay, target):
     known = deliveries.known_pictures(catalog(spark, data_dir))
     replay("archive_deliveries", lambda rows, to: deliveries.start_new_pictures(rows, known, to))
     images = [image for row in expected.deliveries(data_dir) for image in expected.images_in(data_dir, row)]
-    unknown = {image.pixel_hash for image in images} - {None, *(row.pixel_hash for row in expected_catalog.all_rows(data_dir))}
+    unknown = {image.pixel_hash for image in images} - {
+        None, *(row.pixel_hash for row in expected_catalog.all_rows(data_dir))
+    }
     reported = deliveries.new_pictures(spark, target).collect()
     assert sorted(row.pixel_hash for row in reported) == sorted(unknown)
     assert set(map(tuple, reported)) <= {(image.pixel_hash, image.file.delivery_id, image.path) for image in images}
@@ -119,7 +125,9 @@ def test_late_rows_join_up_sessions(spark, data_dir, replay, target):
 def test_text_export_picks_up_archives_however_old(spark, data_dir, tmp_path, target):
     files = [(file.path, file.content) for file in table(data_dir, "text_archives")]
     root = write_tree(tmp_path / "in [box]", dict(files[::2]))
-    start_text_export(spark, root, target, bytes_per_batch=sum(len(content) for _, content in files) // 3).awaitTermination()
+    start_text_export(
+        spark, root, target, bytes_per_batch=sum(len(content) for _, content in files) // 3
+    ).awaitTermination()
     write_tree(tmp_path / "in [box]", dict(files[1::2]), modified=dt.datetime(1990, 1, 1))
     run_twice_from_checkpoint(lambda to: start_text_export(spark, root, to), target)
     assert_same_rows(read_lines(spark, target.folder), expected_text.zip_line_format(data_dir))

@@ -71,7 +71,9 @@ def test_both_ends_of_the_date_range_occur(spark):
 def test_the_read_format_gives_the_same_rows(spark, rows):
     register_formats(spark)
     assert spark.read.format("fake").load("ignored", length=N_ROWS, partitions=4, endDate=str(END)).collect() == rows
-    assert spark.read.format("fake").load(length=5, seed=-1).collect() == generate_transactions(spark, 5, seed=-1).collect()
+    assert spark.read.format("fake").load(
+        length=5, seed=-1
+    ).collect() == generate_transactions(spark, 5, seed=-1).collect()
     assert spark.read.format("fake").load().isEmpty()
 
 
@@ -80,14 +82,18 @@ def test_generation_stays_in_the_jvm(spark):
     assert not any(word in plan for word in ("Python", "Arrow", "Exchange"))
 
 
-@pytest.mark.parametrize("arguments", [{"length": -1}, {"length": 1, "tasks": 0}, {"length": 1, "end_date": dt.date(1999, 1, 1)}])
+@pytest.mark.parametrize(
+    "arguments", [{"length": -1}, {"length": 1, "tasks": 0}, {"length": 1, "end_date": dt.date(1999, 1, 1)}]
+)
 def test_impossible_requests_are_rejected(spark, arguments):
     with pytest.raises(ValueError):
         generate_transactions(spark, **arguments)
 
 
 def test_the_csv_holds_a_row_for_each_recorded_one(spark, data_dir, rows):
-    assert_same_rows(transactions.fake_transactions_to_csv(spark, data_dir), rows[: len(table(data_dir, "card_transactions"))])
+    assert_same_rows(
+        transactions.fake_transactions_to_csv(spark, data_dir), rows[: len(table(data_dir, "card_transactions"))]
+    )
 
 
 @pytest.mark.parametrize("query, bucket", [

@@ -25,35 +25,56 @@ _MIN_NUMBERS = 10
 
 def score_series(catalog: DataFrame) -> DataFrame:
     """One row per series, by its latest header: its ``score``, its ``anomaly_rank`` and its strongest finding."""
-    loads = header.parsable(catalog).select(series_uid(), "ingested_at", "rowid", "path", "meta").dropna()
-    latest = header.parsable(greatest_rows(loads, ["series_uid"], ["ingested_at", "rowid", "path", "meta"]))
-    scanner = F.struct(header.code(tags.MODALITY).alias("modality"), header.code(tags.MANUFACTURER).alias("manufacturer"))
-    traits = F.transform("top_elements", _trait).alias("traits")
-    series = materialize(header.with_elements(latest).select("series_uid", scanner.alias("scanner"), traits))
-
-    seen = series.select("series_uid", "scanner", F.inline("traits"))
-    peers = series.groupBy("scanner").agg(F.count("*").alias("n_peers"))
-    states = seen.groupBy("scanner", "tag", "state").agg(
-        F.count("*").alias("n_state"), F.percentile_approx("number", [0.05, 0.95]).alias("usual_range")
+    series = materialize(_describe_series(catalog))
+    traits = series.select("series_uid", "scanner", F.inline("traits"))
+
+    peers = store(series.groupBy("scanner").agg(F.count("*").alias("n_peers")))
+    states = materialize(
+        traits.groupBy("scanner", "tag", "state").agg(
+            F.count("*").alias("n_state"), F.percentile_approx("number", [0.05, 0.95]).alias("usual_range")
+        )
     )
-    states = materialize(states.join(peers, "scanner"))
-    norms = states.groupBy("scanner", "tag", "n_peers").agg(
-        (F.col("n_peers") - F.sum("n_state")).alias("n_absent"), F.max("n_state").alias("n_commonest")
+    norms = store(
+        balanced_join(states, peers, "scanner")
+        .groupBy("scanner", "tag", "n_peers")
+        .agg((F.col("n_peers") - F.sum("n_state")).alias("n_absent"), F.max("n_state").alias("n_commonest"))
     )
-    findings = _odd_values(seen, states.drop("n_peers").join(norms, ["scanner", "tag"])).unionByName(_missing_tags(series, norms))
+    model = balanced_join(states, norms, ["scanner", "tag"])
 
     strongest = F.max(F.struct("bits", "tag", "finding"))
-    scores = findings.where(F.col("bits") >= _MIN_BITS).groupBy("series_uid").agg(
-        F.sum(F.col("bits").cast("decimal(12,3)")).cast("double").alias("score"),
-        F.count("*").alias("n_findings"),
-        strongest["tag"].alias("top_tag"),
-        strongest["finding"].alias("top_finding"),
+    scores = (
+        _odd_values(traits, model)
+        .unionByName(_missing_tags(series, norms.frame))
+        .where(F.col("bits") >= _MIN_BITS)
+        .groupBy("series_uid")
+        .agg(
+            # A decimal sum does not depend on the order of its terms, so reruns rank alike.
+            F.sum(F.col("bits").cast("decimal(12,3)")).cast("double").alias("score"),
+            F.count("*").alias("n_findings"),
+            strongest["tag"].alias("top_tag"),
+            strongest["finding"].alias("top_finding"),
+        )
+    )
+    scored = (
+        balanced_join(series, peers, "scanner")
+        .select("series_uid", "scanner.*", "n_peers")
+        .join(scores, "series_uid", "left")
+        .fillna(0, ["score", "n_findings"])
     )
-    everyone = balanced_join(series.drop("traits"), store(peers), "scanner").select("series_uid", "scanner.*", "n_peers")
-    scored = everyone.join(scores, "series_uid", "left").fillna(0, ["score", "n_findings"])
     return with_position(scored, [F.desc("score"), "series_uid"], "anomaly_rank")
 
 
+def _describe_series(catalog: DataFrame) -> DataFrame:
+    """The ``scanner`` and the ``traits`` of each series' latest header."""
+    loads = header.parsable(catalog).select(series_uid(), "ingested_at", "rowid", "path", "meta").dropna()
+    latest = header.parsable(greatest_rows(loads, ["series_uid"], ["ingested_at", "rowid", "path", "meta"]))
+    scanner = F.struct(
+        header.code(tags.MODALITY).alias("modality"), header.code(tags.MANUFACTURER).alias("manufacturer")
+    )
+    traits = F.transform(header.top_elements(), _trait)
+    return latest.select("series_uid", scanner.alias("scanner"), traits.alias("traits"))
+
+
 def _trait(element: Column) -> Column:
     """What is compared of an element. Of free text and identifiers that is only whether they are filled in."""
     first = F.get(element["values"], 0)
@@ -68,7 +89,8 @@ def _trait(element: Column) -> Column:
     return F.struct(element["tag"].alias("tag"), state.alias("state"), number.alias("number"))
 
 
-def _odd_values(seen: DataFrame, model: DataFrame) -> DataFrame:
+def _odd_values(traits: DataFrame, model: DataFrame) -> DataFrame:
+    """Score each trait by how rare its state is or, for a number, how many scales it lies outside the usual range."""
     low, high, number = F.get("usual_range", 0), F.get("usual_range", 1), F.col("number")
     scale = F.greatest(high - low, (F.abs(high) + F.abs(low)) / 2, F.lit(1e-9))
     excess = F.least(F.greatest(number - high, low - number, F.lit(0.0)) / scale, F.lit(1e3))
@@ -79,14 +101,18 @@ def _odd_values(seen: DataFrame, model: DataFrame) -> DataFrame:
         .when(F.col("n_absent") > F.col("n_commonest"), "rare tag")
         .otherwise(F.concat(F.lit("rarely "), "state"))
     )
-    judged = balanced_join(seen, model, ["scanner", "tag", "state"])
-    return judged.select("series_uid", "tag", finding.alias("finding"), F.greatest(outlier_bits, rarity_bits).alias("bits"))
+    return balanced_join(traits, model, ["scanner", "tag", "state"]).select(
+        "series_uid", "tag", finding.alias("finding"), F.greatest(outlier_bits, rarity_bits).alias("bits")
+    )
 
 
 def _missing_tags(series: DataFrame, norms: DataFrame) -> DataFrame:
     """Only tags that nearly all peers have can be missed, so a series meets no more of them than a header holds."""
     bits = F.log2(F.try_divide(F.col("n_peers") - F.col("n_absent"), F.col("n_absent")))
     expected = norms.select("scanner", "tag", bits.alias("bits")).where(F.col("bits") >= _MIN_BITS)
-    paired = balanced_join(series.select("series_uid", "scanner", F.col("traits.tag").alias("own")), expected, "scanner")
-    missing = paired.where(~F.array_contains("own", F.col("tag")))
-    return missing.select("series_uid", "tag", F.lit("missing tag").alias("finding"), "bits")
+    present = series.select("series_uid", "scanner", F.col("traits.tag").alias("own_tags"))
+    return (
+        balanced_join(present, expected, "scanner")
+        .where(~F.array_contains("own_tags", F.col("tag")))
+        .select("series_uid", "tag", F.lit("missing tag").alias("finding"), "bits")
+    )

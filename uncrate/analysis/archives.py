@@ -20,9 +20,12 @@ from uncrate.sources.dictionary import StandardDictionary, load_dictionary
 
 def member_contents(files: DataFrame) -> DataFrame:
     """One row per sound member, of any name, with its unpacked bytes and their size and SHA-1."""
-    members = expand_members(files, Decoder()).where(F.col("content").isNotNull())
-    size = F.octet_length("content").cast("bigint")
-    return members.select("zipfile", "entry_no", "member", "content", size.alias("size"), F.sha1("content").alias("sha1"))
+    return (
+        expand_members(files, Decoder())
+        .where(F.col("content").isNotNull())
+        .select("zipfile", "entry_no", "member", "content")
+        .withColumns({"size": F.octet_length("content").cast("bigint"), "sha1": F.sha1("content")})
+    )
 
 
 def directory_report(files: DataFrame) -> DataFrame:
@@ -47,15 +50,16 @@ def directory_report(files: DataFrame) -> DataFrame:
     }
     readable = F.sum("n_damaged") == 0
     return names.groupBy("zipfile").agg(
-        readable.alias("readable"), *(F.when(readable, F.zeroifnull(value)).alias(name) for name, value in figures.items())
+        readable.alias("readable"),
+        *(F.when(readable, F.zeroifnull(value)).alias(name) for name, value in figures.items()),
     )
 
 
 def strict_outcomes(files: DataFrame, options: ScanOptions) -> DataFrame:
     """How a strict scan of each archive by itself would end: ``ok`` with its images, or ``failed`` with the error."""
     scan = scan_images(files, options, only_keys=())
-    complaint = F.when(F.col("damage").isNotNull(), F.struct("entry_no", F.concat_ws(": ", "damage", "path").alias("text")))
-    archives = scan.groupBy("zipfile").agg(F.count("meta").alias("n_images"), F.min(complaint)["text"].alias("error"))
+    first_error = F.min_by(F.concat_ws(": ", "damage", "path"), F.when(F.col("damage").isNotNull(), F.col("entry_no")))
+    archives = scan.groupBy("zipfile").agg(F.count("meta").alias("n_images"), first_error.alias("error"))
     passes = F.col("error").isNull()
     return archives.select(
         "zipfile",

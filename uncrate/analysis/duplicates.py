@@ -81,9 +81,12 @@ def archive_clusters(catalog: DataFrame) -> DataFrame:
 
     components = connected_components(links).toDF("zipfile", "cluster_id")
     sizes = components.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    linked = balanced_join(components, sizes, "cluster_id").unionByName(sizes.withColumn("zipfile", F.col("cluster_id")))
-    return files.select("zipfile").distinct().join(linked, "zipfile", "left").select(
-        "zipfile",
-        F.coalesce("cluster_id", "zipfile").alias("cluster_id"),
-        F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
+    namesakes = sizes.withColumn("zipfile", F.col("cluster_id"))
+    linked = balanced_join(components, sizes, "cluster_id").unionByName(namesakes)
+    return (
+        files.select("zipfile")
+        .distinct()
+        .join(linked, "zipfile", "left")
+        .withColumn("cluster_id", F.coalesce("cluster_id", "zipfile"))
+        .fillna(1, "cluster_size")
     )

@@ -31,11 +31,12 @@ def collection_counts(catalog: DataFrame) -> DataFrame:
     sketches = catalog.groupBy("collection").agg(
         F.count("*").alias("records"), *(_distinct_sketch(value).alias(name) for name, value in counted.items())
     )
-    return sketches.rollup("collection").agg(
+    estimates = sketches.rollup("collection").agg(
         (F.grouping("collection") == 1).alias("is_total"),
         F.sum("records").alias("records"),
         *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
-    ).select("is_total", "collection", "records", *counted)
+    )
+    return estimates.select("is_total", "collection", "records", *counted)
 
 
 def tag_cardinality(catalog: DataFrame) -> DataFrame:
@@ -65,5 +66,5 @@ def acquisition_quantiles(catalog: DataFrame, numeric_tags: Sequence[str] = ACQU
     values = images.select("modality", F.inline("settings")).dropna(subset="value")
     quantiles = F.percentile_approx("value", [0.05, 0.5, 0.95], _QUANTILE_ACCURACY)
     return values.groupBy("modality", "tag").agg(
-        F.count("*").alias("n_values"), *(quantiles[number].alias(name) for number, name in enumerate(("p05", "p50", "p95")))
+        F.count("*").alias("n_values"), quantiles[0].alias("p05"), quantiles[1].alias("p50"), quantiles[2].alias("p95")
     )

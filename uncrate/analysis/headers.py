@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from uncrate import tags
 from uncrate.functions import header
-from uncrate.functions.columns import computed_once
 from uncrate.operators.ordering import in_sequence
 from uncrate.operators.skew import balanced_join
 
 _JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?[0-9][-+.0-9Ee]*+|[^"0-9-]++'
 
 
+def _unless_empty(values: Column) -> Column:
+    return F.nullif(values, F.array())
+
+
 def typed_columns(catalog: DataFrame) -> DataFrame:
     """The commonly queried tags as typed columns, one row per row; whatever is unusable becomes null."""
     return header.with_header(catalog).select(
@@ -25,8 +28,8 @@ def typed_columns(catalog: DataFrame) -> DataFrame:
         header.person_name(tags.PATIENT_NAME).alias("patient_name"),
         header.whole_number(tags.INSTANCE_NUMBER).alias("instance_number"),
         header.number(tags.SLICE_THICKNESS).alias("slice_thickness"),
-        header.texts(tags.IMAGE_TYPE).alias("image_type"),
-        header.numbers(tags.PIXEL_SPACING).alias("pixel_spacing"),
+        _unless_empty(header.texts(tags.IMAGE_TYPE)).alias("image_type"),
+        _unless_empty(header.numbers(tags.PIXEL_SPACING)).alias("pixel_spacing"),
         header.text(tags.REFERENCED_IMAGES, tags.REFERENCED_INSTANCE_UID).alias("referenced_uid"),
     )
 
@@ -35,7 +38,7 @@ def with_spot_checks(rows: DataFrame) -> DataFrame:
     """Add ``hash``, ``patient_name`` and ``comments``: the values that show first whether text survived a rewrite."""
     return header.with_header(rows).select(
         *rows.columns,
-        header.fingerprint().alias("hash"),
+        F.nullif(header.fingerprint(), F.lit("")).alias("hash"),
         F.nullif(header.person_name(tags.PATIENT_NAME), F.lit("")).alias("patient_name"),
         F.nullif(header.text(tags.IMAGE_COMMENTS), F.lit("")).alias("comments"),
     )
@@ -75,32 +78,35 @@ def change_log(catalog: DataFrame) -> DataFrame:
     nor shuffled.
     """
     reloaded = catalog.groupBy("path").count().where(F.col("count") > 1).select("path")
-    loads = header.parsable(balanced_join(catalog, reloaded, "path", "left_semi"))
-    loads = loads.select("path", "ingested_at", "rowid", "meta").distinct()
-    pairs = in_sequence(loads, ["path"], ["ingested_at", "rowid", "meta"], previous=["meta"])
-    pairs = pairs.where(F.col("meta") != F.col("previous.meta"))
-
-    def keys_of(meta: str) -> Column:
-        return F.variant_get(F.parse_json(meta), "$", "map<string, variant>")
-
-    def rendered(value: Column) -> Column:
-        return F.coalesce(F.to_json(value), F.lit("null"))
-
-    before, after = (F.transform_values(keys_of(meta), lambda _, value: rendered(value)) for meta in ("previous.meta", "meta"))
-    sides = F.map_zip_with(before, after, lambda _, old, new: F.struct(old.alias("old"), new.alias("new")))
-    keys = pairs.select("path", "ingested_at", "rowid", F.explode(sides).alias("header_key", "value"))
+    loads = (
+        header.parsable(balanced_join(catalog, reloaded, "path", "left_semi"))
+        .select("path", "ingested_at", "rowid", "meta")
+        .distinct()
+    )
+    both_values = F.map_zip_with(
+        _json_by_key(F.col("previous.meta")),
+        _json_by_key(F.col("meta")),
+        lambda _, before, after: F.struct(before.alias("old"), after.alias("new")),
+    )
     old, new = F.col("value.old"), F.col("value.new")
-    change = (
-        F.when(old.isNull(), "added")
-        .when(new.isNull(), "removed")
-        .when(_spelling_free(old) != _spelling_free(new), "changed")
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    return (
+        in_sequence(loads, ["path"], ["ingested_at", "rowid", "meta"], previous=["meta"])
+        .where(F.col("meta") != F.col("previous.meta"))
+        .select("path", "ingested_at", "rowid", F.explode(both_values).alias("header_key", "value"))
+        .where(~old.eqNullSafe(new) & ~_spelling_free(old).eqNullSafe(_spelling_free(new)))
+        .select("path", "ingested_at", "rowid", "header_key", change.alias("change"))
     )
-    changes = computed_once(keys.where(~old.eqNullSafe(new)), "change", change)
-    return changes.where(F.col("change").isNotNull()).drop("value")
+
+
+def _json_by_key(meta: Column) -> Column:
+    """A document's top-level values as Spark renders them, which settles spacing, key order and escapes."""
+    values = F.parse_json(meta).cast("map<string, variant>")
+    return F.transform_values(values, lambda _, value: F.coalesce(F.to_json(value), F.lit("null")))
 
 
 def _spelling_free(json_text: Column) -> Column:
-    """The tokens of JSON that Spark rendered. That has settled key order and escapes, but not how numbers look."""
+    """The tokens of JSON text, with each number in one spelling; the decimal tells long whole numbers apart."""
 
     def plain(token: Column) -> Column:
         value = token.try_cast("double") + 0.0

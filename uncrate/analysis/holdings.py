@@ -60,23 +60,27 @@ def preview(catalog: DataFrame, n_rows: int = PREVIEW_ROWS) -> DataFrame:
 
 
 def rollup_by_modality(catalog: DataFrame) -> DataFrame:
-    """Distinct patients, studies, series and paths by collection and modality, by collection, and in all."""
+    """Distinct patients, studies, series and paths by collection and modality, by collection, and in all.
+
+    The first shuffle is keyed by the counted value too, so neither a large collection nor the grand total is hot.
+    """
     measures = {
         "n_patients": header.text(tags.PATIENT_ID),
         "n_studies": header.text(tags.STUDY_UID),
         "n_series": header.text(tags.SERIES_UID),
         "n_paths": F.col("path"),
     }
-    # Dropping repeats first means that the rollup multiplies only the distinct values.
-    values = header.parsable(catalog).select(
-        "collection",
-        header.code(tags.MODALITY).alias("modality"),
-        F.array(*measures.values()).alias("values"),
-    )
-    values = values.select("collection", "modality", F.posexplode("values").alias("measure", "value")).distinct()
-    grain = F.element_at(F.lit(["modality", "collection", "total"]), F.grouping("collection") + F.grouping("modality") + 1)
-    levels = [["collection", "modality"], ["collection"], []]
-    per_grain = values.groupingSets([[*level, "measure", "value"] for level in levels], *values.columns)
-    return per_grain.agg(grain.alias("grain")).groupBy("grain", "collection", "modality").agg(
-        *(F.count(F.when(F.col("measure") == number, F.col("value"))).alias(name) for number, name in enumerate(measures))
+    grains = {"modality": ["collection", "modality"], "collection": ["collection"], "total": []}
+    grain = F.get(F.lit(list(grains)), F.grouping("collection") + F.grouping("modality"))
+    distinct_values = (
+        header.parsable(catalog)
+        .select("collection", header.code(tags.MODALITY).alias("modality"), F.array(*measures.values()).alias("all"))
+        .select("collection", "modality", F.posexplode("all").alias("measure", "value"))
+        .groupingSets(
+            [[*keys, "measure", "value"] for keys in grains.values()], "collection", "modality", "measure", "value"
+        )
+        .agg(grain.alias("grain"))
     )
+    return distinct_values.groupBy("grain", "collection", "modality").agg(*(
+        F.count(F.when(F.col("measure") == number, F.col("value"))).alias(name) for number, name in enumerate(measures)
+    ))

@@ -42,7 +42,15 @@ def trace_to_originals(catalog: DataFrame) -> DataFrame:
 
     roots = nearest_roots(edges).toDF("instance_uid", "root_uid", "depth")
     loaded = images.select(F.col("instance_uid").alias("root_uid"), F.lit(True).alias("is_loaded")).distinct()
-    reached = roots.select("root_uid").distinct().join(loaded, "root_uid", "left")
-    reached = reached.select("root_uid", F.col("is_loaded").isNotNull().alias("root_loaded"))
-    traced = edges.select("instance_uid").distinct().join(balanced_join(roots, reached, "root_uid"), "instance_uid", "left")
-    return traced.select("instance_uid", "root_uid", F.col("depth").cast("int"), "root_loaded")
+    reached = (
+        roots.select("root_uid")
+        .distinct()
+        .join(loaded, "root_uid", "left")
+        .select("root_uid", F.col("is_loaded").isNotNull().alias("root_loaded"))
+    )
+    return (
+        edges.select("instance_uid")
+        .distinct()
+        .join(balanced_join(roots, reached, "root_uid"), "instance_uid", "left")
+        .select("instance_uid", "root_uid", F.col("depth").cast("int"), "root_loaded")
+    )

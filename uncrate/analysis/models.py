@@ -24,7 +24,11 @@ logger = logging.getLogger(__name__)
 _MAX_WEIGHTS = 1 << 22
 _MAX_FEATURES = 1 << 15
 
-_PROTOCOL_FEATURES = {"repetition_time": tags.REPETITION_TIME, "echo_time": tags.ECHO_TIME, "flip_angle": tags.FLIP_ANGLE}
+_PROTOCOL_FEATURES = {
+    "repetition_time": tags.REPETITION_TIME,
+    "echo_time": tags.ECHO_TIME,
+    "flip_angle": tags.FLIP_ANGLE,
+}
 
 
 def latest_by_uid(catalog: DataFrame, key: str, uid_tag: str, values: dict[str, Column]) -> DataFrame:

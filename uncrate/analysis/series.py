@@ -69,6 +69,13 @@ def index_series(catalog: DataFrame) -> DataFrame:
     )
 
 
+def _along_normal(position: Column, axes: Column) -> Column:
+    """The dot product of a position with the cross product of the two direction vectors in ``axes``."""
+    x, y, z = (F.get(position, index) for index in range(3))
+    ax, ay, az, bx, by, bz = (F.get(axes, index) for index in range(6))
+    return x * (ay * bz - az * by) + y * (az * bx - ax * bz) + z * (ax * by - ay * bx)
+
+
 def slice_spacing(catalog: DataFrame, tolerance_um: int = 10) -> DataFrame:
     """The least and greatest gap between neighbouring slices of each series, along the normal of the image plane."""
     geometry = F.struct(
@@ -81,11 +88,7 @@ def slice_spacing(catalog: DataFrame, tolerance_um: int = 10) -> DataFrame:
         & (F.array_size(axes) == 6)
         & F.forall(F.concat(position, axes), lambda value: F.abs(value) <= _MAX_COORDINATE)
     )
-    point, across, down = ([F.get(values, start + axis) for axis in range(3)] for values, start in ((position, 0), (axes, 0), (axes, 3)))
-    normal = [across[a] * down[b] - across[b] * down[a] for a, b in ((1, 2), (2, 0), (0, 1))]
-    distance = point[0] * normal[0] + point[1] * normal[1] + point[2] * normal[2]
-    offset = F.round(distance * _MICROMETRES_PER_MM).cast("bigint").alias("offset")
-
+    offset = F.round(_along_normal(position, axes) * _MICROMETRES_PER_MM).cast("bigint").alias("offset")
     offsets = slices.where(is_usable).select(series_uid(), offset).dropna(subset="series_uid").distinct()
     gap = F.col("offset") - F.col("previous.offset")
     return in_sequence(offsets, ["series_uid"], ["offset"], previous=["offset"]).groupBy("series_uid").agg(
@@ -117,7 +120,8 @@ def sample_series(catalog: DataFrame, per_collection: int = 5, seed: int = 42) -
     Spark applies the rank limit on both sides of the shuffle, so a large collection sends only a few rows per task.
     """
     series = header.parsable(catalog).select("collection", series_uid()).dropna(subset="series_uid").distinct()
-    lottery = Window.partitionBy("collection").orderBy(F.xxhash64(F.lit(seed), "collection", "series_uid"), "series_uid")
+    ticket = F.xxhash64(F.lit(seed), "collection", "series_uid")
+    lottery = Window.partitionBy("collection").orderBy(ticket, "series_uid")
     drawn = series.withColumn("pick_no", F.row_number().over(lottery)).where(F.col("pick_no") <= per_collection)
     sizes = series.groupBy(F.col("collection").alias("counted")).agg(F.count("*").alias("n_series"))
     joined = drawn.join(sizes, F.col("collection").eqNullSafe(F.col("counted")))

@@ -68,9 +68,10 @@ def size_skew(listing: DataFrame) -> DataFrame:
 def reconcile(listing: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each archive's ``state``: ``not_loaded``, ``gone`` from the store, ``stale`` or ``current``."""
     listed = select_files(listing).select(F.col("path").alias("zipfile"), "modification_time")
-    paths = catalog.where(F.col("path").contains(MEMBER_SEPARATOR)).groupBy("path").agg(F.max("ingested_at").alias("at"))
-    loaded = paths.groupBy(archive_of(F.col("path")).alias("zipfile")).agg(
-        F.max("at").alias("last_ingested"), F.count("*").alias("n_paths")
+    loaded = (
+        catalog.where(F.col("path").contains(MEMBER_SEPARATOR))
+        .groupBy(archive_of(F.col("path")).alias("zipfile"))
+        .agg(F.max("ingested_at").alias("last_ingested"), F.count_distinct("path").alias("n_paths"))
     )
     state = (
         F.when(F.col("n_paths").isNull(), "not_loaded")

@@ -37,21 +37,31 @@ def study_timeline(catalog: DataFrame) -> DataFrame:
 def find_conflicts(catalog: DataFrame, checked_tags: Sequence[str] = STUDY_WIDE_TAGS) -> DataFrame:
     """Studies whose images disagree on a tag, with the commonest value and the number of paths that hold another."""
     checked = F.array(*(F.struct(F.lit(tag).alias("tag"), header.text(tag).alias("text")) for tag in checked_tags))
-    images = header.parsable(catalog).select(header.text(tags.STUDY_UID).alias("study_uid"), "path", checked.alias("all"))
-    claims = images.select("study_uid", "path", F.inline("all")).dropna().distinct()
-
-    # A path dissents unless the commonest text is the only one that it ever held.
+    claims = (
+        header.parsable(catalog)
+        .select(header.text(tags.STUDY_UID).alias("study_uid"), "path", checked.alias("checked"))
+        .select("study_uid", "path", F.inline("checked"))
+        .dropna()
+        .distinct()
+    )
+    # A path dissents unless it is loyal to the commonest text: the only one that it ever held. Each path is
+    # counted once, under its smallest text, so the dissenters follow by subtraction and no join is needed.
     paths = claims.groupBy("study_uid", "tag", "path").agg(
-        F.min("text").alias("text"), (F.count("*") == 1).alias("is_only_text")
+        F.min("text").alias("text"), (F.count("*") == 1).alias("is_loyal")
     )
-    texts = claims.unionByName(paths, allowMissingColumns=True).groupBy("study_uid", "tag", "text").agg(
-        F.count_if(F.col("is_only_text").isNull()).alias("n_holders"),
-        F.count("is_only_text").alias("n_paths"),
-        F.count_if("is_only_text").alias("n_loyal"),
+    texts = (
+        claims.unionByName(paths, allowMissingColumns=True)
+        .groupBy("study_uid", "tag", "text")
+        .agg(
+            F.count_if(F.col("is_loyal").isNull()).alias("n_holders"),
+            F.count("is_loyal").alias("n_paths"),
+            F.count_if("is_loyal").alias("n_loyal"),
+        )
     )
     commonest = F.min(F.struct(-F.col("n_holders"), "text", "n_loyal"))
-    return texts.groupBy("study_uid", "tag").agg(
+    studies = texts.groupBy("study_uid", "tag").agg(
         F.count("*").alias("n_values"),
         commonest["text"].alias("commonest"),
         (F.sum("n_paths") - commonest["n_loyal"]).alias("n_other_paths"),
-    ).where(F.col("n_values") > 1)
+    )
+    return studies.where(F.col("n_values") > 1)

@@ -35,25 +35,28 @@ def _typed_values() -> dict[str, Column]:
     }
 
 
+def _with_typed(transactions: DataFrame, values: dict[str, Column]) -> DataFrame:
+    return computed_once(transactions, "typed", F.struct(*(value.alias(name) for name, value in values.items())))
+
+
 def validate(transactions: DataFrame, last_date: dt.date) -> DataFrame:
     """Typed transactions with their ``problems``, the names of the invalid columns, and the ``raw`` row if any is."""
     values = _typed_values()
     bounds = (F.lit(day.isoformat()).cast("date") for day in (FIRST_DATE, last_date))
     values["transaction_date"] = _within(values["transaction_date"], *bounds)
-    typed = computed_once(transactions, "typed", F.struct(*(value.alias(name) for name, value in values.items())))
     problems = F.concat_ws(",", *(F.when(F.col("typed")[name].isNull(), name) for name in values))
     raw = F.when(problems != "", F.struct(*TRANSACTION_COLUMNS))
+    typed = _with_typed(transactions, values)
     return typed.select("transaction_id", "typed.*", problems.alias("problems"), raw.alias("raw"))
 
 
 def monthly_totals(transactions: DataFrame) -> DataFrame:
     """Approved spending and declines per card and month. Identical rows count once; unusable ones not at all."""
     values = {name: value for name, value in _typed_values().items() if name != "merchant"}
-    # Without a barrier here, Catalyst would run every check twice: once to filter, and once for the value.
-    typed = computed_once(transactions.distinct(), "typed", F.struct(*(value.alias(name) for name, value in values.items())))
+    usable = _with_typed(transactions.distinct(), values).select("typed.*").dropna()
     is_approved = F.col("status") == "approved"
-    spent = F.sum(F.when(is_approved, F.col("transaction_amount")).otherwise(F.lit(Decimal("0.0"))))
-    return typed.select("typed.*").dropna().groupBy("card_id", F.trunc("transaction_date", "month").alias("month_start")).agg(
+    spent = F.sum(F.when(is_approved, F.col("transaction_amount")).otherwise(Decimal("0.0")))
+    return usable.groupBy("card_id", F.trunc("transaction_date", "month").alias("month_start")).agg(
         F.count_if(is_approved).alias("n_approved"),
         F.count_if(~is_approved).alias("n_declined"),
         spent.cast("decimal(20,1)").alias("approved_amount"),

@@ -6,25 +6,24 @@ import hashlib
 import struct
 import zlib
 from collections.abc import Callable, Mapping
-from functools import lru_cache
+from functools import cache, lru_cache, partial
 from typing import NamedTuple
 
 from uncrate.decode.archive import BAD_DICOM, NOT_DICOM, DamagedInput
 from uncrate.decode.charsets import DEFAULT_CODEC, initial_codec
 from uncrate.decode.values import KNOWN_VRS, element_json, sequence_json
+from uncrate.tags import CHARACTER_SET, META_LENGTH, PIXEL_DATA, TRANSFER_SYNTAX
 
 # Transfer syntaxes that are not plain explicit VR little endian.
 IMPLICIT_SYNTAX = "1.2.840.10008.1.2"
 _BIG_ENDIAN_SYNTAX = "1.2.840.10008.1.2.2"
 _DEFLATED_SYNTAXES = ("1.2.840.10008.1.2.1.99", "1.2.840.10008.1.2.4.95", "1.2.840.10008.1.2.4.205")
 
-_META_LENGTH, _TRANSFER_SYNTAX, _CHARACTER_SET, _PIXEL_DATA = "00020000", "00020010", "00080005", "7FE00010"
 _ITEM, _ITEM_END, _SEQUENCE_END = "FFFEE000", "FFFEE00D", "FFFEE0DD"
 _UNDEFINED = 0xFFFFFFFF
 _LONG_LENGTH_VRS = frozenset("OB OD OF OL OV OW SQ SV UC UN UR UT UV".split())
 
-# The images of a series repeat most of their elements byte for byte, so short ones are rendered only once.
-_CACHED_ELEMENTS = 8192
+_CACHED_ELEMENTS = 4096
 _CACHED_BYTES = 128
 
 
@@ -38,6 +37,39 @@ class Header(NamedTuple):
     encapsulated: bool | None
 
 
+class _Encoding:
+    """One way of storing elements. A series repeats most elements byte for byte, so each is worked out only once."""
+
+    def __init__(
+        self, dictionary: Mapping[str, str], keeps: Callable[[str], bool], order: str, implicit: bool, codec: str
+    ):
+        self.dictionary, self.keeps = dictionary, keeps
+        self.order, self.implicit, self.codec = order, implicit, codec
+        self.head = lru_cache(_CACHED_ELEMENTS)(self._head)
+        self.simple_json = lru_cache(_CACHED_ELEMENTS)(self._simple_json)
+
+    def _head(self, head: bytes) -> tuple[str, str | None, int | None, bool, bool]:
+        """From the first 8 bytes: tag, VR (None for framing), length (None if it follows), is kept, is simple."""
+        group, element, length = struct.unpack(self.order + "HHI", head)
+        tag = f"{group:04X}{element:04X}"
+        if group == 0xFFFE:
+            return tag, None, length, False, False
+        if self.implicit:
+            vr = self.dictionary.get(tag)
+            vr = vr if vr in KNOWN_VRS else "UN"
+        else:
+            vr = head[4:6].decode("latin_1")
+            if vr not in KNOWN_VRS:
+                raise ValueError(f"element {tag} has no valid VR")
+            length = None if vr in _LONG_LENGTH_VRS else struct.unpack(self.order + "H", head[6:])[0]
+        is_short = length is not None and length <= _CACHED_BYTES
+        return tag, vr, length, self.keeps(tag), is_short and vr != "SQ" and tag not in (CHARACTER_SET, PIXEL_DATA)
+
+    def _simple_json(self, element: bytes) -> str:
+        tag, vr, *_ = self.head(element[:8])
+        return element_json(tag, vr, element[8:], self.order, self.codec)
+
+
 class HeaderReader:
     """Reads header documents. ``dictionary`` gives VRs under implicit VR; ``keeps`` picks the top-level keys.
 
@@ -45,10 +77,8 @@ class HeaderReader:
     """
 
     def __init__(self, dictionary: Mapping[str, str], keeps: Callable[[str], bool]):
-        self._dictionary = dictionary
         self._keeps = keeps
-        self._head = lru_cache(_CACHED_ELEMENTS)(self._parse_head)
-        self._short_element_json = lru_cache(_CACHED_ELEMENTS)(element_json)
+        self._encoding = cache(partial(_Encoding, dictionary, keeps))
         self._pixels: tuple[str | None, int | None, bool | None] = (None, None, None)
 
     def read(self, image: bytes) -> Header:
@@ -61,8 +91,8 @@ class HeaderReader:
             if syntax in _DEFLATED_SYNTAXES:
                 data, position = zlib.decompress(memoryview(image)[position:], -zlib.MAX_WBITS), 0
             order = ">" if syntax == _BIG_ENDIAN_SYNTAX else "<"
-            implicit = syntax == IMPLICIT_SYNTAX
-            elements, _ = self._dataset(data, position, len(data), order, implicit, DEFAULT_CODEC, top_level=True)
+            encoding = self._encoding(order, syntax == IMPLICIT_SYNTAX, DEFAULT_CODEC)
+            elements, _ = self._dataset(data, position, len(data), encoding, is_nested=False)
         except (ValueError, struct.error, zlib.error, RecursionError) as error:
             raise DamagedInput(BAD_DICOM, error) from error
         file_hash = hashlib.sha1(image).hexdigest()
@@ -73,106 +103,96 @@ class HeaderReader:
         meta = "{" + ",".join(elements.values()) + "}"
         return Header(meta, file_hash, pixel_hash, len(image), syntax, pixel_bytes, encapsulated)
 
-    def _parse_head(self, head: bytes, order: str, implicit: bool) -> tuple[str, str | None, int | None, bool]:
-        """From an element's first 8 bytes: tag, VR (None for framing), length (None if it follows), kept."""
-        group, element, length = struct.unpack(order + "HHI", head)
-        tag = f"{group:04X}{element:04X}"
-        if group == 0xFFFE:
-            return tag, None, length, False
-        if implicit:
-            vr = self._dictionary.get(tag)
-            return tag, vr if vr in KNOWN_VRS else "UN", length, self._keeps(tag)
-        vr = head[4:6].decode("latin_1")
-        if vr not in KNOWN_VRS:
-            raise ValueError(f"element {tag} has no valid VR")
-        length = None if vr in _LONG_LENGTH_VRS else struct.unpack(order + "H", head[6:])[0]
-        return tag, vr, length, self._keeps(tag)
-
     def _file_meta(self, image: bytes) -> tuple[str, int]:
         """The transfer syntax, and the position at which the data set starts."""
+        head = self._encoding("<", False, DEFAULT_CODEC).head
         position, declared_end, syntax = 132, None, None
         while image[position : position + 2] == b"\x02\x00":
+            # Deflated data may happen to start like another element of this group.
             if position == declared_end and syntax in _DEFLATED_SYNTAXES:
                 break
-            tag, _, length, _ = self._head(image[position : position + 8], "<", False)
             start = position + 8
+            tag, _, length, _, _ = head(image[position:start])
             if length is None:
                 (length,), start = struct.unpack_from("<I", image, start), start + 4
             position = start + length
-            if tag == _META_LENGTH:
+            if tag == META_LENGTH:
                 declared_end = position + int.from_bytes(image[start:position], "little")
-            elif tag == _TRANSFER_SYNTAX:
+            elif tag == TRANSFER_SYNTAX:
                 syntax = image[start:position].decode("latin_1").rstrip(" \0")
         if not syntax:
             raise ValueError("the transfer syntax is missing")
         return syntax, position
 
     def _dataset(
-        self, data: bytes, position: int, end: int | None, order: str, implicit: bool, codec: str, top_level: bool
+        self, data: bytes, position: int, end: int | None, encoding: _Encoding, is_nested: bool
     ) -> tuple[dict[str, str], int]:
         """Render elements up to ``end`` or, if that is None, up to an item delimiter."""
         elements = {}
         while end is None or position < end:
             start = position + 8
-            tag, vr, length, kept = self._head(data[position:start], order, implicit)
+            tag, vr, length, is_kept, is_simple = encoding.head(data[position:start])
+            if is_simple:
+                if is_kept or is_nested:
+                    elements[tag] = encoding.simple_json(data[position : start + length])
+                position = start + length
+                continue
+
+            if tag == _ITEM_END and end is None:
+                return elements, start
             if vr is None:
-                if tag == _ITEM_END and end is None:
-                    return elements, start
                 raise ValueError(f"delimiter {tag} is out of place")
             if length is None:
-                (length,), start = struct.unpack_from(order + "I", data, start), start + 4
-            kept = kept or not top_level
+                (length,), start = struct.unpack_from(encoding.order + "I", data, start), start + 4
 
-            if vr == "SQ" or (length == _UNDEFINED and tag != _PIXEL_DATA):
+            if vr == "SQ" or (length == _UNDEFINED and tag != PIXEL_DATA):
                 # A sequence labelled UN is always stored as implicit VR little endian.
-                inner = ("<", True) if vr == "UN" else (order, implicit)
-                items, position = self._items(data, start, length, *inner, codec)
-                if kept:
+                inner = self._encoding("<", True, encoding.codec) if vr == "UN" else encoding
+                items, position = self._items(data, start, length, inner)
+                if is_kept or is_nested:
                     elements[tag] = sequence_json(tag, items)
                 continue
 
-            stop = position = start + length
-            if tag == _CHARACTER_SET:
-                codec = initial_codec(data[start:stop])
-            elif tag == _PIXEL_DATA:
-                if length == _UNDEFINED:
-                    stop = self._fragments_end(data, start, order)
-                    position = stop + 8
-                if top_level:
-                    digest = hashlib.sha1(memoryview(data)[start:stop]).hexdigest()
-                    self._pixels = (digest, stop - start, length == _UNDEFINED)
-            if kept:
-                render = self._short_element_json if length <= _CACHED_BYTES else element_json
-                elements[tag] = render(tag, vr, data[start:stop], order, codec)
+            if length == _UNDEFINED:
+                stop = _fragments_end(data, start, encoding)
+                position = stop + 8
+            else:
+                stop = position = start + length
+            if tag == CHARACTER_SET:
+                encoding = self._encoding(encoding.order, encoding.implicit, initial_codec(data[start:stop]))
+            elif tag == PIXEL_DATA and not is_nested:
+                digest = hashlib.sha1(memoryview(data)[start:stop]).hexdigest()
+                self._pixels = (digest, stop - start, length == _UNDEFINED)
+            if is_kept or is_nested:
+                elements[tag] = element_json(tag, vr, data[start:stop], encoding.order, encoding.codec)
         if position != end:
             raise ValueError("an element runs past the end of the data")
         return elements, position
 
-    def _items(
-        self, data: bytes, position: int, length: int, order: str, implicit: bool, codec: str
-    ) -> tuple[list[str], int]:
+    def _items(self, data: bytes, position: int, length: int, encoding: _Encoding) -> tuple[list[str], int]:
         """Render the items of a sequence."""
         items, end = [], None if length == _UNDEFINED else position + length
         while end is None or position < end:
-            tag, _, item_length, _ = self._head(data[position : position + 8], order, True)
+            tag, _, item_length, _, _ = encoding.head(data[position : position + 8])
             position += 8
             if tag == _SEQUENCE_END and end is None:
                 return items, position
             if tag != _ITEM:
                 raise ValueError(f"found {tag} in place of a sequence item")
             item_end = None if item_length == _UNDEFINED else position + item_length
-            elements, position = self._dataset(data, position, item_end, order, implicit, codec, top_level=False)
+            elements, position = self._dataset(data, position, item_end, encoding, is_nested=True)
             items.append("{" + ",".join(elements.values()) + "}")
         if position != end:
             raise ValueError("an item runs past the end of its sequence")
         return items, position
 
-    def _fragments_end(self, data: bytes, position: int, order: str) -> int:
-        """The position of the delimiter that closes encapsulated pixel data."""
-        while True:
-            tag, _, length, _ = self._parse_head(data[position : position + 8], order, True)
-            if tag == _SEQUENCE_END:
-                return position
-            if tag != _ITEM:
-                raise ValueError(f"found {tag} in place of a pixel fragment")
-            position += 8 + length
+
+def _fragments_end(data: bytes, position: int, encoding: _Encoding) -> int:
+    """The position of the delimiter that closes encapsulated pixel data."""
+    while True:
+        tag, _, length, _, _ = encoding.head(data[position : position + 8])
+        if tag == _SEQUENCE_END:
+            return position
+        if tag != _ITEM:
+            raise ValueError(f"found {tag} in place of a pixel fragment")
+        position += 8 + length

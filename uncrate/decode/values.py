@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import base64
-import json
 import math
 import re
 import struct
+from json.encoder import encode_basestring
 
 from uncrate.decode.charsets import decode_text
 
@@ -60,13 +60,22 @@ def _values(vr: str, raw: bytes, byte_order: str, codec: str) -> list:
     return [_text_value(vr, part.rstrip(_PADDING)) for part in text.split("\\")]
 
 
+def _value_json(value) -> str:
+    """Several times faster than a general JSON encoder, whose set-up dwarfs values this small."""
+    if isinstance(value, str):
+        return encode_basestring(value)
+    if isinstance(value, dict):
+        return "{" + ",".join(f'"{group}":{encode_basestring(name)}' for group, name in value.items()) + "}"
+    return "null" if value is None else repr(value)
+
+
 def element_json(tag: str, vr: str, raw: bytes, byte_order: str, codec: str) -> str:
     """The text ``"tag":{...}`` of any element but a sequence. No content makes it fail."""
     if vr in _BINARY:
         content = f',"InlineBinary":"{base64.b64encode(raw).decode()}"' if raw else ""
     else:
         values = _values(vr, raw, byte_order, codec)
-        content = ',"Value":' + json.dumps(values, ensure_ascii=False, separators=(",", ":")) if values else ""
+        content = ',"Value":[' + ",".join(map(_value_json, values)) + "]" if values else ""
     return f'"{tag}":{{"vr":"{vr}"{content}}}'
 
 

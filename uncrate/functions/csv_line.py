@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from uncrate.functions.text import ascii_lower, line_text, matches_whole
 
 _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def raw_fields(line: Column) -> Column:

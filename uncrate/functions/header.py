@@ -66,11 +66,6 @@ def _as_text(variant: Column | str, path: str) -> Column:
     return F.try_variant_get(variant, path, "binary").cast("string")
 
 
-def _number_text(variant: Column | str, path: str) -> Column:
-    """How a value that is not a string is spelled; only for a number can that be cast to one."""
-    return F.when(_as_text(variant, path).isNull(), F.try_variant_get(variant, path, "string"))
-
-
 def _as_number(variant: Column | str, path: str) -> Column:
     # Booleans can be cast to double too, but of all that can, only they fail the cast to a timestamp.
     value = F.try_variant_get(variant, path, "double")
@@ -99,10 +94,8 @@ def number(tag: str) -> Column:
 
 def whole_number(tag: str) -> Column:
     """A tag's first value if it is a whole number, however spelled, that fits 64 bits."""
-    spelled = _number_text(_HEADER, _first_value(tag))
-    exact = spelled.try_cast("decimal(38,19)")
-    whole = exact.try_cast("bigint")
-    return F.when((exact % 1 == 0) & (whole.cast("double") == spelled.try_cast("double")), whole)
+    exact = F.try_variant_get(_HEADER, _first_value(tag), "decimal(38,19)")
+    return F.when((number(tag) % 1 == 0) & (exact % 1 == 0), exact.try_cast("bigint"))
 
 
 def date(tag: str) -> Column:
@@ -175,12 +168,16 @@ def _children(level: Column) -> Column:
     return F.flatten(F.transform(sequences, inside))
 
 
+def top_elements() -> Column:
+    """The top-level elements, as an array of ``(parents, tag, vr, values, is_binary)``; ``parents`` is empty here."""
+    return _elements_of(F.col(_HEADER), _ROOT, F.lit(""))
+
+
 def with_elements(parsed: DataFrame, mentioning: str | None = None) -> DataFrame:
     """Add the arrays ``top_elements`` and ``nested_elements``, which together hold every element at any depth.
 
-    An element is ``(parents, tag, vr, values, is_binary)``, where ``parents`` lists the enclosing tags, each followed
-    by ``/``. Sequences are opened level by level within the row, so there is no shuffle. With ``mentioning``, the arrays
-    may be left empty in rows that lack that tag.
+    The ``parents`` of a nested element are its enclosing tags, each followed by ``/``. Sequences are opened level by
+    level within the row, so there is no shuffle. Rows that lack the tag ``mentioning`` may be left with nulls.
     """
 
     def walk(done: Column, level: Column) -> Column:
@@ -197,8 +194,8 @@ def with_elements(parsed: DataFrame, mentioning: str | None = None) -> DataFrame
     top = F.col("top_elements")
     start = walk(F.slice(top, 1, 0), _children(top))
     nested = F.aggregate(F.lit(list(_LEVELS_PER_STRIDE)), start, descend, lambda state: state["done"])
-    document = F.when(_may_mention(mentioning), F.col(_HEADER)) if mentioning else F.col(_HEADER)
-    opened = computed_once(parsed, "top_elements", _elements_of(document, _ROOT, F.lit("")))
+    is_wanted = _may_mention(mentioning) if mentioning else F.lit(True)
+    opened = computed_once(parsed, "top_elements", F.when(is_wanted, top_elements()))
     return computed_once(opened, "nested_elements", nested)
 
 

@@ -99,7 +99,7 @@ def _prune(document: dict, tags: Collection[str], is_kept: bool) -> tuple[int, i
 
 
 def without_identifiers(meta: Column, tags: Collection[str]) -> Column:
-    """``(meta, n_left, n_removed)`` for a parsable header without person names, private tags and ``tags``, at any depth."""
+    """``(meta, n_left, n_removed)``: a parsable header without names, private tags and ``tags``, at any depth."""
     listed = frozenset(tags)
     result = pa.struct([("meta", pa.string()), ("n_left", pa.int32()), ("n_removed", pa.int32())])
 

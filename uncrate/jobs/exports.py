@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from uncrate import tags
 from uncrate.functions import header
-from uncrate.sinks.folders import log_preview, read_csv, read_lines, write_csv, write_files, write_lines
 from uncrate.operators.skew import balanced_join
 from uncrate.scratch import materialize
+from uncrate.sinks.folders import log_preview, read_csv, read_lines, write_csv, write_files, write_lines
 from uncrate.sources import text
 from uncrate.sources.dicom import HEADER_SCHEMA, ScanOptions, read_dicom, scan_images, sound_images
 from uncrate.sources.files import list_files
@@ -60,16 +60,20 @@ def extract_images(
     A first scan chooses by headers alone. A second opens only the archives that hold a first copy, and each task
     writes what it unpacks, so image bytes are never shuffled.
     """
+    is_chosen = (header.code(tags.MODALITY) == modality) & (header.number(tags.SLICE_THICKNESS) <= max_thickness_mm)
 
-    def chosen(archives: DataFrame, with_content: bool) -> DataFrame:
-        scan = scan_images(archives, options, only_keys=[tags.MODALITY, tags.SLICE_THICKNESS], with_content=with_content)
-        return header.parsable(sound_images(scan)).withColumn("file_name", F.concat("hash", F.lit(".dcm"))).where(
-            (header.code(tags.MODALITY) == modality) & (header.number(tags.SLICE_THICKNESS) <= max_thickness_mm)
-        )
+    def chosen(archives: DataFrame, **selection) -> DataFrame:
+        scan = scan_images(archives, options, only_keys=[tags.MODALITY, tags.SLICE_THICKNESS], **selection)
+        images = header.parsable(sound_images(scan)).where(is_chosen)
+        return images.withColumn("file_name", F.concat("hash", F.lit(".dcm")))
 
     distinct_files = materialize(
-        chosen(files, with_content=False).groupBy("file_name", F.col("size").alias("length")).agg(
-            F.count("*").alias("n_copies"), F.min("path").alias("source_path"), F.min_by("zipfile", "path").alias("path")
+        chosen(files)
+        .groupBy("file_name", F.col("size").alias("length"))
+        .agg(
+            F.count("*").alias("n_copies"),
+            F.min("path").alias("source_path"),
+            F.min_by("zipfile", "path").alias("path"),
         )
     )
     manifest = distinct_files.drop("path")

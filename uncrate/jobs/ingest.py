@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, replace
 
-from pyspark.errors import PythonException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +68,9 @@ def ingest_and_report(spark: SparkSession, root: str, table: str, options: ScanO
     return LoadReport(totals, ranking, holdings.preview(saved).collect())
 
 
-def ingest_with_quarantine(files: DataFrame, table: str, quarantine_table: str, options: ScanOptions = ScanOptions()) -> DataFrame:
+def ingest_with_quarantine(
+    files: DataFrame, table: str, quarantine_table: str, options: ScanOptions = ScanOptions()
+) -> DataFrame:
     """In one scan, load the sound images and set aside all damage with its reason. Returns the quarantine table."""
     scan = materialize(scan_with_rowids(files, replace(options, strict=False)))
     replace_table(sound_images(scan).select("rowid", "path", "meta"), table)
@@ -77,11 +80,11 @@ def ingest_with_quarantine(files: DataFrame, table: str, quarantine_table: str,
 def rehearse_strict_load(files: DataFrame, options: ScanOptions = ScanOptions()) -> DataFrame:
     """Try a strict scan without saving anything, and tell for each archive whether it would pass.
 
-    Sound input is read once. Otherwise the error that would stop the load is logged, and a tolerant scan finds the rest.
+    Sound input is read once. Otherwise the error that stops the load is logged, and a tolerant scan finds the rest.
     """
     try:
         return materialize(strict_outcomes(files, replace(options, strict=True)))
-    except PythonException as error:
+    except (PySparkException, Py4JJavaError) as error:
         _, is_damage, complaint = str(error).rpartition(f"{DamagedInput.__name__}: ")
         if not is_damage:
             raise

@@ -41,7 +41,7 @@ def generate_to_csv(
 
 
 def load_typed(transactions: DataFrame, table: str, quarantine_table: str, last_date: dt.date) -> DataFrame:
-    """Save the valid rows with proper types and the others as they came. Returns every row, typed, with its problems."""
+    """Save the valid rows with proper types and the others as they came. Returns all, typed, with their problems."""
     checked = materialize(validate(transactions, last_date))
     is_valid = F.col("problems") == ""
     replace_table(checked.where(is_valid).select(*TRANSACTION_COLUMNS), table)

@@ -17,13 +17,20 @@ VIEWS = {
 }
 
 _DESCRIBE_VIEW = """
-SELECT :source AS source, :column_names AS column_names, count(*) AS n_rows, count(DISTINCT IDENTIFIER(:key)) AS n_distinct
+SELECT :source AS source,
+       :column_names AS column_names,
+       count(*) AS n_rows,
+       count(DISTINCT IDENTIFIER(:key)) AS n_distinct
 FROM IDENTIFIER(:view)
 """
 
 
 def create_views(
-    spark: SparkSession, image_root: str, text_root: str, n_transactions: int, dictionary: Mapping[str, str] | None = None
+    spark: SparkSession,
+    image_root: str,
+    text_root: str,
+    n_transactions: int,
+    dictionary: Mapping[str, str] | None = None,
 ) -> None:
     """Register the formats and create the temporary views named in ``VIEWS``; damaged input is skipped."""
     register_formats(spark)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uncrate.operators.skew import balanced_join
-from uncrate.scratch import materialize, store
+from uncrate.scratch import Stored, materialize, store
 
 # No graph has this many nodes: a route this long has been doubling around a circle, and would soon overflow.
 _CIRCLING_STEPS = 1 << 61
@@ -45,6 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for is_large_star in itertools.cycle((True, False)):
         links = materialize(links.distinct().mapInArrow(_combine_links, links.schema))
         ends = links.select(F.stack(F.lit(2), "high", "low", "low", F.lit(None)).alias("node", "below"))
+        # A component is finished once it is a star: no node has two links down, or links both down and up.
         nodes = ends.groupBy("node").agg(
             F.min("below").alias("lowest"),
             ((F.min("below") != F.max("below")) | (F.count("below") != F.count("*"))).alias("is_unsettled"),
@@ -89,22 +91,24 @@ def nearest_roots(edges: DataFrame) -> DataFrame:
         found = state.frame.where(~is_open)
         if not (state.metrics["improved"] and state.metrics["has_open"]):
             return found.select("node", "root", "steps")
-        routes = found.withColumn("is_new", F.lit(False)).unionByName(_advance(state.frame))
+        routes = found.withColumn("is_new", F.lit(False)).unionByName(_advance(state))
 
 
-def _advance(routes: DataFrame) -> DataFrame:
+def _advance(state: Stored) -> DataFrame:
     """What becomes of each open route in one pass: a root on offer, the route itself further on, both or neither."""
-    is_open = F.col("via").isNotNull()
-    ahead = routes.groupBy("node").agg(
+    routes, is_open = state.frame, F.col("via").isNotNull()
+    summaries = routes.groupBy("node").agg(
         F.min("root").alias("their_root"),
         F.min(F.when(~is_open, F.col("steps"))).alias("steps_to_root"),
         F.count("via").alias("n_open"),
         F.min("via").alias("their_via"),
         F.min(F.when(is_open, F.col("steps"))).alias("steps_to_via"),
     )
-    joined = balanced_join(routes.where(is_open), ahead.withColumnRenamed("node", "via"), "via")
+    # A node's summary is less than twice the size of its routes, so it need not be measured again.
+    ahead = replace(state, frame=summaries.withColumnRenamed("node", "via"), n_bytes=2 * state.n_bytes)
+    joined = balanced_join(routes.where(is_open), ahead, "via")
 
-    def route(via, extra_steps, root):
+    def route(via: Column, extra_steps: Column | int, root: Column) -> Column:
         steps = F.col("steps") + extra_steps
         return F.struct(via.alias("via"), steps.alias("steps"), root.alias("root"), F.lit(True).alias("is_new"))
 

@@ -52,14 +52,18 @@ def _mean_point(n_features: int) -> Column:
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    def option(centre: Column, number: Column) -> Column:
+    """The ``cluster`` whose centre is nearest to a point, and the squared ``distance`` to it."""
+
+    def option(number: int, centre: list[float]) -> Column:
         gaps = [F.col("_point")[axis] - centre[axis] for axis in range(centres.shape[1])]
-        return F.struct(sum(gap * gap for gap in gaps).alias("distance"), number.alias("cluster"))
+        return F.struct(sum(gap * gap for gap in gaps).alias("distance"), F.lit(number).alias("cluster"))
 
-    return F.array_min(F.array(*(option(centre, F.lit(number)) for number, centre in enumerate(centres.tolist()))))
+    return F.array_min(F.array(*(option(number, centre) for number, centre in enumerate(centres.tolist()))))
 
 
-def _lloyd_pass(scaled: DataFrame, centres: np.ndarray, earlier: np.ndarray | None, k: int) -> tuple[np.ndarray, int, int]:
+def _lloyd_pass(
+    scaled: DataFrame, centres: np.ndarray, earlier: np.ndarray | None, k: int
+) -> tuple[np.ndarray, int, int]:
     """The clusters' means, how many points changed cluster since ``earlier``, and how many there are."""
     was = F.lit(-1) if earlier is None else _nearest(earlier)["cluster"]
     assigned = scaled.select("_point", _nearest(centres).alias("nearest"), was.alias("was"))

@@ -36,14 +36,17 @@ _MIN_PIECE_BYTES = 1 << 20
 _UNMEASURED_PIECE_BYTES = 16 << 20
 _MAX_PIECE_BYTES = 128 << 20
 _PIECES_PER_TASK = 4
-_OPEN_COST_BYTES = 16 << 10
+_OPEN_COST_BYTES = 4 << 10
 
 _INPUT_COLUMNS = ("uri", "content", "entries")
 _ENTRIES = pa.list_(pa.struct([(name, pa.string() if name == "name" else pa.int64()) for name in Entry._fields]))
 
 
 class _Workload(NamedTuple):
+    """Tasks for all files and for the large ones alone, and the size above which a file is large."""
+
     tasks: int
+    large_file_tasks: int
     piece_bytes: int
     has_large_files: bool
 
@@ -56,15 +59,21 @@ def check_tasks(tasks: int | None) -> None:
 def _size_up(files: DataFrame, tasks: int | None) -> _Workload:
     """Choose task count and piece size from the ``length`` column; streams and tables without one get defaults."""
     spark = files.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    width = tasks or spark.sparkContext.defaultParallelism
     chosen_bytes = int(spark.conf.get(PIECE_SETTING, "0"))
     if files.isStreaming or "length" not in files.columns:
-        return _Workload(tasks or cores, chosen_bytes or _UNMEASURED_PIECE_BYTES, True)
-    n_files, total, largest = (value or 0 for value in files.agg(F.count("*"), F.sum("length"), F.max("length")).first())
-    fair_share = total // ((tasks or cores) * _PIECES_PER_TASK)
+        return _Workload(width, width, chosen_bytes or _UNMEASURED_PIECE_BYTES, has_large_files=True)
+
+    def tasks_for(n_bytes: int) -> int:
+        return tasks or max(width, math.ceil(n_bytes / (_MAX_PIECE_BYTES * _PIECES_PER_TASK)))
+
+    length = F.col("length")
+    huge_length = F.when(length > _MAX_PIECE_BYTES, length)
+    measured = files.agg(F.sum(length + _OPEN_COST_BYTES), F.sum(huge_length), F.max(length))
+    total, in_huge_files, largest = (figure or 0 for figure in measured.first())
+    fair_share = total // (width * _PIECES_PER_TASK)
     piece_bytes = chosen_bytes or min(max(fair_share, _MIN_PIECE_BYTES), _MAX_PIECE_BYTES)
-    needed = math.ceil((total + n_files * _OPEN_COST_BYTES) / (_MAX_PIECE_BYTES * _PIECES_PER_TASK))
-    return _Workload(tasks or max(cores, needed), piece_bytes, largest > piece_bytes)
+    return _Workload(tasks_for(total), tasks_for(in_huge_files), piece_bytes, largest > piece_bytes)
 
 
 def _flat_map_files(
@@ -174,7 +183,7 @@ def expand_members(
     def decode_balanced(whole: DataFrame, pieces: DataFrame | None = None) -> DataFrame:
         """File names are dealt out evenly, whereas whole files that are rows of a table stay where they were read."""
         if pieces is not None:
-            pieces = pieces.repartition(workload.tasks) if is_stored_inline else pieces
+            pieces = pieces.repartition(workload.large_file_tasks) if is_stored_inline else pieces
             whole = whole.unionByName(pieces, allowMissingColumns=True)
         if not is_stored_inline:
             whole = whole.repartition(workload.tasks)
@@ -185,13 +194,16 @@ def expand_members(
 
     length = F.col("length") if "length" in files.columns else F.octet_length("content")
     small, large = files.where(length <= workload.piece_bytes), files.where(length > workload.piece_bytes)
-    pieces = _cut_into_pieces(large if is_stored_inline else large.repartition(workload.tasks), decoder, workload.piece_bytes)
+    if not is_stored_inline:
+        large = large.repartition(workload.large_file_tasks)
+    pieces = _cut_into_pieces(large, decoder, workload.piece_bytes)
     if not spread_large_members:
         return decode_balanced(small, pieces)
 
     is_outsize = F.zeroifnull(F.array_max("entries.size")) > workload.piece_bytes * _PIECES_PER_TASK
-    outsize = _decode(pieces.where(is_outsize).repartition(workload.tasks), decoder, strict)
-    return decode_balanced(small, pieces.where(~is_outsize)).unionByName(outsize.repartition(workload.tasks))
+    ordinary = decode_balanced(small, pieces.where(~is_outsize))
+    outsize = _decode(pieces.where(is_outsize).repartition(workload.large_file_tasks), decoder, strict)
+    return ordinary.unionByName(outsize.repartition(workload.large_file_tasks))
 
 
 def list_members(files: DataFrame) -> DataFrame:

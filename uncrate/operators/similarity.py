@@ -25,7 +25,8 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
 
     # A set is known by its size and a 128-bit digest that does not depend on the order of its items.
     digest = [F.bit_xor(F.xxhash64(F.lit(half), "item")) for half in range(2)]
-    owners = store(members.groupBy("owner").agg(F.count("*").alias("size"), F.concat_ws(":", F.count("*"), *digest).alias("set_id")))
+    set_id = F.concat_ws(":", F.count("*"), *digest)
+    owners = store(members.groupBy("owner").agg(F.count("*").alias("size"), set_id.alias("set_id")))
     items = materialize(balanced_join(members, owners, "owner").select("set_id", "size", "item").distinct())
     frequencies = items.groupBy("item").agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1)
     shared_items = materialize(balanced_join(items, frequencies, "item"))
@@ -53,11 +54,14 @@ def _candidates(shared_items: DataFrame, ratio: Fraction) -> DataFrame:
     prefixes = materialize(ranked.where(rest * high >= size * low).select("item", "set_id", "size", "position"))
     larger = prefixes.toDF("item", "x", "size_x", "rest_x")
     smaller = prefixes.where(rest * (low + high) >= size * 2 * low).toDF("item", "y", "size_y", "rest_y")
-    is_possible = (
-        (F.struct("size_y", "y") < F.struct(F.col("size_x").alias("size_y"), F.col("x").alias("y")))
-        & (F.least("rest_x", "rest_y") * (low + high) >= (F.col("size_x") + F.col("size_y")) * low)
+    size_x, size_y = F.col("size_x"), F.col("size_y")
+    return (
+        balanced_join(_spread(larger), smaller, "item")
+        .where((size_y < size_x) | ((size_y == size_x) & (F.col("y") < F.col("x"))))
+        .where(F.least("rest_x", "rest_y") * (low + high) >= (size_x + size_y) * low)
+        .select("x", "y", "size_x", "size_y")
+        .distinct()
     )
-    return balanced_join(_spread(larger), smaller, "item").where(is_possible).select("x", "y", "size_x", "size_y").distinct()
 
 
 def _count_overlaps(candidates: DataFrame, shared_items: DataFrame) -> DataFrame:
@@ -81,4 +85,4 @@ def _owner_pairs(set_pairs: DataFrame, owners: DataFrame) -> DataFrame:
 
 def _spread(rows: DataFrame) -> DataFrame:
     """Use every core for a join whose output may be far larger than its input."""
-    return rows.repartition(max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism))
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

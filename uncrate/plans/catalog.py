@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uncrate.analysis import anomalies, duplicates, estimates, headers, holdings, lineage, models, privacy, series, studies
+from uncrate.analysis import (
+    anomalies,
+    duplicates,
+    estimates,
+    headers,
+    holdings,
+    lineage,
+    models,
+    privacy,
+    series,
+    studies,
+)
 from uncrate.plans.data import catalog
 from uncrate.sinks.tables import read_table
 

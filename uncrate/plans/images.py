@@ -134,8 +134,8 @@ def dicom_scan_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_image_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the distinct thin-slice CT images as loose files, and list them."""
-    folder = scratch_path(spark, "cohort")
-    return exports.extract_images(image_files(spark, data_dir), folder, tolerant_scan(spark, data_dir), mode="overwrite")
+    files, folder = image_files(spark, data_dir), scratch_path(spark, "cohort")
+    return exports.extract_images(files, folder, tolerant_scan(spark, data_dir), mode="overwrite")
 
 
 def delivery_member_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 
 # Spark's file streams overlook files that are a week older than the newest one, unless given a greater age.
 ANY_FILE_AGE = "3650000d"
+# A backlog is worked off in batches of at most this size, so a stop never costs more than one of them.
+BYTES_PER_BATCH = 64 << 30
 
 
 def select_files(files: DataFrame, pattern: str = ARCHIVE_PATTERN, recursive: bool = True) -> DataFrame:
@@ -104,20 +106,29 @@ def list_files(
 
 
 def watch_files(
-    spark: SparkSession, root: str, pattern: str = ARCHIVE_PATTERN, *, bytes_per_batch: int | None = None
+    spark: SparkSession, root: str, pattern: str = ARCHIVE_PATTERN, *, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """A stream of the matching files beneath ``root``, with relative paths. Each is seen once, however old it is.
 
     Files must appear whole: upload them under a hidden or non-matching name, then rename them.
     """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.options(pathGlobFilter=pattern, recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    reader = reader.options(
+        pathGlobFilter=pattern, recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=bytes_per_batch
+    )
     root_uri = qualify(spark, root)
     return _file_table(reader.load(literal(root_uri)), root_uri, "")
 
 
+def locate_files(inventory: DataFrame, root: str) -> DataFrame:
+    """A file table from a store's own inventory ``(path, modification_time, length)``, with paths relative to ``root``.
+
+    Spark keeps a listing in the memory of one process. For tens of millions of files, scan the inventory instead.
+    """
+    root_uri = qualify(inventory.sparkSession, root).rstrip("/")
+    return inventory.withColumn("uri", F.concat(F.lit(f"{root_uri}/"), "path"))
+
+
 def largest_file(files: DataFrame) -> str | None:
     """The path of the longest file, ties to the smallest path; None if there is no file."""
     row = files.orderBy(F.desc("length"), "path").select("path").first()

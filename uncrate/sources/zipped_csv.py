@@ -45,7 +45,8 @@ def parse_csv_lines(files: DataFrame, columns: Sequence[str], decoder: LineBlock
         for number, name in enumerate(columns)
     ]
     place = ["zipfile", "entry_no", "member", "line_no", "modification_time"]
-    return lines.withColumn("reason", reason).select(*place, *values, "reason", F.when(~is_record, F.col("raw")).alias("raw"))
+    raw = F.when(~is_record, F.col("raw")).alias("raw")
+    return lines.withColumn("reason", reason).select(*place, *values, "reason", raw)
 
 
 def csv_records(lines: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ from uncrate.sources.dicom import ScanOptions, damaged_items
 from uncrate.streaming.target import Target, read_output, write_batch
 
 _INGESTED = (
-    "delivery_id bigint, entry_no int, zipfile string, member string, path string, meta string, damage string, kind string"
+    "delivery_id bigint, entry_no int, zipfile string, member string, "
+    "path string, meta string, damage string, kind string"
 )
 _NEW_PICTURES = "pixel_hash string, delivery_id bigint, path string, batch_id bigint"
 _MIRROR_HEADERS = "path string, zipfile string, delivery_id bigint, meta string, hash string, batch_id bigint"
@@ -46,7 +47,8 @@ def ingested_images(spark: SparkSession, target: Target) -> DataFrame:
 
 
 def quarantined_items(spark: SparkSession, target: Target) -> DataFrame:
-    return damaged_items(read_output(spark, target.folder, _INGESTED).where(F.col("kind") == "quarantine"), "delivery_id")
+    set_aside = read_output(spark, target.folder, _INGESTED).where(F.col("kind") == "quarantine")
+    return damaged_items(set_aside, "delivery_id")
 
 
 def known_pictures(catalog: DataFrame) -> DataFrame:
@@ -57,17 +59,21 @@ def known_pictures(catalog: DataFrame) -> DataFrame:
 def start_new_pictures(
     deliveries: DataFrame, known: DataFrame, target: Target, options: ScanOptions = ScanOptions()
 ) -> StreamingQuery:
-    """Report each arriving picture once, unless it is among the ``known_pictures``."""
+    """Report each arriving picture once, unless it is among the ``known_pictures``.
+
+    The output table doubles as the memory of what was reported, so the stream holds no state. Within a batch the
+    copies of a picture, of which a blank one may have very many, are reduced before they are shuffled.
+    """
     scan = scan_deliveries(deliveries, replace(options, strict=False), only_keys=())
-    first_seen = scan.select("pixel_hash", "delivery_id", "path").dropna().dropDuplicates(["pixel_hash"])
 
     def report(batch: DataFrame, batch_id: int) -> None:
-        # Narrowing the known pictures to those of the batch spares a shuffle of all of them in every batch.
-        arrived = store(batch)
-        already_held = balanced_join(known, arrived, "pixel_hash", "left_semi")
-        write_batch(arrived.frame.join(already_held, "pixel_hash", "left_anti"), target.folder, batch_id)
+        arrived = store(greatest_rows(batch, ["pixel_hash"], ["delivery_id"]))
+        reported = read_output(batch.sparkSession, target.folder, _NEW_PICTURES).where(F.col("batch_id") < batch_id)
+        # Narrowing the old pictures to those of the batch spares a shuffle of all of them in every batch.
+        old = balanced_join(reported.select("pixel_hash").union(known), arrived, "pixel_hash", "left_semi")
+        write_batch(arrived.frame.join(old, "pixel_hash", "left_anti"), target.folder, batch_id)
 
-    return target.for_each_batch(first_seen.writeStream, report)
+    return target.for_each_batch(scan.select("pixel_hash", "delivery_id", "path").dropna().writeStream, report)
 
 
 def new_pictures(spark: SparkSession, target: Target) -> DataFrame:

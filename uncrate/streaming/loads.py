@@ -39,10 +39,10 @@ def _current_totals(spark: SparkSession, target: Target, schema: str, keys: list
 
 def start_hourly_rates(header_rows: DataFrame, target: Target) -> StreamingQuery:
     """Count the saved rows and the unusable headers of each collection and UTC hour."""
-    checked = header.with_header(header_rows).select("collection", "ingested_at", header.is_parsable().alias("is_usable"))
-    totals = checked.groupBy("collection", _slot_start(dt.timedelta(hours=1)).alias("hour_start")).agg(
+    hour_start = _slot_start(dt.timedelta(hours=1)).alias("hour_start")
+    totals = header.with_header(header_rows).groupBy("collection", hour_start).agg(
         F.count("*").alias("n_rows"),
-        F.count_if(~F.col("is_usable")).alias("n_unparsable"),
+        F.count_if(~header.is_parsable()).alias("n_unparsable"),
         F.max("ingested_at").alias("last_ingested"),
     )
     return _write_changes(totals, target)

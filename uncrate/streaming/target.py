@@ -10,14 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from uncrate.filesystem import literal, path_status
 from uncrate.scratch import scratch_scope
-from uncrate.sources.files import ANY_FILE_AGE
+from uncrate.sources.files import ANY_FILE_AGE, BYTES_PER_BATCH
 
 
 @dataclass(frozen=True)
 class Target:
     """An output folder and the checkpoint that belongs to it, both on storage that every executor can reach.
 
-    With an ``interval`` such as ``"1 minute"`` the stream keeps running; without one it takes what has arrived and stops.
+    With an ``interval`` such as ``"1 minute"`` the stream keeps running; without, it takes what has arrived and stops.
     """
 
     folder: str
@@ -42,10 +42,10 @@ class Target:
         return self.start(writer.foreachBatch(apply_and_tidy))
 
 
-def watch_table(spark: SparkSession, folder: str, schema: str, bytes_per_batch: int | None = None) -> DataFrame:
+def watch_table(spark: SparkSession, folder: str, schema: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """The rows of the Parquet files that appear in ``folder``, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
-    return (reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader).parquet(literal(folder))
+    reader = spark.readStream.schema(schema).options(maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=bytes_per_batch)
+    return reader.parquet(literal(folder))
 
 
 def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from uncrate.sources.files import watch_files
+from uncrate.sources.files import BYTES_PER_BATCH, watch_files
 from uncrate.sources.text import scan_blocks, text_lines, with_label
 from uncrate.streaming.target import Target
 
 
-def start_text_export(spark: SparkSession, root: str, target: Target, bytes_per_batch: int | None = None) -> StreamingQuery:
+def start_text_export(
+    spark: SparkSession, root: str, target: Target, bytes_per_batch: int = BYTES_PER_BATCH
+) -> StreamingQuery:
     """Append the labelled lines of each new archive beneath ``root`` to a text folder; read it with ``read_lines``."""
     lines = with_label(text_lines(scan_blocks(watch_files(spark, root, bytes_per_batch=bytes_per_batch))))
     return target.append(lines.select("line").writeStream.option("lineSep", "\n"), "text")

@@ -1,5 +1,7 @@
 """The DICOM tags that the jobs read, by name."""
 
+META_LENGTH = "00020000"
+TRANSFER_SYNTAX = "00020010"
 CHARACTER_SET = "00080005"
 IMAGE_TYPE = "00080008"
 INSTANCE_UID = "00080018"
@@ -40,3 +42,4 @@ PIXEL_ROWS = "00280010"
 PIXEL_COLUMNS = "00280011"
 PIXEL_SPACING = "00280030"
 BITS_ALLOCATED = "00280100"
+PIXEL_DATA = "7FE00010"
