@@ -109,7 +109,7 @@ def _spelling_free(json_text: Column) -> Column:
     """The tokens of JSON text, with each number in one spelling; the decimal tells long whole numbers apart."""
 
     def plain(token: Column) -> Column:
-        value = token.try_cast("double") + 0.0
-        return F.when(value.isNull(), token).otherwise(F.concat_ws("|", value, token.try_cast("decimal(38,0)")))
+        number = F.concat_ws("|", token.cast("double") + 0.0, token.try_cast("decimal(38,0)"))
+        return F.when(token.rlike(r"\A-?[0-9]"), number).otherwise(token)
 
     return F.transform(F.regexp_extract_all(json_text, F.lit(_JSON_TOKEN), 0), plain)

@@ -37,8 +37,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for a two-column edge table, where ``component`` is the smallest connected node.
 
     That smallest node has no row itself. This is the alternating large-star and small-star algorithm (Kiveris et al.,
-    "Connected Components in MapReduce and Beyond", 2014): the number of links never grows, and a chain of n nodes
-    takes about log n passes. A combiner that joins up the links of each batch saves most of those.
+    "Connected Components in MapReduce and Beyond", 2014): the number of links never grows, and the passes grow
+    with the logarithm of the longest chain. A combiner that joins up the links of each batch saves some of them.
     """
     first, second = edges.columns
     links = edges.where(F.col(first) != F.col(second))

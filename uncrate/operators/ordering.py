@@ -26,7 +26,7 @@ def _sorted_runs(rows: DataFrame, order: Sequence[Column | str]) -> Stored:
         .orderBy(*order, "_origin")
         .select(*rows.columns, F.spark_partition_id().alias("_run"), F.monotonically_increasing_id().alias("_row"))
     )
-    return store(runs, several_runs=F.min("_run") < F.max("_run"), first_row=F.min("_row"))
+    return store(runs, several_runs=F.min("_run") < F.max("_run"), last_run=F.max("_run"), first_row=F.min("_row"))
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
@@ -51,7 +51,7 @@ def in_sequence(
     runs = _sorted_runs(rows, [*within, *order])
     marked = runs.frame.withColumns({"_group": F.struct(*within), "_values": F.struct(*(previous or ["_run"]))})
     in_run = Window.partitionBy("_run", *within).orderBy("_row")
-    placed = marked.withColumns({
+    placed = marked.repartitionById((runs.metrics["last_run"] or 0) + 1, "_run").withColumns({
         "position": F.row_number().over(in_run).cast("bigint"),
         "previous": F.lag("_values").over(in_run),
     })
