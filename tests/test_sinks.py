@@ -54,7 +54,7 @@ def test_a_failed_write_leaves_the_old_rows(spark, table):
 
 def test_a_stop_between_the_renames_is_undone(spark, table):
     replace_table(spark.range(3), table)
-    spark.sql(f"ALTER TABLE {table} RENAME TO {table}__previous")
+    spark.sql(f"ALTER TABLE {table} RENAME TO {table}__uncrate_previous")
     assert read_table(spark, table).count() == 3
 
 

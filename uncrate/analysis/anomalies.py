@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from uncrate import tags
 from uncrate.analysis.series import series_uid
-from uncrate.functions import header
+from uncrate.functions import elements, header
 from uncrate.operators.latest import greatest_rows
 from uncrate.operators.ordering import with_position
 from uncrate.operators.skew import balanced_join
@@ -21,6 +21,8 @@ _NUMERIC_VRS = ("DS", "FD", "FL", "IS", "SL", "SS", "SV", "UL", "US", "UV")
 _MIN_BITS = 4.0
 # Numbers are judged only where this many series show what is usual.
 _MIN_NUMBERS = 10
+# These only tell an image's place in its series, so no value of theirs is an outlier.
+_PLACE_TAGS = (tags.INSTANCE_NUMBER, tags.IMAGE_POSITION)
 
 
 def score_series(catalog: DataFrame) -> DataFrame:
@@ -71,22 +73,23 @@ def _describe_series(catalog: DataFrame) -> DataFrame:
     scanner = F.struct(
         header.code(tags.MODALITY).alias("modality"), header.code(tags.MANUFACTURER).alias("manufacturer")
     )
-    traits = F.transform(header.top_elements(), _trait)
+    found = F.map_filter(elements.top_level(), lambda _, element: element.isNotNull())
+    traits = F.map_values(F.transform_values(found, _trait))
     return latest.select("series_uid", scanner.alias("scanner"), traits.alias("traits"))
 
 
-def _trait(element: Column) -> Column:
+def _trait(tag: Column, element: Column) -> Column:
     """What is compared of an element. Of free text and identifiers that is only whether they are filled in."""
-    first = F.get(element["values"], 0)
+    first = F.get(element["Value"], 0)
     number = F.when(element["vr"].isin(*_NUMERIC_VRS), header.value_number(first))
     state = (
-        F.when(first.isNull() & ~element["is_binary"], "empty")
+        F.when(first.isNull() & element["InlineBinary"].isNull(), "empty")
         .when(number.isNotNull(), "number")
         .when(element["vr"].isin(*_NUMERIC_VRS), "not a number")
         .when(element["vr"] == "CS", F.concat_ws(" ", F.lit("code"), header.value_text(first)))
         .otherwise("filled")
     )
-    return F.struct(element["tag"].alias("tag"), state.alias("state"), number.alias("number"))
+    return F.struct(tag.alias("tag"), state.alias("state"), number.alias("number"))
 
 
 def _odd_values(traits: DataFrame, model: DataFrame) -> DataFrame:
@@ -94,7 +97,8 @@ def _odd_values(traits: DataFrame, model: DataFrame) -> DataFrame:
     low, high, number = F.get("usual_range", 0), F.get("usual_range", 1), F.col("number")
     scale = F.greatest(high - low, (F.abs(high) + F.abs(low)) / 2, F.lit(1e-9))
     excess = F.least(F.greatest(number - high, low - number, F.lit(0.0)) / scale, F.lit(1e3))
-    outlier_bits = F.when(F.col("n_state") >= _MIN_NUMBERS, 2 * F.log2(1 + excess))
+    has_norm = (F.col("n_state") >= _MIN_NUMBERS) & ~F.col("tag").isin(*_PLACE_TAGS)
+    outlier_bits = F.when(has_norm, 2 * F.log2(1 + excess))
     rarity_bits = F.log2(F.greatest("n_commonest", "n_absent") / F.col("n_state"))
     finding = (
         F.when(outlier_bits > rarity_bits, "outlying number")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from uncrate import tags
 from uncrate.decode.archive import Decoder
 from uncrate.decode.header import IMPLICIT_SYNTAX
-from uncrate.functions import header
+from uncrate.functions import elements, header
 from uncrate.functions.paths import has_suffix
 from uncrate.operators.latest import greatest_rows
 from uncrate.operators.members import expand_members, list_members
@@ -106,13 +106,13 @@ def check_pixel_lengths(files: DataFrame, options: ScanOptions) -> DataFrame:
 
 def kept_keys(files: DataFrame, options: ScanOptions) -> DataFrame:
     """Each image's header under the options' key filter, with the top-level keys and nested elements that are left."""
-    images = header.with_elements(header.with_header(sound_images(scan_images(files, options))))
+    images = elements.with_items(header.with_header(sound_images(scan_images(files, options))))
     return images.select(
         "path",
         "entry_no",
         "meta",
         F.array_join(F.array_sort(F.json_object_keys("meta")), ",").alias("kept_keys"),
-        F.array_size("nested_elements").alias("n_nested"),
+        F.aggregate("items", F.lit(0), lambda total, item: total + F.size(item["elements"])).alias("n_nested"),
     )
 
 
@@ -122,7 +122,7 @@ def learn_dictionary(files: DataFrame, options: ScanOptions) -> StandardDictiona
     Private tags are not learned, as each vendor gives them another meaning.
     """
     scan = scan_images(files, replace(options, strict=False))
-    stated = header.explode_elements(header.parsable(scan.where(F.col("transfer_syntax") != IMPLICIT_SYNTAX)))
-    votes = stated.where((F.col("vr") != "UN") & ~header.is_private(F.col("tag"))).groupBy("tag", "vr").count()
+    stated = elements.explode_elements(header.parsable(scan.where(F.col("transfer_syntax") != IMPLICIT_SYNTAX)))
+    votes = stated.where((F.col("vr") != "UN") & ~elements.is_private(F.col("tag"))).groupBy("tag", "vr").count()
     learned = load_dictionary(greatest_rows(votes, ["tag"], ["count"]))
     return StandardDictionary({**learned, **options.dictionary})

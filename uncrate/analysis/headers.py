@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uncrate import tags
-from uncrate.functions import header
+from uncrate.functions import elements, header
 from uncrate.operators.ordering import in_sequence
 from uncrate.operators.skew import balanced_join
 
@@ -46,24 +46,31 @@ def with_spot_checks(rows: DataFrame) -> DataFrame:
 
 def profile_tags(catalog: DataFrame) -> DataFrame:
     """Every tag at every nesting level, with how often it is present, empty and multi-valued."""
-    listed = header.with_elements(header.parsable(catalog))
-
-    def occurrence(element: Column, counts_row: bool, counts_element: bool) -> Column:
-        n_values = F.coalesce(F.array_size(element["values"]), element["is_binary"].cast("int"))
-        return F.struct(
-            F.concat(element["parents"], element["tag"]).alias("tag_path"),
-            element["vr"].alias("vr"),
-            F.lit(counts_row).alias("counts_row"),
-            (n_values if counts_element else F.lit(None).cast("int")).alias("n_values"),
-        )
-
-    # A top-level tag occurs once in a row, but a nested one once per item; its rows are counted apart.
-    occurrences = F.concat(
-        F.transform("top_elements", lambda element: occurrence(element, True, True)),
-        F.transform("nested_elements", lambda element: occurrence(element, False, True)),
-        F.array_distinct(F.transform("nested_elements", lambda element: occurrence(element, True, False))),
+
+    def occurrences(parents: Column, found: Column, counts_row: bool, counts_element: bool) -> Column:
+        def occurrence(entry: Column) -> Column:
+            element = entry["value"]
+            n_values = F.coalesce(F.array_size(element["Value"]), element["InlineBinary"].isNotNull().cast("int"))
+            return F.struct(
+                F.when(element.isNotNull(), F.concat(parents, entry["key"])).alias("tag_path"),
+                element["vr"].alias("vr"),
+                F.lit(counts_row).alias("counts_row"),
+                F.when(F.lit(counts_element), n_values).alias("n_values"),
+            )
+
+        return F.coalesce(F.transform(F.map_entries(found), occurrence), F.array())
+
+    def nested(**counts: bool) -> Column:
+        return F.flatten(F.transform("items", lambda item: occurrences(item["parents"], item["elements"], **counts)))
+
+    # A top-level tag occurs once in a row, but a nested one once per item, so its rows are counted apart.
+    everything = F.concat(
+        occurrences(F.lit(""), F.col("elements"), counts_row=True, counts_element=True),
+        nested(counts_row=False, counts_element=True),
+        F.array_distinct(nested(counts_row=True, counts_element=False)),
     )
-    return listed.select(F.inline(occurrences)).groupBy("tag_path", "vr").agg(
+    listed = elements.with_items(header.parsable(catalog)).select(F.inline(everything))
+    return listed.dropna(subset="tag_path").groupBy("tag_path", "vr").agg(
         F.count_if("counts_row").alias("n_rows"),
         F.count("n_values").alias("n_elements"),
         F.count_if(F.col("n_values") == 0).alias("n_empty"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from uncrate import tags
 from uncrate.analysis.series import instance_uid, series_uid
-from uncrate.functions import header
+from uncrate.functions import elements, header
 from uncrate.operators.graph import nearest_roots
 from uncrate.operators.skew import balanced_join
 from uncrate.scratch import materialize
@@ -15,11 +15,10 @@ from uncrate.scratch import materialize
 
 def dangling_uids(catalog: DataFrame) -> DataFrame:
     """The UIDs that headers point to, at any depth, but that no loaded image has."""
-    listed = header.with_elements(header.parsable(catalog), mentioning=tags.REFERENCED_INSTANCE_UID)
-    pointing = F.filter(
-        F.concat("top_elements", "nested_elements"), lambda element: element["tag"] == tags.REFERENCED_INSTANCE_UID
-    )
-    targets = F.transform(pointing, lambda element: header.value_text(F.get(element["values"], 0)))
+    tag = tags.REFERENCED_INSTANCE_UID
+    listed = elements.with_items(header.parsable(catalog), mentioning=tag)
+    nested = F.transform("items", lambda item: header.value_text(F.get(item["elements"][tag]["Value"], 0)))
+    targets = F.array_distinct(F.array_append(nested, header.text(tag)))
     images = materialize(listed.select("path", instance_uid(), series_uid(), targets.alias("targets")))
     pointers = images.select("path", "series_uid", F.explode("targets").alias("missing_uid"))
     loaded = images.select(F.col("instance_uid").alias("missing_uid")).distinct()

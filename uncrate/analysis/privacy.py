@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uncrate import tags
-from uncrate.functions import header
+from uncrate.functions import elements, header
 from uncrate.functions.paths import archive_of
 from uncrate.functions.rewrite import without_identifiers
 
@@ -23,10 +23,12 @@ def audit_identifiers(catalog: DataFrame, identifying_tags: Sequence[str] = IDEN
 
     ``declared_clean`` marks the images that claim to have had the patient's identity removed.
     """
-    declared_clean = header.code(tags.IDENTITY_REMOVED).eqNullSafe("YES").alias("declared_clean")
-    elements = header.explode_elements(header.parsable(catalog), "collection", declared_clean, "path")
-    identifiers = elements.where((F.col("vr") == "PN") | F.col("tag").isin(*identifying_tags)).where(
-        F.exists("values", lambda value: value.isNotNull() & ~F.is_variant_null(value))
+    declared_clean = header.code(tags.IDENTITY_REMOVED).eqNullSafe("YES")
+    images = header.parsable(catalog).withColumn("declared_clean", declared_clean)
+    identifiers = (
+        elements.explode_elements(images, "collection", "declared_clean", "path")
+        .where((F.col("vr") == "PN") | F.col("tag").isin(*identifying_tags))
+        .where(F.exists("Value", lambda value: value.isNotNull() & ~F.is_variant_null(value)))
     )
     group = ["collection", "declared_clean", "tag"]
     paths = identifiers.groupBy(*group, "path").agg(F.bool_or(F.col("parents") != "").alias("is_nested"))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import io
-import logging
 import lzma
 import struct
 import zipfile
@@ -15,10 +14,8 @@ from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 
-BAD_ARCHIVE = "bad_archive"
-BAD_MEMBER = "bad_member"
-NOT_DICOM = "not_dicom"
-BAD_DICOM = "bad_dicom"
+from uncrate.decode.damage import BAD_MEMBER, DamagedInput
+from uncrate.decode.directory import Entry, read_directory
 
 PLACE_FIELDS = (("entry_no", pa.int32()), ("member", pa.string()), ("damage", pa.string()))
 
@@ -35,50 +32,10 @@ _BATCH_BYTES = 16 << 20
 _BATCH_ROWS = 4096
 
 
-class DamagedInput(Exception):
-    """Bytes that cannot be decoded. Storage failures are not damage: they fail the task, and Spark retries it."""
-
-    def __init__(self, reason: str, detail: object):
-        super().__init__(reason, str(detail))
-        self.reason = reason
-
-    def __str__(self) -> str:
-        return ": ".join(self.args)
-
-
-class Entry(NamedTuple):
-    """All that the ZIP directory says about a member, which is enough to unpack it anywhere."""
-
-    entry_no: int
-    name: str
-    offset: int
-    method: int
-    flags: int
-    crc: int
-    packed_size: int
-    size: int
-
-
-def read_directory(stream: BinaryIO) -> list[Entry]:
-    """The members of an archive. Folder entries are left out, but they use up an entry number."""
-    try:
-        listed = zipfile.ZipFile(stream).infolist()
-    except _FORMAT_ERRORS as error:
-        if isinstance(error.__context__, OSError):
-            raise error.__context__ from None
-        raise DamagedInput(BAD_ARCHIVE, error) from error
-    return [
-        Entry(number, info.orig_filename, info.header_offset, info.compress_type, info.flag_bits,
-              info.CRC, info.compress_size, info.file_size)
-        for number, info in enumerate(listed, 1)
-        if not info.orig_filename.endswith("/")
-    ]
-
-
 def seek_packed_bytes(stream: BinaryIO, entry: Entry) -> int:
     """Move past a member's local header and return the position of its packed bytes."""
     header = b""
-    if 0 <= entry.offset < 1 << 62:
+    if entry.offset >= 0:
         stream.seek(entry.offset)
         header = stream.read(_LOCAL_HEADER_BYTES)
     if len(header) < _LOCAL_HEADER_BYTES or not header.startswith(b"PK\x03\x04"):
@@ -157,11 +114,16 @@ class DigestDecoder(Decoder):
         return [(digest.hexdigest(),)]
 
 
+def wanted_entries(stream: BinaryIO, decoder: Decoder) -> Iterator[Entry]:
+    """The members to unpack. A damaged directory is raised at once."""
+    return filter(lambda entry: decoder.wants(entry.name), read_directory(stream))
+
+
 Outcome = tuple[int, str | None, str | None, tuple | None]
 
 
 def decode_file(
-    path: str, stream: BinaryIO, decoder: Decoder, strict: bool, entries: list[Entry] | None = None
+    path: str, stream: BinaryIO, decoder: Decoder, strict: bool, entries: Iterable[Entry] | None = None
 ) -> Iterator[Outcome]:
     """Yield ``(entry_no, member, damage, row)`` for a whole file, or for just the given entries of it.
 
@@ -170,18 +132,17 @@ def decode_file(
     """
 
     def set_aside(entry_no: int, name: str | None, damage: DamagedInput) -> Outcome:
-        place = path if name is None else f"{path}::{name}"
         if strict:
-            raise DamagedInput(damage.reason, f"{place} ({damage.args[1]})") from damage
-        logging.getLogger(__name__).info("Skipping %s: %s", place, damage)
+            place = path if name is None else f"{path}::{name}"
+            raise DamagedInput(damage.reason, f"{place} ({damage.detail})") from damage
         return entry_no, name, damage.reason, None
 
-    members: list[Entry | None] = entries or []
+    members: Iterable[Entry | None] = entries or ()
     if entries is None and decoder.is_loose(path):
         members = [None]
     elif entries is None:
         try:
-            members = [entry for entry in read_directory(stream) if decoder.wants(entry.name)]
+            members = wanted_entries(stream, decoder)
             yield 0, None, None, None
         except DamagedInput as damage:
             yield set_aside(0, None, damage)

@@ -9,8 +9,8 @@ from collections.abc import Callable, Mapping
 from functools import cache, lru_cache, partial
 from typing import NamedTuple
 
-from uncrate.decode.archive import BAD_DICOM, NOT_DICOM, DamagedInput
 from uncrate.decode.charsets import DEFAULT_CODEC, initial_codec
+from uncrate.decode.damage import BAD_DICOM, NOT_DICOM, DamagedInput
 from uncrate.decode.values import KNOWN_VRS, element_json, sequence_json
 from uncrate.tags import CHARACTER_SET, META_LENGTH, PIXEL_DATA, TRANSFER_SYNTAX
 

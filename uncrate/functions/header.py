@@ -16,14 +16,9 @@ HASH_KEYS = ("hash", "pixel_hash")
 
 _HEADER = "header"
 _ROOT = "$[0]"
-_ELEMENTS = "map<string, struct<vr: string, Value: array<variant>, InlineBinary: binary>>"
 
-# Most headers are flat, so sequences are opened in growing strides. Together these go beyond the 333 levels of
-# sequences that Spark's JSON parser accepts.
-_LEVELS_PER_STRIDE = (1, 4, 16, 320)
 
-
-def _may_mention(tag: str) -> Column:
+def may_mention(tag: str) -> Column:
     """False only for text that certainly lacks the tag, whose hex digits JSON may also spell as escapes."""
     meta = F.col("meta")
     return meta.contains(tag) | meta.contains("\\u003") | meta.contains("\\u004")
@@ -53,7 +48,7 @@ def parsable(rows: DataFrame, mentioning: str | None = None) -> DataFrame:
 
     Pass a tag as ``mentioning`` when rows without it are of no use: most of them are then dropped unparsed.
     """
-    parsed, is_strict = _parse(rows.where(_may_mention(mentioning)) if mentioning else rows)
+    parsed, is_strict = _parse(rows.where(may_mention(mentioning)) if mentioning else rows)
     return parsed.where(is_strict).drop("_seal")
 
 
@@ -67,7 +62,7 @@ def _as_text(variant: Column | str, path: str) -> Column:
 
 
 def _as_number(variant: Column | str, path: str) -> Column:
-    # Booleans can be cast to double too, but of all that can, only they fail the cast to a timestamp.
+    # A boolean also casts to 0.0 or 1.0, but unlike those numbers it does not cast to a timestamp.
     value = F.try_variant_get(variant, path, "double")
     is_boolean = value.isin(0.0, 1.0) & F.try_variant_get(variant, path, "timestamp").isNull()
     return F.when(_as_text(variant, path).isNull() & ~is_boolean, value)
@@ -137,81 +132,22 @@ def top_level(value_type: str) -> Column:
     return F.try_variant_get(_HEADER, _ROOT, f"map<string, {value_type}>")
 
 
-def explode_texts(rows: DataFrame, *kept: str) -> DataFrame:
-    """One row of ``kept`` columns, ``tag`` and ``text`` for each top-level tag that has a text."""
-    entries = rows.select(*kept, F.explode(top_level("struct<Value: array<binary>>")).alias("tag", "element"))
-    return entries.select(*kept, "tag", F.get("element.Value", 0).cast("string").alias("text")).where(
-        F.col("text").isNotNull() & ~F.col("tag").isin(*HASH_KEYS)
+def explode_texts(parsed: DataFrame) -> DataFrame:
+    """One ``(tag, text)`` row for each top-level tag that has a text."""
+    return (
+        parsed.select(F.explode(top_level("struct<Value: array<binary>>")).alias("tag", "element"))
+        .select("tag", F.get("element.Value", 0).cast("string").alias("text"))
+        .where(F.col("text").isNotNull() & ~F.col("tag").isin(*HASH_KEYS))
     )
 
 
-def _elements_of(variant: Column, path: str, parents: Column) -> Column:
-    entries = F.coalesce(F.map_entries(F.try_variant_get(variant, path, _ELEMENTS)), F.array())
-    return F.transform(
-        F.filter(entries, lambda entry: entry["value"].isNotNull() & ~entry["key"].isin(*HASH_KEYS)),
-        lambda entry: F.struct(
-            parents.alias("parents"),
-            entry["key"].alias("tag"),
-            entry["value"]["vr"].alias("vr"),
-            entry["value"]["Value"].alias("values"),
-            entry["value"]["InlineBinary"].isNotNull().alias("is_binary"),
-        ),
-    )
-
-
-def _children(level: Column) -> Column:
-    def inside(sequence: Column) -> Column:
-        parents = F.concat(sequence["parents"], sequence["tag"], F.lit("/"))
-        return F.flatten(F.transform(sequence["values"], lambda item: _elements_of(item, "$", parents)))
-
-    sequences = F.filter(level, lambda element: (element["vr"] == "SQ") & element["values"].isNotNull())
-    return F.flatten(F.transform(sequences, inside))
-
-
-def top_elements() -> Column:
-    """The top-level elements, as an array of ``(parents, tag, vr, values, is_binary)``; ``parents`` is empty here."""
-    return _elements_of(F.col(_HEADER), _ROOT, F.lit(""))
-
-
-def with_elements(parsed: DataFrame, mentioning: str | None = None) -> DataFrame:
-    """Add the arrays ``top_elements`` and ``nested_elements``, which together hold every element at any depth.
-
-    The ``parents`` of a nested element are its enclosing tags, each followed by ``/``. Sequences are opened level by
-    level within the row, so there is no shuffle. Rows that lack the tag ``mentioning`` may be left with nulls.
-    """
-
-    def walk(done: Column, level: Column) -> Column:
-        return F.struct(done.alias("done"), level.alias("level"))
-
-    def descend(state: Column, n_levels: Column) -> Column:
-        deeper = F.aggregate(
-            F.sequence(F.lit(1), n_levels),
-            state,
-            lambda step, _: walk(F.concat(step["done"], step["level"]), _children(step["level"])),
-        )
-        return F.when(F.array_size(state["level"]) == 0, state).otherwise(deeper)
-
-    top = F.col("top_elements")
-    start = walk(F.slice(top, 1, 0), _children(top))
-    nested = F.aggregate(F.lit(list(_LEVELS_PER_STRIDE)), start, descend, lambda state: state["done"])
-    is_wanted = _may_mention(mentioning) if mentioning else F.lit(True)
-    opened = computed_once(parsed, "top_elements", F.when(is_wanted, top_elements()))
-    return computed_once(opened, "nested_elements", nested)
-
-
-def explode_elements(parsed: DataFrame, *kept: Column | str) -> DataFrame:
-    """One row per element at any depth, after the ``kept`` columns."""
-    listed = with_elements(parsed).select(*kept, F.concat("top_elements", "nested_elements").alias("_elements"))
-    return listed.select("*", F.inline("_elements")).drop("_elements")
-
-
 def value_text(value: Column) -> Column:
-    """An item of an element's ``values`` if it is a string."""
+    """An item of an element's ``Value`` if it is a string."""
     return _as_text(value, "$")
 
 
 def value_number(value: Column) -> Column:
-    """An item of an element's ``values`` if it is a number."""
+    """An item of an element's ``Value`` if it is a number."""
     return _as_number(value, "$")
 
 
@@ -223,8 +159,3 @@ def with_fingerprints(rows: DataFrame) -> DataFrame:
         F.json_tuple("meta", *HASH_KEYS).alias(*HASH_KEYS),
         F.array_size(F.array_except(keys, F.lit(list(HASH_KEYS)))).alias("n_tags"),
     )
-
-
-def is_private(tag: Column) -> Column:
-    """Whether a tag's group, its first four hex digits, is odd."""
-    return tag.rlike("^...[13579BDFbdf]")

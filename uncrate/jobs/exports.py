@@ -42,7 +42,8 @@ def export_text(
     blocks = text.scan_blocks(list_files(spark, root, base=root, missing_ok=True), tasks=tasks)
     blocks = blocks.observe(counted, *(value.alias(name) for name, value in text.scan_counters().items()))
     write_lines(text.with_label(text.text_lines(blocks)), folder, mode)
-    logger.info("Exported the text beneath %s: %s", root, counted.get)
+    has_skipped = any(count for name, count in counted.get.items() if name.startswith("n_bad"))
+    logger.log(logging.WARNING if has_skipped else logging.INFO, "Exported the text beneath %s: %s", root, counted.get)
     return read_lines(spark, folder)
 
 

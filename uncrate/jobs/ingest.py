@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from uncrate.analysis import holdings
 from uncrate.analysis.archives import strict_outcomes
-from uncrate.decode.archive import DamagedInput
+from uncrate.decode.damage import DamagedInput
 from uncrate.scratch import materialize
 from uncrate.sinks.tables import drop_table, replace_table
 from uncrate.sources.dicom import (

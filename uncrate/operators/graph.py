@@ -69,7 +69,8 @@ def nearest_roots(edges: DataFrame) -> DataFrame:
     The root is the one fewest steps away, ties to the smallest. Each node holds its best ``root`` so far and its open
     routes, each ``via`` some other node. In a pass, a route takes over the best root of the node it leads to and, if
     that node has just one open route, jumps on along it. Chains therefore halve in every pass, while the number of
-    routes never grows. It ends when no node finds a better root, which also settles circles.
+    routes never grows. Only where every node forks does a pass gain just one step. The search ends when no node finds
+    a better root, which also settles circles.
     """
     edges = materialize(edges.toDF("node", "via").distinct())
     derived = edges.select(F.col("node").alias("via"), F.lit(True).alias("is_derived")).distinct()

@@ -19,16 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from uncrate.decode.archive import (
-    PLACE_FIELDS,
-    DamagedInput,
-    Decoder,
-    Entry,
-    decode_file,
-    in_batches,
-    read_directory,
-    seek_packed_bytes,
-)
+from uncrate.decode.archive import PLACE_FIELDS, Decoder, decode_file, in_batches, seek_packed_bytes, wanted_entries
+from uncrate.decode.damage import DamagedInput
+from uncrate.decode.directory import Entry, read_directory
 from uncrate.decode.storage import open_file
 
 PIECE_SETTING = "spark.uncrate.pieceBytes"
@@ -124,15 +117,14 @@ def _cut_into_pieces(files: DataFrame, decoder: Decoder, piece_bytes: int) -> Da
     def cut(file: dict, stream: BinaryIO) -> Iterator[tuple]:
         uri, content = file.get("uri"), file.get("content")
         try:
-            listed = None if decoder.is_loose(file["path"]) else read_directory(stream)
+            wanted = None if decoder.is_loose(file["path"]) else wanted_entries(stream, decoder)
         except DamagedInput:
-            listed = None
-        if listed is None:
+            wanted = None
+        if wanted is None:
             yield uri, content, None
             return
         # A piece without entries stands for the archive itself.
         yield None, b"", []
-        wanted = (entry for entry in listed if decoder.wants(entry.name))
         for entries in in_batches(wanted, lambda entry: entry.size, piece_bytes):
             yield (uri, None, entries) if uri else (None, *_repack(content, entries))
 

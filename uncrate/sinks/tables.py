@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_PREVIOUS = "__previous"
+_PREVIOUS = "__uncrate_previous"
 
 
 def _beside(name: str, suffix: str) -> str:
@@ -68,7 +68,7 @@ def replace_table(rows: DataFrame, name: str, *, merge_schema: bool = False, fil
     exists = spark.catalog.tableExists(name)
     if exists and merge_schema:
         rows = merge_schemas(rows, read_table(spark, name).schema)
-    staged, previous = _beside(name, f"__next_{uuid.uuid4().hex[:12]}"), _beside(name, _PREVIOUS)
+    staged, previous = _beside(name, f"__uncrate_{uuid.uuid4().hex[:12]}"), _beside(name, _PREVIOUS)
     rows.write.format(file_format).saveAsTable(staged)
     if exists:
         _drop(spark, previous)

@@ -13,7 +13,8 @@ from uncrate.filesystem import path_status
 from uncrate.functions.paths import ARCHIVE_PATTERN, image_path
 from uncrate.operators.members import check_tasks, expand_members
 from uncrate.operators.ordering import with_position
-from uncrate.operators.skew import balanced_join
+from uncrate.operators.skew import balanced_join, fits_broadcast
+from uncrate.scratch import materialize, store
 from uncrate.sources.dictionary import StandardDictionary
 from uncrate.sources.files import list_files
 
@@ -90,8 +91,10 @@ def scan_with_rowids(files: DataFrame, options: ScanOptions = ScanOptions(), **s
     Only the list of files is sorted, never the images, and the ids do not depend on how the scan is split.
     """
     if "content" in files.columns:
-        ranks = with_position(files.select(F.col("path").alias("zipfile")), ["zipfile"], "file_no")
-        scan = balanced_join(scan_images(files, options, **selection), ranks, "zipfile")
+        # Sorting these rows would shuffle their content, so the headers get their file's rank afterwards.
+        ranks = store(with_position(files.select(F.col("path").alias("zipfile")), ["zipfile"], "file_no"))
+        scan = scan_images(files, options, **selection)
+        scan = balanced_join(scan if fits_broadcast(ranks) else materialize(scan), ranks, "zipfile")
     else:
         scan = scan_images(with_position(files, ["path"], "file_no"), options, **selection)
     return scan.withColumn("rowid", F.col("file_no") * ROWIDS_PER_FILE + F.col("entry_no")).drop("file_no")

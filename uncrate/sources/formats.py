@@ -7,11 +7,11 @@ as ``read_dicom``, ``read_zip_text`` and ``generate_transactions``, which are th
 from __future__ import annotations
 
 import datetime as dt
-import heapq
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,9 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from uncrate.decode.archive import DamagedInput, Decoder, decode_file, in_batches, read_directory
+from uncrate.decode.archive import Decoder, decode_file, in_batches, wanted_entries
+from uncrate.decode.damage import DamagedInput
+from uncrate.decode.directory import Entry
 from uncrate.decode.images import HeaderDecoder
 from uncrate.decode.lines import LineBlockDecoder
 from uncrate.decode.storage import open_file, resolve
@@ -47,7 +49,7 @@ from uncrate.sources.text import LINE_SCHEMA
 
 _MIN_TASKS = 2
 _BYTES_PER_TASK = 128 << 20
-_MIN_SHARE_BYTES = 1 << 20
+_MIN_SPLIT_BYTES = 1 << 20
 _ROWS_PER_TASK = 4_000_000
 _ROWS_PER_BATCH = 65_536
 
@@ -136,13 +138,13 @@ def _as_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
 
 
 class _Share(NamedTuple):
-    """Part ``part`` of ``n_parts`` of one file's members."""
+    """A whole file or, with ``span``, the members of an archive that start within that range of its bytes."""
 
     file_no: int
     path: str
     uri: str
-    part: int
-    n_parts: int
+    length: int
+    span: range | None
 
 
 class _ArchiveReader(DataSourceReader):
@@ -187,19 +189,20 @@ class _ArchiveReader(DataSourceReader):
         return sorted(files)
 
     def partitions(self) -> list[InputPartition]:
-        """Give each file to the task with the fewest bytes so far; several tasks share an outsize archive."""
+        """Lay the files end to end and cut that into equal ranges; only a large archive is split by a cut."""
         files = self._list()
         total = sum(length for _, _, length in files)
         n_tasks = self.tasks or max(_MIN_TASKS, math.ceil(total / _BYTES_PER_TASK))
-        share_bytes = max(total / n_tasks / 2, _MIN_SHARE_BYTES)
-        tasks = [(0.0, number, []) for number in range(n_tasks)]
-        for file_no, (path, uri, length) in sorted(enumerate(files, 1), key=lambda numbered: -numbered[1][2]):
-            n_parts = 1 if self.decoder.is_loose(path) else min(n_tasks, max(1, math.ceil(length / share_bytes)))
-            for part in range(n_parts):
-                load, number, shares = tasks[0]
-                shares.append(_Share(file_no, path, uri, part, n_parts))
-                heapq.heapreplace(tasks, (load + length / n_parts, number, shares))
-        return [InputPartition(sorted(shares)) for _, _, shares in tasks if shares] or [InputPartition([])]
+        task_bytes, start, shares = total // n_tasks + 1, 0, defaultdict(list)
+        for file_no, (path, uri, length) in enumerate(files, 1):
+            if length <= _MIN_SPLIT_BYTES or self.decoder.is_loose(path):
+                shares[start // task_bytes].append(_Share(file_no, path, uri, length, None))
+            else:
+                for task in range(start // task_bytes, (start + length - 1) // task_bytes + 1):
+                    span = range(task * task_bytes - start, (task + 1) * task_bytes - start)
+                    shares[task].append(_Share(file_no, path, uri, length, span))
+            start += length
+        return [InputPartition(listed) for listed in shares.values()] or [InputPartition([])]
 
     def decoded(self, partition: InputPartition) -> Iterator[tuple[_Share, int, str | None, tuple]]:
         """The decoder's rows for a task's shares, each with its entry number and member name."""
@@ -210,14 +213,15 @@ class _ArchiveReader(DataSourceReader):
                     if row is not None:
                         yield share, entry_no, member, row
 
-    def _entries(self, share: _Share, stream) -> list | None:
-        if share.n_parts == 1:
+    def _entries(self, share: _Share, stream: BinaryIO) -> Iterator[Entry] | None:
+        """The share's members; None leaves a whole file, or a damaged directory, to ``decode_file``."""
+        if share.span is None:
             return None
         try:
-            wanted = [entry for entry in read_directory(stream) if self.decoder.wants(entry.name)]
+            wanted = wanted_entries(stream, self.decoder)
         except DamagedInput:
             return None
-        return wanted[len(wanted) * share.part // share.n_parts : len(wanted) * (share.part + 1) // share.n_parts]
+        return (entry for entry in wanted if entry.offset % share.length in share.span)
 
 
 class _DicomReader(_ArchiveReader):

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uncrate.decode.archive import BAD_ARCHIVE, BAD_MEMBER
+from uncrate.decode.damage import BAD_ARCHIVE, BAD_MEMBER
 from uncrate.decode.lines import LineBlockDecoder
 from uncrate.functions.paths import image_path, labelled_line
 from uncrate.functions.text import line_text, regex_literal
