@@ -99,7 +99,7 @@ def test_incremental_ingest_opens_only_what_is_due(spark, tmp_path, table, quara
     replace_table(saved_rows(spark, *((f"{name}.zip::old.dcm", "{}") for name in ("same", "changed", "broken"))), table)
     write_tree(tmp_path, {"same.zip": b"made-up junk"})
     write_tree(tmp_path, {"changed.zip": series_archive(1, 1), "broken.zip": b"made-up junk"}, NOON + DAY)
-    root = write_tree(tmp_path, {"new.zip": series_archive(2, 1)}, dt.datetime(2100, 1, 1))
+    root = write_tree(tmp_path, {"new.zip": archive(("2.dcm", image(2)), ("3.dcm", b""))}, dt.datetime(2100, 1, 1))
     runs = []
     for _ in range(2):
         updates.ingest_incrementally(list_files(spark, root, base=root), table, quarantine, collection="fresh")
@@ -110,7 +110,8 @@ def test_incremental_ingest_opens_only_what_is_due(spark, tmp_path, table, quara
     ]
     assert all((row.rowid > 3) == (row.collection == "fresh") == (row.ingested_at > NOON) for row in runs[0])
     assert_unique_rowids(read_table(spark, table))
-    assert spark.table(quarantine).collect() == [("broken.zip", 0, None, "bad_archive")]
+    set_aside = [("broken.zip", 0, None, "bad_archive"), ("new.zip", 2, "3.dcm", "not_dicom")]
+    assert_same_rows(spark.table(quarantine), set_aside)
 
 
 def test_new_archives_are_appended_without_a_rewrite(spark, tmp_path, table, quarantine):

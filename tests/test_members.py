@@ -77,6 +77,15 @@ def test_one_large_archive_is_unpacked_by_many_tasks(spark, tmp_path, configure,
     assert max(per_task) <= 160
 
 
+def test_an_archive_of_unknown_length_is_cut_if_it_has_many_members(spark):
+    content = archive(*((str(number), bytes(300)) for number in range(4000)), method=zipfile.ZIP_STORED)
+    files = spark.createDataFrame([("a.zip", content), ("b.zip", b"")], "path string, content binary").coalesce(1)
+    members = expand_members(files, Decoder())
+    per_task = [row["count"] for row in members.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4002
+    assert max(per_task) < 4000 or spark.sparkContext.defaultParallelism == 1
+
+
 def test_ordinary_archives_in_a_table_are_not_shuffled(spark, data_dir, configure):
     configure({PIECE_SETTING: str(1 << 30)})
     assert "Exchange" not in physical_plan(member_contents(image_files(spark, data_dir)))

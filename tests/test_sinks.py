@@ -45,6 +45,11 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, table):
     assert_same_rows(replace_table(read_table(spark, table).selectExpr("id + 1 AS id"), table), [(1,), (2,), (3,)])
 
 
+def test_replacing_a_partitioned_table_loses_no_new_row(spark, table):
+    spark.sql("SELECT 1 AS id, 'a' AS collection").write.partitionBy("collection").saveAsTable(table)
+    assert replace_table(spark.sql("SELECT 2 AS id, 'a' AS collection"), table).collect() == [(2, "a")]
+
+
 def test_a_failed_write_leaves_the_old_rows(spark, table):
     replace_table(spark.range(3), table)
     with pytest.raises(Exception, match="made-up failure"):

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tests.builders import archive
 from uncrate.decode.archive import Member
 from uncrate.decode.damage import DamagedInput
-from uncrate.decode.directory import read_directory
+from uncrate.decode.directory import NOWHERE, read_directory
 
 
 def listed_by_zipfile(content: bytes) -> list[tuple]:
@@ -49,7 +49,11 @@ def test_whatever_zipfile_can_list_is_listed_alike(position, value):
         expected = listed_by_zipfile(bytes(content))
     except (zipfile.BadZipFile, NotImplementedError, ValueError):
         return
-    assert list(read_directory(io.BytesIO(content))) == expected
+    end_record = content.rfind(b"PK\x05\x06")
+    assert list(read_directory(io.BytesIO(content))) == [
+        (number, name, offset if 0 <= offset < end_record else NOWHERE, *rest)
+        for number, name, offset, *rest in expected
+    ]
 
 
 def test_damage_late_in_a_long_directory_is_raised_up_front():

@@ -8,14 +8,14 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 
 from uncrate.decode.damage import BAD_MEMBER, DamagedInput
-from uncrate.decode.directory import Entry, read_directory
+from uncrate.decode.directory import NOWHERE, Entry, read_directory
 
 PLACE_FIELDS = (("entry_no", pa.int32()), ("member", pa.string()), ("damage", pa.string()))
 
@@ -35,7 +35,7 @@ _BATCH_ROWS = 4096
 def seek_packed_bytes(stream: BinaryIO, entry: Entry) -> int:
     """Move past a member's local header and return the position of its packed bytes."""
     header = b""
-    if entry.offset >= 0:
+    if entry.offset != NOWHERE:
         stream.seek(entry.offset)
         header = stream.read(_LOCAL_HEADER_BYTES)
     if len(header) < _LOCAL_HEADER_BYTES or not header.startswith(b"PK\x03\x04"):
@@ -156,13 +156,15 @@ def decode_file(
             yield set_aside(entry_no, name, damage)
 
 
-def in_batches(items: Iterable, weigh, max_bytes: int = _BATCH_BYTES) -> Iterator[list]:
+def in_batches(
+    items: Iterable, weigh: Callable[..., int], max_bytes: int = _BATCH_BYTES, max_items: int = _BATCH_ROWS
+) -> Iterator[list]:
     """Group a stream of items into lists that are bounded both in length and in bytes."""
     batch, size = [], 0
     for item in items:
         batch.append(item)
         size += weigh(item)
-        if size >= max_bytes or len(batch) >= _BATCH_ROWS:
+        if size >= max_bytes or len(batch) >= max_items:
             yield batch
             batch, size = [], 0
     if batch:

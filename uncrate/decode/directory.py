@@ -21,10 +21,13 @@ _END_BYTES, _END_64_BYTES, _ENTRY_BYTES = map(struct.calcsize, (_END, _END_64, _
 
 _LONGEST_TEXT = 0xFFFF
 _LONGEST_ENTRY = _ENTRY_BYTES + 3 * _LONGEST_TEXT
+_LARGEST_MEMBER = 1 << 62
 _SEE_EXTRA_FIELD = 0xFFFFFFFF
 _UTF8_FLAG = 0x800
 
 CHUNK_BYTES = 8 << 20
+# The offset of a member that the directory places outside the archive.
+NOWHERE = -1
 
 
 class Entry(NamedTuple):
@@ -85,13 +88,14 @@ def _entries(stream: BinaryIO, start: int, end: int, shift: int, chunk_bytes: in
             name_end, position = name_start + lengths[0], name_start + sum(lengths)
             if _SEE_EXTRA_FIELD in (size, packed_size, offset):
                 size, packed_size, offset = _widen(chunk[name_end : name_end + lengths[1]], size, packed_size, offset)
-            if mark != _ENTRY_MARK or max(size, packed_size, abs(offset + shift)) >> 62:
+            if mark != _ENTRY_MARK or max(size, packed_size) > _LARGEST_MEMBER:
                 raise ValueError("the ZIP directory is garbled")
             name = chunk[name_start:name_end]
             entry_no += 1
             if not name.endswith(b"/"):
                 encoding = "utf-8" if flags & _UTF8_FLAG or name.isascii() else "cp437"
-                yield Entry(entry_no, name.decode(encoding), offset + shift, method, flags, crc, packed_size, size)
+                offset = offset + shift if 0 <= offset + shift < end else NOWHERE
+                yield Entry(entry_no, name.decode(encoding), offset, method, flags, crc, packed_size, size)
         start += position
 
 

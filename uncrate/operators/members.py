@@ -14,21 +14,24 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from uncrate.decode.archive import PLACE_FIELDS, Decoder, decode_file, in_batches, seek_packed_bytes, wanted_entries
 from uncrate.decode.damage import DamagedInput
-from uncrate.decode.directory import Entry, read_directory
+from uncrate.decode.directory import NOWHERE, Entry, read_directory
 from uncrate.decode.storage import open_file
 
 PIECE_SETTING = "spark.uncrate.pieceBytes"
+
+# A piece is a fraction of a task's fair share of the input, within these bounds. A stream cannot be measured.
+_PIECES_PER_TASK = 4
 _MIN_PIECE_BYTES = 1 << 20
-_UNMEASURED_PIECE_BYTES = 16 << 20
 _MAX_PIECE_BYTES = 128 << 20
-_PIECES_PER_TASK = 4
+_STREAM_PIECE_BYTES = 8 << 20
+_MAX_PIECE_MEMBERS = 1024
 _OPEN_COST_BYTES = 4 << 10
 
 _INPUT_COLUMNS = ("uri", "content", "entries")
@@ -55,7 +58,8 @@ def _size_up(files: DataFrame, tasks: int | None) -> _Workload:
     width = tasks or spark.sparkContext.defaultParallelism
     chosen_bytes = int(spark.conf.get(PIECE_SETTING, "0"))
     if files.isStreaming or "length" not in files.columns:
-        return _Workload(width, width, chosen_bytes or _UNMEASURED_PIECE_BYTES, has_large_files=True)
+        default_bytes = _MAX_PIECE_BYTES if "content" in files.columns else _STREAM_PIECE_BYTES
+        return _Workload(width, width, chosen_bytes or default_bytes, has_large_files=True)
 
     def tasks_for(n_bytes: int) -> int:
         return tasks or max(width, math.ceil(n_bytes / (_MAX_PIECE_BYTES * _PIECES_PER_TASK)))
@@ -69,6 +73,16 @@ def _size_up(files: DataFrame, tasks: int | None) -> _Workload:
     return _Workload(tasks_for(total), tasks_for(in_huge_files), piece_bytes, largest > piece_bytes)
 
 
+def _is_large(files: DataFrame, piece_bytes: int) -> Column:
+    """Whether a file is worth cutting. A wrong guess costs only time."""
+    if "length" in files.columns:
+        return F.col("length") > piece_bytes
+    # Unless an archive has a comment, this byte of its end record counts its members in units of 256.
+    has_many_members = F.substring("content", -11, 1) >= bytes([_MAX_PIECE_MEMBERS // 256])
+    length = F.octet_length("content")
+    return (length > piece_bytes) | ((length > _MIN_PIECE_BYTES) & has_many_members)
+
+
 def _flat_map_files(
     files: DataFrame,
     fields: Sequence[tuple[str, pa.DataType]],
@@ -104,7 +118,7 @@ def _repack(content: bytes, entries: list[Entry]) -> tuple[bytes, list[Entry]]:
         try:
             end = seek_packed_bytes(source, entry) + entry.packed_size
         except DamagedInput:
-            moved.append(entry._replace(offset=-1))
+            moved.append(entry._replace(offset=NOWHERE))
         else:
             moved.append(entry._replace(offset=len(piece)))
             piece += content[entry.offset : end]
@@ -125,7 +139,7 @@ def _cut_into_pieces(files: DataFrame, decoder: Decoder, piece_bytes: int) -> Da
             return
         # A piece without entries stands for the archive itself.
         yield None, b"", []
-        for entries in in_batches(wanted, lambda entry: entry.size, piece_bytes):
+        for entries in in_batches(wanted, lambda entry: entry.size, piece_bytes, _MAX_PIECE_MEMBERS):
             yield (uri, None, entries) if uri else (None, *_repack(content, entries))
 
     fields = (("uri", pa.string()), ("content", pa.binary()), ("entries", _ENTRIES))
@@ -184,8 +198,8 @@ def expand_members(
     if not workload.has_large_files:
         return decode_balanced(files)
 
-    length = F.col("length") if "length" in files.columns else F.octet_length("content")
-    small, large = files.where(length <= workload.piece_bytes), files.where(length > workload.piece_bytes)
+    is_large = _is_large(files, workload.piece_bytes)
+    small, large = files.where(~is_large), files.where(is_large)
     if not is_stored_inline:
         large = large.repartition(workload.large_file_tasks)
     pieces = _cut_into_pieces(large, decoder, workload.piece_bytes)

@@ -107,10 +107,10 @@ def dicom_rowid(spark: SparkSession, data_dir: str) -> DataFrame:
         return sound_images(scan).select("zipfile", "entry_no", "member", "rowid")
 
     cores = spark.sparkContext.defaultParallelism
-    first = materialize(ids_with(cores))
+    first = materialize(ids_with(2 * cores))
     first.createOrReplaceTempView("scanned_images")
     ingest.check_unique_rowids(spark, "scanned_images")
-    return first.join(ids_with(2 * cores).withColumnRenamed("rowid", "rowid_again"), ["zipfile", "entry_no", "member"])
+    return first.join(ids_with(3 * cores).withColumnRenamed("rowid", "rowid_again"), ["zipfile", "entry_no", "member"])
 
 
 def temp_view_sql(spark: SparkSession, data_dir: str) -> DataFrame:

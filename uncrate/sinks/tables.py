@@ -28,6 +28,11 @@ def _recover(spark: SparkSession, name: str) -> None:
         _rename(spark, _beside(name, _PREVIOUS), name)
 
 
+def table_exists(spark: SparkSession, name: str) -> bool:
+    _recover(spark, name)
+    return spark.catalog.tableExists(name)
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """All rows of a table or view."""
     _recover(spark, name)
@@ -62,14 +67,15 @@ def replace_table(rows: DataFrame, name: str, *, merge_schema: bool = False, fil
     The rows are written under another name and swapped in by renaming. The old table is thus untouched until the
     new one is complete, a failed job loses nothing, and ``rows`` may be computed from the table they replace.
     With ``merge_schema`` the table keeps the columns that ``rows`` lacks.
+
+    The new table is never partitioned: Spark's in-memory catalog loses track of a renamed table's partitions.
     """
     spark = rows.sparkSession
-    _recover(spark, name)
-    exists = spark.catalog.tableExists(name)
+    exists = table_exists(spark, name)
     if exists and merge_schema:
         rows = merge_schemas(rows, read_table(spark, name).schema)
     staged, previous = _beside(name, f"__uncrate_{uuid.uuid4().hex[:12]}"), _beside(name, _PREVIOUS)
-    rows.write.format(file_format).saveAsTable(staged)
+    rows.write.saveAsTable(staged, file_format)
     if exists:
         _drop(spark, previous)
         _rename(spark, name, previous)

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uncrate.functions.text import ascii_lower
 from uncrate.operators.members import check_tasks
 
 TRANSACTION_COLUMNS = ("transaction_id", "card_id", "transaction_amount", "transaction_date", "merchant", "status")
@@ -76,7 +75,7 @@ def transactions_for(numbers: DataFrame, seed: int = DEFAULT_SEED, end_date: dt.
         return F.get(F.lit(list(words)), below(len(words), which))
 
     def hex_digits(which: int) -> Column:
-        return ascii_lower(F.lpad(F.hex(draw(which)), 16, "0"))
+        return F.lower(F.lpad(F.hex(draw(which)), 16, "0"))
 
     drawn = numbers.select(
         "id",

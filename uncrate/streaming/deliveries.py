@@ -1,6 +1,6 @@
 """Streams over arriving archives; see ``uncrate.analysis.deliveries`` for what a delivery is.
 
-Archives are unpacked before anything is shuffled or put into state, so only ids, hashes and headers ever are.
+Archives are unpacked first, so deduplication, joins and state deal only with ids, hashes and headers.
 """
 
 from __future__ import annotations
