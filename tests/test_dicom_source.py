@@ -1,6 +1,7 @@
 """Reading DICOM headers from folder trees, through the DataFrame function and through the read format alike."""
 
 import json
+import os
 
 import pytest
 from pyspark.errors import AnalysisException, PythonException
@@ -66,6 +67,17 @@ def test_paths_start_as_the_caller_spelled_them(load, small_tree):
     assert paths_of(load(small_tree, recursive=False, base=small_tree)) == ["a.zip::1.dcm"]
 
 
+def test_a_relative_path_stays_relative(load, small_tree):
+    relative = os.path.relpath(f"{small_tree}/x/1-1.dcm")
+    assert paths_of(load(f"./{relative}")) == [relative]
+
+
+def test_the_format_reports_a_missing_path_as_spark_does(spark, small_tree):
+    register_formats(spark)
+    with pytest.raises(AnalysisException, match="does not exist"):
+        spark.read.format("zipdcm").load(f"{small_tree}/missing.zip").collect()
+
+
 def test_a_named_file_is_read_whatever_the_pattern(load, small_tree):
     assert paths_of(load(f"{small_tree}/a.zip", pattern="*.dcm")) == [f"{small_tree}/a.zip::1.dcm"]
     assert paths_of(load(f"{small_tree}/y/1-1.DCM", base=small_tree)) == ["y/1-1.DCM"]

@@ -51,7 +51,12 @@ def _without_repeats(pairs: list[tuple]) -> dict:
     return document
 
 
-def _repair(text: str) -> str | None:
+def repair_legacy_text(text: str) -> str | None:
+    """Strict JSON for one complete object in the legacy notation, else None.
+
+    That notation allows single quotes, ``None`` and the escapes ``\\'``, ``\\xNN`` and ``\\UNNNNNNNN``. Its writer
+    hashed no bytes at all, so a ``hash`` with that value is dropped.
+    """
     try:
         strict = _LEGACY_TOKEN.sub(_json_token, text)
         document = json.loads(strict, object_pairs_hook=_without_repeats, parse_float=_finite, parse_constant=int)
@@ -65,15 +70,11 @@ def _repair(text: str) -> str | None:
 
 
 def legacy_to_json(meta: Column) -> Column:
-    """Strict JSON for one complete object in the legacy notation, else null.
-
-    That notation allows single quotes, ``None`` and the escapes ``\\'``, ``\\xNN`` and ``\\UNNNNNNNN``. Its writer
-    hashed no bytes at all, so a ``hash`` with that value is dropped.
-    """
+    """``repair_legacy_text`` over a column."""
 
     @F.arrow_udf("string")
     def repair(texts: pa.Array) -> pa.Array:
-        return pa.array([None if text is None else _repair(text) for text in texts.to_pylist()], pa.string())
+        return pa.array([repair_legacy_text(text) if text else None for text in texts.to_pylist()], pa.string())
 
     return repair(meta)
 

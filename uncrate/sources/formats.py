@@ -2,6 +2,7 @@
 
 A data source cannot run DataFrame code, so these list their files in one planning process. They give the same rows
 as ``read_dicom``, ``read_zip_text`` and ``generate_transactions``, which are the better choice for very large trees.
+A path without a scheme means a folder that is mounted on every node.
 """
 
 from __future__ import annotations
