@@ -160,31 +160,15 @@ def _oddly_typed_headers() -> list[str]:
     deep = {tags.REFERENCED_INSTANCE_UID: "odd.deep", tags.PATIENT_NAME: name}
     for _ in range(30):
         deep = {"0040A730": (deep, {})}
+    number, date, modality = tags.INSTANCE_NUMBER, tags.STUDY_DATE, tags.MODALITY
     return [
         "{}",
-        " \n" + meta(
-            {tags.MODALITY: 7, tags.SLICE_THICKNESS: "1.5", tags.INSTANCE_NUMBER: 3.0, tags.STUDY_DATE: "00000101"}
-        ) + "\n",
-        meta({tags.MODALITY: "", tags.SLICE_THICKNESS: True, tags.INSTANCE_NUMBER: 2.5, tags.STUDY_DATE: "20230229"}),
-        meta(
-            {
-                tags.MODALITY: " çt\t", tags.INSTANCE_NUMBER: 2**63 - 1, tags.STUDY_DATE: "20240229\n",
-                tags.ECHO_TIME: False
-            }
-        ),
-        meta(
-            {
-                tags.INSTANCE_NUMBER: 2**63, tags.STUDY_DATE: "15821010", tags.IMAGE_TYPE: ["A", 1, None],
-                tags.ECHO_TIME: 0
-            }
-        ),
-        meta({tags.INSTANCE_NUMBER: 1e-30, tags.PIXEL_SPACING: [1, "2", None, True, 0.5], tags.IMAGE_TYPE: []}),
-        meta(
-            {
-                tags.INSTANCE_NUMBER: True, tags.PATIENT_ID: [None], tags.IDENTITY_REMOVED: " yes",
-                tags.BIRTH_DATE: "x", "hash": 5
-            }
-        ),
+        " \n" + meta({modality: 7, tags.SLICE_THICKNESS: "1.5", number: 3.0, date: "00000101"}) + "\n",
+        meta({modality: "", tags.SLICE_THICKNESS: True, number: 2.5, date: "20230229"}),
+        meta({modality: " çt\t", number: 2**63 - 1, date: "20240229\n", tags.ECHO_TIME: False}),
+        meta({number: 2**63, date: "15821010", tags.IMAGE_TYPE: ["A", 1, None], tags.ECHO_TIME: 0}),
+        meta({number: 1e-30, tags.PIXEL_SPACING: [1, "2", None, True, 0.5], tags.IMAGE_TYPE: []}),
+        meta({number: True, tags.PATIENT_ID: [None], tags.IDENTITY_REMOVED: " yes", tags.BIRTH_DATE: "x", "hash": 5}),
         '{"00200013":{"vr":"IS","Value":[1e3]},"\\u00300081155":{"vr":"UI","Value":["odd.\\u0065scaped"]}}',
         meta(deep),
         meta({"00091001": ({tags.MODALITY: "CT", tags.PATIENT_ID: "in"},), tags.PATIENT_NAME: {"vr": "PN"}}),

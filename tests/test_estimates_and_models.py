@@ -117,6 +117,11 @@ def test_held_out_labels_teach_nothing(spark):
     assert {row.predicted for row in models.impute_body_regions(catalog_of(spark, held_out)).collect()} == {None}
 
 
+def test_a_single_training_label_is_predicted_for_all(spark):
+    headers = [{SERIES: "2", tags.BODY_REGION: "knee"}, {SERIES: "3"}]
+    assert [row.predicted for row in models.impute_body_regions(catalog_of(spark, headers)).collect()] == ["KNEE"] * 2
+
+
 def test_mr_protocols_are_tight_and_repeatable(spark, data_dir):
     result = catalog.mr_protocol_clusters(spark, data_dir)
     settings = [

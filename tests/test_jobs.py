@@ -186,6 +186,11 @@ def test_text_export_reports_what_it_skipped(spark, data_dir, text_tree, tmp_pat
     assert exports.export_text(spark, str(tmp_path / "missing"), str(tmp_path / "out"), mode="overwrite").isEmpty()
 
 
+def test_text_rehearsal_accounts_for_every_archive(spark, data_dir, text_tree, tmp_path):
+    assert_same_rows(exports.rehearse_text_export(spark, text_tree), expected_text.scan_tolerant(data_dir))
+    assert exports.rehearse_text_export(spark, str(tmp_path / "missing")).isEmpty()
+
+
 def test_extracted_images_are_distinct_and_unchanged(spark, tmp_path):
     thick = image(3, more={"00180050": ("DS", "5")})
     root = write_tree(

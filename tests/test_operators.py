@@ -52,6 +52,10 @@ def test_a_salted_join_splits_the_hot_keys(spark, skewed):
     assert busiest_task_share(balanced_join(skewed, other, "key", "left")) < 0.25
 
 
+def test_a_salted_join_of_no_rows(spark, skewed):
+    assert balanced_join(skewed.where("id < 0"), spark.range(3).toDF("key"), "key").isEmpty()
+
+
 def test_only_a_side_of_measured_size_is_broadcast(spark, skewed, configure):
     configure({BROADCAST_SETTING: "10000"})
     assert "Broadcast" in physical_plan(balanced_join(skewed, spark.range(10).toDF("key"), "key"))
@@ -128,6 +132,7 @@ def test_an_item_that_all_sets_share_pairs_none_of_them(spark, monkeypatch):
 @pytest.mark.parametrize("points, n_clusters", [
     ([], 0),
     ([(1.0, 1.0)] * 3, 1),
+    ([(1e308, 1.0), (-1e308, 2.0)], 2),
     ([(0.0, 1.0), (1.0, 1.0), (0.0, 1.0)], 2),
     ([(float(number), 1.0) for number in range(60)] + [(1e9, 1.0)], 5),
 ])

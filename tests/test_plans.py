@@ -73,7 +73,6 @@ OVER_IMAGES = [
     upkeep.dicom_incremental_ingest,
 ]
 OVER_TEXT = [
-    text.scan_tolerant,
     text.sink_text,
     text.zip_line_format,
     text.zip_text_scan,

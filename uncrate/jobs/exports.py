@@ -47,6 +47,11 @@ def export_text(
     return read_lines(spark, folder)
 
 
+def rehearse_text_export(spark: SparkSession, root: str) -> DataFrame:
+    """For each archive beneath ``root``, what ``export_text`` would read and drop. A missing root gives no rows."""
+    return text.account_by_archive(text.scan_blocks(list_files(spark, root, base=root, missing_ok=True)))
+
+
 def extract_images(
     files: DataFrame,
     folder: str,

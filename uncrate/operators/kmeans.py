@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -42,7 +43,7 @@ def _stable(value: float) -> float:
 def _standard_scores(points: DataFrame, features: Sequence[str]) -> Column:
     moments = points.agg(*(F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in features))
     return F.array(*(
-        (F.col(name) - _stable(mean)) / _stable(spread) if varies and spread else F.lit(0.0)
+        (F.col(name) - _stable(mean)) / _stable(spread) if varies and 0 < spread < math.inf else F.lit(0.0)
         for name, (mean, spread, varies) in zip(features, moments.first())
     ))
 

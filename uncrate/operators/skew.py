@@ -37,7 +37,7 @@ def balanced_join(rows: DataFrame, other: DataFrame | Stored, on: str | Sequence
     if fits_broadcast(table):
         return rows.join(F.broadcast(table.frame), keys, how)
 
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
     is_hot = key_hash.isin(hot_hashes)
     n_salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)

@@ -33,11 +33,6 @@ def sink_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lines(spark, folder)
 
 
-def scan_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each archive, what a tolerant scan reads and what it drops."""
-    return text.account_by_archive(_blocks(spark, data_dir))
-
-
 def zip_text_search(spark: SparkSession, data_dir: str, words: Sequence[str] = ("timeout", "failed")) -> DataFrame:
     """The lines that tell of trouble, each with its neighbours."""
     return text.search_lines(_blocks(spark, data_dir), words)
