@@ -13,7 +13,8 @@ from uncrate.functions.header import with_fingerprints
 from uncrate.plans.data import tolerant_scan
 from uncrate.sources.dicom import ScanOptions, read_dicom
 from uncrate.sources.dictionary import MAX_TAGS, load_dictionary
-from uncrate.sources.formats import dictionary_option, register_formats
+from uncrate.sources.formats import register_formats
+from uncrate.sources.formats.archives import dictionary_option
 
 
 @pytest.fixture(params=["function", "format"])

@@ -16,6 +16,8 @@ from uncrate.sources.files import is_selected, select_files
 
 
 class Search(NamedTuple):
+    """A file-name pattern, and whether to look below the root."""
+
     pattern: str
     recursive: bool = True
 

@@ -28,6 +28,8 @@ _CACHED_BYTES = 128
 
 
 class Header(NamedTuple):
+    """The header document of an image, and the facts about its file that the document does not hold."""
+
     meta: str
     hash: str
     pixel_hash: str | None

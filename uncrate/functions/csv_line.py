@@ -19,6 +19,7 @@ def raw_fields(line: Column) -> Column:
 
 
 def unquoted(field: Column) -> Column:
+    """The value of one of the ``raw_fields``."""
     inside = F.substr(field, F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 

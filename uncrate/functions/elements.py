@@ -20,6 +20,7 @@ _LEVELS_PER_STRIDE = (2, 4, 16, 320)
 
 
 def top_level() -> Column:
+    """The top-level elements."""
     return header.top_level(_ELEMENT)
 
 

@@ -53,6 +53,7 @@ def parsable(rows: DataFrame, mentioning: str | None = None) -> DataFrame:
 
 
 def is_parsable() -> Column:
+    """Whether ``with_header`` could use the row's ``meta``."""
     return F.col(_HEADER).isNotNull()
 
 

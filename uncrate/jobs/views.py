@@ -7,7 +7,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from uncrate.sources.formats import dictionary_option, register_formats
+from uncrate.sources.formats import register_formats
+from uncrate.sources.formats.archives import dictionary_option
 
 # For each source: its view, and the column that tells its rows apart.
 VIEWS = {

@@ -2,7 +2,7 @@
 
 A window function needs all rows of its partition in one task. Here the rows are range-partitioned into sorted
 runs instead, so a large group simply spans several runs. What crosses from one run into the next is a table of
-one row per run, which is small enough to broadcast however large the data grows.
+one row per run, and there are no more runs than shuffle partitions.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from uncrate.operators.skew import balanced_join
 from uncrate.scratch import Stored, store
 
 
@@ -56,7 +57,7 @@ def in_sequence(
         "previous": F.lag("_values").over(in_run),
     })
     if runs.metrics["several_runs"]:
-        placed = placed.join(F.broadcast(_carried_over(marked)), ["_run", "_group"], "left").withColumns({
+        placed = balanced_join(placed, _carried_over(marked), ["_run", "_group"], "left").withColumns({
             "position": F.col("position") + F.coalesce("_earlier_rows", F.lit(0)),
             "previous": F.coalesce("previous", "_last_values"),
         })
@@ -67,10 +68,12 @@ def _carried_over(marked: DataFrame) -> DataFrame:
     """For each run, the group that the run before it ended on, with that group's rows so far and last values."""
     last_rows = marked.groupBy("_run").agg(F.max_by(F.struct("_group", "_values"), "_row").alias("last"))
     ends = last_rows.select("_run", "last._group", F.col("last._values").alias("_last_values"))
-    sizes = marked.join(F.broadcast(ends), ["_run", "_group"], "left_semi").groupBy("_run").count()
-    return sizes.join(F.broadcast(ends), "_run").select(
+    last_groups = F.broadcast(ends.select("_run", "_group"))
+    sizes = marked.join(last_groups, ["_run", "_group"], "left_semi").groupBy("_run").count()
+    carried = sizes.join(ends, "_run").select(
         F.lead("_run").over(Window.orderBy("_run")).alias("_next_run"),
         "_group",
         F.sum("count").over(Window.partitionBy("_group").orderBy("_run")).alias("_earlier_rows"),
         "_last_values",
-    ).withColumnRenamed("_next_run", "_run")
+    )
+    return carried.withColumnRenamed("_next_run", "_run")

@@ -36,18 +36,22 @@ LAST_TRANSACTION_DATE = dt.date(2025, 1, 1)
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the tables in ``SCHEMAS``."""
     return spark.read.schema(SCHEMAS[name]).parquet(literal(f"{data_dir}/{name}.parquet"))
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved header table."""
     return load(spark, data_dir, "image_catalog")
 
 
 def image_files(spark: SparkSession, data_dir: str, pattern: str = ARCHIVE_PATTERN) -> DataFrame:
+    """The visible files of the download folder that match the pattern."""
     return select_files(load(spark, data_dir, "imaging_files"), pattern)
 
 
 def text_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible archives of text exports."""
     return select_files(load(spark, data_dir, "text_archives"))
 
 

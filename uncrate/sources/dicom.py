@@ -101,6 +101,7 @@ def scan_with_rowids(files: DataFrame, options: ScanOptions = ScanOptions(), **s
 
 
 def sound_images(scan: DataFrame) -> DataFrame:
+    """The rows of a scan that are images without damage."""
     return scan.where(F.col("meta").isNotNull())
 
 

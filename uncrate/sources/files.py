@@ -30,6 +30,7 @@ def select_files(files: DataFrame, pattern: str = ARCHIVE_PATTERN, recursive: bo
 
 
 def is_selected(pattern: str, recursive: bool = True) -> Column:
+    """The condition that ``select_files`` applies."""
     path = F.col("path")
     selected = is_visible(path, F.col("length")) & name_matches(path, pattern)
     return selected if recursive else selected & ~path.contains("/")

@@ -1,24 +1,15 @@
-"""The three sources as read formats, for ``spark.read.format(...)`` and for SQL.
-
-A data source cannot run DataFrame code, so these list their files in one planning process. They give the same rows
-as ``read_dicom``, ``read_zip_text`` and ``generate_transactions``, which are the better choice for very large trees.
-A path without a scheme means a folder that is mounted on every node.
-"""
+"""The read formats for DICOM headers and zipped text."""
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,35 +21,14 @@ from uncrate.decode.images import HeaderDecoder
 from uncrate.decode.lines import LineBlockDecoder
 from uncrate.decode.storage import open_file, resolve
 from uncrate.functions.paths import ARCHIVE_PATTERN, HIDDEN_SEGMENT, MEMBER_SEPARATOR, pattern_regex
-from uncrate.operators.members import check_tasks
 from uncrate.sources.dicom import DEFAULT_KEY_FILTER, HEADER_SCHEMA, ROWIDS_PER_FILE, check_suffix
 from uncrate.sources.dictionary import StandardDictionary
 from uncrate.sources.files import as_given
-from uncrate.sources.synthetic import (
-    DECLINED_ONE_IN,
-    DEFAULT_SEED,
-    FIRST_DATE,
-    MAX_AMOUNT_TENTHS,
-    MERCHANT_PARTS,
-    N_CARDS,
-    TRANSACTION_SCHEMA,
-    Draw,
-    check_length,
-    count_days,
-)
+from uncrate.sources.formats.common import MIN_TASKS, as_batch, choice, flag, task_count
 from uncrate.sources.text import LINE_SCHEMA
 
-_MIN_TASKS = 2
 _BYTES_PER_TASK = 128 << 20
 _MIN_SPLIT_BYTES = 1 << 20
-_ROWS_PER_TASK = 4_000_000
-_ROWS_PER_BATCH = 65_536
-
-
-def register_formats(spark: SparkSession) -> None:
-    """Make the formats ``zipdcm``, ``Zip`` and ``fake`` available in a session."""
-    for source in (DicomFormat, ZipTextFormat, TransactionFormat):
-        spark.dataSource.register(source)
 
 
 def dictionary_option(dictionary: Mapping[str, str]) -> str:
@@ -102,42 +72,6 @@ class ZipTextFormat(DataSource):
         return _TextReader(schema, self.options)
 
 
-class TransactionFormat(DataSource):
-    """Synthetic card transactions. Options: ``length``, ``partitions``, ``seed`` and ``endDate``."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "fake"
-
-    def schema(self) -> str:
-        return TRANSACTION_SCHEMA
-
-    def reader(self, schema: StructType) -> DataSourceReader:
-        return _TransactionReader(schema, self.options)
-
-
-def _choice(options: Mapping[str, str], name: str, default: str, allowed: Sequence[str]) -> str:
-    value = options.get(name, default).upper()
-    if value not in allowed:
-        raise ValueError(f"Option {name} must be one of {', '.join(allowed)}, not {options[name]}")
-    return value
-
-
-def _flag(options: Mapping[str, str], name: str, default: bool) -> bool:
-    return _choice(options, name, str(default), ("TRUE", "FALSE")) == "TRUE"
-
-
-def _task_count(options: Mapping[str, str], name: str) -> int | None:
-    tasks = int(options[name]) if name in options else None
-    check_tasks(tasks)
-    return tasks
-
-
-def _as_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
-    """Bind columns to the default schema, or by position to one that the user gave."""
-    return pa.record_batch(list(columns), names=schema.names).cast(schema)
-
-
 class _Share(NamedTuple):
     """A whole file or, with ``span``, the members of an archive that start within that range of its bytes."""
 
@@ -157,9 +91,9 @@ class _ArchiveReader(DataSourceReader):
             raise ValueError("The path to load is not set")
         self.base = options.get("basePath")
         self.pattern = options.get("pathGlobFilter", ARCHIVE_PATTERN)
-        self.recursive = _flag(options, "recursiveFileLookup", True)
-        self.strict = _choice(options, "mode", default_mode, ("FAILFAST", "DROPMALFORMED")) == "FAILFAST"
-        self.tasks = _task_count(options, "numPartitions")
+        self.recursive = flag(options, "recursiveFileLookup", True)
+        self.strict = choice(options, "mode", default_mode, ("FAILFAST", "DROPMALFORMED")) == "FAILFAST"
+        self.tasks = task_count(options, "numPartitions")
 
     def root_type(self, must_exist: bool) -> fs.FileType:
         filesystem, root = resolve(self.root)
@@ -193,7 +127,7 @@ class _ArchiveReader(DataSourceReader):
         """Lay the files end to end and cut that into equal ranges; only a large archive is split by a cut."""
         files = self._list()
         total = sum(length for _, _, length in files)
-        n_tasks = self.tasks or max(_MIN_TASKS, math.ceil(total / _BYTES_PER_TASK))
+        n_tasks = self.tasks or max(MIN_TASKS, math.ceil(total / _BYTES_PER_TASK))
         task_bytes, start, shares = total // n_tasks + 1, 0, defaultdict(list)
         for file_no, (path, uri, length) in enumerate(files, 1):
             if length <= _MIN_SPLIT_BYTES or self.decoder.is_loose(path):
@@ -244,19 +178,19 @@ class _DicomReader(_ArchiveReader):
             for share, entry_no, member, header in self.decoded(partition)
         )
         for batch in in_batches(rows, lambda row: len(row[2])):
-            yield _as_batch([pa.array(column) for column in zip(*batch)], self.arrow_schema)
+            yield as_batch([pa.array(column) for column in zip(*batch)], self.arrow_schema)
 
 
 class _TextReader(_ArchiveReader):
     def __init__(self, schema: StructType, options: Mapping[str, str]):
         super().__init__(schema, options, LineBlockDecoder(), default_mode="DROPMALFORMED")
-        self.keep_endings = _flag(options, "keepLineEnding", False)
+        self.keep_endings = flag(options, "keepLineEnding", False)
         self.root_type(must_exist=self.strict)
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         blocks = (self._labelled(share.path, member, row[0]) for share, _, member, row in self.decoded(partition))
         for batch in in_batches(blocks, lambda lines: lines.nbytes):
-            yield _as_batch([pa.concat_arrays(batch)], self.arrow_schema)
+            yield as_batch([pa.concat_arrays(batch)], self.arrow_schema)
 
     def _labelled(self, zipfile: str, member: str, raw_lines: list[bytes]) -> pa.Array:
         label, lines = f"{zipfile}, {member} ", []
@@ -269,72 +203,3 @@ class _TextReader(_ArchiveReader):
                 if self.strict:
                     raise ValueError(f"A line of {zipfile}{MEMBER_SEPARATOR}{member} is not valid UTF-8") from error
         return pa.array(lines, pa.string())
-
-
-# The five primes of the XXH64 hash.
-_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
-_SPARK_HASH_SEED = 42
-
-
-def _xxhash64(*columns) -> np.ndarray:
-    """Spark's ``xxhash64`` over BIGINT columns: the hash of each column seeds that of the next."""
-    one, two, three, four, five = map(np.uint64, _PRIMES)
-    state = np.array([_SPARK_HASH_SEED], np.uint64)
-    for column in columns:
-        lane = np.atleast_1d(np.asarray(column, np.int64)).view(np.uint64) * two
-        state = (state + five + 8) ^ ((lane << 31 | lane >> 33) * one)
-        state = (state << 27 | state >> 37) * one + four
-        state = (state ^ state >> 33) * two
-        state = (state ^ state >> 29) * three
-        state = state ^ state >> 32
-    return state.view(np.int64)
-
-
-class _TransactionReader(DataSourceReader):
-    """The formulas of ``transactions_for``, over whole Arrow batches."""
-
-    def __init__(self, schema: StructType, options: Mapping[str, str]):
-        self.arrow_schema = to_arrow_schema(schema)
-        self.length = int(options.get("length", "0"))
-        check_length(self.length)
-        self.tasks = _task_count(options, "partitions") or max(_MIN_TASKS, math.ceil(self.length / _ROWS_PER_TASK))
-        self.seed = int(options.get("seed", DEFAULT_SEED))
-        self.n_days = count_days(dt.date.fromisoformat(options["endDate"]) if "endDate" in options else None)
-
-    def partitions(self) -> list[InputPartition]:
-        bounds = [self.length * number // self.tasks for number in range(self.tasks + 1)]
-        return [InputPartition(range(start, stop)) for start, stop in zip(bounds, bounds[1:])]
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        for start in partition.value[::_ROWS_PER_BATCH]:
-            numbers = np.arange(start, min(start + _ROWS_PER_BATCH, partition.value.stop))
-            yield _as_batch(self._columns(numbers), self.arrow_schema)
-
-    def _columns(self, numbers: np.ndarray) -> list[pa.Array]:
-        def draw(which: int) -> np.ndarray:
-            return _xxhash64(self.seed, int(which), numbers)
-
-        def text(values: np.ndarray) -> pa.Array:
-            return pa.array(values).cast(pa.string())
-
-        def pick(words: Sequence[str], which: int) -> pa.Array:
-            return pa.array(list(words)).take(draw(which) % len(words))
-
-        def joined(*parts) -> pa.Array:
-            return pc.binary_join_element_wise(*parts, "")
-
-        def digits(which: int, *cuts: int) -> list[pa.Array]:
-            whole = text(np.frombuffer(draw(which).astype(">i8").tobytes().hex().encode(), "S16"))
-            return [pc.utf8_slice_codeunits(whole, start, stop) for start, stop in zip((0, *cuts), cuts)]
-
-        unique, filler = digits(Draw.ID_UNIQUE, 8, 12, 16), digits(Draw.ID_FILLER, 3, 6, 14)
-        variant = pick("89ab", Draw.ID_FILLER)
-        tenths = draw(Draw.AMOUNT) % MAX_AMOUNT_TENTHS + 1
-        return [
-            joined(unique[0], "-", unique[1], "-4", filler[0], "-", variant, filler[1], "-", filler[2], unique[2]),
-            text(draw(Draw.CARD) % N_CARDS + 1),
-            joined(text(tenths // 10), ".", text(tenths % 10)),
-            text(np.datetime64(FIRST_DATE) + draw(Draw.DATE) % self.n_days),
-            joined(*(pick(words, Draw.MERCHANT + number) for number, words in enumerate(MERCHANT_PARTS))),
-            pc.if_else(pa.array(draw(Draw.STATUS) % DECLINED_ONE_IN == 0), "declined", "approved"),
-        ]

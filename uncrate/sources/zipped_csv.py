@@ -50,10 +50,12 @@ def parse_csv_lines(files: DataFrame, columns: Sequence[str], decoder: LineBlock
 
 
 def csv_records(lines: DataFrame) -> DataFrame:
+    """The parsed lines that are records."""
     return lines.where(F.col("reason").isNull()).drop("reason", "raw")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The parsed lines that are no record, each with its place, reason and bytes."""
     return lines.where(F.col("reason").isNotNull()).select("zipfile", "entry_no", "member", "line_no", "reason", "raw")
 
 

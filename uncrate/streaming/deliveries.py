@@ -42,11 +42,13 @@ def start_ingest(deliveries: DataFrame, target: Target, options: ScanOptions = S
 
 
 def ingested_images(spark: SparkSession, target: Target) -> DataFrame:
+    """The headers that ``start_ingest`` has appended so far."""
     images = read_output(spark, target.folder, _INGESTED).where(F.col("kind") == "image")
     return images.select("delivery_id", "entry_no", "path", "meta")
 
 
 def quarantined_items(spark: SparkSession, target: Target) -> DataFrame:
+    """The damage that ``start_ingest`` has set aside so far."""
     set_aside = read_output(spark, target.folder, _INGESTED).where(F.col("kind") == "quarantine")
     return damaged_items(set_aside, "delivery_id")
 
@@ -77,6 +79,7 @@ def start_new_pictures(
 
 
 def new_pictures(spark: SparkSession, target: Target) -> DataFrame:
+    """What ``start_new_pictures`` has reported so far, each picture with one image that has it."""
     return read_output(spark, target.folder, _NEW_PICTURES).drop("batch_id")
 
 
@@ -124,4 +127,5 @@ def _remove_superseded(headers: str, accepted: Stored, staging: str, batch_id: i
 
 
 def mirrored_images(spark: SparkSession, target: Target) -> DataFrame:
+    """The table that ``start_mirror`` keeps."""
     return read_output(spark, f"{target.folder}/headers", _MIRROR_HEADERS).select("path", "delivery_id", "meta", "hash")

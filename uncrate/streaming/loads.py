@@ -49,6 +49,7 @@ def start_hourly_rates(header_rows: DataFrame, target: Target) -> StreamingQuery
 
 
 def hourly_rates(spark: SparkSession, target: Target) -> DataFrame:
+    """The counts of ``start_hourly_rates`` so far."""
     return _current_totals(spark, target, _HOURS, ["collection", "hour_start"])
 
 

@@ -33,7 +33,10 @@ class Feed:
 
 
 def start_feed(spark: SparkSession, feed: Feed, target: Target) -> StreamingQuery:
-    """Append one batch per interval of the target or, if it has no interval, just the next batch."""
+    """Append one batch per interval of the target or, if it has no interval, just the next batch.
+
+    Batches beyond the feed's length are empty.
+    """
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", feed.rows_per_batch).load()
     numbers = ticks.select(F.col("value").alias("id")).where(F.col("id") < feed.length)
     return target.append(transactions_for(numbers, feed.seed, feed.end_date).writeStream)

@@ -13,7 +13,6 @@ INSTITUTION = "00080080"
 INSTITUTION_ADDRESS = "00080081"
 STUDY_DESCRIPTION = "00081030"
 SERIES_DESCRIPTION = "0008103E"
-MODEL_NAME = "00081090"
 REFERENCED_IMAGES = "00081140"
 REFERENCED_INSTANCE_UID = "00081155"
 SOURCE_IMAGES = "00082112"
