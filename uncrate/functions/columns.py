@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,3 +11,8 @@ from pyspark.sql import functions as F
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column. Catalyst copies a plain projection into every filter on it, but not a generator."""
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, even where ``body`` uses it for each element of an array."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -19,16 +19,21 @@ from uncrate.scratch import Stored, materialize, store
 _CIRCLING_STEPS = 1 << 61
 
 
+def lowest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``n_nodes - 1`` within a task, the smallest node that the links connect it with."""
+    low = np.arange(n_nodes)
+    while (low[left] != low[right]).any():
+        np.minimum.at(low, np.maximum(low[left], low[right]), np.minimum(low[left], low[right]))
+        while (low[low] != low).any():
+            low = low[low]
+    return low
+
+
 def _combine_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Within each batch, link every node straight to the smallest node that the batch connects it with."""
     for batch in batches:
         nodes = pc.unique(pa.concat_arrays(batch.columns)).sort()
-        left, right = (pc.index_in(column, nodes).to_numpy() for column in batch.columns)
-        low = np.arange(len(nodes))
-        while (low[left] != low[right]).any():
-            np.minimum.at(low, np.maximum(low[left], low[right]), np.minimum(low[left], low[right]))
-            while (low[low] != low).any():
-                low = low[low]
+        low = lowest_connected(len(nodes), *(pc.index_in(column, nodes).to_numpy() for column in batch.columns))
         linked = np.flatnonzero(low != np.arange(len(nodes)))
         yield pa.record_batch([nodes.take(linked), nodes.take(low[linked])], names=batch.schema.names)
 

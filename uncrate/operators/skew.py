@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from uncrate.scratch import Stored, store
 
@@ -23,6 +24,23 @@ def fits_broadcast(table: Stored) -> bool:
     return table.n_bytes <= int(limit)
 
 
+def _is_hashable(data_type: DataType) -> bool:
+    if isinstance(data_type, StructType):
+        return all(_is_hashable(field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        return _is_hashable(data_type.elementType)
+    return not isinstance(data_type, (MapType, VariantType))
+
+
+def row_salt(rows: DataFrame, n_salts: Column | int) -> Column:
+    """A number below ``n_salts`` that a retried task repeats exactly.
+
+    The row's content spreads a key that sits in one partition, and the partition spreads identical rows.
+    """
+    quoted = ("`" + field.name.replace("`", "``") + "`" for field in rows.schema if _is_hashable(field.dataType))
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *quoted), F.lit(n_salts)).cast("int")
+
+
 def balanced_join(rows: DataFrame, other: DataFrame | Stored, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be very skewed, to ``other``: inner, left, left_semi or left_anti.
 
@@ -41,7 +59,6 @@ def balanced_join(rows: DataFrame, other: DataFrame | Stored, on: str | Sequence
     hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
     is_hot = key_hash.isin(hot_hashes)
     n_salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
-    # Salting by input partition also splits identical rows, and a retried task repeats it exactly.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
+    salted = rows.withColumn("_salt", F.when(is_hot, row_salt(rows, n_salts)).otherwise(0))
     copies = table.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
