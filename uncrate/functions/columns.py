@@ -16,3 +16,25 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even where ``body`` uses it for each element of an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def running_totals(numbers: Column) -> Column:
+    """The sum up to each of a non-empty array's whole numbers. It doubles its reach, so n numbers cost n log n."""
+    steps = F.sequence(F.lit(0), F.log2(F.size(numbers)).cast("int"))
+
+    def add_earlier(totals: Column, step: Column) -> Column:
+        return F.transform(totals, lambda total, at: total + F.zeroifnull(F.get(totals, at - (2**step).cast("int"))))
+
+    return F.aggregate(steps, numbers.cast("array<bigint>"), add_earlier)
+
+
+def runs(items: Column, is_start: Callable[[Column], Column], body: Callable[[Column, Column], Column]) -> Column:
+    """Cut an array before each index for which ``is_start`` holds, and give ``body(first index, items)`` of each run."""
+
+    def each(starts: Column) -> Column:
+        def run(start: Column, number: Column) -> Column:
+            return body(start, F.slice(items, start + 1, F.coalesce(F.get(starts, number + 1), F.size(items)) - start))
+
+        return F.transform(starts, run)
+
+    return let(F.array_compact(F.transform(items, lambda _, index: F.when((index == 0) | is_start(index), index))), each)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,9 @@ _DEFAULT_BROADCAST_BYTES = 32 << 20
 # Keys with at least this share of the rows are salted, so there are at most 500 of them.
 _HOT_SHARE = 0.002
 _MAX_SALTS = 2048
+# A Bloom filter of this many 64-bit words is broadcast whatever the setting; it serves some ten million keys well.
+_MAX_FILTER_WORDS = 1 << 20
+PAIRS_PER_TASK = 10_000_000
 
 
 def fits_broadcast(table: Stored) -> bool:
@@ -41,6 +46,12 @@ def row_salt(rows: DataFrame, n_salts: Column | int) -> Column:
     return F.pmod(F.xxhash64(F.spark_partition_id(), *quoted), F.lit(n_salts)).cast("int")
 
 
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash that is equal on both sides of a join with ``rows``, even if their keys differ in type."""
+    types = rows.schema.toNullable()
+    return F.xxhash64(*(F.col(key).try_cast(types[key].dataType) for key in keys))
+
+
 def balanced_join(rows: DataFrame, other: DataFrame | Stored, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be very skewed, to ``other``: inner, left, left_semi or left_anti.
 
@@ -55,10 +66,58 @@ def balanced_join(rows: DataFrame, other: DataFrame | Stored, on: str | Sequence
     if fits_broadcast(table):
         return rows.join(F.broadcast(table.frame), keys, how)
 
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    key_hash = _key_hash(rows, keys)
     hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
     is_hot = key_hash.isin(hot_hashes)
     n_salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
     salted = rows.withColumn("_salt", F.when(is_hot, row_salt(rows, n_salts)).otherwise(0))
     copies = table.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def narrowed_join(rows: DataFrame, other: Stored, on: str, how: str = "inner") -> DataFrame:
+    """An inner or left_semi ``balanced_join`` that shuffles hardly any of ``rows`` without a partner.
+
+    Use it where ``rows`` is heavy and mostly unwanted. If ``other`` cannot be broadcast, a Bloom filter of it can.
+    """
+    if how not in ("inner", "left_semi"):
+        raise ValueError(f"Unsupported join type: {how}")
+    if not fits_broadcast(other):
+        key_hash = _key_hash(rows, [on])
+        word = F.pmod(F.shiftright(key_hash, 24), F.lit(min(other.n_rows + 1, _MAX_FILTER_WORDS)))
+        places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12, 18))
+        bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.lit(1).cast("bigint"), p) for p in places))
+        words = other.frame.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+        rows = rows.join(F.broadcast(words), may_match, "left_semi")
+    return balanced_join(rows, other, on, how)
+
+
+def pairing_join(left: DataFrame, right: DataFrame, on: str, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """An inner join whose result may be far larger than its input, with a key hot on either side or on both.
+
+    The pairs of each key are counted first. A key with too many for one task is laid out as a grid: each left row goes
+    to one row of cells and each right row to one column, so that every pair meets in exactly one cell.
+    """
+    counts = (side.groupBy(on).agg(F.count("*").alias(name)) for side, name in ((left, "n_left"), (right, "n_right")))
+    n_pairs = F.col("n_left").cast("double") * F.col("n_right")
+    n_cells = F.ceil(4 * n_pairs / pairs_per_task)
+    height = F.least(F.ceil(F.sqrt(n_cells * F.col("n_left") / F.col("n_right"))), "n_left", n_cells)
+    grids = next(counts).join(next(counts), on).select(
+        on, n_pairs.alias("_pairs"), height.cast("int").alias("_height"), F.ceil(n_cells / height).cast("int").alias("_width")
+    )
+    is_split = F.col("_height") + F.col("_width") > 2
+    grids = store(grids, n_pairs=F.sum("_pairs"), split_bytes=F.sum(F.when(is_split, F.octet_length(F.col(on).cast("string")) + 40)))
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(n_tasks, int((grids.metrics["n_pairs"] or 0) / pairs_per_task))
+    if not grids.metrics["split_bytes"]:
+        return left.repartition(n_tasks, on).join(right, on)
+    split = replace(grids, frame=grids.frame.where(is_split).drop("_pairs"), n_bytes=grids.metrics["split_bytes"])
+
+    def dealt(side: DataFrame, own: str, across: str) -> DataFrame:
+        cells = {own: row_salt(side, F.col(own)), across: F.explode(F.sequence(F.lit(0), F.col(across) - 1))}
+        placed = balanced_join(side, split, on, "left").fillna(1, [own, across])
+        return placed.select(*side.columns, *(cell.alias(name) for name, cell in cells.items())).repartition(n_tasks, *cell_key)
+
+    cell_key = [on, "_height", "_width"]
+    return dealt(left, "_height", "_width").join(dealt(right, "_width", "_height"), cell_key).drop("_height", "_width")
