@@ -70,9 +70,9 @@ def ids_and_texts(documents: DataFrame) -> list[tuple]:
     return sorted((row[:2] for row in rows), key=repr)
 
 
-def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def sample_dir(scale: str = "sf0.01") -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def sample_rows(name: str, *columns: str) -> list[tuple]:
-    return list(zip(*pq.read_table(f"{sample_dir()}/{name}.parquet", columns=list(columns)).to_pydict().values()))
+def sample_rows(name: str, *columns: str, scale: str = "sf0.01") -> list[tuple]:
+    return list(zip(*pq.read_table(f"{sample_dir(scale)}/{name}.parquet", columns=list(columns)).to_pydict().values()))

@@ -22,15 +22,18 @@ from uncrate.llm.texts import NOT_ALPHANUMERIC, SPACE, Texts, eight_bytes, per_t
 WINDOW_WORDS = 32
 STRIDE_WORDS = 24
 
-_GRAM_BYTES = 4
+_GRAM_BYTES = 6
 _EMBEDDING_SIZE = 8
 _HIDDEN_SIZE = 12
 _COMMON_TERMS = 500
-# A rarer term gets an embedding if its link with the label has this log-likelihood, which chance seldom reaches.
-_SIGNIFICANT = 9.0
+_MIN_BLAME = 2.5
+# One clean document with a term weighs as much as this many toxic ones, in which it may be a bystander.
+_CLEAN_WEIGHT = 10
+_INPUT_NOISE = 0.2
+_EMBEDDING_PACE = 2
 _SCORING_WINDOWS = 512
-_BATCH_DOCUMENTS = 32
-_BATCH_WINDOWS_EACH = 8
+_BATCH_DOCUMENTS = 64
+_BATCH_WINDOWS_EACH = 3
 
 
 class _Reading:
@@ -132,62 +135,83 @@ def _distinct_pairs(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _vocabulary(
-    keys: np.ndarray, terms: np.ndarray, labels: np.ndarray, random: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """The keys that get an embedding, and first embeddings, given each document's distinct terms with its label.
+def _is_suspect(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Given the distinct terms of each document, which terms seem to make documents toxic.
 
-    Rare terms with no clear link to the label share one embedding, or the network would learn the examples by heart.
-    A clear link starts out in the first coordinate, which lets a few words stand out in a long document.
+    Such a term is rare in clean documents. It is also in more toxic ones than chance allows, or else gets the blame
+    for some: each toxic document repeatedly blames its terms by how they compare with the one that explained most
+    so far, so that bystanders lose out.
     """
-    counts = np.stack([np.bincount(terms[labels == label], minlength=len(keys)) for label in (0, 1)]) + 1e-9
-    expected = counts.sum(axis=0) * counts.sum(axis=1, keepdims=True) / counts.sum()
-    log_odds = np.log((counts[1] + 0.5) / (counts[0] + 0.5) * expected[0] / expected[1])
-    is_telling = ((counts * np.log(counts / expected)).sum(axis=0) >= _SIGNIFICANT) & (log_odds > 2)
-    chosen = np.union1d(np.flatnonzero(is_telling), np.argsort(counts.sum(axis=0), kind="stable")[-_COMMON_TERMS:])
-    embeddings = random.normal(0, 0.02, (len(chosen) + 1, _EMBEDDING_SIZE))
-    embeddings[:-1, 0] += 0.5 * (log_odds * is_telling)[chosen]
-    return keys[chosen], embeddings.astype(np.float32)
+    n_documents, is_toxic = np.bincount(terms), labels[rows] == 1
+    rows, terms = rows[is_toxic], terms[is_toxic]
+    blame = n_toxic = np.bincount(terms, minlength=len(n_documents))
+    exposure = n_toxic + (n_documents - n_toxic + 1) * _CLEAN_WEIGHT
+    for _ in range(30):
+        suspicion, strongest = (blame / exposure)[terms] + 1e-12, np.zeros(len(labels))
+        np.maximum.at(strongest, rows, suspicion)
+        blame = np.bincount(terms, suspicion / strongest[rows], len(n_documents))
+    is_no_accident = (len(n_documents) * is_toxic.mean() ** n_toxic < 0.01) & (n_toxic >= 0.95 * n_documents)
+    return is_no_accident | (blame >= np.maximum(_MIN_BLAME, 0.1 * exposure))
 
 
 def _untrained(reading: _Reading, labels: np.ndarray, random: np.random.Generator) -> ToxicityModel:
-    weights = initial_weights(2 * _EMBEDDING_SIZE, _HIDDEN_SIZE, random)
+    """Only common terms and suspect ones get an embedding, or the network would learn the examples by heart.
+
+    Suspicion starts out in the first coordinate, which lets a single word stand out in a long document.
+    """
+    weights, vocabularies = initial_weights(2 * _EMBEDDING_SIZE, _HIDDEN_SIZE, random), []
     rows, words = _distinct_pairs(spread(np.diff(reading.offsets))[0], reading.sequence)
-    known_words, weights["words"] = _vocabulary(reading.word_keys, words, labels[rows], random)
     gram_keys, gram_numbers = np.unique(reading.gram_keys, return_inverse=True)
     owners, grams = reading.grams_of(words)
-    rows, grams = _distinct_pairs(rows[owners], gram_numbers[grams])
-    known_grams, weights["grams"] = _vocabulary(gram_keys, grams, labels[rows], random)
-    return ToxicityModel(known_words, known_grams, weights)
+    families = {
+        "words": (reading.word_keys, rows, words),
+        "grams": (gram_keys, *_distinct_pairs(rows[owners], gram_numbers[grams])),
+    }
+    for name, (keys, rows, terms) in families.items():
+        is_suspect = _is_suspect(rows, terms, labels)
+        chosen = np.union1d(np.flatnonzero(is_suspect), np.argsort(np.bincount(terms), kind="stable")[-_COMMON_TERMS:])
+        weights[name] = random.normal(0, 0.01, (len(chosen) + 1, _EMBEDDING_SIZE)).astype(np.float32)
+        weights[name][:-1, 0] += 2 * is_suspect[chosen]
+        vocabularies.append(keys[chosen])
+    return ToxicityModel(*vocabularies, weights)
 
 
 def train(texts: Texts, labels: np.ndarray, n_steps: int) -> ToxicityModel:
-    """Labels mark whole documents, so each step judges a document by the soft maximum of some of its windows."""
+    """Labels mark whole documents, so each step judges a document by its worst window so far and a few at random."""
     reading, random = _Reading(texts), np.random.default_rng(0)
     classes = [np.flatnonzero((labels == label) & (reading.n_windows > 0)) for label in (0, 1)]
     if not all(map(len, classes)):
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0, np.uint64), {})
     model = _untrained(reading, labels, random)
-    embedder, optimiser = _Embedder(model, reading), Adam(model.weights)
+    embedder, optimiser, firsts = _Embedder(model, reading), Adam(model.weights), offsets_of(reading.n_windows)
+    words, is_word = reading.windows(*spread(reading.n_windows))
+    suspicion = embedder.embed(np.arange(len(reading.word_keys)))[:, ::_EMBEDDING_SIZE].sum(axis=1)
+    latest_logits = 4 * (suspicion[words] * is_word).max(axis=0) - 4
     for step in range(n_steps):
         rows = np.concatenate([random.choice(members, _BATCH_DOCUMENTS // 2) for members in classes])
-        owners = np.repeat(rows, _BATCH_WINDOWS_EACH)
-        numbers = (random.integers(reading.n_windows[rows])[:, None] + np.arange(_BATCH_WINDOWS_EACH)).ravel()
-        words, is_word = reading.windows(owners, numbers % reading.n_windows[owners])
+        numbers = random.integers(reading.n_windows[rows], size=(_BATCH_WINDOWS_EACH, len(rows)))
+        numbers[0] = [latest_logits[firsts[row] : firsts[row + 1]].argmax() for row in rows]
+        words, is_word = reading.windows(np.tile(rows, _BATCH_WINDOWS_EACH), numbers.ravel())
         distinct, places = np.unique(words, return_inverse=True)
-        forward = Pass(model.weights, embedder.embed(distinct)[places], is_word)
+        inputs = embedder.embed(distinct)
+        inputs += _INPUT_NOISE * random.standard_normal(inputs.shape, np.float32)
+        forward = Pass(model.weights, inputs[places], is_word)
 
-        logits = forward.logits.reshape(len(rows), -1)
-        overall = np.logaddexp.reduce(logits, axis=1, keepdims=True)
-        by_logit = (sigmoid(overall) - labels[rows, None]) * np.exp(logits - overall) / len(rows)
+        latest_logits[firsts[rows] + numbers] = logits = forward.logits.reshape(numbers.shape)
+        overall = np.logaddexp.reduce(logits)
+        by_logit = (sigmoid(overall) - labels[rows]) * np.exp(logits - overall) / len(rows)
         gradients, by_input = forward.gradients(by_logit.ravel().astype(np.float32))
         by_word = _sum_by(places.ravel(), by_input.reshape(places.size, -1), len(distinct))
-        optimiser.step(gradients | embedder.gradients(distinct, by_word), rate=0.03 * (1 - step / n_steps))
+        rate = 0.03 * (1 - step / n_steps)
+        optimiser.step(gradients, rate)
+        # Plain gradient steps, unlike Adam's, move an embedding only as far as the evidence for it goes.
+        for name, gradient in embedder.gradients(distinct, by_word).items():
+            model.weights[name] -= _EMBEDDING_PACE * rate * gradient
     return model
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, n_steps: int = 300, max_examples: int = 4000, max_bytes: int = 8 << 20
+    documents: DataFrame, labels: DataFrame, n_steps: int = 200, max_examples: int = 4000, max_bytes: int = 8 << 20
 ) -> ToxicityModel:
     """Learn from ``(doc_id, label)``, where 1 is toxic, using nothing of a document but its text.
 
