@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uncrate.functions.columns import let
+from uncrate.functions.columns import let, runs
 from uncrate.llm.documents import whole_text
 from uncrate.operators.ordering import in_sequence, with_position
 from uncrate.operators.skew import balanced_join
@@ -37,19 +37,11 @@ def _lines(text: Column) -> Column:
 
 def _level_runs(lines: Column) -> Column:
     """``(level, body)`` for each run of lines with the same level."""
-
-    def runs(starts: Column) -> Column:
-        def run(start: Column, number: Column) -> Column:
-            n_lines = F.coalesce(F.get(starts, number + 1), F.size(lines)) - start
-            body = F.array_join(F.slice(lines, start + 1, n_lines)["body"], "\n")
-            return F.struct(lines[start]["level"].alias("level"), body.alias("body"))
-
-        return F.transform(starts, run)
-
-    def is_start(at: Column) -> Column:
-        return ~lines[at]["level"].eqNullSafe(F.get(lines, at - 1)["level"])
-
-    return let(F.filter(F.sequence(F.lit(0), F.size(lines) - 1), is_start), runs)
+    return runs(
+        lines,
+        lambda at: lines[at]["level"] != F.get(lines, at - 1)["level"],
+        lambda at, run: F.struct(lines[at]["level"].alias("level"), F.array_join(run["body"], "\n").alias("body")),
+    )
 
 
 def _own_text(text: Column) -> Column:

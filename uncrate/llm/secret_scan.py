@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uncrate.functions.columns import computed_once, let
+from uncrate.functions.columns import computed_once, let, running_totals
 from uncrate.llm import trigrams
 from uncrate.llm.documents import ids_and_texts
 from uncrate.operators.skew import balanced_join
@@ -44,16 +44,6 @@ FORMAT_RULES = (
 )
 
 
-def _running_totals(numbers: Column) -> Column:
-    """By doubling, so that a text with n matches costs n log n."""
-    steps = F.sequence(F.lit(0), F.log2(F.size(numbers)).cast("int"))
-
-    def add_earlier(totals: Column, step: Column) -> Column:
-        return F.transform(totals, lambda total, at: total + F.zeroifnull(F.get(totals, at - (2**step).cast("int"))))
-
-    return F.aggregate(steps, numbers.cast("array<int>"), add_earlier)
-
-
 def _spans(text: Column, rule: Rule, rank: int) -> Column:
     """Spark returns no match offsets, so they are added up from the lengths of the matches and the gaps between."""
 
@@ -63,7 +53,7 @@ def _spans(text: Column, rule: Rule, rank: int) -> Column:
     def located(sizes: Column) -> Column:
         gaps = lengths(F.slice(F.split(text, rule.pattern), 1, F.size(sizes)))
         matches = F.arrays_zip(
-            let(F.zip_with(gaps, sizes, lambda gap, size: gap + size), _running_totals).alias("end"),
+            let(F.zip_with(gaps, sizes, lambda gap, size: gap + size), running_totals).alias("end"),
             sizes.alias("size"),
             lengths(F.regexp_extract_all(text, F.lit(rule.pattern), rule.group)).alias("judged"),
         )
