@@ -3,12 +3,15 @@
 import itertools
 import json
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.brute_force.text import fields
 from tests.compare import assert_same_rows, physical_plan
+from uncrate.analysis.headers import change_log, profile_tags
+from uncrate.analysis.privacy import remove_identifiers
 from uncrate.analysis.series import index_series
 from uncrate.functions import header
 from uncrate.functions.csv_line import raw_fields, unquoted
@@ -50,3 +53,34 @@ def test_a_header_of_many_megabytes_is_still_parsable(spark):
     text = F.concat(F.lit('{"00204000":{"vr":"LT","Value":["'), F.repeat(F.lit("x"), 10_000_000), F.lit('"]}}'))
     large = spark.range(1).select(F.when(F.col("id") == 0, text).alias("meta"))
     assert header.parsable(large).select(F.length(header.text("00204000"))).collect() == [(10_000_000,)]
+
+
+def generated_headers(spark, n_rows: int, start: str, repeated: str, times: int, end: str):
+    """Rows of one path; the text is built in Spark, with the row's number just before ``end``."""
+    text = F.concat(F.lit(start), F.repeat(F.lit(repeated), times + F.col("id").cast("int") * 0), F.col("id"), F.lit(end))
+    columns = {"path": F.lit("a.zip::1.dcm"), "rowid": F.col("id"), "ingested_at": F.col("id"), "meta": text}
+    return spark.range(0, n_rows, 1, 1).withColumns(columns)
+
+
+def test_binary_values_of_any_size_are_counted_and_compared(spark):
+    start, end = '{"60003000": {"vr": "OW", "InlineBinary" : "', '"}}'
+    assert_same_rows(profile_tags(generated_headers(spark, 1, start, "AA\\/A", 8_000_000, end)), [("60003000", "OW", 1, 1, 0, 1)])
+    assert [row.change for row in change_log(generated_headers(spark, 2, start, "A", 100_000, end)).collect()] == ["changed"]
+
+
+@pytest.mark.parametrize("start, repeated, times, end", [
+    ('{"00204000":{"vr":"LT","Value":["', "x", 21_000_000, '"]}}'),
+    ('{"a":', "[", 1100, "]" * 1100 + "}"),
+    ('{"a":', "1", 1100, "}"),
+], ids=["text", "depth", "digits"])
+def test_a_header_beyond_the_parser_fails_with_its_path_unless_it_is_cut_off(spark, start, repeated, times, end):
+    with pytest.raises(Exception, match="a.zip::1.dcm is too large or too deep"):
+        header.parsable(generated_headers(spark, 1, start, repeated, times, end)).count()
+    assert header.parsable(generated_headers(spark, 1, start, repeated, times, "")).count() == 0
+
+
+def test_rewrites_keep_the_spelling_of_numbers(spark):
+    start, end = '{"00180050":{"vr":"DS","Value":[1e400,-0,"1.50",0.', "]}}"
+    spelled = start + "12" * 20 + "0" + end
+    assert remove_identifiers(generated_headers(spark, 1, start, "12", 20, end)).first().meta == spelled
+    assert repair_legacy_text(spelled.replace('"', "'")) == spelled

@@ -108,7 +108,7 @@ def change_log(catalog: DataFrame) -> DataFrame:
 
 def _json_by_key(meta: Column) -> Column:
     """A document's top-level values as Spark renders them, which settles spacing, key order and escapes."""
-    values = F.parse_json(meta).cast("map<string, variant>")
+    values = F.parse_json(header.with_bulk_digests(meta)).cast("map<string, variant>")
     return F.transform_values(values, lambda _, value: F.coalesce(F.to_json(value), F.lit("null")))
 
 

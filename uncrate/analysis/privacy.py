@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from uncrate import tags
 from uncrate.functions import elements, header
+from uncrate.functions.columns import computed_once
 from uncrate.functions.paths import archive_of
 from uncrate.functions.rewrite import without_identifiers
 
@@ -44,5 +45,5 @@ def remove_identifiers(catalog: DataFrame, identifying_tags: Sequence[str] = IDE
 
     Rows that cannot be parsed cannot be cleaned either, and are withheld.
     """
-    cleaned = without_identifiers(F.col("meta"), identifying_tags).alias("cleaned")
-    return header.parsable(catalog).select("rowid", "path", cleaned).select("rowid", "path", "cleaned.*")
+    cleaned = computed_once(catalog, "cleaned", without_identifiers(F.col("path"), F.col("meta"), identifying_tags))
+    return cleaned.where(F.col("cleaned.meta").isNotNull()).select("rowid", "path", "cleaned.*")

@@ -17,6 +17,16 @@ HASH_KEYS = ("hash", "pixel_hash")
 _HEADER = "header"
 _ROOT = "$[0]"
 
+# Spark's JSON parser refuses longer strings, and more levels or digits, than these.
+_PARSER_CHARS = 20_000_000
+_PARSER_DEPTH = 1000
+_BULK_CHARS = 1 << 16
+_BULK_VALUE = rf'"InlineBinary"[ \t\r\n]*:[ \t\r\n]*"(?=[^"]{{{_BULK_CHARS}}})((?:[A-Za-z0-9+/=]++|\\/)++)"'
+_STRING = r'(?s)"(?:[^"\\]++|\\.)*+"'
+# A pair of brackets with at most this many levels, itself included.
+_SHALLOW_DEPTH = 12
+_SHALLOW = r"[\[{](?:[^\[\]{}]++|" * _SHALLOW_DEPTH + "(?!)" + r")*+[\]}]" * _SHALLOW_DEPTH
+
 
 def may_mention(tag: str) -> Column:
     """False only for text that certainly lacks the tag, whose hex digits JSON may also spell as escapes."""
@@ -24,15 +34,47 @@ def may_mention(tag: str) -> Column:
     return meta.contains(tag) | meta.contains("\\u003") | meta.contains("\\u004")
 
 
+def with_bulk_digests(meta: Column) -> Column:
+    """The document with each large binary value replaced by its digest, so that any two can be parsed and compared."""
+
+    def digest(gap: Column, bulk: Column) -> Column:
+        stand_in = F.concat(F.lit('"InlineBinary":"'), F.sha1(F.replace(bulk, F.lit("\\"))), F.lit('"'))
+        return F.concat_ws("", gap, stand_in)
+
+    pieces = F.zip_with(F.split(meta, _BULK_VALUE), F.regexp_extract_all(meta, F.lit(_BULK_VALUE), 1), digest)
+    return F.array_join(pieces, "")
+
+
+def _without_bulk(meta: Column) -> Column:
+    """The analyses only ask whether an element has binary data, so the parser is spared all large values."""
+    shortened = F.regexp_replace(meta, _BULK_VALUE, '"InlineBinary":"AAAA"')
+    return F.when(F.octet_length(meta) > _BULK_CHARS, shortened).otherwise(meta)
+
+
+def _is_beyond_parser(meta: Column) -> Column:
+    """Whether text that the parser refused may be a sound document all the same."""
+    structure = F.regexp_replace(meta, _STRING, "")
+    n_deep_levels = F.regexp_count(F.regexp_replace(structure, _SHALLOW, ""), F.lit(r"[\[{]"))
+    return meta.rlike(r'(?s)\A\s*\{\s*".*\}\s*+\z') & (
+        (F.octet_length(_without_bulk(meta)) >= _PARSER_CHARS)
+        | (n_deep_levels >= _PARSER_DEPTH - _SHALLOW_DEPTH)
+        | structure.rlike(f"[0-9.]{{{_PARSER_DEPTH}}}")
+    )
+
+
 def _parse(rows: DataFrame) -> tuple[DataFrame, Column]:
     """The rows with a ``header`` column, and the condition under which it holds one strict JSON object.
 
     Spark's parser stops after the first value and ignores any text that follows. The document is therefore
     parsed as the first item of an array whose second item, a checksum, is only reached if nothing follows.
+    A document that exceeds the parser's limits is not taken for a damaged one: it fails the job.
     """
-    seal = F.crc32(F.col("meta").cast("binary"))
-    sealed = F.concat(F.lit("["), F.col("meta"), F.lit(","), F.col("_seal").cast("string"), F.lit("]"))
-    parsed = computed_once(rows.withColumn("_seal", seal), _HEADER, F.try_parse_json(sealed))
+    place = F.col("path") if "path" in rows.columns else F.lit("a row")
+    complaint = F.raise_error(F.format_string("The header of %s is too large or too deep to be parsed", place))
+    meta = F.col("meta")
+    sealed = F.concat(F.lit("["), _without_bulk(meta), F.lit(","), F.col("_seal").cast("string"), F.lit("]"))
+    document = F.coalesce(F.try_parse_json(sealed), F.when(_is_beyond_parser(meta), complaint))
+    parsed = computed_once(rows.withColumn("_seal", F.crc32(meta.cast("binary"))), _HEADER, document)
     is_whole = F.try_variant_get(_HEADER, "$[1]", "bigint") == F.col("_seal")
     return parsed, is_whole & F.try_variant_get(_HEADER, _ROOT, "struct<>").isNotNull()
 

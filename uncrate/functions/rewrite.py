@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import json
-import math
 import re
-from collections.abc import Collection
+import uuid
+from collections.abc import Callable, Collection, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -17,15 +17,28 @@ _LEGACY_TOKEN = re.compile(r"""'((?:[^'\\]++|\\.)*+)'|"((?:[^"\\]++|\\.)*+)"|Non
 _LEGACY_ESCAPE = re.compile(r"""\\(x[0-9A-Fa-f]{2}|U[0-9A-Fa-f]{8}|.)|\"""", re.DOTALL)
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 _ODD_DIGITS = frozenset("13579BDFbdf")
+# Numbers pass through Python as strings between two of these marks, so that each keeps its exact spelling.
+_NUMBER_MARK = uuid.uuid4().hex
 
 
-def _finite(spelled: str) -> float | None:
-    number = float(spelled)
-    return number if math.isfinite(number) else None
+def _marked(number: str) -> str:
+    return _NUMBER_MARK + number + _NUMBER_MARK
+
+
+def _load(text: str) -> dict | None:
+    """The document, if the text is one strict JSON object without a repeated key."""
+    try:
+        document = json.loads(
+            text, object_pairs_hook=_without_repeats, parse_float=_marked, parse_int=_marked, parse_constant=int
+        )
+    except ValueError:
+        return None
+    return document if isinstance(document, dict) else None
 
 
 def _dump(document: dict) -> str:
     text = json.dumps(document, ensure_ascii=False, separators=(",", ":"), check_circular=False)
+    text = text.replace('"' + _NUMBER_MARK, "").replace(_NUMBER_MARK + '"', "")
     return text if text.isascii() else _LONE_SURROGATE.sub(lambda found: json.dumps(found[0])[1:-1], text)
 
 
@@ -58,25 +71,33 @@ def repair_legacy_text(text: str) -> str | None:
     hashed no bytes at all, so a ``hash`` with that value is dropped.
     """
     try:
-        strict = _LEGACY_TOKEN.sub(_json_token, text)
-        document = json.loads(strict, object_pairs_hook=_without_repeats, parse_float=_finite, parse_constant=int)
-    except (ValueError, OverflowError, RecursionError):
+        document = _load(_LEGACY_TOKEN.sub(_json_token, text))
+    except (ValueError, OverflowError):
         return None
-    if not isinstance(document, dict):
+    if document is None:
         return None
     if document.get("hash") == SHA1_OF_NOTHING:
         del document["hash"]
     return _dump(document)
 
 
-def legacy_to_json(meta: Column) -> Column:
+def _rewritten(rewrite: Callable[[str], object], paths: pa.Array, texts: pa.Array) -> Iterator:
+    """``rewrite`` of each text that may be a whole object, and None for the others."""
+    for number, text in enumerate(texts.to_pylist()):
+        try:
+            yield rewrite(text) if text and text.rstrip().endswith("}") else None
+        except RecursionError:
+            raise ValueError(f"The header of {paths[number]} is too deep to be rewritten") from None
+
+
+def legacy_to_json(path: Column, meta: Column) -> Column:
     """``repair_legacy_text`` over a column."""
 
     @F.arrow_udf("string")
-    def repair(texts: pa.Array) -> pa.Array:
-        return pa.array([repair_legacy_text(text) if text else None for text in texts.to_pylist()], pa.string())
+    def repair(paths: pa.Array, texts: pa.Array) -> pa.Array:
+        return pa.array(_rewritten(repair_legacy_text, paths, texts), pa.string())
 
-    return repair(meta)
+    return repair(path, meta)
 
 
 def _prune(document: dict, tags: Collection[str], is_kept: bool) -> tuple[int, int]:
@@ -99,18 +120,19 @@ def _prune(document: dict, tags: Collection[str], is_kept: bool) -> tuple[int, i
     return n_left, n_removed
 
 
-def without_identifiers(meta: Column, tags: Collection[str]) -> Column:
-    """``(meta, n_left, n_removed)``: a parsable header without names, private tags and ``tags``, at any depth."""
+def without_identifiers(path: Column, meta: Column, tags: Collection[str]) -> Column:
+    """``(meta, n_left, n_removed)``: the header without names, private tags and ``tags``; null if it is unparsable."""
     listed = frozenset(tags)
     result = pa.struct([("meta", pa.string()), ("n_left", pa.int32()), ("n_removed", pa.int32())])
 
+    def cleaned(text: str) -> tuple | None:
+        if (document := _load(text)) is None:
+            return None
+        counts = _prune(document, listed, True)
+        return _dump(document), *counts
+
     @F.arrow_udf("meta string, n_left int, n_removed int")
-    def prune(texts: pa.Array) -> pa.Array:
-        decoder, cleaned = json.JSONDecoder(parse_float=_finite), []
-        for text in texts.to_pylist():
-            document = decoder.decode(text)
-            counts = _prune(document, listed, True)
-            cleaned.append((_dump(document), *counts))
-        return pa.array(cleaned, result)
-
-    return prune(meta)
+    def prune(paths: pa.Array, texts: pa.Array) -> pa.Array:
+        return pa.array(_rewritten(cleaned, paths, texts), result)
+
+    return prune(path, meta)
