@@ -117,6 +117,11 @@ def test_held_out_labels_teach_nothing(spark):
     assert {row.predicted for row in models.impute_body_regions(catalog_of(spark, held_out)).collect()} == {None}
 
 
+def test_thousands_of_labels_are_told_apart_like_a_few(spark):
+    headers = [{SERIES: f"{n}.2", tags.BODY_REGION: f"R{n}", tags.SERIES_DESCRIPTION: f"word{n}", MODALITY: f"M{n % 100}"} for n in range(5000)]
+    assert all(row.predicted == row.label for row in models.impute_body_regions(catalog_of(spark, headers)).collect())
+
+
 def test_a_single_training_label_is_predicted_for_all(spark):
     headers = [{SERIES: "2", tags.BODY_REGION: "knee"}, {SERIES: "3"}]
     assert [row.predicted for row in models.impute_body_regions(catalog_of(spark, headers)).collect()] == ["KNEE"] * 2
@@ -166,6 +171,29 @@ def test_planted_anomalies_rank_first(spark):
     assert {row.score for row in ranked[5:]} == {0}
 
 
+def test_faults_in_an_early_image_a_second_value_and_a_nested_tag_rank_first(spark):
+    def images(uid, model="A", **fault):
+        usual = {
+            SERIES: uid, MODALITY: "CT", tags.MODEL_NAME: model, tags.SLICE_THICKNESS: 2 if model == "A" else 9000,
+            tags.PIXEL_SPACING: [500, 0.5], tags.REFERENCED_IMAGES: ({tags.REFERENCED_INSTANCE_UID: "1"},),
+        }
+        return [{tag: value for tag, value in (usual | fault).items() if value}, usual, usual]
+
+    nested = tags.REFERENCED_IMAGES + "/"
+    faults = {
+        tags.SLICE_THICKNESS: {tags.SLICE_THICKNESS: 9000},
+        tags.PIXEL_SPACING: {tags.PIXEL_SPACING: [500, 500]},
+        tags.MODEL_NAME: {tags.MODEL_NAME: None},
+        nested + tags.ECHO_TIME: {tags.REFERENCED_IMAGES: ({tags.REFERENCED_INSTANCE_UID: "1", tags.ECHO_TIME: 5},)},
+        nested + tags.REFERENCED_INSTANCE_UID: {tags.REFERENCED_IMAGES: ({},)},
+    }
+    planted = [images(tag, **fault) for tag, fault in faults.items()] + [images("alone", "C", **{tags.ECHO_TIME: 1e308})]
+    planted[-1][1] = planted[-1][1] | {tags.ECHO_TIME: 1}
+    normal = [images(f"{model}{number}", model) for model in "AB" for number in range(40)]
+    ranked = anomalies.score_series(catalog_of(spark, sum(planted + normal, []))).orderBy("anomaly_rank").collect()
+    assert {row.series_uid: row.top_tag for row in ranked if row.score} == {"alone": tags.ECHO_TIME, **{t: t for t in faults}}
+
+
 def test_every_series_gets_an_anomaly_rank(spark, data_dir):
     ranked = catalog.header_anomaly_scores(spark, data_dir).orderBy("anomaly_rank").collect()
     assert sorted(row.series_uid for row in ranked) == sorted(latest_of_series(data_dir))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tests.brute_force import grouped
 from tests.brute_force.catalog import merged_groups, nearest_root, similar_pairs
 from tests.compare import assert_same_rows, physical_plan
-from uncrate.operators import graph, kmeans, similarity
+from uncrate.operators import graph, kmeans, similarity, skew
 from uncrate.operators.ordering import in_sequence, with_position
-from uncrate.operators.skew import BROADCAST_SETTING, balanced_join
+from uncrate.operators.skew import BROADCAST_SETTING, balanced_join, narrowed_join, pairing_join
+from uncrate.scratch import store
 
 pytestmark = pytest.mark.usefixtures("as_large_data")
 
@@ -52,6 +53,27 @@ def test_a_salted_join_splits_the_hot_keys(spark, skewed):
     assert busiest_task_share(balanced_join(skewed, other, "key", "left")) < 0.25
 
 
+def test_a_hot_key_from_one_partition_is_split_too(spark, skewed):
+    together = skewed.coalesce(1).withColumn("unhashable", F.create_map("id", "id"))
+    assert busiest_task_share(balanced_join(together, spark.range(700).toDF("key"), "key", "left")) < 0.25
+
+
+def test_rows_without_a_partner_are_dropped_before_any_shuffle(spark, skewed, monkeypatch):
+    wanted = store(spark.range(0, 20_000, 100).selectExpr("CAST(id AS INT) AS id"))
+    assert_same_rows(narrowed_join(skewed, wanted, "id", "left_semi").select("id"), zip(range(0, 9000, 100)))
+    monkeypatch.setattr(skew, "balanced_join", lambda rows, *_: rows)
+    to_shuffle = narrowed_join(skewed, wanted, "id")
+    assert to_shuffle.count() < 100 and "BroadcastHashJoin" in physical_plan(to_shuffle)
+
+
+def test_a_key_that_is_hot_on_either_side_is_paired_by_many_tasks(spark):
+    left = spark.range(0, 103, 1, 1).selectExpr("greatest(id, 99) AS key", "id AS a")
+    right = spark.range(0, 4100, 1, 1).selectExpr("CASE WHEN id < 40 THEN 99 WHEN id < 4090 THEN 100 ELSE 101 END AS key", "id")
+    pairs = pairing_join(left, right, "key", pairs_per_task=1000)
+    assert_same_rows(pairs, left.join(right, "key").collect())
+    assert busiest_task_share(pairs) < 0.3
+
+
 def test_a_salted_join_of_no_rows(spark, skewed):
     assert balanced_join(skewed.where("id < 0"), spark.range(3).toDF("key"), "key").isEmpty()
 
@@ -109,6 +131,14 @@ def test_nearest_roots_in_a_long_chain_and_a_tangle(spark, monkeypatch):
     assert len(passes) < 20
 
 
+def test_a_chain_that_forks_at_every_step_takes_few_passes(spark, monkeypatch):
+    edges = [(node, 2 * (node // 2 - 1) + side) for node in range(2, 2002) for side in (0, 1)]
+    passes = count_calls(monkeypatch, graph, "store")
+    roots = graph.nearest_roots(spark.createDataFrame(edges, "node bigint, source bigint"))
+    assert_same_rows(roots, [(node, 0, node // 2) for node in range(2, 2002)])
+    assert len(passes) <= 12
+
+
 def members_of(spark, sets: dict):
     return spark.createDataFrame(
         [(owner, item) for owner, items in sets.items() for item in items], "owner int, item int"
@@ -140,3 +170,12 @@ def test_kmeans_on_degenerate_points(spark, points, n_clusters):
     clustered = kmeans.cluster(spark.createDataFrame(points, "x double, y double"), ["x", "y"], 5).collect()
     assert {row.cluster for row in clustered} == set(range(n_clusters))
     assert len(set(clustered)) == len(set(points))
+
+
+def test_kmeans_finds_small_far_groups_beside_a_wide_cloud_or_says_that_it_did_not_settle(spark):
+    points = spark.range(20_000).selectExpr(
+        *(f"hash(id, {axis}) / 2e9 + IF(id % 500 = {axis}, 300, 0) AS x{axis}" for axis in range(3)), "least(id % 500, 3) AS kind"
+    )
+    assert kmeans.cluster(points, points.columns[:3], 4).select("kind", "cluster").distinct().count() == 4
+    with pytest.raises(RuntimeError, match="still moving"):
+        kmeans.cluster(points.where("kind = 3"), points.columns[:3], 2, max_passes=2)

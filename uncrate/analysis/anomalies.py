@@ -1,64 +1,56 @@
-"""Rank series by how unusual their headers are among series of the same modality and manufacturer.
+"""Rank series by how unusual their headers are among series of the same modality, manufacturer and model.
 
-Every finding is scored in bits of surprise, so that a missing tag, a rare code and an outlying number can be added up.
+Every value of every image counts, at any depth. Norms count series, so that one huge series cannot set them. Each
+finding is scored in bits of surprise, so that a missing tag, a rare code and an outlying number can be added up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uncrate import tags
 from uncrate.analysis.series import series_uid
 from uncrate.functions import elements, header
-from uncrate.operators.latest import greatest_rows
 from uncrate.operators.ordering import with_position
 from uncrate.operators.skew import balanced_join
 from uncrate.scratch import materialize, store
 
 _NUMERIC_VRS = ("DS", "FD", "FL", "IS", "SL", "SS", "SV", "UL", "US", "UV")
-# A state is a finding once the usual state of its tag is at least 2**4 times as frequent.
+_SCANNER_TAGS = {"modality": tags.MODALITY, "manufacturer": tags.MANUFACTURER, "model": tags.MODEL_NAME}
+# Something is a finding once what is usual is at least 2**4 times as frequent.
 _MIN_BITS = 4.0
-# Numbers are judged only where this many series show what is usual.
-_MIN_NUMBERS = 10
 # These only tell an image's place in its series, so no value of theirs is an outlier.
-_PLACE_TAGS = (tags.INSTANCE_NUMBER, tags.IMAGE_POSITION)
+_PLACE_TAGS = (tags.INSTANCE_NUMBER, tags.SLICE_LOCATION)
+_TAG = ["scanner", "parents", "tag"]
 
 
 def score_series(catalog: DataFrame) -> DataFrame:
-    """One row per series, by its latest header: its ``score``, its ``anomaly_rank`` and its strongest finding."""
-    series = materialize(_describe_series(catalog))
-    traits = series.select("series_uid", "scanner", F.inline("traits"))
-
-    peers = store(series.groupBy("scanner").agg(F.count("*").alias("n_peers")))
-    states = materialize(
-        traits.groupBy("scanner", "tag", "state").agg(
-            F.count("*").alias("n_state"), F.percentile_approx("number", [0.05, 0.95]).alias("usual_range")
-        )
+    """One row per series with its ``score``, its ``anomaly_rank`` and its strongest finding.
+
+    A nested tag is named after its enclosing tags, as in ``00081140/00081155``.
+    """
+    described = materialize(_describe_series(catalog))
+    # A series is known by the codes that any of its images has, so an image that lacks one stays among its peers.
+    scanner = F.struct(*(F.max(name).alias(name) for name in _SCANNER_TAGS)).alias("scanner")
+    series = store(described.groupBy("series_uid").agg(scanner))
+    merged = described.groupBy("series_uid", "parents", "tag", "slot", "state").agg(
+        F.sum("n_values").alias("n_values"), F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
     )
-    norms = store(
-        balanced_join(states, peers, "scanner")
-        .groupBy("scanner", "tag", "n_peers")
-        .agg((F.col("n_peers") - F.sum("n_state")).alias("n_absent"), F.max("n_state").alias("n_commonest"))
-    )
-    model = balanced_join(states, norms, ["scanner", "tag"])
-
-    strongest = F.max(F.struct("bits", "tag", "finding"))
-    scores = (
-        _odd_values(traits, model)
-        .unionByName(_missing_tags(series, norms.frame))
-        .where(F.col("bits") >= _MIN_BITS)
-        .groupBy("series_uid")
-        .agg(
-            # A decimal sum does not depend on the order of its terms, so reruns rank alike.
-            F.sum(F.col("bits").cast("decimal(12,3)")).cast("double").alias("score"),
-            F.count("*").alias("n_findings"),
-            strongest["tag"].alias("top_tag"),
-            strongest["finding"].alias("top_finding"),
-        )
+    traits = materialize(balanced_join(merged, series, "series_uid"))
+
+    findings = _odd_tags(traits).unionByName(_odd_states(traits)).unionByName(_odd_numbers(traits))
+    strongest = F.max(F.struct("bits", F.concat("parents", "tag").alias("tag"), "finding"))
+    scores = findings.where(F.col("bits") >= _MIN_BITS).groupBy("series_uid").agg(
+        # A decimal sum does not depend on the order of its terms, so reruns rank alike.
+        F.sum(F.col("bits").cast("decimal(12,3)")).cast("double").alias("score"),
+        F.count("*").alias("n_findings"),
+        strongest["tag"].alias("top_tag"),
+        strongest["finding"].alias("top_finding"),
     )
+    peers = series.frame.groupBy("scanner").agg(F.count("*").alias("n_peers"))
     scored = (
-        balanced_join(series, peers, "scanner")
+        balanced_join(series.frame, peers, "scanner")
         .select("series_uid", "scanner.*", "n_peers")
         .join(scores, "series_uid", "left")
         .fillna(0, ["score", "n_findings"])
@@ -67,56 +59,81 @@ def score_series(catalog: DataFrame) -> DataFrame:
 
 
 def _describe_series(catalog: DataFrame) -> DataFrame:
-    """The ``scanner`` and the ``traits`` of each series' latest header."""
-    loads = header.parsable(catalog).select(series_uid(), "ingested_at", "rowid", "path", "meta").dropna()
-    latest = header.parsable(greatest_rows(loads, ["series_uid"], ["ingested_at", "rowid", "path", "meta"]))
-    scanner = F.struct(
-        header.code(tags.MODALITY).alias("modality"), header.code(tags.MANUFACTURER).alias("manufacturer")
-    )
-    found = F.map_filter(elements.top_level(), lambda _, element: element.isNotNull())
-    traits = F.map_values(F.transform_values(found, _trait))
-    return latest.select("series_uid", scanner.alias("scanner"), traits.alias("traits"))
-
-
-def _trait(tag: Column, element: Column) -> Column:
-    """What is compared of an element. Of free text and identifiers that is only whether they are filled in."""
-    first = F.get(element["Value"], 0)
-    number = F.when(element["vr"].isin(*_NUMERIC_VRS), header.value_number(first))
+    """How often each series has each ``state`` at each place in an element, and its ``lowest`` and ``highest`` number.
+
+    Of free text and identifiers, the state is only whether they are filled in.
+    """
+    codes = {name: header.code(tag) for name, tag in _SCANNER_TAGS.items()}
+    images = header.parsable(catalog).withColumns({"series_uid": series_uid(), **codes}).dropna(subset="series_uid")
+    listed = elements.explode_elements(images, "series_uid", *codes, item_rows=True)
+    values = listed.select("*", F.posexplode_outer("Value").alias("slot", "item"))
+    value, is_numeric = F.col("item"), F.col("vr").isin(*_NUMERIC_VRS)
+    number = F.when(is_numeric, header.value_number(value))
     state = (
-        F.when(first.isNull() & element["InlineBinary"].isNull(), "empty")
-        .when(number.isNotNull(), "number")
-        .when(element["vr"].isin(*_NUMERIC_VRS), "not a number")
-        .when(element["vr"] == "CS", F.concat_ws(" ", F.lit("code"), header.value_text(first)))
+        F.when(F.abs(number) < float("inf"), "number")
+        .when(value.isNull() & F.col("InlineBinary").isNull(), "empty")
+        .when(is_numeric, "not a number")
+        .when(F.col("vr") == "CS", F.concat_ws(" ", F.lit("code"), F.upper(F.trim(header.value_text(value)))))
         .otherwise("filled")
     )
-    return F.struct(tag.alias("tag"), state.alias("state"), number.alias("number"))
-
-
-def _odd_values(traits: DataFrame, model: DataFrame) -> DataFrame:
-    """Score each trait by how rare its state is or, for a number, how many scales it lies outside the usual range."""
-    low, high, number = F.get("usual_range", 0), F.get("usual_range", 1), F.col("number")
-    scale = F.greatest(high - low, (F.abs(high) + F.abs(low)) / 2, F.lit(1e-9))
-    excess = F.least(F.greatest(number - high, low - number, F.lit(0.0)) / scale, F.lit(1e3))
-    has_norm = (F.col("n_state") >= _MIN_NUMBERS) & ~F.col("tag").isin(*_PLACE_TAGS)
-    outlier_bits = F.when(has_norm, 2 * F.log2(1 + excess))
-    rarity_bits = F.log2(F.greatest("n_commonest", "n_absent") / F.col("n_state"))
-    finding = (
-        F.when(outlier_bits > rarity_bits, "outlying number")
-        .when(F.col("n_absent") > F.col("n_commonest"), "rare tag")
-        .otherwise(F.concat(F.lit("rarely "), "state"))
-    )
-    return balanced_join(traits, model, ["scanner", "tag", "state"]).select(
-        "series_uid", "tag", finding.alias("finding"), F.greatest(outlier_bits, rarity_bits).alias("bits")
+    place = ["series_uid", *codes, "parents", "tag", F.zeroifnull("slot").alias("slot")]
+    return values.groupBy(*place, state.alias("state")).agg(
+        F.count("*").alias("n_values"), F.min(number).alias("lowest"), F.max(number).alias("highest")
     )
 
 
-def _missing_tags(series: DataFrame, norms: DataFrame) -> DataFrame:
-    """Only tags that nearly all peers have can be missed, so a series meets no more of them than a header holds."""
-    bits = F.log2(F.try_divide(F.col("n_peers") - F.col("n_absent"), F.col("n_absent")))
-    expected = norms.select("scanner", "tag", bits.alias("bits")).where(F.col("bits") >= _MIN_BITS)
-    present = series.select("series_uid", "scanner", F.col("traits.tag").alias("own_tags"))
-    return (
-        balanced_join(present, expected, "scanner")
-        .where(~F.array_contains("own_tags", F.col("tag")))
-        .select("series_uid", "tag", F.lit("missing tag").alias("finding"), "bits")
+def _odd_tags(traits: DataFrame) -> DataFrame:
+    """Tags that few peers have at all, and tags that an image or item lacks while nearly all peers always have them."""
+    counts = traits.where(F.col("slot") == 0).groupBy("series_uid", *_TAG).agg(F.sum("n_values").alias("n_elements"))
+    is_item = F.col("tag") == elements.ITEM_TAG
+    items = counts.where(is_item).select("series_uid", "scanner", "parents", F.col("n_elements").alias("n_items"))
+    present = materialize(counts.where(~is_item).join(items, ["series_uid", "scanner", "parents"]))
+    is_always = F.col("n_elements") == F.col("n_items")
+    usage = present.groupBy(*_TAG).agg(F.count("*").alias("n_ever"), F.count_if(is_always).alias("n_always"))
+    peers = items.groupBy("scanner", "parents").agg(F.count("*").alias("n_peers"))
+    norms = store(
+        balanced_join(usage, peers, ["scanner", "parents"]).select(
+            *_TAG,
+            F.log2((F.col("n_peers") - F.col("n_ever")) / F.col("n_ever")).alias("rare_bits"),
+            F.log2(F.try_divide("n_always", F.col("n_peers") - F.col("n_always"))).alias("missing_bits"),
+        )
+    )
+    rare = balanced_join(present, norms, _TAG).withColumns({"finding": F.lit("rare tag"), "bits": F.col("rare_bits")})
+    # Only tags that nearly all peers have can be missed, so an item meets no more of them than a header holds.
+    expected = norms.frame.where(F.col("missing_bits") >= _MIN_BITS)
+    missing = (
+        balanced_join(items, expected, ["scanner", "parents"])
+        .join(present.where(is_always), ["series_uid", "parents", "tag"], "left_anti")
+        .withColumns({"finding": F.lit("missing tag"), "bits": F.col("missing_bits")})
     )
+    return _findings(rare).union(_findings(missing))
+
+
+def _odd_states(traits: DataFrame) -> DataFrame:
+    states = traits.select("series_uid", *_TAG, "state").distinct()
+    counts = materialize(states.groupBy(*_TAG, "state").count())
+    commonest = counts.groupBy(*_TAG).agg(F.max("count").alias("n_commonest"))
+    rarities = balanced_join(counts, commonest, _TAG).withColumn("bits", F.log2(F.col("n_commonest") / F.col("count")))
+    found = balanced_join(states, rarities.where(F.col("bits") >= _MIN_BITS), [*_TAG, "state"])
+    return _findings(found.withColumn("finding", F.concat(F.lit("rarely "), "state")))
+
+
+def _odd_numbers(traits: DataFrame) -> DataFrame:
+    """Score numbers by how many scales they lie outside the usual range.
+
+    That range is drawn from each series' number nearest to zero, so one image with a huge number never widens it,
+    however few peers there are. The numbers are quartered, which keeps their differences finite.
+    """
+    numbers = traits.where((F.col("state") == "number") & ~F.col("tag").isin(*_PLACE_TAGS))
+    lowest, highest = F.col("lowest") / 4, F.col("highest") / 4
+    ends = F.percentile_approx(F.when(F.abs(lowest) < F.abs(highest), lowest).otherwise(highest), [0.05, 0.95])
+    ranges = numbers.groupBy(*_TAG, "slot").agg(ends[0].alias("low"), ends[1].alias("high"))
+    low, high = F.col("low"), F.col("high")
+    scale = F.coalesce(F.nullifzero(F.greatest(high - low, (F.abs(high) + F.abs(low)) / 2)), F.lit(0.25))
+    bits = 2 * (F.log2(scale + F.greatest(highest - high, low - lowest, F.lit(0.0))) - F.log2(scale))
+    found = balanced_join(numbers, ranges, [*_TAG, "slot"])
+    return _findings(found.withColumns({"finding": F.lit("outlying number"), "bits": bits}))
+
+
+def _findings(rows: DataFrame) -> DataFrame:
+    return rows.select("series_uid", "parents", "tag", "finding", "bits")

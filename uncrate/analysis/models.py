@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +18,8 @@ from uncrate.scratch import materialize, store
 
 logger = logging.getLogger(__name__)
 
-# Every task gets a copy of the classifier, which has one weight per label and feature.
-_MAX_WEIGHTS = 1 << 22
-_MAX_FEATURES = 1 << 15
+# Each term counts as having occurred this often more, shared among the labels by their frequency.
+_SMOOTHING = 0.5
 
 _PROTOCOL_FEATURES = {
     "repetition_time": tags.REPETITION_TIME,
@@ -72,18 +69,28 @@ def impute_body_regions(catalog: DataFrame) -> DataFrame:
 
 
 def _classify(rows: DataFrame, is_training: Column) -> DataFrame:
-    """Add ``predicted``, learned from the ``terms`` and ``label`` of the training rows; null if there are none."""
+    """Add ``predicted``, learned from the ``terms`` and ``label`` of the training rows; null if there are none.
+
+    The model is a table of the labels and terms that occur together, however many there are. Each distinct set of terms
+    is scored once, for the labels that it shares a term with; if there is none, it gets the commonest label.
+    """
     training = rows.where(is_training)
-    numbered = with_position(training.select("label").distinct(), ["label"])
-    labels = store(numbered.select(F.col("label").alias("predicted"), (F.col("position") - 1.0).alias("label_no")))
-    if not labels.n_rows:
-        return rows.withColumn("predicted", F.lit(None).cast("string"))
-    n_features = max(1, min(_MAX_FEATURES, _MAX_WEIGHTS // labels.n_rows))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features)
-    examples = balanced_join(training.withColumnRenamed("label", "predicted"), labels, "predicted")
-    model = NaiveBayes(labelCol="label_no", smoothing=0.01).fit(hashing.transform(examples))
-    scored = model.setProbabilityCol("").setRawPredictionCol("").transform(hashing.transform(rows))
-    return balanced_join(scored.select(*rows.columns, F.col("prediction").alias("label_no")), labels, "label_no")
+    labels = store(training.groupBy("label").count(), n_all=F.sum("count"), top=F.max(F.struct("count", "label"))["label"])
+    together = training.select("label", F.explode("terms").alias("term")).groupBy("label", "term")
+    prior = F.col("count") / (labels.metrics["n_all"] or 1)
+    # Decimal sums do not depend on the order of their terms, so reruns agree.
+    weights = balanced_join(together.agg(F.count("*").alias("n_together")), labels, "label").select(
+        "label",
+        "term",
+        F.log(prior).cast("decimal(18,9)").alias("log_prior"),
+        F.log1p(F.col("n_together") / (_SMOOTHING * prior)).cast("decimal(18,9)").alias("weight"),
+    )
+    terms = rows.select("terms").distinct().withColumn("term", F.explode("terms"))
+    scores = balanced_join(terms, weights, "term").groupBy("terms", "label")
+    scores = scores.agg((F.sum("weight") + F.min("log_prior")).alias("score"))
+    best = scores.groupBy("terms").agg(F.max(F.struct("score", "label"))["label"].alias("best"))
+    predicted = F.coalesce("best", F.lit(labels.metrics["top"]))
+    return balanced_join(rows, best, "terms", "left").withColumn("predicted", predicted)
 
 
 def cluster_mr_protocols(catalog: DataFrame, n_protocols: int = 5) -> DataFrame:

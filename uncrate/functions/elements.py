@@ -13,9 +13,11 @@ from uncrate.functions import header
 from uncrate.functions.columns import computed_once
 
 _ELEMENT = "struct<vr: string, Value: array<variant>, InlineBinary: binary>"
+# The standard's tag for the start of an item.
+ITEM_TAG = "FFFEE000"
 
 # Deep sequences are rare, so they are opened in growing strides. Together these go beyond the 333 levels of
-# sequences that Spark's JSON parser accepts.
+# sequences that Spark's JSON parser accepts; a deeper header fails the job when it is parsed.
 _LEVELS_PER_STRIDE = (2, 4, 16, 320)
 
 
@@ -73,17 +75,17 @@ def with_items(parsed: DataFrame, mentioning: str | None = None) -> DataFrame:
     return computed_once(opened, "items", _all_levels(F.col("items")))
 
 
-def explode_elements(parsed: DataFrame, *kept: str) -> DataFrame:
-    """One row per element at any depth: the ``kept`` columns, ``parents``, ``tag``, ``vr`` and ``Value``."""
+def explode_elements(parsed: DataFrame, *kept: str, item_rows: bool = False) -> DataFrame:
+    """One row per element at any depth: the ``kept`` columns, ``parents``, ``tag`` and the element's fields.
+
+    With ``item_rows``, the image and each of its items also give a row for themselves, under ``ITEM_TAG``.
+    """
+    entries = F.map_entries(F.map_filter("elements", lambda _, element: element.isNotNull()))
+    if item_rows:
+        entries = F.array_append(entries, F.struct(F.lit(ITEM_TAG).alias("key"), F.lit(None).cast(_ELEMENT).alias("value")))
     return (
         with_items(parsed)
         .select(*kept, F.inline(F.array_append("items", _item(F.lit(""), F.col("elements")))))
-        .select(*kept, "parents", F.explode("elements").alias("tag", "element"))
-        .where(F.col("element").isNotNull())
-        .select(*kept, "parents", "tag", "element.vr", "element.Value")
+        .select(*kept, "parents", F.inline(entries).alias("tag", "element"))
+        .select(*kept, "parents", "tag", "element.*")
     )
-
-
-def is_private(tag: Column) -> Column:
-    """Whether a tag's group, its first four hex digits, is odd."""
-    return tag.rlike("^...[13579BDFbdf]")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Iterator
 from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ from uncrate.scratch import Stored, materialize, store
 
 # No graph has this many nodes: a route this long has been doubling around a circle, and would soon overflow.
 _CIRCLING_STEPS = 1 << 61
+# A route waits at a node with more open routes than this, instead of multiplying by them.
+_WIDEST_JUMP = 32
 
 
 def lowest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -72,9 +75,9 @@ def nearest_roots(edges: DataFrame) -> DataFrame:
     """``(node, root, steps)`` for each node of ``(node, source)`` edges from which a node without sources is reached.
 
     The root is the one fewest steps away, ties to the smallest. Each node holds its best ``root`` so far and its open
-    routes, each ``via`` some other node. In a pass, a route takes over the best root of the node it leads to and, if
-    that node has just one open route, jumps on along it. Chains therefore halve in every pass, while the number of
-    routes never grows. Only where every node forks does a pass gain just one step. The search ends when no node finds
+    routes, each ``via`` some other node. In a pass, a route takes over the best root of the node it leads to, and jumps
+    on along all open routes of that node; routes that meet again are merged. Chains therefore halve in every pass,
+    forked or not, and only the nodes that open routes still touch are carried along. The search ends when no node finds
     a better root, which also settles circles.
     """
     edges = materialize(edges.toDF("node", "via").distinct())
@@ -86,7 +89,7 @@ def nearest_roots(edges: DataFrame) -> DataFrame:
         F.when(F.col("is_derived").isNull(), F.col("via")).alias("root"),
         F.lit(True).alias("is_new"),
     )
-    is_open = F.col("via").isNotNull()
+    is_open, finds = F.col("via").isNotNull(), []
     while True:
         shortest = routes.where(~F.col("via").eqNullSafe(F.col("node"))).groupBy("node", "via")
         state = store(
@@ -94,37 +97,25 @@ def nearest_roots(edges: DataFrame) -> DataFrame:
             improved=F.bool_or(F.col("is_new") & ~is_open),
             has_open=F.bool_or(is_open),
         )
-        found = state.frame.where(~is_open)
+        found, frontier = state.frame.where(~is_open), state.frame.where(is_open)
+        finds.append(found.where("is_new"))
         if not (state.metrics["improved"] and state.metrics["has_open"]):
-            return found.select("node", "root", "steps")
-        routes = found.withColumn("is_new", F.lit(False)).unionByName(_advance(state))
-
-
-def _advance(state: Stored) -> DataFrame:
-    """What becomes of each open route in one pass: a root on offer, the route itself further on, both or neither."""
-    routes, is_open = state.frame, F.col("via").isNotNull()
-    summaries = routes.groupBy("node").agg(
-        F.min("root").alias("their_root"),
-        F.min(F.when(~is_open, F.col("steps"))).alias("steps_to_root"),
-        F.count("via").alias("n_open"),
-        F.min("via").alias("their_via"),
-        F.min(F.when(is_open, F.col("steps"))).alias("steps_to_via"),
-    )
-    # A node's summary is less than twice the size of its routes, so it need not be measured again.
-    ahead = replace(state, frame=summaries.withColumnRenamed("node", "via"), n_bytes=2 * state.n_bytes)
-    joined = balanced_join(routes.where(is_open), ahead, "via")
-
-    def route(via: Column, extra_steps: Column | int, root: Column) -> Column:
-        steps = F.col("steps") + extra_steps
-        return F.struct(via.alias("via"), steps.alias("steps"), root.alias("root"), F.lit(True).alias("is_new"))
-
-    nowhere = F.lit(None).cast(routes.schema["node"].dataType)
-    offered = F.when(F.col("their_root").isNotNull(), route(nowhere, F.col("steps_to_root"), F.col("their_root")))
-    is_final = (F.col("n_open") == 0) | (F.col("steps_to_via") >= F.col("steps_to_root"))
-    onward = (
-        F.when(is_final, None)
-        .when(F.col("n_open") == 1, route(F.col("their_via"), F.col("steps_to_via"), nowhere))
-        .otherwise(route(F.col("via"), 0, nowhere))
-    )
-    advanced = joined.select("node", F.inline(F.array_compact(F.array(offered, onward))))
-    return advanced.where(F.col("steps") < _CIRCLING_STEPS)
+            break
+        touched = frontier.select(F.explode(F.array("node", "via")).alias("node")).distinct()
+        carried = found.join(touched, "node", "left_semi").withColumn("is_new", F.lit(False))
+        routes = carried.unionByName(_advance(frontier, state))
+    best = reduce(DataFrame.union, finds).groupBy("node").agg(F.min(F.struct("steps", "root")).alias("best"))
+    return best.select("node", "best.root", "best.steps")
+
+
+def _advance(frontier: DataFrame, state: Stored) -> DataFrame:
+    """Extend each open route by the root and the routes of the node that it leads to."""
+    wide = frontier.groupBy("node").count().where(F.col("count") > _WIDEST_JUMP).select("node")
+    # Both of these joins are with no more than the state holds, so nothing need be measured again.
+    narrow = balanced_join(frontier, replace(state, frame=wide), "node", "left_anti")
+    waits = wide.select("node", F.col("node").alias("via"), F.lit(0).cast("bigint").alias("steps"))
+    ahead = state.frame.where(F.col("via").isNull()).unionByName(narrow).unionByName(waits, allowMissingColumns=True)
+    ahead = ahead.select(F.col("node").alias("via"), F.struct("via", "steps", "root").alias("next"))
+    steps = (F.col("steps") + F.col("next.steps")).alias("steps")
+    advanced = balanced_join(frontier, replace(state, frame=ahead), "via").select("node", "next.via", steps, "next.root")
+    return advanced.where(F.col("steps") < _CIRCLING_STEPS).withColumn("is_new", F.lit(True))

@@ -2,37 +2,39 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_CELLS_PER_UNIT = 6
-_SEED_CELLS = 4096
-_RESTARTS = 16
-_MAX_PASSES = 100
-_SETTLED_SHARE = 0.001
+from uncrate.scratch import materialize
 
+_TRIES = 16
+_TRIAL_PASSES = 2
 
-def cluster(points: DataFrame, features: Sequence[str], k: int, seed: int = 42) -> DataFrame:
+Centres = list[list[float]]
+
+
+def cluster(points: DataFrame, features: Sequence[str], k: int, seed: int = 42, max_passes: int = 1000) -> DataFrame:
     """Add ``cluster``, from 0 to ``k - 1``, by distance after scaling each feature to mean 0 and variance 1.
 
-    ``points`` is read once per pass, so it should be materialized. Starting centres are the best of several tries on
-    a coarse grid of the data, which has a bounded number of cells; Lloyd's passes then run in Spark over all points.
+    Several k-means++ starts share their first passes, and the best goes on until no centre moves; if that takes more
+    than ``max_passes``, it is an error. Every step is an aggregation over all distinct points.
     """
     scaled = points.withColumn("_point", _standard_scores(points, features))
-    centres = _starting_centres(scaled, len(features), k, seed)
-    if not len(centres):
+    weighted = materialize(scaled.groupBy("_point").agg(F.count("*").alias("weight")))
+    tries = _starting_centres(weighted, k, seed)
+    if not tries[0]:
         return points.withColumn("cluster", F.lit(0))
-    earlier = None
-    for _ in range(_MAX_PASSES):
-        moved, n_changed, n_points = _lloyd_pass(scaled, centres, earlier, k)
-        if earlier is not None and len(moved) == len(centres) and n_changed <= _SETTLED_SHARE * n_points:
-            break
-        earlier, centres = centres, moved
-    return scaled.withColumn("cluster", _nearest(centres)["cluster"]).drop("_point")
+    for n_passes in range(1, max_passes + 1):
+        outcomes = _lloyd_pass(weighted, tries, k)
+        moved = [centres for _, centres in (outcomes if n_passes < _TRIAL_PASSES else [min(outcomes)])]
+        if moved == tries and len(tries) == 1:
+            return _with_nearest(scaled, tries).select(*points.columns, "cluster")
+        tries = moved
+    raise RuntimeError(f"The clusters were still moving after {max_passes} passes")
 
 
 def _stable(value: float) -> float:
@@ -48,68 +50,47 @@ def _standard_scores(points: DataFrame, features: Sequence[str]) -> Column:
     ))
 
 
-def _mean_point(n_features: int) -> Column:
-    return F.array(*(F.round(F.avg(F.col("_point")[axis]), 10) for axis in range(n_features)))
+def _with_nearest(rows: DataFrame, tries: list[Centres]) -> DataFrame:
+    """Each row once per ``attempt``, with the ``cluster`` whose centre is nearest and the squared ``distance`` to it."""
+
+    def option(centre: Column, number: Column) -> Column:
+        squares = F.zip_with("_point", centre, lambda ours, theirs: (ours - theirs) * (ours - theirs))
+        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        return F.struct(distance.alias("distance"), number.alias("cluster"))
+
+    listed = F.from_json(F.lit(json.dumps(tries)), "array<array<array<double>>>")
+    nearest = F.transform(listed, lambda centres: F.array_min(F.transform(centres, option)))
+    return rows.select("*", F.posexplode(nearest).alias("attempt", "nearest")).select("*", "nearest.*")
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    """The ``cluster`` whose centre is nearest to a point, and the squared ``distance`` to it."""
+def _starting_centres(weighted: DataFrame, k: int, seed: int) -> list[Centres]:
+    """Draw each next centre with odds by weight and squared distance: the point with the least hashed waiting time."""
+    tries = [[] for _ in range(_TRIES)]
+    for step in range(k):
+        chance = (F.pmod(F.xxhash64(F.lit(seed), F.lit(step), "attempt", "_point"), F.lit(1 << 52)) + 0.5) / (1 << 52)
+        odds = F.col("weight") * F.coalesce("distance", F.lit(1.0))
+        first = F.min(F.struct(-F.log(chance) / odds, "_point"))["_point"]
+        for attempt, point in _with_nearest(weighted, tries).where(odds > 0).groupBy("attempt").agg(first).collect():
+            tries[attempt].append(point)
+    return tries
 
-    def option(number: int, centre: list[float]) -> Column:
-        gaps = [F.col("_point")[axis] - centre[axis] for axis in range(centres.shape[1])]
-        return F.struct(sum(gap * gap for gap in gaps).alias("distance"), F.lit(number).alias("cluster"))
 
-    return F.array_min(F.array(*(option(number, centre) for number, centre in enumerate(centres.tolist()))))
+def _lloyd_pass(weighted: DataFrame, tries: list[Centres], k: int) -> list[tuple[float, Centres]]:
+    """For each try, its cost and the means of its clusters. Decimal sums do not depend on the order of their terms."""
 
+    def total(value: Column) -> Column:
+        return F.sum((value * F.col("weight")).cast("decimal(38,18)")).cast("double")
 
-def _lloyd_pass(
-    scaled: DataFrame, centres: np.ndarray, earlier: np.ndarray | None, k: int
-) -> tuple[np.ndarray, int, int]:
-    """The clusters' means, how many points changed cluster since ``earlier``, and how many there are."""
-    was = F.lit(-1) if earlier is None else _nearest(earlier)["cluster"]
-    assigned = scaled.select("_point", _nearest(centres).alias("nearest"), was.alias("was"))
-    summary = assigned.groupBy("nearest.cluster").agg(
-        _mean_point(centres.shape[1]).alias("mean"),
-        F.count("*").alias("n_points"),
-        F.count_if(F.col("nearest.cluster") != F.col("was")).alias("n_changed"),
-        F.max(F.struct("nearest.distance", F.col("_point").alias("point"))).alias("farthest"),
-        (F.min("_point") != F.max("_point")).alias("can_split"),
+    summary = _with_nearest(weighted, tries).groupBy("attempt", "cluster").agg(
+        F.array(*(total(F.col("_point")[axis]) / F.sum("weight") for axis in range(len(tries[0][0])))).alias("mean"),
+        total(F.col("distance")).alias("cost"),
+        F.when(F.count("*") > 1, F.max(F.struct("distance", "_point"))).alias("farthest"),
     )
-    clusters = sorted(summary.collect())
-    # A missing cluster restarts at the point that fits its own cluster worst.
-    outliers = sorted((row.farthest for row in clusters if row.can_split), reverse=True)[: k - len(clusters)]
-    means = np.array([row.mean for row in clusters] + [outlier.point for outlier in outliers])
-    n_points = sum(row.n_points for row in clusters)
-    return means, n_points if outliers else sum(row.n_changed for row in clusters), n_points
-
-
-def _starting_centres(scaled: DataFrame, n_features: int, k: int, seed: int) -> np.ndarray:
-    cell = F.transform("_point", lambda score: F.floor(F.asinh(score) * _CELLS_PER_UNIT)).alias("cell")
-    grid = scaled.groupBy(cell).agg(_mean_point(n_features).alias("mean"), F.count("*").alias("weight"))
-    influence = F.col("weight") * F.aggregate("mean", F.lit(1.0), lambda total, score: total + score * score)
-    cells = grid.orderBy(influence.desc(), "cell").take(_SEED_CELLS)
-    means, weights = np.array([row.mean for row in cells]), np.array([row.weight for row in cells], float)
-    if len(cells) <= k:
-        return means
-    random = np.random.default_rng(seed)
-    _, best = min((_fit_cells(means, weights, k, random) for _ in range(_RESTARTS)), key=lambda fit: fit[0])
-    return np.unique(best, axis=0)
-
-
-def _fit_cells(means: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-    """Weighted k-means++ on the grid: the cost and the centres."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((means[:, None] - centres) ** 2).sum(axis=2)
-
-    centres, odds = means[:0], weights
-    while len(centres) < k and odds.sum() > 0:
-        centres = np.vstack([centres, means[random.choice(len(means), p=odds / odds.sum())]])
-        odds = weights * distances(centres).min(axis=1)
-    for _ in range(_MAX_PASSES):
-        owner = distances(centres).argmin(axis=1)
-        moved = np.array([np.average(means[owner == own], 0, weights[owner == own]) for own in np.unique(owner)])
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return float(weights @ distances(centres).min(axis=1)), centres
+    outcomes, rows = [], sorted(summary.collect())
+    for attempt in range(len(tries)):
+        clusters = [row for row in rows if row.attempt == attempt]
+        # A missing cluster restarts at the point that fits its own cluster worst.
+        outliers = sorted((row.farthest for row in clusters if row.farthest), reverse=True)[: k - len(clusters)]
+        means = [row.mean for row in clusters] + [point for _, point in outliers]
+        outcomes.append((sum(row.cost for row in clusters), means))
+    return outcomes

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uncrate.operators.ordering import in_sequence
-from uncrate.operators.skew import balanced_join
+from uncrate.operators.skew import balanced_join, pairing_join
 from uncrate.scratch import materialize, store
 
 
@@ -56,7 +56,7 @@ def _candidates(shared_items: DataFrame, ratio: Fraction) -> DataFrame:
     smaller = prefixes.where(rest * (low + high) >= size * 2 * low).toDF("item", "y", "size_y", "rest_y")
     size_x, size_y = F.col("size_x"), F.col("size_y")
     return (
-        balanced_join(_spread(larger), smaller, "item")
+        pairing_join(larger, smaller, "item")
         .where((size_y < size_x) | ((size_y == size_x) & (F.col("y") < F.col("x"))))
         .where(F.least("rest_x", "rest_y") * (low + high) >= (size_x + size_y) * low)
         .select("x", "y", "size_x", "size_y")
@@ -66,23 +66,19 @@ def _candidates(shared_items: DataFrame, ratio: Fraction) -> DataFrame:
 
 def _count_overlaps(candidates: DataFrame, shared_items: DataFrame) -> DataFrame:
     """Look up each item of a pair's smaller set in its larger one."""
-    probes = balanced_join(shared_items.select(F.col("set_id").alias("y"), "item"), candidates, "y")
+    probes = pairing_join(shared_items.select(F.col("set_id").alias("y"), "item"), materialize(candidates), "y")
     hits = probes.join(shared_items.select(F.col("set_id").alias("x"), "item"), ["x", "item"], "left_semi")
     return hits.groupBy("x", "y", "size_x", "size_y").agg(F.count("*").alias("n_shared"))
 
 
 def _owner_pairs(set_pairs: DataFrame, owners: DataFrame) -> DataFrame:
-    halves = balanced_join(owners.select(F.col("set_id").alias("x"), F.col("owner").alias("owner_x")), set_pairs, "x")
+    ones = owners.select(F.col("set_id").alias("x"), F.col("owner").alias("owner_x"))
+    halves = pairing_join(ones, materialize(set_pairs), "x")
     others = owners.select(F.col("set_id").alias("y"), F.col("owner").alias("owner_y"))
-    pairs = balanced_join(_spread(others), halves, "y")
+    pairs = pairing_join(others, halves, "y")
     return pairs.where((F.col("x") != F.col("y")) | (F.col("owner_x") < F.col("owner_y"))).select(
         F.least("owner_x", "owner_y").alias("owner_a"),
         F.greatest("owner_x", "owner_y").alias("owner_b"),
         "n_shared",
         "jaccard",
     )
-
-
-def _spread(rows: DataFrame) -> DataFrame:
-    """Use every core for a join whose output may be far larger than its input."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

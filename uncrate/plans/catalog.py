@@ -183,5 +183,5 @@ def ct_dose_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def header_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Series ranked by how unusual their headers are for their modality and manufacturer."""
+    """Series ranked by how unusual their headers are for their modality and scanner."""
     return anomalies.score_series(catalog(spark, data_dir))

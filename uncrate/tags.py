@@ -13,6 +13,7 @@ INSTITUTION = "00080080"
 INSTITUTION_ADDRESS = "00080081"
 STUDY_DESCRIPTION = "00081030"
 SERIES_DESCRIPTION = "0008103E"
+MODEL_NAME = "00081090"
 REFERENCED_IMAGES = "00081140"
 REFERENCED_INSTANCE_UID = "00081155"
 SOURCE_IMAGES = "00082112"
@@ -34,6 +35,7 @@ SERIES_UID = "0020000E"
 INSTANCE_NUMBER = "00200013"
 IMAGE_POSITION = "00200032"
 IMAGE_ORIENTATION = "00200037"
+SLICE_LOCATION = "00201041"
 IMAGE_COMMENTS = "00204000"
 SAMPLES_PER_PIXEL = "00280002"
 FRAME_COUNT = "00280008"
@@ -41,4 +43,5 @@ PIXEL_ROWS = "00280010"
 PIXEL_COLUMNS = "00280011"
 PIXEL_SPACING = "00280030"
 BITS_ALLOCATED = "00280100"
+PIXEL_REPRESENTATION = "00280103"
 PIXEL_DATA = "7FE00010"
