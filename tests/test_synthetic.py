@@ -1,14 +1,13 @@
 """The synthetic transactions."""
 
 import datetime as dt
+import hashlib
 import math
-import struct
 import uuid
 from collections import Counter
 
 import numpy as np
 import pytest
-import xxhash
 
 from tests.brute_force import table
 from tests.compare import assert_same_rows, physical_plan
@@ -50,12 +49,9 @@ def test_values_are_uniform_and_independent(rows):
     assert len({row.merchant for row in rows}) > 1000
 
 
-def test_a_value_is_a_hash_of_seed_column_and_row(rows):
+def test_a_value_is_a_word_of_the_hash_of_seed_and_row(rows):
     for number in (0, 1, N_ROWS - 1):
-        state = 42
-        for part in (42, 2, number):
-            state = xxhash.xxh64_intdigest(struct.pack("<q", part), state)
-        assert int(rows[number].card_id) == struct.unpack("<q", struct.pack("<Q", state))[0] % 2000 + 1
+        assert int(rows[number].card_id) == int(hashlib.sha512(b"42:%d" % number).hexdigest()[40:48], 16) % 2000 + 1
 
 
 def test_rows_depend_on_the_seed_but_not_on_the_tasks(spark, rows):

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import math
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +32,6 @@ from uncrate.sources.synthetic import (
 _ROWS_PER_TASK = 4_000_000
 _ROWS_PER_BATCH = 65_536
 
-# The five primes of the XXH64 hash.
-_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
-_SPARK_HASH_SEED = 42
-
 
 class TransactionFormat(DataSource):
     """Synthetic card transactions. Options: ``length``, ``partitions``, ``seed`` and ``endDate``."""
@@ -49,20 +47,6 @@ class TransactionFormat(DataSource):
         return _TransactionReader(schema, self.options)
 
 
-def _xxhash64(*columns) -> np.ndarray:
-    """Spark's ``xxhash64`` over BIGINT columns: the hash of each column seeds that of the next."""
-    one, two, three, four, five = map(np.uint64, _PRIMES)
-    state = np.array([_SPARK_HASH_SEED], np.uint64)
-    for column in columns:
-        lane = np.atleast_1d(np.asarray(column, np.int64)).view(np.uint64) * two
-        state = (state + five + 8) ^ ((lane << 31 | lane >> 33) * one)
-        state = (state << 27 | state >> 37) * one + four
-        state = (state ^ state >> 33) * two
-        state = (state ^ state >> 29) * three
-        state = state ^ state >> 32
-    return state.view(np.int64)
-
-
 class _TransactionReader(DataSourceReader):
     """The formulas of ``transactions_for``, over whole Arrow batches."""
 
@@ -80,31 +64,31 @@ class _TransactionReader(DataSourceReader):
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         for start in partition.value[::_ROWS_PER_BATCH]:
-            numbers = np.arange(start, min(start + _ROWS_PER_BATCH, partition.value.stop))
+            numbers = range(start, min(start + _ROWS_PER_BATCH, partition.value.stop))
             yield as_batch(self._columns(numbers), self.arrow_schema)
 
-    def _columns(self, numbers: np.ndarray) -> list[pa.Array]:
+    def _columns(self, numbers: range) -> list[pa.Array]:
+        digests = b"".join([hashlib.sha512(b"%d:%d" % (self.seed, number)).digest() for number in numbers])
+        words = np.frombuffer(digests, ">u4").reshape(len(numbers), -1)
+
         def draw(which: int) -> np.ndarray:
-            return _xxhash64(self.seed, int(which), numbers)
+            return words[:, which].astype(np.int64)
 
         def text(values: np.ndarray) -> pa.Array:
             return pa.array(values).cast(pa.string())
 
-        def pick(words: Sequence[str], which: int) -> pa.Array:
-            return pa.array(list(words)).take(draw(which) % len(words))
+        def pick(choices: Sequence[str], which: int) -> pa.Array:
+            return pa.array(list(choices)).take(draw(which) % len(choices))
 
         def joined(*parts) -> pa.Array:
             return pc.binary_join_element_wise(*parts, "")
 
-        def digits(which: int, *cuts: int) -> list[pa.Array]:
-            whole = text(np.frombuffer(draw(which).astype(">i8").tobytes().hex().encode(), "S16"))
-            return [pc.utf8_slice_codeunits(whole, start, stop) for start, stop in zip((0, *cuts), cuts)]
-
-        unique, filler = digits(Draw.ID_UNIQUE, 8, 12, 16), digits(Draw.ID_FILLER, 3, 6, 14)
-        variant = pick("89ab", Draw.ID_FILLER)
+        digits = text(np.frombuffer(words[:, Draw.ID : Draw.ID_VARIANT].tobytes().hex().encode(), "S32"))
+        groups = [pc.utf8_slice_codeunits(digits, start, stop) for start, stop in pairwise((0, 8, 12, 15, 18, 30))]
+        variant = pick("89ab", Draw.ID_VARIANT)
         tenths = draw(Draw.AMOUNT) % MAX_AMOUNT_TENTHS + 1
         return [
-            joined(unique[0], "-", unique[1], "-4", filler[0], "-", variant, filler[1], "-", filler[2], unique[2]),
+            joined(groups[0], "-", groups[1], "-4", groups[2], "-", variant, groups[3], "-", groups[4]),
             text(draw(Draw.CARD) % N_CARDS + 1),
             joined(text(tenths // 10), ".", text(tenths % 10)),
             text(np.datetime64(FIRST_DATE) + draw(Draw.DATE) % self.n_days),

@@ -1,6 +1,6 @@
 """Synthetic card transactions, generated entirely in the JVM.
 
-Every value is a hash of the seed, the column and the row number. The rows therefore do not depend on the number of
+Every row is read off the SHA-512 of ``<seed>:<row number>``. The rows therefore do not depend on the number of
 tasks, a retried task repeats its rows exactly, and a stream can resume at any row.
 """
 
@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from uncrate.functions.columns import computed_once
 from uncrate.operators.members import check_tasks
 
 TRANSACTION_COLUMNS = ("transaction_id", "card_id", "transaction_amount", "transaction_date", "merchant", "status")
@@ -38,15 +39,15 @@ MERCHANT_PARTS = (
 
 
 class Draw(enum.IntEnum):
-    """The independent random numbers behind one row; the merchant takes one per part, from ``MERCHANT`` on."""
+    """Which 32-bit word of the digest decides what. The id takes four, and the merchant one per part."""
 
-    ID_UNIQUE = 0
-    ID_FILLER = 1
-    CARD = 2
-    AMOUNT = 3
-    DATE = 4
-    STATUS = 5
-    MERCHANT = 6
+    ID = 0
+    ID_VARIANT = 4
+    CARD = 5
+    AMOUNT = 6
+    DATE = 7
+    STATUS = 8
+    MERCHANT = 9
 
 
 def count_days(end_date: dt.date | None) -> int:
@@ -65,29 +66,17 @@ def check_length(length: int) -> None:
 def transactions_for(numbers: DataFrame, seed: int = DEFAULT_SEED, end_date: dt.date | None = None) -> DataFrame:
     """The transaction that belongs to each row number in the column ``id`` of a batch or streaming DataFrame."""
 
-    def draw(which: int) -> Column:
-        return F.xxhash64(F.lit(seed).cast("bigint"), F.lit(int(which)).cast("bigint"), F.col("id"))
-
     def below(bound: int, which: int) -> Column:
-        return F.pmod(draw(which), F.lit(bound)).cast("int")
+        return (F.conv(F.substring("digits", 8 * which + 1, 8), 16, 10).cast("bigint") % bound).cast("int")
 
     def pick(words: Sequence[str], which: int) -> Column:
         return F.get(F.lit(list(words)), below(len(words), which))
 
-    def hex_digits(which: int) -> Column:
-        return F.lower(F.lpad(F.hex(draw(which)), 16, "0"))
-
-    drawn = numbers.select(
-        "id",
-        hex_digits(Draw.ID_UNIQUE).alias("unique"),
-        hex_digits(Draw.ID_FILLER).alias("filler"),
-        (below(MAX_AMOUNT_TENTHS, Draw.AMOUNT) + 1).alias("tenths"),
-    )
-    unique, filler, tenths = F.col("unique"), F.col("filler"), F.col("tenths")
-    # Hashing one 64-bit number is one-to-one and all 16 of its digits are used, so ids cannot collide.
+    drawn = computed_once(numbers, "digits", F.sha2(F.concat(F.lit(f"{seed}:"), F.col("id").cast("string")), 512))
+    digits, tenths = F.col("digits"), below(MAX_AMOUNT_TENTHS, Draw.AMOUNT) + 1
     uuid = F.concat(
-        unique.substr(1, 8), F.lit("-"), unique.substr(9, 4), F.lit("-4"), filler.substr(1, 3), F.lit("-"),
-        pick("89ab", Draw.ID_FILLER), filler.substr(4, 3), F.lit("-"), filler.substr(7, 8), unique.substr(13, 4),
+        digits.substr(1, 8), F.lit("-"), digits.substr(9, 4), F.lit("-4"), digits.substr(13, 3), F.lit("-"),
+        pick("89ab", Draw.ID_VARIANT), digits.substr(16, 3), F.lit("-"), digits.substr(19, 12),
     )
     values = (
         uuid,
