@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import struct
 import zipfile
 
 from tests.builders import (
@@ -79,6 +80,7 @@ def imaging_files() -> list[tuple]:
 
 def text_archives() -> list[tuple]:
     head = b"transaction_id,card_id,transaction_amount,transaction_date,merchant,status\n"
+    event = b"2024-02-29T23:59:59Z WARN node1 "
     quoting = head + (
         b'odd-1,1,1.0,2020-01-01,"A, ""B"" \\",approved\r\n'
         b'odd-2,2,2.0,2020-01-02,in"side,\n'
@@ -113,6 +115,17 @@ def text_archives() -> list[tuple]:
             ("latin.csv", b"transaction_id,\xe9\nodd-9,1\n"),
             ("empty.csv", b""),
         ),
+        "odd/logs.zip": archive(
+            ("a.LOG", b"\xef\xbb\xbf" + event + b"\r\n\tone\r\n\t\ttwo\n\t\n\n\tafter a gap\n" + event + b"a  b\rc "),
+            ("a.LOG", b"\tfirst\n\tsecond\n" + event + b"x\n\tkept\n\t\xff\n\tlost\n\xef\xbb\xbf" + event),
+            ("times.log", b"\n".join(time + b" INFO n m" for time in (
+                b"2023-02-29T10:00:00Z", b"2024-01-01T24:00:00Z", b"2024-01-01T10:00:60Z", b"0000-01-01T00:00:00Z",
+                b"0001-01-01T00:00:00Z", b"2024-03-10T02:30:00Z", b"2024-1-01T10:00:00Z", b"2024-01-01T10:00:00Z ",
+            ))),
+            ("short.log", b"\xef\xbb\xbf\n" + event.strip() + b"\n" + event + b"\xff\n\tlost"),
+            ("empty.log", b""),
+        ),
+        "odd/breaks.zip": archive(("two\nlines.txt", b"split")),
         "odd/newer.zip": archive(("again.csv", b"transaction_id\nodd-2\nodd-twice\n")),
         "odd/nothing.zip": archive(),
         "odd/cut.zip": archive(("a.txt", b"failed"))[:-5],
@@ -275,3 +288,34 @@ def card_transactions() -> list[tuple]:
 
 def tag_dictionary() -> list[tuple]:
     return []
+
+
+def standard_tags() -> list[tuple]:
+    return []
+
+
+def scanner_files() -> list[tuple]:
+    def plain(count: str, n_bytes: int, **more) -> bytes:
+        return image(more={"00280008": ("IS", count), "7FE00010": ("OW", bytes(range(n_bytes))), **more})
+
+    def packed(count: str, offsets: list[int] | bytes, *fragments: bytes) -> bytes:
+        table = offsets if isinstance(offsets, bytes) else struct.pack(f"<{len(offsets)}I", *offsets)
+        return image(1, ENCAPSULATED, {"00280008": ("IS", count), "7FE00010": ("OB", [table, *fragments])})
+
+    parts = (b"\xff\xd8", b"\x00\xe2\x82\xff", b"ef")
+    images = [
+        *(plain(count, 20) for count in ("", "2", "3", "0", "-1", "two", "9" * 12)),
+        plain("1", 0),
+        plain("2", 20, **{"00280100": ("US", [1])}),
+        plain("1", 20, **{"00280010": ("US", [0])}),
+        plain("1", 20, **{"00280011": None}),
+        image(more={"7FE00010": None}),
+        image(1, ENCAPSULATED, {"7FE00010": ("OB", [])}),
+        *(packed(count, [], *parts) for count in "123"),
+        *(packed("2", offsets, *parts) for offsets in ([0, 22], [0, 12], [10, 0], [0, 0], [0, 32], [0], bytes(6))),
+        packed("1", []),
+        packed("2", [], b"ab", b""),
+        image()[:-1],
+    ]
+    members = ((f"{number % 20}.dcm", content) for number, content in enumerate(images))
+    return _file_rows({"odd/frames.zip": archive(*members), "odd/cut.zip": b"PK"})

@@ -6,6 +6,7 @@ import fnmatch
 import io
 import itertools
 import math
+import struct
 import zipfile
 from collections import Counter
 from functools import cache
@@ -54,9 +55,24 @@ def sound_members(content: bytes | None):
     return [member for member in members(content or b"") or [] if member.content is not None]
 
 
-def scan(data_dir, file) -> list[SimpleNamespace]:
+class _Standard(dict):
+    def get(self, tag, default):
+        if int(tag[:4], 16) % 2:
+            return "LO" if "0010" <= tag[4:] <= "00FF" else default
+        return super().get("60xx" + tag[4:] if tag.startswith("60") else tag, default)
+
+
+@cache
+def standard_images(data_dir, name, pattern):
+    """The sound images of a table of files, with implicit VR read by the standard."""
+    standard = _Standard({row.tag: row.vr for row in table(data_dir, "standard_tags")})
+    found = (item for file in files(data_dir, name, (pattern,)) for item in scan(data_dir, file, standard))
+    return [item for item in found if not item.damage]
+
+
+def scan(data_dir, file, dictionary=None) -> list[SimpleNamespace]:
     """What a scan finds in a file: each item has either ``damage`` or the fields of an image."""
-    dictionary = {row.tag: row.vr for row in table(data_dir, "tag_dictionary")}
+    dictionary = dictionary or {row.tag: row.vr for row in table(data_dir, "tag_dictionary")}
     if lower(file.path).endswith(".dcm"):
         candidates = [(0, None, file.content)]
     elif members(file.content) is None:
@@ -167,8 +183,44 @@ def dicom_key_filter(data_dir):
 
 
 def dicom_any_encoding_scan(data_dir):
-    for image in images(data_dir, ("*",)):
-        yield image.path, image.entry_no, image.syntax, filtered(image), image.hash, image.pixel_hash
+    for store in ("imaging_files", "scanner_files"):
+        for image in standard_images(data_dir, store, "*"):
+            yield store, image.path, image.entry_no, image.syntax, filtered(image), image.hash, image.pixel_hash, 0
+
+
+def _frames(image, n_frames: int) -> list[bytes]:
+    if not image.encapsulated:
+        bits = math.prod(first(image.document, tag) or 0 for tag in ("00280010", "00280011", "00280002", "00280100"))
+        size = bits // 8
+        is_whole = bits % 8 == 0 and 0 < size * n_frames <= len(image.pixels)
+        return [image.pixels[size * number :][:size] for number in range(n_frames)] if is_whole else []
+    stream, items = io.BytesIO(image.pixels), []
+    while head := stream.read(8):
+        items.append(stream.read(int.from_bytes(head[4:], "little")))
+    offset_table, *fragments = items or [b""]
+    if not offset_table:
+        return [b"".join(fragments)] if n_frames == 1 else fragments
+    offsets = [0, *itertools.accumulate(8 + len(fragment) for fragment in fragments)]
+    try:
+        starts = [offsets.index(offset) for (offset,) in struct.iter_unpack("<I", offset_table)]
+    except (ValueError, struct.error):
+        return []
+    return [b"".join(fragments[start:stop]) for start, stop in itertools.pairwise([*starts, None])]
+
+
+def dicom_frames_to_table(data_dir):
+    for image in standard_images(data_dir, "scanner_files", "*.zip"):
+        n_frames = 1 if first(image.document, "00280008") is None else first(image.document, "00280008")
+        frames = _frames(image, n_frames) if image.pixels is not None and isinstance(n_frames, int) else []
+        for number, frame in enumerate(frames if len(frames) == n_frames and all(frames) else [], 1):
+            yield image.path, image.entry_no, number, n_frames, len(frame), sha1(frame)
+
+
+def series_zip_repack(data_dir):
+    for content, copies in grouped(images(data_dir, BOTH_KINDS), lambda image: image.content).items():
+        uid = first(copies[0].document, "0020000E") or None
+        name = sha1(uid.encode()) if uid else "unknown"
+        yield f"{name}.zip", f"{sha1(content)}.dcm", uid, len(content), len(copies), min(one.path for one in copies)
 
 
 def dicom_encoding_census(data_dir):

@@ -6,12 +6,20 @@ import base64
 import hashlib
 import io
 import math
+import re
 import struct
 import zlib
 from types import SimpleNamespace
 
 _OPEN = 0xFFFFFFFF
 _NUMBERS = {"US": "H", "SS": "h", "UL": "I", "SL": "i", "UV": "Q", "SV": "q", "FL": "f", "FD": "d"}
+# Python's codec for each character set, by the last word of its name and by its escape sequence.
+_CODECS = {
+    **{name: f"iso8859-{part}" for part, name in enumerate("100 101 109 110 144 127 126 138 148".split(), 1)},
+    "166": "tis-620", "13": "shift_jis", "192": "utf-8", "GB18030": "gb18030", "GBK": "gbk", "149": "euc_kr",
+    "58": "gb2312", ")I": "shift_jis", "$)C": "euc_kr", "$)A": "gb2312",
+    "-A": "iso8859-1", "-B": "iso8859-2", "-F": "iso8859-7", "-L": "iso8859-5",
+}
 
 
 def sha1(content: bytes) -> str:
@@ -42,7 +50,8 @@ class _Stream(io.BytesIO):
                 self.take(4)
                 return
             if self.dictionary is not None:
-                vr, length = self.dictionary.get(tag, "UN"), self.number("I")
+                length = self.number("I")
+                vr = self.dictionary.get(tag, "SQ" if length == _OPEN else "UN")
             else:
                 vr, length = self.take(2).decode(), self.number("H")
                 if vr[0] == "O" or vr in ("SQ", "SV", "UC", "UN", "UR", "UT", "UV"):
@@ -64,12 +73,35 @@ class _Stream(io.BytesIO):
             yield self.part(item_length)
 
 
-def _document(elements: list, order: str, encoding: str) -> dict:
-    document = {}
+def _text(stored: bytes, character_set: bytes, delimiters: str) -> str:
+    """One character at a time, with a codec for the lower and the upper half of the code table."""
+    first = character_set.split(b"\\")[0].strip().split(b" ")[-1].decode()
+    upper = initial = _CODECS.get(first, "latin-1")
+    if b"\x1b" not in stored:
+        return stored.decode(initial)
+    text, kanji = "", None
+    while stored:
+        if escape := re.match(rb"\x1b([$()-]+.)", stored):
+            name, stored = escape[1].decode(), stored[escape.end() :]
+            upper = _CODECS.get(name, upper)
+            kanji = kanji if name in _CODECS else {"$B": b"", "$(D": b"\x8f"}.get(name)
+        elif kanji is not None and 0x20 < stored[0] < 0x7F:
+            text, stored = text + (kanji + bytes(byte | 0x80 for byte in stored[:2])).decode("euc_jp"), stored[2:]
+        else:
+            width = 2 if stored[0] > 0x7F and upper in ("euc_kr", "gb2312") else 1
+            text, stored = text + stored[:width].decode(upper), stored[width:]
+            upper = initial if text[-1] in delimiters else upper
+    return text
+
+
+def _document(elements: list, order: str, inherited: dict) -> dict:
+    document, context = {}, inherited | {tag: stored for tag, _, stored, _ in elements}
     for tag, vr, stored, _ in elements:
         key = "Value"
+        if " or " in vr:
+            vr = "OW" if "OW" in vr else "SS" if context.get("00280103") == b"\1\0" else "US"
         if vr == "SQ":
-            value = [_document(item, order, encoding) for item in stored]
+            value = [_document(item, order, context) for item in stored]
         elif vr[0] == "O" or vr == "UN":
             key, value = "InlineBinary", base64.b64encode(stored).decode()
         elif vr in _NUMBERS:
@@ -77,10 +109,12 @@ def _document(elements: list, order: str, encoding: str) -> dict:
         elif vr == "AT":
             value = ["{:04X}{:04X}".format(*pair) for pair in struct.iter_unpack(order + "HH", stored)]
         else:
-            text = stored.decode(encoding).rstrip("\0 ")
-            value = text and ([text] if vr in ("LT", "ST", "UR", "UT") else text.split("\\"))
+            is_single = vr in ("LT", "ST", "UR", "UT")
+            delimiters = "\r\n" + "\\" * (not is_single) + "^=" * (vr == "PN")
+            text = _text(stored, context.get("00080005", b""), delimiters).rstrip("\0 ")
+            value = text and ([text] if is_single else [part.rstrip("\0 ") or None for part in text.split("\\")])
             if vr in ("DS", "IS"):
-                value = list(map(float if vr == "DS" else int, value))
+                value = [part if part.isalpha() else (float if vr == "DS" else int)(part) for part in value]
             elif vr == "PN":
                 groups = ("Alphabetic", "Ideographic", "Phonetic")
                 value = [{group: part for group, part in zip(groups, name.split("=")) if part} for name in value]
@@ -102,7 +136,7 @@ def read_image(content: bytes, dictionary: dict) -> SimpleNamespace | str:
     except (EOFError, KeyError, zlib.error):
         return "bad_dicom"
     top = {tag: (stored, is_open) for tag, _, stored, is_open in elements}
-    document = _document(elements, order, "utf-8" if b"192" in top.get("00080005", [b""])[0] else "latin-1")
+    document = _document(elements, order, {})
     pixels, encapsulated = top.get("7FE00010", (None, None))
     hashes = {"hash": sha1(content), "pixel_hash": None if pixels is None else sha1(pixels)}
     document |= {key: digest for key, digest in hashes.items() if digest}

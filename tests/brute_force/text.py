@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import re
 
 from tests.brute_force import grouped, lower, table
@@ -38,7 +39,36 @@ def zip_line_format(data_dir):
     return [(f"{path}, {member} {text}",) for path, _, member, _, text in zip_text_scan(data_dir)]
 
 
-sink_text = zip_line_format
+def sink_text(data_dir):
+    return [(part,) for (line,) in zip_line_format(data_dir) for part in line.split("\n")]
+
+
+def _event(line: str | None) -> tuple | None:
+    try:
+        time, level, node, message = (line or "").split(" ", 3)
+        logged_at = dt.datetime.strptime(time, "%Y-%m-%dT%H:%M:%SZ")
+    except ValueError:
+        return None
+    return (logged_at, level, node, message) if level and node and logged_at.isoformat() + "Z" == time else None
+
+
+def log_events_and_strays(data_dir) -> tuple[list, list]:
+    events, strays = [], []
+    for file, member in text_members(data_dir, ".log"):
+        detail = None
+        for number, line in enumerate(lines(member.content.removeprefix("\ufeff".encode())), 1):
+            if event := _event(line):
+                events.append((file.path, member.entry_no, number, *event, detail := []))
+            elif detail is not None and line and line.startswith("\t"):
+                detail.append(line[1:])
+            else:
+                detail = None
+                strays += [(file.path, member.entry_no, number)] * (line != "")
+    return [(*event, "\n".join(detail) if detail else None) for *event, detail in events], strays
+
+
+def zip_logs_to_table(data_dir):
+    return log_events_and_strays(data_dir)[0]
 
 
 def scan_tolerant(data_dir):

@@ -7,12 +7,14 @@ import pytest
 from pyspark.errors import AnalysisException, PythonException
 
 from tests.brute_force import archives as expected
-from tests.builders import archive, image, series_archive, write_tree
+from tests.builders import EXPLICIT, IMPLICIT, archive, image, series_archive, write_tree
 from tests.compare import assert_same_rows, assert_unique_rowids
+from uncrate.analysis.archives import headers_with_gaps, kept_keys
 from uncrate.functions.header import with_fingerprints
 from uncrate.plans.data import tolerant_scan
 from uncrate.sources.dicom import ScanOptions, read_dicom
 from uncrate.sources.dictionary import MAX_TAGS, load_dictionary
+from uncrate.sources.files import list_files
 from uncrate.sources.formats import register_formats
 from uncrate.sources.formats.archives import dictionary_option
 
@@ -130,3 +132,30 @@ def test_rows_and_ids_depend_on_neither_entry_point_nor_tasks(spark, tmp_path):
 def test_an_outsize_dictionary_is_refused(spark):
     with pytest.raises(ValueError, match="at most"):
         load_dictionary(spark.range(MAX_TAGS + 1).selectExpr("hex(id) AS tag", "'UN' AS vr"))
+
+
+def test_the_format_can_read_by_an_inventory(spark, data_dir, image_tree):
+    register_formats(spark)
+    options = {"inventory": f"{data_dir}/imaging_files.parquet", "basePath": image_tree, "mode": "DROPMALFORMED"}
+    headers = spark.read.load(image_tree, "zipdcm", numPartitions=3, **options)
+    assert_unique_rowids(headers)
+    assert paths_of(headers) == sorted(one.path for one in expected.images(data_dir))
+
+
+def test_nested_elements_are_counted_beside_pixels_of_any_size(spark, tmp_path):
+    more = {"00081140": ("SQ", [{"00081155": ("UI", "1")}]), "7FE00010": ("OW", bytes(16 << 20))}
+    files = list_files(spark, write_tree(tmp_path, {"a.zip": archive(("1.dcm", image(more=more)))}))
+    assert kept_keys(files, ScanOptions(key_filter="")).select("n_nested").collect() == [(1,)]
+
+
+def test_implicit_vr_reads_like_explicit_vr_and_gaps_are_counted(spark, tmp_path):
+    more = {
+        "00080005": ("CS", "\\ISO 2022 IR 87"), "00080061": ("CS", "CT\\PT"), "00180089": ("IS", "128"),
+        "00280106": ("US", [7]), "00321032": ("PN", b"Madeup=\x1b$B;3ED\x1b(B"), "00540016": ("SQ", [{}]),
+    }
+    unknown = {"00541001": ("CS", "BQML"), "00551001": ("CS", "private")}
+    members = [("1.dcm", image(1, syntax, tags)) for tags in (more, unknown) for syntax in (IMPLICIT, EXPLICIT)]
+    files = list_files(spark, write_tree(tmp_path, {"a.zip": archive(*members)}))
+    rows = headers_with_gaps(files, ScanOptions(key_filter="hash")).orderBy("entry_no").collect()
+    assert rows[0].meta == rows[1].meta and "山田" in rows[0].meta
+    assert [row.n_unresolved for row in rows] == [0, 0, 1, 0]

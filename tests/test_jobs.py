@@ -2,9 +2,11 @@
 
 import datetime as dt
 import hashlib
+import zipfile
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import AnalysisException, PythonException
+from pyspark.sql import functions as F
 
 from tests.brute_force import archives as expected
 from tests.brute_force import grouped
@@ -14,10 +16,11 @@ from tests.builders import CATALOG_SCHEMA, NOON, archive, image, meta, series_ar
 from tests.compare import assert_same_rows, assert_unique_rowids
 from uncrate import cli
 from uncrate.analysis.headers import with_spot_checks
+from uncrate.functions.paths import top_folder
 from uncrate.jobs import exports, ingest, transactions, updates, upkeep, views
 from uncrate.plans.data import SCHEMAS, tolerant_scan
 from uncrate.sinks.folders import read_lines
-from uncrate.sinks.tables import read_table, replace_table, set_property
+from uncrate.sinks.tables import Layout, read_table, replace_table, set_property, table_layout
 from uncrate.sources.files import list_files
 from uncrate.sources.synthetic import TRANSACTION_SCHEMA
 
@@ -122,8 +125,33 @@ def test_new_archives_are_appended_without_a_rewrite(spark, tmp_path, table, qua
     assert paths_in(spark, table) == ["a.zip::1.dcm", "b.zip::1.dcm", "b.zip::2.dcm"]
 
 
-def test_a_half_finished_append_is_done_again(spark, tmp_path, table, quarantine):
-    replace_table(saved_rows(spark, ("a.zip::1.dcm", "{}"), ("b.zip::1.dcm", "{}")), table)
+@pytest.mark.parametrize("partition_by", ["collection", "archive_bucket_1000"])
+def test_a_refresh_touches_only_what_changed(spark, tmp_path, table, quarantine, partition_by):
+    archives = {"same/a.zip": series_archive(1, 2), "it's:/b.zip": series_archive(3, 1), "c.zip": series_archive(4, 1)}
+    root, collection = write_tree(tmp_path, {**archives, "no/images.zip": archive()}), top_folder(F.col("zipfile"))
+
+    def refresh() -> int:
+        files = list_files(spark, root, base=root)
+        return updates.ingest_incrementally(files, table, quarantine, collection=collection).n_opened
+
+    def files_of_same() -> list:
+        return read_table(spark, table).where("path LIKE 'same/%'").select(F.input_file_name()).collect()
+
+    ingest.load_table(list_files(spark, root, base=root), table, layout=Layout("orc", [partition_by]), collection=collection)
+    before = files_of_same()
+    assert refresh() == 0
+    write_tree(tmp_path, {"it's:/b.zip": series_archive(5, 2), "c.zip": archive(), "new/d.zip": series_archive(7, 1)})
+    assert (refresh(), refresh()) == (3, 0)
+    assert files_of_same() == before and table_layout(spark, table) == ("orc", (partition_by,))
+    assert paths_in(spark, table) == [
+        "it's:/b.zip::5.dcm", "it's:/b.zip::6.dcm", "new/d.zip::7.dcm", "same/a.zip::1.dcm", "same/a.zip::2.dcm"
+    ]
+    assert_unique_rowids(read_table(spark, table))
+
+
+@pytest.mark.parametrize("layout", [Layout(), Layout(partition_by=["collection"])])
+def test_a_half_finished_append_is_done_again(spark, tmp_path, table, quarantine, layout):
+    replace_table(saved_rows(spark, ("a.zip::1.dcm", "{}"), ("b.zip::1.dcm", "{}")), table, layout=layout)
     set_property(spark, table, updates.UNFINISHED_APPEND, "1")
     root = write_tree(tmp_path, {"b.zip": series_archive(1, 2)})
     updates.ingest_incrementally(list_files(spark, root, base=root), table, quarantine)
@@ -177,10 +205,46 @@ def test_exported_headers_read_back_whole(spark, data_dir, image_tree, tmp_path)
     ])
 
 
+def test_a_root_without_images_leaves_the_earlier_export(spark, tmp_path, caplog):
+    folder = write_tree(tmp_path / "out", {"earlier.csv": b"1,a.dcm,{}"})
+    assert exports.export_headers(spark, write_tree(tmp_path / "in", {}), folder, mode="overwrite").isEmpty()
+    assert (tmp_path / "out/earlier.csv").exists() and "no image" in caplog.text
+
+
+def test_repacking_leaves_only_standard_archives_and_notices_a_lost_member(spark, tmp_path, quarantine, monkeypatch):
+    in_series = image(2, more={"0020000E": ("UI", "1.2")})
+    root = write_tree(tmp_path / "in", {"a.zip": archive(("1.dcm", image()), ("2.dcm", b"")), "b.dcm": in_series})
+    files, folder = list_files(spark, root, "*", base=root), write_tree(tmp_path / "out", {"stale.zip": b"made up"})
+    with pytest.raises(AnalysisException, match="already exists"):
+        exports.repack_by_series(files, folder, quarantine)
+    exports.repack_by_series(files.union(files), folder, quarantine, mode="overwrite")
+    written = {file.name: zipfile.ZipFile(file) for file in (tmp_path / "out").iterdir()}
+    assert {name: list(map(opened.read, opened.infolist())) for name, opened in written.items()} == {
+        "unknown.zip": [image()], hashlib.sha1(b"1.2").hexdigest() + ".zip": [in_series]
+    }
+    assert set(spark.table(quarantine).collect()) == {("a.zip", 2, "2.dcm", "not_dicom")}
+    write = exports.write_archives
+    monkeypatch.setattr(exports, "write_archives", lambda rows, *rest: write(rows.dropna(subset="series_uid"), *rest))
+    with pytest.raises(RuntimeError, match="unknown.zip::"):
+        exports.repack_by_series(files, folder, quarantine, mode="overwrite")
+
+
+def test_images_that_cannot_be_split_are_quarantined(spark, tmp_path, table, quarantine):
+    changes = {
+        "sound": {}, "bad_frame_count": {"00280008": ("IS", "0")}, "bad_frame_size": {"00280010": None},
+        "short_pixels": {"00280008": ("IS", "2")}, "bad_fragments": {"7FE00010": ("OB", [b""])},
+    }
+    members = [(f"{name}.dcm", image(more=more)) for name, more in changes.items()]
+    cli.main(["ingest-frames", write_tree(tmp_path, {"a.zip": archive(*members, ("not_dicom.dcm", b""))}), table, quarantine])
+    assert [row.content for row in spark.table(table).collect()] == [image()[-8:]]
+    reasons = [*changes, "not_dicom"][1:]
+    assert_same_rows(spark.table(quarantine).select("member", "reason"), [(f"{reason}.dcm", reason) for reason in reasons])
+
+
 def test_text_export_reports_what_it_skipped(spark, data_dir, text_tree, tmp_path, caplog):
     with caplog.at_level("INFO", "uncrate"):
         assert_same_rows(
-            exports.export_text(spark, text_tree, str(tmp_path / "out")), expected_text.zip_line_format(data_dir)
+            exports.export_text(spark, text_tree, str(tmp_path / "out")), expected_text.sink_text(data_dir)
         )
     assert f"'n_bad_lines': {sum(row[5] for row in expected_text.scan_tolerant(data_dir))}" in caplog.text
     assert exports.export_text(spark, str(tmp_path / "missing"), str(tmp_path / "out"), mode="overwrite").isEmpty()
@@ -199,7 +263,7 @@ def test_extracted_images_are_distinct_and_unchanged(spark, tmp_path):
     folder = write_tree(tmp_path / "out", {"stale.dcm": b"made up"})
     for _ in range(2):
         exports.extract_images(list_files(spark, root), folder, mode="overwrite")
-        written = {file.name: file.read_bytes() for file in (tmp_path / "out").glob("*.dcm")}
+        written = {file.name: file.read_bytes() for file in (tmp_path / "out").iterdir()}
         assert written == {hashlib.sha1(content).hexdigest() + ".dcm": content for content in (image(1), image(2))}
 
 
@@ -244,6 +308,9 @@ def test_command_line(spark, tmp_path, table, quarantine, capsys):
     cli.main(["refresh", root, table, quarantine])
     assert paths_in(spark, table) == ["a.zip::1.dcm", "a.zip::2.dcm", "b.zip::3.dcm"]
 
+    cli.main(["reload", root, table, "--format", "orc", "--partition-by", "collection", "--collection", "all"])
+    assert table_layout(spark, table) == ("orc", ("collection",)) and len(paths_in(spark, table)) == 3
+
     cli.main(["export-headers", root, str(out)])
     assert spark.read.text(str(out)).count() == 3
     cli.main(["extract-images", root, str(out), "--overwrite"])

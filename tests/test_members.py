@@ -9,11 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.brute_force import archives as expected
-from tests.builders import archive, series_archive, write_tree
+from tests.builders import archive, image, series_archive, write_tree
 from tests.compare import assert_same_rows, physical_plan
 from uncrate.analysis.archives import member_contents
 from uncrate.decode.archive import Decoder, decode_file
-from uncrate.operators.members import PIECE_SETTING, expand_members
+from uncrate.decode.images import FirstImageDecoder
+from uncrate.operators.members import PIECE_SETTING, expand_members, store_members
 from uncrate.plans.data import image_files
 from uncrate.sources.files import list_files
 
@@ -89,3 +90,23 @@ def test_an_archive_of_unknown_length_is_cut_if_it_has_many_members(spark):
 def test_ordinary_archives_in_a_table_are_not_shuffled(spark, data_dir, configure):
     configure({PIECE_SETTING: str(1 << 30)})
     assert "Exchange" not in physical_plan(member_contents(image_files(spark, data_dir)))
+
+
+def test_a_small_table_of_archives_is_read_by_as_many_tasks_as_asked(spark, data_dir):
+    scans = (expand_members(image_files(spark, data_dir), Decoder(), tasks=tasks) for tasks in (8, 12))
+    assert [scan.rdd.getNumPartitions() for scan in scans] == [8, 12]
+
+
+def test_archives_of_unknown_length_are_read_once(spark, configure):
+    configure({PIECE_SETTING: "2000"})
+    rows = [("large.zip", series_archive(1, 50)), ("small.zip", series_archive(1, 1)), ("junk.zip", bytes(3000))]
+    files, n_read = spark.createDataFrame(rows, "path string, content binary"), spark.sparkContext.accumulator(0)
+    counted = files.mapInArrow(lambda batches: (n_read.add(len(batch)) or batch for batch in batches), files.schema)
+    assert_same_rows(store_members(counted, Decoder()), expand_members(files, Decoder()).collect())
+    assert n_read.value == len(rows)
+
+
+def test_a_probe_stops_at_the_first_sound_image():
+    content = archive(("1.dcm", b""), ("2.dcm", image()), ("3.dcm", b""), ("4.dcm", image()))
+    outcomes = decode_file("a.zip", io.BytesIO(content), FirstImageDecoder({}), strict=False)
+    assert [entry_no for entry_no, *_ in outcomes] == [0, 1, 2]

@@ -57,6 +57,7 @@ OVER_IMAGES = [
     images.dicom_any_encoding_scan,
     images.dicom_encoding_census,
     images.dicom_file_hash,
+    images.dicom_frames_to_table,
     images.dicom_header_elements,
     images.dicom_header_json,
     images.dicom_key_filter,
@@ -66,6 +67,7 @@ OVER_IMAGES = [
     images.pixel_length_check,
     images.provenance_path,
     images.scan_is_empty,
+    images.series_zip_repack,
     images.temp_view_sql,
     images.zip_directory_report,
     images.zip_member_explode,
@@ -75,6 +77,7 @@ OVER_IMAGES = [
 OVER_TEXT = [
     text.sink_text,
     text.zip_line_format,
+    text.zip_logs_to_table,
     text.zip_text_scan,
     text.zip_text_search,
     transactions.sink_csv,
@@ -143,3 +146,15 @@ def test_overwritten_table_has_old_then_new_columns(spark, data_dir):
         (image.path, expected_archives.filtered(image), None, None, image.file.path, image.member)
         for image in expected_archives.images(data_dir)
     ])
+
+
+def test_a_reload_keeps_the_layout_and_leaves_a_refresh_nothing_to_open(spark, data_dir):
+    result, n_archives = upkeep.dicom_reload_and_refresh(spark, data_dir), len(expected_archives.files(data_dir))
+    assert_unique_rowids(result)
+    assert_same_rows(result.drop("rowid"), [
+        (
+            image.path, expected_archives.filtered(image), image.hash,
+            image.file.path.split("/")[0] if "/" in image.file.path else None, "orc", "collection", n_archives, 0,
+        )
+        for image in expected_archives.images(data_dir)
+    ])

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from uncrate.filesystem import path_status, qualify
 from uncrate.scratch import materialize, scratch_path, scratch_scope, shared_folder, store
+from uncrate.sinks import tables
 from uncrate.sinks.folders import read_csv, read_lines, write_csv, write_lines
-from uncrate.sinks.tables import drop_table, read_table, replace_table
+from uncrate.sinks.tables import Layout, drop_table, read_table, replace_table, table_layout
 
 
 def test_any_short_text_survives_csv(spark, tmp_path):
@@ -48,6 +49,16 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, table):
 def test_replacing_a_partitioned_table_loses_no_new_row(spark, table):
     spark.sql("SELECT 1 AS id, 'a' AS collection").write.partitionBy("collection").saveAsTable(table)
     assert replace_table(spark.sql("SELECT 2 AS id, 'a' AS collection"), table).collect() == [(2, "a")]
+    assert table_layout(spark, table) == ("parquet", ("collection",))
+
+
+def test_a_stopped_replacement_of_partitions_is_finished_by_the_next_reader(spark, table, monkeypatch):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id int, part string")
+    replace_table(rows, table, layout=Layout(partition_by=["part"]))
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "_apply_pending", lambda *_: None)
+        tables.replace_partitions(spark.sql("SELECT 4 AS id, 'a' AS part"), table, rows.where("id != 2").select("part"))
+    assert_same_rows(read_table(spark, table), [(4, "a"), (2, "b")])
 
 
 def test_a_failed_write_leaves_the_old_rows(spark, table):

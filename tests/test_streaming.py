@@ -7,7 +7,6 @@ from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests.brute_force import archives as expected
 from tests.brute_force import catalog as expected_catalog
@@ -66,6 +65,7 @@ def test_each_delivery_is_ingested_once(spark, data_dir, replay, target):
         (item.file.delivery_id, item.file.path, item.entry_no, item.member, item.damage)
         for item in found if item.damage
     ])
+    assert spark.read.parquet(f"{target.folder}/receipts").count() == len(expected.deliveries(data_dir))
 
 
 def test_the_mirror_holds_the_newest_versions(spark, data_dir, replay, target):
@@ -76,8 +76,8 @@ def test_the_mirror_holds_the_newest_versions(spark, data_dir, replay, target):
     ])
 
 
-def test_the_mirror_survives_a_stop_in_the_middle_of_a_rewrite(spark, tmp_path, target, monkeypatch):
-    inbox, write_batch = str(tmp_path / "inbox"), deliveries.write_batch
+def test_corrections_only_append_and_compaction_survives_a_stop(spark, tmp_path, target, monkeypatch):
+    inbox, headers, write_batch = str(tmp_path / "inbox"), f"{target.folder}/headers", deliveries.write_batch
 
     def deliver(*versions):
         rows = [(number, path, NOON + dt.timedelta(days=day), NOON, content) for number, path, day, content in versions]
@@ -86,16 +86,19 @@ def test_the_mirror_survives_a_stop_in_the_middle_of_a_rewrite(spark, tmp_path,
         return sorted(row.path for row in deliveries.mirrored_images(spark, target).collect())
 
     def lose_the_old_partition(rows, folder, batch_id):
-        if folder.endswith("headers"):
-            write_batch(rows.limit(0), folder, 0)
-            raise OSError("made-up stop")
-        write_batch(rows, folder, batch_id)
+        write_batch(rows.limit(0), folder, 0)
+        raise OSError("made-up stop")
 
     deliver((1, "a.zip", 1, series_archive(1, 1)), (2, "b.zip", 1, series_archive(2, 1)))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up stop"):
-        patch.setattr(deliveries, "write_batch", lose_the_old_partition)
-        deliver((3, "a.zip", 3, None))
+    first_files = set(spark.read.parquet(headers).inputFiles())
+    deliver((3, "a.zip", 3, None))
     assert deliver((4, "a.zip", 2, series_archive(4, 1))) == ["b.zip::2.dcm"]
+    assert first_files < set(spark.read.parquet(headers).inputFiles())
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up stop"):
+        patch.setattr(deliveries, "write_batch", lose_the_old_partition)
+        deliveries.compact_mirror(spark, target)
+    deliveries.compact_mirror(spark, target)
+    assert [row.path for row in spark.read.parquet(headers).collect()] == ["b.zip::2.dcm"]
     assert deliver((5, "b.zip", 2, None)) == []
 
 
@@ -130,7 +133,7 @@ def test_text_export_picks_up_archives_however_old(spark, data_dir, tmp_path, ta
     ).awaitTermination()
     write_tree(tmp_path / "in [box]", dict(files[1::2]), modified=dt.datetime(1990, 1, 1))
     run_twice_from_checkpoint(lambda to: start_text_export(spark, root, to), target)
-    assert_same_rows(read_lines(spark, target.folder), expected_text.zip_line_format(data_dir))
+    assert_same_rows(read_lines(spark, target.folder), expected_text.sink_text(data_dir))
 
 
 def test_the_feed_equals_the_batch_generator(spark, target):

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uncrate import tags
 from uncrate.decode.archive import Decoder
 from uncrate.decode.header import IMPLICIT_SYNTAX
-from uncrate.functions import elements, header
+from uncrate.decode.images import FirstImageDecoder, KeyListDecoder
+from uncrate.functions import header
 from uncrate.functions.paths import has_suffix
-from uncrate.operators.latest import greatest_rows
 from uncrate.operators.members import expand_members, list_members
 from uncrate.sources.dicom import ScanOptions, scan_images, sound_images
-from uncrate.sources.dictionary import StandardDictionary, load_dictionary
+
+_UNKNOWN_STANDARD_TAG = r'"[0-9A-F]{3}[02468ACE][0-9A-F]{4}":\{"vr":"UN"'
 
 
 def member_contents(files: DataFrame) -> DataFrame:
@@ -106,23 +105,22 @@ def check_pixel_lengths(files: DataFrame, options: ScanOptions) -> DataFrame:
 
 def kept_keys(files: DataFrame, options: ScanOptions) -> DataFrame:
     """Each image's header under the options' key filter, with the top-level keys and nested elements that are left."""
-    images = elements.with_items(header.with_header(sound_images(scan_images(files, options))))
-    return images.select(
-        "path",
-        "entry_no",
-        "meta",
-        F.array_join(F.array_sort(F.json_object_keys("meta")), ",").alias("kept_keys"),
-        F.aggregate("items", F.lit(0), lambda total, item: total + F.size(item["elements"])).alias("n_nested"),
-    )
+    images = sound_images(scan_images(files, options, decoder=KeyListDecoder))
+    listed = F.array_join(F.array_sort("keys"), ",").alias("kept_keys")
+    return images.select("path", "entry_no", "meta", listed, "n_nested")
+
+
+def find_empty(files: DataFrame, options: ScanOptions) -> DataFrame:
+    """For each file, whether it has no sound image; nothing after the first such image is unpacked."""
+    scan = scan_images(files, options, only_keys=(), decoder=FirstImageDecoder)
+    return scan.groupBy("zipfile").agg((F.count("meta") == 0).alias("is_empty"))
 
 
-def learn_dictionary(files: DataFrame, options: ScanOptions) -> StandardDictionary:
-    """Widen the options' dictionary by the VR that images in explicit VR most often give to each standard tag.
+def headers_with_gaps(files: DataFrame, options: ScanOptions) -> DataFrame:
+    """The sound images of a scan, with ``n_unresolved``: the standard tags left as bytes for want of their VR.
 
-    Private tags are not learned, as each vendor gives them another meaning.
+    Where that is not 0, the dictionary needs more tags; a person name among them would escape identifier removal.
     """
-    scan = scan_images(files, replace(options, strict=False))
-    stated = elements.explode_elements(header.parsable(scan.where(F.col("transfer_syntax") != IMPLICIT_SYNTAX)))
-    votes = stated.where((F.col("vr") != "UN") & ~elements.is_private(F.col("tag"))).groupBy("tag", "vr").count()
-    learned = load_dictionary(greatest_rows(votes, ["tag"], ["count"]))
-    return StandardDictionary({**learned, **options.dictionary})
+    n_unknown = F.regexp_count("meta", F.lit(_UNKNOWN_STANDARD_TAG))
+    n_unresolved = F.when(F.col("transfer_syntax") == IMPLICIT_SYNTAX, n_unknown).otherwise(0)
+    return sound_images(scan_images(files, options)).withColumn("n_unresolved", n_unresolved)

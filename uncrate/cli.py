@@ -7,12 +7,15 @@ import datetime as dt
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 
+from uncrate.functions.paths import top_folder
 from uncrate.jobs import exports, ingest, transactions, updates
 from uncrate.session import build_session
+from uncrate.sinks.tables import Layout
 from uncrate.sources.dicom import DEFAULT_KEY_FILTER, ScanOptions, list_image_files
 from uncrate.sources.dictionary import StandardDictionary, load_dictionary
+from uncrate.sources.files import list_files
 from uncrate.sources.synthetic import DEFAULT_SEED
 from uncrate.streaming.target import Target
 from uncrate.streaming.text import start_text_export
@@ -23,15 +26,39 @@ def _scan_options(spark: SparkSession, args: argparse.Namespace) -> ScanOptions:
     return ScanOptions(not args.tolerant, args.tasks, args.key_filter, StandardDictionary(more_tags))
 
 
+def _collection(args: argparse.Namespace) -> Column | str | None:
+    return top_folder(F.col("zipfile")) if args.collection_by_folder else args.collection
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    report = ingest.ingest_and_report(spark, args.root, args.table, _scan_options(spark, args))
+    layout = Layout(args.format, args.partition_by)
+    report = ingest.ingest_and_report(spark, args.root, args.table, _scan_options(spark, args), layout)
     report.totals.show(truncate=False)
     report.ranking.show(truncate=False)
 
 
+def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
+    files, layout = list_image_files(spark, args.root, base=args.root), Layout(args.format, args.partition_by)
+    ingest.load_table(files, args.table, _scan_options(spark, args), layout, _collection(args))
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     files = list_image_files(spark, args.root, base=args.root)
-    updates.ingest_incrementally(files, args.table, args.quarantine, _scan_options(spark, args), args.collection)
+    updates.ingest_incrementally(files, args.table, args.quarantine, _scan_options(spark, args), _collection(args))
+
+
+def _ingest_frames(spark: SparkSession, args: argparse.Namespace) -> None:
+    files = list_image_files(spark, args.root, base=args.root)
+    ingest.ingest_frames(files, args.table, args.quarantine, _scan_options(spark, args))
+
+
+def _ingest_logs(spark: SparkSession, args: argparse.Namespace) -> None:
+    ingest.ingest_logs(list_files(spark, args.root, base=args.root), args.table, args.quarantine)
+
+
+def _repack(spark: SparkSession, args: argparse.Namespace) -> None:
+    files = list_image_files(spark, args.root, "*.{zip,dcm}", base=args.root)
+    exports.repack_by_series(files, args.folder, args.quarantine, _scan_options(spark, args), args.mode)
 
 
 def _export_headers(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -56,11 +83,15 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    tasks, scan, overwrite = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    tasks, scan, layout, filing, overwrite = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     tasks.add_argument("--tasks", type=int, help="the most tasks to use; by default this follows from the input")
     scan.add_argument("--tolerant", action="store_true", help="skip damaged input instead of failing")
     scan.add_argument("--key-filter", default=DEFAULT_KEY_FILTER, help="header keys to leave out (%(default)s)")
     scan.add_argument("--dictionary", help="a Parquet table (tag, vr) of further tags, for images in implicit VR")
+    layout.add_argument("--format", help="the table's file format; by default its present one, or parquet")
+    layout.add_argument("--partition-by", nargs="*", metavar="COLUMN", help="such as collection or archive_bucket_1024")
+    filing.add_argument("--collection", help="the collection to file the new rows under")
+    filing.add_argument("--collection-by-folder", action="store_true", help="file them under their top folder instead")
     overwrite.add_argument(
         "--overwrite", dest="mode", action="store_const", const="overwrite", default="errorifexists",
         help="replace whatever the output folder holds",
@@ -76,9 +107,12 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("ingest", _ingest, "rebuild a header table from zipped images", "root table", tasks, scan)
-    refresh = command("refresh", _refresh, "load new and changed archives", "root table quarantine", tasks, scan)
-    refresh.add_argument("--collection", help="the collection to file the new rows under")
+    command("ingest", _ingest, "rebuild a header table from zipped images", "root table", tasks, scan, layout)
+    command("reload", _reload, "replace a table's rows, keeping its layout", "root table", tasks, scan, layout, filing)
+    command("refresh", _refresh, "load new and changed archives", "root table quarantine", tasks, scan, filing)
+    command("ingest-frames", _ingest_frames, "save the frames of zipped images", "root table quarantine", tasks, scan)
+    command("ingest-logs", _ingest_logs, "save the events of zipped transfer logs", "root table quarantine")
+    command("repack", _repack, "write one archive per series", "root folder quarantine", tasks, scan, overwrite)
     command("export-headers", _export_headers, "write image headers as CSV", "root folder", tasks, scan, overwrite)
     extract = command("extract-images", _extract_images, "unzip thin slices", "root folder", tasks, scan, overwrite)
     extract.add_argument("--modality", default="CT")

@@ -80,6 +80,8 @@ class Decoder:
     """Turns a member into rows of ``fields``. This base class yields the member's bytes as they are."""
 
     fields: tuple[tuple[str, pa.DataType], ...] = (("content", pa.binary()),)
+    # Whether a file is done with once one of its members has given rows.
+    stops_early = False
 
     def __init__(self, suffix: str = ""):
         self.suffix = suffix.lower()
@@ -102,16 +104,17 @@ class Decoder:
 
 
 class DigestDecoder(Decoder):
-    """One row per member with the SHA-1 of its bytes, which are streamed and never leave the task."""
+    """One row per member with the SHA-1 and number of its bytes, which are streamed and never leave the task."""
 
-    fields = (("sha1", pa.string()),)
+    fields = (("sha1", pa.string()), ("size", pa.int64()))
 
     def rows(self, member: Member) -> list[tuple]:
-        digest = hashlib.sha1()
+        digest, size = hashlib.sha1(), 0
         with member.open() as unpacked:
             while block := unpacked.read(_BATCH_BYTES):
                 digest.update(block)
-        return [(digest.hexdigest(),)]
+                size += len(block)
+        return [(digest.hexdigest(), size)]
 
 
 def wanted_entries(stream: BinaryIO, decoder: Decoder) -> Iterator[Entry]:
@@ -152,6 +155,8 @@ def decode_file(
         try:
             for row in decoder.rows(Member(stream, entry)):
                 yield entry_no, name, None, row
+                if decoder.stops_early:
+                    return
         except DamagedInput as damage:
             yield set_aside(entry_no, name, damage)
 

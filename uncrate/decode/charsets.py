@@ -33,7 +33,8 @@ _WITHOUT_EXTENSIONS = {codec for _, escape, codec in _CHARACTER_SETS if not esca
 _TO_KANJI = (b"$B", b"$(D")
 _TO_ROMAN = (b"(B", b"(J")
 _ESCAPE = re.compile(b"\x1b(%b)" % b"|".join(map(re.escape, (*_CODEC_OF_ESCAPE, *_TO_KANJI, *_TO_ROMAN))))
-_HALF = re.compile(rb"[\x21-\x7e]+|[^\x21-\x7e]+")
+_ZONE = re.compile(rb"[\x21-\x7e]+|[\x80-\xff]+|[\x00-\x20\x7f]+")
+_LINE_ENDS = b"\n\f\r"
 
 # The default repertoire is ASCII. Latin-1 contains it and keeps any stray byte that a scanner lets through.
 DEFAULT_CODEC = "latin_1"
@@ -45,20 +46,24 @@ def initial_codec(character_set: bytes) -> str:
     return _CODEC_OF_TERM.get(words[-1], DEFAULT_CODEC) if words else DEFAULT_CODEC
 
 
-def decode_text(raw: bytes, codec: str) -> str:
-    """Decode one value, following ISO 2022 escape sequences. Undecodable bytes become U+FFFD."""
+def decode_text(raw: bytes, codec: str, delimiters: bytes = b"") -> str:
+    """Decode one element, following ISO 2022 escape sequences. Undecodable bytes become U+FFFD.
+
+    ``codec`` comes back into force after each line and each of the ``delimiters``.
+    """
     if b"\x1b" not in raw or codec in _WITHOUT_EXTENSIONS:
         return raw.decode(codec, "replace")
     start, *switches = _ESCAPE.split(raw)
-    parts, kanji = [start.decode(codec, "replace")], None
+    parts, current, kanji, resets = [start.decode(codec, "replace")], codec, None, set(delimiters + _LINE_ENDS)
     for escape, run in zip(switches[::2], switches[1::2]):
         if escape in _CODEC_OF_ESCAPE:
-            codec = _CODEC_OF_ESCAPE[escape]
+            current = _CODEC_OF_ESCAPE[escape]
         else:
             kanji = escape if escape in _TO_KANJI else None
-        for half in _HALF.findall(run) if kanji else [run]:
-            if kanji and 0x21 <= half[0] <= 0x7E:
-                parts.append((b"\x1b" + kanji + half).decode("iso2022_jp_2", "replace"))
+        for zone in _ZONE.findall(run):
+            if kanji and 0x21 <= zone[0] <= 0x7E:
+                parts.append((b"\x1b" + kanji + zone).decode("iso2022_jp_2", "replace"))
             else:
-                parts.append(half.decode(codec, "replace"))
+                parts.append(zone.decode(current, "replace"))
+                current = current if resets.isdisjoint(zone) else codec
     return "".join(parts)

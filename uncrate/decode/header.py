@@ -5,14 +5,14 @@ from __future__ import annotations
 import hashlib
 import struct
 import zlib
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Generator, Mapping
 from functools import cache, lru_cache, partial
 from typing import NamedTuple
 
 from uncrate.decode.charsets import DEFAULT_CODEC, initial_codec
 from uncrate.decode.damage import BAD_DICOM, NOT_DICOM, DamagedInput
-from uncrate.decode.values import KNOWN_VRS, element_json, sequence_json
-from uncrate.tags import CHARACTER_SET, META_LENGTH, PIXEL_DATA, TRANSFER_SYNTAX
+from uncrate.decode.values import KNOWN_VRS, Renderer
+from uncrate.tags import CHARACTER_SET, META_LENGTH, PIXEL_DATA, PIXEL_REPRESENTATION, TRANSFER_SYNTAX
 
 # Transfer syntaxes that are not plain explicit VR little endian.
 IMPLICIT_SYNTAX = "1.2.840.10008.1.2"
@@ -23,6 +23,9 @@ _ITEM, _ITEM_END, _SEQUENCE_END = "FFFEE000", "FFFEE00D", "FFFEE0DD"
 _UNDEFINED = 0xFFFFFFFF
 _LONG_LENGTH_VRS = frozenset("OB OD OF OL OV OW SQ SV UC UN UR UT UV".split())
 
+# The walk has to look at these elements itself.
+_NOTABLE_TAGS = (CHARACTER_SET, PIXEL_REPRESENTATION, PIXEL_DATA)
+
 _CACHED_ELEMENTS = 4096
 _CACHED_BYTES = 128
 
@@ -30,25 +33,25 @@ _CACHED_BYTES = 128
 class Header(NamedTuple):
     """The header document of an image, and the facts about its file that the document does not hold."""
 
-    meta: str
+    meta: str | list[tuple]
     hash: str
     pixel_hash: str | None
     size: int
     transfer_syntax: str
     pixel_bytes: int | None
     encapsulated: bool | None
+    keys: Collection[str]
+    n_nested: int
+    pixels: memoryview | None
 
 
 class _Encoding:
     """One way of storing elements. A series repeats most elements byte for byte, so each is worked out only once."""
 
-    def __init__(
-        self, dictionary: Mapping[str, str], keeps: Callable[[str], bool], order: str, implicit: bool, codec: str
-    ):
-        self.dictionary, self.keeps = dictionary, keeps
-        self.order, self.implicit, self.codec = order, implicit, codec
+    def __init__(self, reader: HeaderReader, order: str, implicit: bool, codec: str, signed: bool):
+        self.reader, self.order, self.implicit, self.codec, self.signed = reader, order, implicit, codec, signed
         self.head = lru_cache(_CACHED_ELEMENTS)(self._head)
-        self.simple_json = lru_cache(_CACHED_ELEMENTS)(self._simple_json)
+        self.simple_element = lru_cache(_CACHED_ELEMENTS)(self._simple_element)
 
     def _head(self, head: bytes) -> tuple[str, str | None, int | None, bool, bool]:
         """From the first 8 bytes: tag, VR (None for framing), length (None if it follows), is kept, is simple."""
@@ -57,7 +60,8 @@ class _Encoding:
         if group == 0xFFFE:
             return tag, None, length, False, False
         if self.implicit:
-            vr = self.dictionary.get(tag)
+            listed = self.reader.dictionary.get(tag) or ""
+            vr = "OW" if "OW" in listed else ("SS" if self.signed else "US") if listed == "US or SS" else listed
             vr = vr if vr in KNOWN_VRS else "UN"
         else:
             vr = head[4:6].decode("latin_1")
@@ -65,11 +69,24 @@ class _Encoding:
                 raise ValueError(f"element {tag} has no valid VR")
             length = None if vr in _LONG_LENGTH_VRS else struct.unpack(self.order + "H", head[6:])[0]
         is_short = length is not None and length <= _CACHED_BYTES
-        return tag, vr, length, self.keeps(tag), is_short and vr != "SQ" and tag not in (CHARACTER_SET, PIXEL_DATA)
+        return tag, vr, length, self.reader.keeps(tag), is_short and vr != "SQ" and tag not in _NOTABLE_TAGS
 
-    def _simple_json(self, element: bytes) -> str:
+    def _simple_element(self, element: bytes) -> str | list[tuple]:
         tag, vr, *_ = self.head(element[:8])
-        return element_json(tag, vr, element[8:], self.order, self.codec)
+        return self.reader.renderer.element(tag, vr, element[8:], self.order, self.codec)
+
+
+def _finish(walk: Generator) -> tuple:
+    """Run a walk that yields its inner walks and is sent their results, so that nesting has no limit."""
+    pending, result = [walk], None
+    while pending:
+        try:
+            pending.append(pending[-1].send(result))
+            result = None
+        except StopIteration as finished:
+            pending.pop()
+            result = finished.value
+    return result
 
 
 class HeaderReader:
@@ -78,36 +95,43 @@ class HeaderReader:
     Elements that are not kept are still walked, so whether an image is sound never depends on the choice.
     """
 
-    def __init__(self, dictionary: Mapping[str, str], keeps: Callable[[str], bool]):
-        self._keeps = keeps
-        self._encoding = cache(partial(_Encoding, dictionary, keeps))
-        self._pixels: tuple[str | None, int | None, bool | None] = (None, None, None)
+    def __init__(self, dictionary: Mapping[str, str], keeps: Callable[[str], bool], renderer: Renderer):
+        self.dictionary, self.keeps, self.renderer = dictionary, keeps, renderer
+        self._encoding = cache(partial(_Encoding, self))
+        self._pixels: tuple[memoryview | None, bool | None] = (None, None)
+        # Whether pixels are signed, by the start of each data set that says so.
+        self._signs: dict[int, bool] = {}
 
     def read(self, image: bytes) -> Header:
         if image[128:132] != b"DICM":
             raise DamagedInput(NOT_DICOM, "no DICM marker at offset 128")
-        self._pixels = (None, None, None)
+        self._pixels, self._signs = (None, None), {}
         try:
             syntax, position = self._file_meta(image)
             data = image
             if syntax in _DEFLATED_SYNTAXES:
                 data, position = zlib.decompress(memoryview(image)[position:], -zlib.MAX_WBITS), 0
             order = ">" if syntax == _BIG_ENDIAN_SYNTAX else "<"
-            encoding = self._encoding(order, syntax == IMPLICIT_SYNTAX, DEFAULT_CODEC)
-            elements, _ = self._dataset(data, position, len(data), encoding, is_nested=False)
-        except (ValueError, struct.error, zlib.error, RecursionError) as error:
+            encoding = self._encoding(order, syntax == IMPLICIT_SYNTAX, DEFAULT_CODEC, False)
+            elements, n_nested, _ = _finish(self._dataset(data, position, len(data), encoding, is_nested=False))
+            if any(self._signs.values()):
+                # The sign also settles the VR of elements that came before it.
+                elements, n_nested, _ = _finish(self._dataset(data, position, len(data), encoding, is_nested=False))
+        except (ValueError, struct.error, zlib.error) as error:
             raise DamagedInput(BAD_DICOM, error) from error
-        file_hash = hashlib.sha1(image).hexdigest()
-        pixel_hash, pixel_bytes, encapsulated = self._pixels
+        file_hash, (pixels, encapsulated) = hashlib.sha1(image).hexdigest(), self._pixels
+        pixel_hash, pixel_bytes = (None, None) if pixels is None else (hashlib.sha1(pixels).hexdigest(), len(pixels))
         for key, digest in (("hash", file_hash), ("pixel_hash", pixel_hash)):
-            if digest and self._keeps(key):
+            if digest and self.keeps(key):
                 elements[key] = f'"{key}":"{digest}"'
-        meta = "{" + ",".join(elements.values()) + "}"
-        return Header(meta, file_hash, pixel_hash, len(image), syntax, pixel_bytes, encapsulated)
+        meta = self.renderer.document(elements.values())
+        return Header(
+            meta, file_hash, pixel_hash, len(image), syntax, pixel_bytes, encapsulated, elements, n_nested, pixels
+        )
 
     def _file_meta(self, image: bytes) -> tuple[str, int]:
         """The transfer syntax, and the position at which the data set starts."""
-        head = self._encoding("<", False, DEFAULT_CODEC).head
+        head = self._encoding("<", False, DEFAULT_CODEC, False).head
         position, declared_end, syntax = 132, None, None
         while image[position : position + 2] == b"\x02\x00":
             # Deflated data may happen to start like another element of this group.
@@ -126,22 +150,25 @@ class HeaderReader:
             raise ValueError("the transfer syntax is missing")
         return syntax, position
 
-    def _dataset(
-        self, data: bytes, position: int, end: int | None, encoding: _Encoding, is_nested: bool
-    ) -> tuple[dict[str, str], int]:
-        """Render elements up to ``end`` or, if that is None, up to an item delimiter."""
-        elements = {}
+    def _dataset(self, data: bytes, position: int, end: int | None, encoding: _Encoding, is_nested: bool) -> Generator:
+        """Walk up to ``end`` or, if that is None, up to an item delimiter.
+
+        Returns the rendered elements by tag, the number of elements nested in them, and the position reached.
+        """
+        elements, n_nested, origin = {}, 0, position
+        if origin in self._signs:
+            encoding = self._encoding(encoding.order, encoding.implicit, encoding.codec, self._signs[origin])
         while end is None or position < end:
             start = position + 8
             tag, vr, length, is_kept, is_simple = encoding.head(data[position:start])
             if is_simple:
                 if is_kept or is_nested:
-                    elements[tag] = encoding.simple_json(data[position : start + length])
+                    elements[tag] = encoding.simple_element(data[position : start + length])
                 position = start + length
                 continue
 
             if tag == _ITEM_END and end is None:
-                return elements, start
+                return elements, n_nested, start
             if vr is None:
                 raise ValueError(f"delimiter {tag} is out of place")
             if length is None:
@@ -149,10 +176,10 @@ class HeaderReader:
 
             if vr == "SQ" or (length == _UNDEFINED and tag != PIXEL_DATA):
                 # A sequence labelled UN is always stored as implicit VR little endian.
-                inner = self._encoding("<", True, encoding.codec) if vr == "UN" else encoding
-                items, position = self._items(data, start, length, inner)
+                inner = self._encoding("<", True, encoding.codec, encoding.signed) if vr == "UN" else encoding
+                items, n_inside, position = yield self._items(data, start, length, inner)
                 if is_kept or is_nested:
-                    elements[tag] = sequence_json(tag, items)
+                    elements[tag], n_nested = self.renderer.sequence(tag, items), n_nested + n_inside
                 continue
 
             if length == _UNDEFINED:
@@ -161,32 +188,35 @@ class HeaderReader:
             else:
                 stop = position = start + length
             if tag == CHARACTER_SET:
-                encoding = self._encoding(encoding.order, encoding.implicit, initial_codec(data[start:stop]))
+                codec = initial_codec(data[start:stop])
+                encoding = self._encoding(encoding.order, encoding.implicit, codec, encoding.signed)
+            elif tag == PIXEL_REPRESENTATION and encoding.implicit:
+                self._signs[origin] = data.startswith(b"\x01\x00", start, stop)
             elif tag == PIXEL_DATA and not is_nested:
-                digest = hashlib.sha1(memoryview(data)[start:stop]).hexdigest()
-                self._pixels = (digest, stop - start, length == _UNDEFINED)
+                self._pixels = (memoryview(data)[start:stop], length == _UNDEFINED)
             if is_kept or is_nested:
-                elements[tag] = element_json(tag, vr, data[start:stop], encoding.order, encoding.codec)
+                elements[tag] = self.renderer.element(tag, vr, data[start:stop], encoding.order, encoding.codec)
         if position != end:
             raise ValueError("an element runs past the end of the data")
-        return elements, position
+        return elements, n_nested, position
 
-    def _items(self, data: bytes, position: int, length: int, encoding: _Encoding) -> tuple[list[str], int]:
-        """Render the items of a sequence."""
-        items, end = [], None if length == _UNDEFINED else position + length
+    def _items(self, data: bytes, position: int, length: int, encoding: _Encoding) -> Generator:
+        """Walk a sequence. Returns its rendered items, the number of elements in them, and the position reached."""
+        items, n_inside, end = [], 0, None if length == _UNDEFINED else position + length
         while end is None or position < end:
             tag, _, item_length, _, _ = encoding.head(data[position : position + 8])
             position += 8
             if tag == _SEQUENCE_END and end is None:
-                return items, position
+                return items, n_inside, position
             if tag != _ITEM:
                 raise ValueError(f"found {tag} in place of a sequence item")
             item_end = None if item_length == _UNDEFINED else position + item_length
-            elements, position = self._dataset(data, position, item_end, encoding, is_nested=True)
-            items.append("{" + ",".join(elements.values()) + "}")
+            elements, n_nested, position = yield self._dataset(data, position, item_end, encoding, is_nested=True)
+            items.append(self.renderer.document(elements.values()))
+            n_inside += len(elements) + n_nested
         if position != end:
             raise ValueError("an item runs past the end of its sequence")
-        return items, position
+        return items, n_inside, position
 
 
 def _fragments_end(data: bytes, position: int, encoding: _Encoding) -> int:

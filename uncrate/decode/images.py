@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Mapping
 
 import pyarrow as pa
 
 from uncrate.decode.archive import Decoder, Member
 from uncrate.decode.header import Header, HeaderReader
-from uncrate.decode.values import NAME_GROUPS
+from uncrate.decode.values import JsonRenderer, Renderer, ValueListRenderer
+
+_REMEMBERED_IMAGES = 100_000
 
 
 class HeaderDecoder(Decoder):
@@ -24,6 +25,7 @@ class HeaderDecoder(Decoder):
         ("pixel_bytes", pa.int64()),
         ("encapsulated", pa.bool_()),
     )
+    renderer: Renderer = JsonRenderer()
 
     def __init__(
         self, dictionary: Mapping[str, str], drop_keys: Collection[str] = (), only_keys: Collection[str] | None = None
@@ -38,30 +40,58 @@ class HeaderDecoder(Decoder):
         return self.wants(path)
 
     def rows(self, member: Member) -> list[tuple]:
-        return [self.header(member.read())]
+        return [self.header(member.read())[: len(self.fields)]]
 
     def header(self, image: bytes) -> Header:
         # The reader holds caches, so each task makes its own.
         if self._reader is None:
-            self._reader = HeaderReader(self.dictionary, self._keeps)
+            self._reader = HeaderReader(self.dictionary, self._keeps, self.renderer)
         return self._reader.read(image)
 
     def _keeps(self, key: str) -> bool:
         return key not in self.drop_keys and (self.only_keys is None or key in self.only_keys)
 
 
+class FirstImageDecoder(HeaderDecoder):
+    """One row for the first sound image of each file; no later member is unpacked."""
+
+    stops_early = True
+
+
 class ImageDecoder(HeaderDecoder):
-    """One row per image, with its unchanged bytes beside the header."""
+    """One row per image, with its unchanged bytes beside the header.
+
+    ``content`` is null for a copy of an image that the task has just given, so that copies cost no further bytes.
+    """
 
     fields = (*HeaderDecoder.fields, ("content", pa.binary()))
 
+    def __init__(self, *arguments):
+        super().__init__(*arguments)
+        self._given: set[str] = set()
+
     def rows(self, member: Member) -> list[tuple]:
         image = member.read()
-        return [(*self.header(image), image)]
+        header = self.header(image)
+        content = None if header.hash in self._given else image
+        if len(self._given) >= _REMEMBERED_IMAGES:
+            self._given.clear()
+        self._given.add(header.hash)
+        return [(*header[: len(HeaderDecoder.fields)], content)]
+
+
+class KeyListDecoder(HeaderDecoder):
+    """One row per image with its document, that document's top-level keys, and its elements inside sequences."""
+
+    fields = (("meta", pa.string()), ("keys", pa.list_(pa.string())), ("n_nested", pa.int32()))
+
+    def rows(self, member: Member) -> list[tuple]:
+        header = self.header(member.read())
+        return [(header.meta, list(header.keys), header.n_nested)]
 
 
 class ValueListDecoder(HeaderDecoder):
-    """One row per image, listing every value at any depth. Binary values may exceed what a variant can hold."""
+    """One row per image, listing every value at any depth."""
 
     _value = pa.struct([
         ("location", pa.string()),
@@ -71,30 +101,37 @@ class ValueListDecoder(HeaderDecoder):
         ("number_value", pa.float64()),
     ])
     fields = (("values", pa.list_(_value)), ("size", pa.int64()))
+    renderer = ValueListRenderer()
 
     def rows(self, member: Member) -> list[tuple]:
         header = self.header(member.read())
-        return [(list(_list_values(json.loads(header.meta), "")), header.size)]
+        return [(header.meta, header.size)]
 
     def weigh(self, row: tuple) -> int:
         values, size = row
         return 2 * size + 64 * len(values)
 
+    def _keeps(self, key: str) -> bool:
+        return not key.endswith("hash")
+
+
+class PixelDecoder(HeaderDecoder):
+    """One row per image that has pixels: their stored bytes or, if encapsulated, the content of each of their items."""
 
-def _list_values(document: dict, parents: str) -> Iterator[tuple]:
-    for tag, element in document.items():
-        if isinstance(element, str):
-            continue
-        location, vr = parents + tag, element["vr"]
-        values = [element["InlineBinary"]] if "InlineBinary" in element else element.get("Value", ())
-        if vr == "SQ" or not values:
-            yield location, 0, vr, None, None
-        for number, value in enumerate(values, 1):
-            if vr == "SQ":
-                yield from _list_values(value, f"{location}/{number}/")
-            elif isinstance(value, dict):
-                yield location, number, vr, "=".join(value.get(group, "") for group in NAME_GROUPS).rstrip("="), None
-            elif value is None or isinstance(value, str):
-                yield location, number, vr, value, None
-            else:
-                yield location, number, vr, None, float(value)
+    fields = (("meta", pa.string()), ("pixels", pa.binary()), ("items", pa.list_(pa.binary())))
+
+    def rows(self, member: Member) -> list[tuple]:
+        header = self.header(member.read())
+        if header.pixels is None:
+            return []
+        if not header.encapsulated:
+            return [(header.meta, bytes(header.pixels), None)]
+        items, rest = [], header.pixels
+        while rest:
+            end = 8 + int.from_bytes(rest[4:8], "little")
+            items.append(bytes(rest[8:end]))
+            rest = rest[end:]
+        return [(header.meta, None, items)]
+
+    def weigh(self, row: tuple) -> int:
+        return sum(map(len, row[2] or ())) + super().weigh(row)

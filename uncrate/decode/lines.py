@@ -35,6 +35,7 @@ class LineBlockDecoder(Decoder):
 
     Each block also carries its two neighbouring lines and the member's first line. A search or a CSV load can
     therefore work on any block by itself, without a shuffle that brings a member's lines together.
+    A line that starts with ``continuation`` stays in the block of the line before it.
     """
 
     fields = (
@@ -45,8 +46,15 @@ class LineBlockDecoder(Decoder):
         ("next_line", pa.binary()),
     )
 
-    def __init__(self, suffix: str = "", block_bytes: int = BLOCK_BYTES, in_memory_bytes: int = IN_MEMORY_BYTES):
+    def __init__(
+        self,
+        suffix: str = "",
+        block_bytes: int = BLOCK_BYTES,
+        in_memory_bytes: int = IN_MEMORY_BYTES,
+        continuation: bytes | None = None,
+    ):
         super().__init__(suffix)
+        self.continuation = continuation
         self.block_bytes = block_bytes
         self.in_memory_bytes = in_memory_bytes
 
@@ -67,7 +75,9 @@ class LineBlockDecoder(Decoder):
         lines = stream.readlines(self.block_bytes)
         lines_before, first_line, previous_line = 0, lines[0] if lines else None, None
         while True:
-            following = stream.readlines(self.block_bytes)
+            while (line := stream.readline()) and self.continuation and line.startswith(self.continuation):
+                lines.append(line)
+            following = line and [line, *stream.readlines(self.block_bytes)]
             yield lines, lines_before, first_line, previous_line, following[0] if following else None
             if not following:
                 return

@@ -6,6 +6,8 @@ import io
 import os
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import BinaryIO
 
 from pyarrow import fs
@@ -14,6 +16,7 @@ from pyarrow import fs
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _URI = re.compile(r"([A-Za-z][\w+.-]*):(?://([^/]*))?(/.*|)", re.DOTALL)
 _READ_AHEAD = 1 << 20
+_WRITE_BUFFER = 1 << 16
 
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
@@ -43,12 +46,15 @@ def open_file(uri: str) -> BinaryIO:
         return io.BytesIO(source.read())
 
 
-def publish_file(uri: str, content: bytes) -> None:
-    """Write a file unless it exists. It appears whole or not at all, so a retried task does no harm."""
+def file_exists(uri: str) -> bool:
     filesystem, path = resolve(uri)
-    if filesystem.get_file_info(path).is_file:
-        return
-    unfinished = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.part"
-    with filesystem.open_output_stream(unfinished, compression=None) as target:
-        target.write(content)
-    filesystem.move(unfinished, path)
+    return filesystem.get_file_info(path).is_file
+
+
+@contextmanager
+def publishing(uri: str, staging_uri: str) -> Iterator[BinaryIO]:
+    """Write a file by way of the folder ``staging_uri``. It appears whole or not at all, so a retry does no harm."""
+    filesystem, unfinished = resolve(f"{staging_uri}/{uuid.uuid4().hex}")
+    with filesystem.open_output_stream(unfinished, compression=None, buffer_size=_WRITE_BUFFER) as target:
+        yield target
+    filesystem.move(unfinished, resolve(uri)[1])

@@ -1,4 +1,4 @@
-"""Render the stored bytes of one DICOM element in the DICOM JSON model (PS3.18 Annex F)."""
+"""Render the stored bytes of DICOM elements: in the DICOM JSON model (PS3.18 Annex F), or as a list of values."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import base64
 import math
 import re
 import struct
+from collections.abc import Iterable
+from itertools import chain
 from json.encoder import encode_basestring
 
 from uncrate.decode.charsets import decode_text
@@ -52,7 +54,8 @@ def _values(vr: str, raw: bytes, byte_order: str, codec: str) -> list:
         return [_finite(number) for (number,) in _unpack(byte_order + _NUMBER_FORMATS[vr], raw)]
     if vr == "AT":
         return [f"{group:04X}{element:04X}" for group, element in _unpack(byte_order + "HH", raw)]
-    text = decode_text(raw, codec).rstrip(_PADDING)
+    delimiters = b"" if vr in _SINGLE_TEXT else b"\\^=" if vr == "PN" else b"\\"
+    text = decode_text(raw, codec, delimiters).rstrip(_PADDING)
     if not text:
         return []
     if vr in _SINGLE_TEXT:
@@ -69,17 +72,46 @@ def _value_json(value) -> str:
     return "null" if value is None else repr(value)
 
 
-def element_json(tag: str, vr: str, raw: bytes, byte_order: str, codec: str) -> str:
-    """The text ``"tag":{...}`` of any element but a sequence. No content makes it fail."""
-    if vr in _BINARY:
-        content = f',"InlineBinary":"{base64.b64encode(raw).decode()}"' if raw else ""
-    else:
-        values = _values(vr, raw, byte_order, codec)
-        content = ',"Value":[' + ",".join(map(_value_json, values)) + "]" if values else ""
-    return f'"{tag}":{{"vr":"{vr}"{content}}}'
+class JsonRenderer:
+    """Renders each element as the text ``"tag":{...}``, and an item or a whole header as an object."""
 
+    def element(self, tag: str, vr: str, raw: bytes, byte_order: str, codec: str) -> str:
+        """Any element but a sequence. No content makes it fail."""
+        if vr in _BINARY:
+            content = f',"InlineBinary":"{base64.b64encode(raw).decode()}"' if raw else ""
+        else:
+            values = _values(vr, raw, byte_order, codec)
+            content = ',"Value":[' + ",".join(map(_value_json, values)) + "]" if values else ""
+        return f'"{tag}":{{"vr":"{vr}"{content}}}'
 
-def sequence_json(tag: str, items: list[str]) -> str:
-    """The text ``"tag":{...}`` of a sequence whose items are already rendered."""
-    content = f',"Value":[{",".join(items)}]' if items else ""
-    return f'"{tag}":{{"vr":"SQ"{content}}}'
+    def sequence(self, tag: str, items: list[str]) -> str:
+        content = f',"Value":[{",".join(items)}]' if items else ""
+        return f'"{tag}":{{"vr":"SQ"{content}}}'
+
+    def document(self, elements: Iterable[str]) -> str:
+        return "{" + ",".join(elements) + "}"
+
+
+class ValueListRenderer:
+    """Renders everything as a list of ``(location, value_no, vr, text, number)``; what has no value gets number 0."""
+
+    def element(self, tag: str, vr: str, raw: bytes, byte_order: str, codec: str) -> list[tuple]:
+        values = [base64.b64encode(raw).decode()] * bool(raw) if vr in _BINARY else _values(vr, raw, byte_order, codec)
+        listed = [(tag, number, vr, *_text_and_number(value)) for number, value in enumerate(values, 1)]
+        return listed or [(tag, 0, vr, None, None)]
+
+    def sequence(self, tag: str, items: list[list[tuple]]) -> list[tuple]:
+        inner = ((f"{tag}/{number}/{location}", *rest) for number, item in enumerate(items, 1) for location, *rest in item)
+        return [(tag, 0, "SQ", None, None), *inner]
+
+    def document(self, elements: Iterable[list[tuple]]) -> list[tuple]:
+        return list(chain.from_iterable(elements))
+
+
+Renderer = JsonRenderer | ValueListRenderer
+
+
+def _text_and_number(value) -> tuple[str | None, float | None]:
+    if isinstance(value, dict):
+        return "=".join(value.get(group, "") for group in NAME_GROUPS).rstrip("="), None
+    return (value, None) if value is None or isinstance(value, str) else (None, float(value))

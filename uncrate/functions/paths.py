@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ MEMBER_SEPARATOR = "::"
 HIDDEN_SEGMENT = r"(?:^|/)[_.]"
 ARCHIVE_PATTERN = "*.zip"
 
+_ARCHIVE_BUCKET = re.compile("archive_bucket_([1-9][0-9]*)")
+
 _PATTERN_TOKEN = re.compile(r"\\.|\[[!^]?[^\]]+\]|.", re.DOTALL)
 
 
@@ -26,12 +29,26 @@ def archive_of(path: Column) -> Column:
     return F.substring_index(path, MEMBER_SEPARATOR, 1)
 
 
+def archive_buckets(columns: Iterable[str]) -> dict[str, Column]:
+    """The value of each of these columns that is named ``archive_bucket_<n>``: one of n numbers, by the archive.
+
+    A header table that is partitioned by such a column has all rows of an archive in one partition.
+    """
+    named = filter(None, map(_ARCHIVE_BUCKET.fullmatch, columns))
+    return {name[0]: F.pmod(F.xxhash64(archive_of(F.col("path"))), F.lit(int(name[1]))).cast("int") for name in named}
+
+
 def member_of(path: Column) -> Column:
     """All text after the first ``::``, or null for a loose file."""
     separator_at = F.instr(path, MEMBER_SEPARATOR)
     return F.when(separator_at > 0, F.substr(path, separator_at + len(MEMBER_SEPARATOR)))
 
 
+def top_folder(path: Column) -> Column:
+    """The text before the first ``/`` of a file's path, or null for a file in the root."""
+    return F.when(path.contains("/"), F.substring_index(path, "/", 1))
+
+
 def labelled_line(zipfile: Column, member: Column, text: Column) -> Column:
     """A line with its origin: ``<archive>, <member> <text>``."""
     return F.concat(zipfile, F.lit(", "), member, F.lit(" "), text)

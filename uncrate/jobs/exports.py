@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from uncrate import tags
+from uncrate.decode.archive import DigestDecoder
+from uncrate.decode.images import ImageDecoder
 from uncrate.functions import header
-from uncrate.operators.skew import balanced_join
-from uncrate.scratch import materialize
-from uncrate.sinks.folders import log_preview, read_csv, read_lines, write_csv, write_files, write_lines
+from uncrate.functions.paths import image_path
+from uncrate.operators.members import expand_members
+from uncrate.scratch import materialize, store
+from uncrate.sinks.folders import log_preview, read_csv, read_lines, write_archives, write_csv, write_files, write_lines
+from uncrate.sinks.tables import replace_table
 from uncrate.sources import text
-from uncrate.sources.dicom import HEADER_SCHEMA, ScanOptions, read_dicom, scan_images, sound_images
+from uncrate.sources.dicom import HEADER_SCHEMA, ScanOptions, damaged_items, read_dicom, scan_images, sound_images
 from uncrate.sources.files import list_files
 
 logger = logging.getLogger(__name__)
@@ -22,13 +28,17 @@ logger = logging.getLogger(__name__)
 def export_headers(
     spark: SparkSession, root: str, folder: str, options: ScanOptions = ScanOptions(), mode: str = "errorifexists"
 ) -> DataFrame:
-    """Write the headers of all zipped images beneath ``root`` as CSV, and return the records as they read back."""
-    write_csv(read_dicom(spark, root, options, base=root), folder, mode)
-    exported = read_csv(spark, folder, HEADER_SCHEMA)
+    """Write the headers of all zipped images beneath ``root`` as CSV, and return the records as they read back.
+
+    If there is no image, ``root`` is probably the wrong folder: that is logged, and an earlier export is left alone.
+    """
+    headers = store(read_dicom(spark, root, options, base=root))
     # Headers hold patient identifiers, which do not belong in a log.
-    if not log_preview(exported.select("rowid", "path"), 20):
-        logger.warning("The export is empty: there is no image beneath %s", root)
-    return exported
+    if not log_preview(headers.frame.select("rowid", "path"), 20):
+        logger.warning("Nothing was exported: there is no image beneath %s", root)
+        return headers.frame
+    write_csv(headers.frame, folder, mode, record_bytes=headers.n_bytes // headers.n_rows)
+    return read_csv(spark, folder, HEADER_SCHEMA)
 
 
 def export_text(
@@ -62,28 +72,54 @@ def extract_images(
 ) -> DataFrame:
     """Copy the thin-slice images of one modality out of their archives, each distinct file once as ``<SHA-1>.dcm``.
 
-    Returns the manifest ``(file_name, length, n_copies, source_path)``, which is also saved in the folder as CSV.
-    A first scan chooses by headers alone. A second opens only the archives that hold a first copy, and each task
-    writes what it unpacks, so image bytes are never shuffled.
+    Returns the manifest ``(file_name, length, n_copies, source_path)``; the folder holds nothing but the images.
+    Each archive is opened once, and the task that unpacks an image writes it, so unpacked bytes are never shuffled.
     """
     is_chosen = (header.code(tags.MODALITY) == modality) & (header.number(tags.SLICE_THICKNESS) <= max_thickness_mm)
+    scan = scan_images(files, options, only_keys=[tags.MODALITY, tags.SLICE_THICKNESS], decoder=ImageDecoder)
+    chosen = header.parsable(sound_images(scan)).where(is_chosen)
+    written = write_files(chosen.select(_named_by_content("file_name"), "size", "path", "content"), folder, mode)
+    return written.groupBy("file_name", F.col("size").alias("length")).agg(*_copies())
+
+
+def _named_by_content(column: str) -> Column:
+    return F.concat("hash", F.lit(".dcm")).alias(column)
+
+
+def _copies() -> list[Column]:
+    return [F.count("*").alias("n_copies"), F.min("path").alias("source_path")]
+
+
+def repack_by_series(
+    files: DataFrame,
+    folder: str,
+    quarantine_table: str,
+    options: ScanOptions = ScanOptions(),
+    mode: str = "errorifexists",
+) -> DataFrame:
+    """Write one archive ``<SHA-1 of the UID>.zip`` per series, holding each of its distinct images as ``<SHA-1>.dcm``.
+
+    Images without a series go to ``unknown.zip``, and damage to ``quarantine_table``. The archives are then read back,
+    and anything missing, surplus or altered is an error. Returns ``(zipfile, member, series_uid, size, n_copies,
+    source_path)`` for each member. What to expect comes from a scan of the headers, so the bytes move only once.
+    """
 
-    def chosen(archives: DataFrame, **selection) -> DataFrame:
-        scan = scan_images(archives, options, only_keys=[tags.MODALITY, tags.SLICE_THICKNESS], **selection)
-        images = header.parsable(sound_images(scan)).where(is_chosen)
-        return images.withColumn("file_name", F.concat("hash", F.lit(".dcm")))
-
-    distinct_files = materialize(
-        chosen(files)
-        .groupBy("file_name", F.col("size").alias("length"))
-        .agg(
-            F.count("*").alias("n_copies"),
-            F.min("path").alias("source_path"),
-            F.min_by("zipfile", "path").alias("path"),
-        )
-    )
-    manifest = distinct_files.drop("path")
-    write_csv(manifest, folder, mode)
-    sources = balanced_join(files, distinct_files.select("path").distinct(), "path", "left_semi")
-    write_files(chosen(sources, with_content=True), folder)
-    return manifest
+    def placed(scan: DataFrame) -> DataFrame:
+        series_uid = F.nullif(header.text(tags.SERIES_UID), F.lit(""))
+        name = F.concat(F.coalesce(F.sha1("series_uid"), F.lit("unknown")), F.lit(".zip"))
+        images = header.with_header(sound_images(scan)).withColumn("series_uid", series_uid)
+        return images.withColumns({"zipfile": name, "member": _named_by_content("member")})
+
+    scan = partial(scan_images, files, replace(options, strict=False), only_keys=[tags.SERIES_UID])
+    headers = materialize(scan())
+    replace_table(damaged_items(headers), quarantine_table)
+    write_archives(placed(scan(decoder=ImageDecoder).dropna(subset="content")), folder, mode)
+
+    planned = placed(headers).groupBy("zipfile", "member", "series_uid", "hash").agg(*_copies())
+    written = expand_members(list_files(files.sparkSession, folder, base=folder), DigestDecoder(), strict=True)
+    both = written.dropna(subset="member").join(planned, ["zipfile", "member"], "full")
+    is_wrong = ~F.col("sha1").eqNullSafe(F.col("hash"))
+    checked = store(both, first_fault=F.min(F.when(is_wrong, image_path(F.col("zipfile"), F.col("member")))))
+    if checked.metrics["first_fault"]:
+        raise RuntimeError(f"{checked.metrics['first_fault']} does not read back as it was planned")
+    return checked.frame.select("zipfile", "member", "series_uid", "size", "n_copies", "source_path")

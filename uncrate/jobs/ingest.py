@@ -1,4 +1,4 @@
-"""Load image headers from archives into named tables."""
+"""Load image headers, image frames and log events from archives into named tables."""
 
 from __future__ import annotations
 
@@ -7,23 +7,18 @@ from dataclasses import dataclass, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from uncrate.analysis import holdings
 from uncrate.analysis.archives import strict_outcomes
 from uncrate.decode.damage import DamagedInput
-from uncrate.scratch import materialize
-from uncrate.sinks.tables import drop_table, replace_table
-from uncrate.sources.dicom import (
-    ScanOptions,
-    damaged_items,
-    list_image_files,
-    read_dicom,
-    read_headers,
-    scan_with_rowids,
-    sound_images,
-)
+from uncrate.functions.paths import archive_buckets
+from uncrate.jobs import load_log
+from uncrate.scratch import materialize, store
+from uncrate.sinks.tables import Layout, drop_table, read_table, replace_table, table_exists
+from uncrate.sources import frames, logs
+from uncrate.sources.dicom import ScanOptions, damaged_items, list_image_files, scan_with_rowids, sound_images
 from uncrate.sources.files import list_files
 
 logger = logging.getLogger(__name__)
@@ -45,22 +40,49 @@ def take_inventory(spark: SparkSession, root: str) -> DataFrame:
     return archives
 
 
-def ingest_to_table(spark: SparkSession, root: str, table: str, options: ScanOptions = ScanOptions()) -> DataFrame:
-    """Replace the rows of ``table`` with the headers of all zipped images beneath ``root``; other columns stay."""
-    return replace_table(read_dicom(spark, root, options, base=root), table, merge_schema=True)
+def load_table(
+    files: DataFrame,
+    table: str,
+    options: ScanOptions = ScanOptions(),
+    layout: Layout = Layout(),
+    collection: Column | str | None = None,
+) -> DataFrame:
+    """Replace the rows of ``table`` with the headers of a file table, and log the files for ``ingest_incrementally``.
+
+    The table keeps its other columns and, unless ``layout`` says otherwise, its format and partitioning.
+    ``collection`` is a name to file all rows under, or an expression over the archive's path, ``zipfile``.
+    """
+    spark = files.sparkSession
+    old_columns = read_table(spark, table).columns if table_exists(spark, table) else []
+    derived = archive_buckets([*old_columns, *(layout.partition_by or ())])
+    if collection is not None:
+        derived["collection"] = F.lit(collection)
+    rows = sound_images(scan_with_rowids(files, options)).withColumns(derived).select("rowid", "path", "meta", *derived)
+    saved = replace_table(rows, table, merge_schema=True, layout=layout)
+    load_log.record(files, table, afresh=True)
+    return saved
+
+
+def ingest_to_table(
+    spark: SparkSession, root: str, table: str, options: ScanOptions = ScanOptions(), layout: Layout = Layout()
+) -> DataFrame:
+    """``load_table`` for all archives beneath ``root``."""
+    return load_table(list_image_files(spark, root, base=root), table, options, layout)
 
 
-def ingest_and_report(spark: SparkSession, root: str, table: str, options: ScanOptions = ScanOptions()) -> LoadReport:
+def ingest_and_report(
+    spark: SparkSession, root: str, table: str, options: ScanOptions = ScanOptions(), layout: Layout = Layout()
+) -> LoadReport:
     """Count the archives beneath ``root``, rebuild ``table`` from nothing, and report on what was saved."""
-    archives = list_image_files(spark, root, base=root)
-    n_archives = archives.count()
+    archives = store(list_image_files(spark, root, base=root))
+    drop_table(spark, load_log.log_name(table))
     drop_table(spark, table)
-    saved = replace_table(read_headers(archives, options), table)
+    saved = load_table(archives.frame, table, options, layout)
 
     ranking = holdings.rank_archives(saved)
     fullest = ranking.first()
     totals = holdings.summarize(saved).select(
-        F.lit(n_archives).cast("bigint").alias("archives"),
+        F.lit(archives.n_rows).cast("bigint").alias("archives"),
         "*",
         F.lit(fullest and fullest.zipfile).cast("string").alias("top_archive"),
         F.lit(fullest and fullest.n_images).cast("bigint").alias("top_images"),
@@ -77,6 +99,28 @@ def ingest_with_quarantine(
     return replace_table(damaged_items(scan), quarantine_table)
 
 
+def ingest_frames(
+    files: DataFrame, table: str, quarantine_table: str, options: ScanOptions = ScanOptions()
+) -> DataFrame:
+    """Replace the rows of ``table`` with the frames of all images, bytes included, and return that table.
+
+    Damage, and images that cannot be split, go to ``quarantine_table`` with their reason.
+    """
+    split = materialize(frames.split_frames(files, replace(options, strict=False)))
+    replace_table(damaged_items(split), quarantine_table)
+    return replace_table(frames.sound_frames(split), table)
+
+
+def ingest_logs(files: DataFrame, table: str, quarantine_table: str) -> DataFrame:
+    """Replace the rows of ``table`` with the events of all zipped logs, and return that table.
+
+    Lines that are neither empty nor part of an event go to ``quarantine_table`` with their place.
+    """
+    entries = materialize(logs.log_entries(files))
+    replace_table(logs.stray_lines(entries), quarantine_table)
+    return replace_table(logs.events(entries), table)
+
+
 def rehearse_strict_load(files: DataFrame, options: ScanOptions = ScanOptions()) -> DataFrame:
     """Try a strict scan without saving anything, and tell for each archive whether it would pass.
 

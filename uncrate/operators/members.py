@@ -11,6 +11,7 @@ from __future__ import annotations
 import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
@@ -23,6 +24,8 @@ from uncrate.decode.archive import PLACE_FIELDS, Decoder, decode_file, in_batche
 from uncrate.decode.damage import DamagedInput
 from uncrate.decode.directory import NOWHERE, Entry, read_directory
 from uncrate.decode.storage import open_file
+from uncrate.functions.columns import computed_once
+from uncrate.scratch import materialize, store
 
 PIECE_SETTING = "spark.uncrate.pieceBytes"
 
@@ -34,8 +37,9 @@ _STREAM_PIECE_BYTES = 8 << 20
 _MAX_PIECE_MEMBERS = 1024
 _OPEN_COST_BYTES = 4 << 10
 
-_INPUT_COLUMNS = ("uri", "content", "entries")
+_INPUT_COLUMNS = ("uri", "content", "entries", "is_large")
 _ENTRIES = pa.list_(pa.struct([(name, pa.string() if name == "name" else pa.int64()) for name in Entry._fields]))
+_PIECE_FIELDS = (("uri", pa.string()), ("content", pa.binary()), ("entries", _ENTRIES))
 
 
 class _Workload(NamedTuple):
@@ -45,6 +49,7 @@ class _Workload(NamedTuple):
     large_file_tasks: int
     piece_bytes: int
     has_large_files: bool
+    fills_its_tasks: bool = True
 
 
 def check_tasks(tasks: int | None) -> None:
@@ -70,7 +75,8 @@ def _size_up(files: DataFrame, tasks: int | None) -> _Workload:
     total, in_huge_files, largest = (figure or 0 for figure in measured.first())
     fair_share = total // (width * _PIECES_PER_TASK)
     piece_bytes = chosen_bytes or min(max(fair_share, _MIN_PIECE_BYTES), _MAX_PIECE_BYTES)
-    return _Workload(tasks_for(total), tasks_for(in_huge_files), piece_bytes, largest > piece_bytes)
+    fills_its_tasks = not tasks or total > tasks * _MAX_PIECE_BYTES
+    return _Workload(tasks_for(total), tasks_for(in_huge_files), piece_bytes, largest > piece_bytes, fills_its_tasks)
 
 
 def _is_large(files: DataFrame, piece_bytes: int) -> Column:
@@ -125,42 +131,72 @@ def _repack(content: bytes, entries: list[Entry]) -> tuple[bytes, list[Entry]]:
     return bytes(piece), moved
 
 
-def _cut_into_pieces(files: DataFrame, decoder: Decoder, piece_bytes: int) -> DataFrame:
-    """Replace each archive with pieces that unpack to about ``piece_bytes``; other files pass through whole."""
+def _pieces(decoder: Decoder, piece_bytes: int, file: dict, stream: BinaryIO) -> Iterator[tuple]:
+    """Pieces of an archive that unpack to about ``piece_bytes``; any other file is one piece."""
+    uri, content = file.get("uri"), file.get("content")
+    try:
+        wanted = None if decoder.is_loose(file["path"]) else wanted_entries(stream, decoder)
+    except DamagedInput:
+        wanted = None
+    if wanted is None:
+        yield uri, content, None
+        return
+    # A piece without entries stands for the archive itself.
+    yield None, b"", []
+    for entries in in_batches(wanted, lambda entry: entry.size, piece_bytes, _MAX_PIECE_MEMBERS):
+        yield (uri, None, entries) if uri else (None, *_repack(content, entries))
 
-    def cut(file: dict, stream: BinaryIO) -> Iterator[tuple]:
-        uri, content = file.get("uri"), file.get("content")
-        try:
-            wanted = None if decoder.is_loose(file["path"]) else wanted_entries(stream, decoder)
-        except DamagedInput:
-            wanted = None
-        if wanted is None:
-            yield uri, content, None
-            return
-        # A piece without entries stands for the archive itself.
-        yield None, b"", []
-        for entries in in_batches(wanted, lambda entry: entry.size, piece_bytes, _MAX_PIECE_MEMBERS):
-            yield (uri, None, entries) if uri else (None, *_repack(content, entries))
 
-    fields = (("uri", pa.string()), ("content", pa.binary()), ("entries", _ENTRIES))
-    return _flat_map_files(files, fields, cut, lambda piece: len(piece[1] or b"") + 128 * len(piece[2] or ()))
+def _weigh_piece(piece: tuple) -> int:
+    return len(piece[1] or b"") + 128 * len(piece[2] or ())
 
 
-def _decode(files: DataFrame, decoder: Decoder, strict: bool) -> DataFrame:
+def _decoded(decoder: Decoder, strict: bool, file: dict, stream: BinaryIO) -> Iterator[tuple]:
     no_values = (None,) * len(decoder.fields)
+    entries = None if file.get("entries") is None else [Entry(**entry) for entry in file["entries"]]
+    if entries == []:
+        yield (0, None, None, *no_values)
+    for entry_no, member, damage, values in decode_file(file["path"], stream, decoder, strict, entries):
+        yield (entry_no, member, damage, *(values or no_values))
+
+
+def _weigh_decoded(decoder: Decoder, row: tuple) -> int:
+    values = row[len(PLACE_FIELDS) :]
+    return 0 if values[0] is None else decoder.weigh(values)
+
+
+def _decode(files: DataFrame, decoder: Decoder, strict: bool) -> DataFrame:
+    fields = (*PLACE_FIELDS, *decoder.fields)
+    rows = _flat_map_files(files, fields, partial(_decoded, decoder, strict), partial(_weigh_decoded, decoder))
+    return rows.withColumnRenamed("path", "zipfile")
+
+
+def store_members(files: DataFrame, decoder: Decoder, *, strict: bool = False, tasks: int | None = None) -> DataFrame:
+    """The rows of ``expand_members``, stored, for files that are rows of a table without a ``length``.
+
+    Only their content tells which are large. So one pass over it decodes the ordinary archives and cuts up the
+    others, and a second, if there are any, reads just those pieces.
+    """
+    check_tasks(tasks)
+    workload, fields = _size_up(files, tasks), (*PLACE_FIELDS, *decoder.fields)
 
-    def decode(file: dict, stream: BinaryIO) -> Iterator[tuple]:
-        entries = None if file.get("entries") is None else [Entry(**entry) for entry in file["entries"]]
-        if entries == []:
-            yield (0, None, None, *no_values)
-        for entry_no, member, damage, values in decode_file(file["path"], stream, decoder, strict, entries):
-            yield (entry_no, member, damage, *(values or no_values))
+    def route(file: dict, stream: BinaryIO) -> Iterator[tuple]:
+        if file["is_large"]:
+            return ((*(None,) * len(fields), piece) for piece in _pieces(decoder, workload.piece_bytes, file, stream))
+        return ((*row, None) for row in _decoded(decoder, strict, file, stream))
 
     def weigh(row: tuple) -> int:
-        values = row[len(PLACE_FIELDS) :]
-        return 0 if values[0] is None else decoder.weigh(values)
+        return _weigh_piece(row[-1]) if row[-1] else _weigh_decoded(decoder, row[:-1])
 
-    return _flat_map_files(files, (*PLACE_FIELDS, *decoder.fields), decode, weigh).withColumnRenamed("path", "zipfile")
+    marked = (files.coalesce(tasks) if tasks else files).withColumn("is_large", _is_large(files, workload.piece_bytes))
+    both = _flat_map_files(marked, (*fields, ("piece", pa.struct(_PIECE_FIELDS))), route, weigh)
+    routed = store(both, n_pieces=F.count("piece"))
+    rows = routed.frame.where(F.col("piece").isNull()).drop("piece").withColumnRenamed("path", "zipfile")
+    if not routed.metrics["n_pieces"]:
+        return rows
+    pieces = routed.frame.where(F.col("piece").isNotNull()).select(*files.drop(*_INPUT_COLUMNS).columns, "piece.*")
+    n_tasks = tasks or max(workload.tasks, routed.metrics["n_pieces"] // _PIECES_PER_TASK)
+    return rows.unionByName(materialize(_decode(pieces.repartition(n_tasks), decoder, strict)))
 
 
 def expand_members(
@@ -187,28 +223,32 @@ def expand_members(
     is_stored_inline = "content" in files.columns
 
     def decode_balanced(whole: DataFrame, pieces: DataFrame | None = None) -> DataFrame:
-        """File names are dealt out evenly, whereas whole files that are rows of a table stay where they were read."""
+        """File names are dealt out evenly. Files in a table stay put, unless it has too few splits for ``tasks``."""
         if pieces is not None:
             pieces = pieces.repartition(workload.large_file_tasks) if is_stored_inline else pieces
             whole = whole.unionByName(pieces, allowMissingColumns=True)
-        if not is_stored_inline:
+        if not (is_stored_inline and workload.fills_its_tasks):
             whole = whole.repartition(workload.tasks)
         return _decode(whole.coalesce(tasks) if tasks else whole, decoder, strict)
 
-    if not workload.has_large_files:
+    if decoder.stops_early or not workload.has_large_files:
         return decode_balanced(files)
 
     is_large = _is_large(files, workload.piece_bytes)
     small, large = files.where(~is_large), files.where(is_large)
     if not is_stored_inline:
         large = large.repartition(workload.large_file_tasks)
-    pieces = _cut_into_pieces(large, decoder, workload.piece_bytes)
+    pieces = _flat_map_files(large, _PIECE_FIELDS, partial(_pieces, decoder, workload.piece_bytes), _weigh_piece)
     if not spread_large_members:
         return decode_balanced(small, pieces)
 
     is_outsize = F.zeroifnull(F.array_max("entries.size")) > workload.piece_bytes * _PIECES_PER_TASK
-    ordinary = decode_balanced(small, pieces.where(~is_outsize))
-    outsize = _decode(pieces.where(is_outsize).repartition(workload.large_file_tasks), decoder, strict)
+    # Both kinds of piece come out of one shuffle, so each archive is cut once.
+    dealt = computed_once(pieces.repartition(workload.large_file_tasks), "is_outsize", is_outsize)
+    usual, outsize = (
+        _decode(dealt.where(F.col("is_outsize") == wanted).drop("is_outsize"), decoder, strict) for wanted in (False, True)
+    )
+    ordinary = decode_balanced(small).unionByName(usual)
     return ordinary.unionByName(outsize.repartition(workload.large_file_tasks))
 
 

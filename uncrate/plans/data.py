@@ -7,11 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from uncrate.filesystem import literal
-from uncrate.functions.paths import ARCHIVE_PATTERN
+from uncrate.functions.paths import ARCHIVE_PATTERN, archive_buckets
 from uncrate.scratch import scratch_table
-from uncrate.sinks.tables import replace_table
+from uncrate.sinks.tables import Layout, replace_table
 from uncrate.sources.dicom import HEADER_SCHEMA, ScanOptions
-from uncrate.sources.dictionary import load_dictionary
+from uncrate.sources.dictionary import StandardDictionary, load_dictionary
 from uncrate.sources.files import select_files
 from uncrate.sources.synthetic import TRANSACTION_SCHEMA
 
@@ -21,6 +21,8 @@ SCHEMAS = {
     # A download folder of archives and loose images, and one of zipped text exports: a row per file.
     "imaging_files": f"{_LISTING}, content binary",
     "text_archives": f"{_LISTING}, content binary",
+    # Archives from scanners in many countries, with large and multi-frame images.
+    "scanner_files": f"{_LISTING}, content binary",
     # Versions of image archives as they arrived.
     "archive_deliveries": (
         "delivery_id bigint, path string, modification_time timestamp_ntz, received_at timestamp_ntz, content binary"
@@ -29,7 +31,9 @@ SCHEMAS = {
     "image_catalog": f"{HEADER_SCHEMA}, collection string, ingested_at timestamp_ntz",
     "store_listing": _LISTING,
     "card_transactions": TRANSACTION_SCHEMA,
+    # The tags that the loader knows, and a larger part of the standard.
     "tag_dictionary": "tag string, vr string, tag_name string",
+    "standard_tags": "tag string, vr string",
 }
 
 LAST_TRANSACTION_DATE = dt.date(2025, 1, 1)
@@ -60,8 +64,14 @@ def tolerant_scan(spark: SparkSession, data_dir: str, **options) -> ScanOptions:
     return ScanOptions(strict=False, dictionary=load_dictionary(load(spark, data_dir, "tag_dictionary")), **options)
 
 
-def working_copy(rows: DataFrame, label: str) -> str:
+def standard_scan(spark: SparkSession, data_dir: str) -> ScanOptions:
+    """Scan options that skip damage and read implicit VR by every tag at hand, and by the standard's rules."""
+    known, standard = (load_dictionary(load(spark, data_dir, name)) for name in ("tag_dictionary", "standard_tags"))
+    return ScanOptions(strict=False, dictionary=StandardDictionary(known | standard))
+
+
+def working_copy(rows: DataFrame, label: str, layout: Layout = Layout()) -> str:
     """The name of a scratch table that holds ``rows``, for a job that updates its table in place."""
     table = scratch_table(rows.sparkSession, label)
-    replace_table(rows, table)
+    replace_table(rows.withColumns(archive_buckets(layout.partition_by or ())), table, layout=layout)
     return table

@@ -1,19 +1,19 @@
-"""Scans of the archives and images that are stored as rows of ``imaging_files`` and ``archive_deliveries``."""
+"""Scans of the archives and images that are stored as rows of tables."""
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from uncrate import tags
 from uncrate.analysis import archives, deliveries
 from uncrate.functions.paths import has_suffix, image_path
 from uncrate.jobs import exports, ingest
 from uncrate.operators.members import list_members
-from uncrate.plans.data import image_files, load, tolerant_scan
+from uncrate.plans.data import image_files, load, standard_scan, tolerant_scan
 from uncrate.scratch import materialize, scratch_path, scratch_table
 from uncrate.sources.dicom import ScanOptions, read_elements, scan_images, scan_with_rowids, sound_images
+from uncrate.sources.files import select_files
 
 _ARCHIVES_AND_IMAGES = "*.{zip,dcm}"
 
@@ -65,8 +65,7 @@ def dicom_pixel_hash(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_is_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each archive, whether a scan of it gives no image at all."""
-    scan = scan_images(image_files(spark, data_dir), tolerant_scan(spark, data_dir), only_keys=())
-    return scan.groupBy("zipfile").agg((F.count("meta") == 0).alias("is_empty"))
+    return archives.find_empty(image_files(spark, data_dir), tolerant_scan(spark, data_dir))
 
 
 def dicom_header_elements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,13 +79,20 @@ def dicom_key_filter(spark: SparkSession, data_dir: str, key_filter: str = _CUST
 
 
 def dicom_any_encoding_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headers of all images in any standard character set, with implicit VR read by the widest dictionary at hand.
+    """Headers of the images of both stores, in any standard character set and with implicit VR read by the standard."""
+    downloads, scanners = (
+        select_files(load(spark, data_dir, name), "*").withColumn("store", F.lit(name))
+        for name in ("imaging_files", "scanner_files")
+    )
+    images = archives.headers_with_gaps(downloads.union(scanners), standard_scan(spark, data_dir))
+    return images.select("store", "path", "entry_no", "transfer_syntax", "meta", "hash", "pixel_hash", "n_unresolved")
+
 
-    That is the given dictionary, the standard's rules, and the VRs that the other images state explicitly.
-    """
-    files, options = image_files(spark, data_dir, "*"), tolerant_scan(spark, data_dir)
-    scan = scan_images(files, replace(options, dictionary=archives.learn_dictionary(files, options)))
-    return sound_images(scan).select("path", "entry_no", "transfer_syntax", "meta", "hash", "pixel_hash")
+def dicom_frames_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save every frame of the scanners' zipped images with its bytes, and show the table without them."""
+    files = select_files(load(spark, data_dir, "scanner_files"))
+    tables = scratch_table(spark, "frames"), scratch_table(spark, "quarantine")
+    return ingest.ingest_frames(files, *tables, standard_scan(spark, data_dir)).drop("content")
 
 
 def dicom_encoding_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +121,7 @@ def dicom_rowid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temp_view_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Images and archives per modality, asked in SQL of a scan that was never saved."""
-    _all_images(spark, data_dir).createOrReplaceTempView("scanned_headers")
+    _all_images(spark, data_dir, only_keys=[tags.MODALITY]).createOrReplaceTempView("scanned_headers")
     return spark.sql("""
         SELECT get_json_object(meta, '$.00080060.Value[0]') AS modality,
                count(*) AS n_images,
@@ -138,6 +144,13 @@ def cohort_image_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.extract_images(files, folder, tolerant_scan(spark, data_dir), mode="overwrite")
 
 
+def series_zip_repack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repack all zipped and loose images into one archive per series, and list the members as they read back."""
+    files, quarantine = image_files(spark, data_dir, _ARCHIVES_AND_IMAGES), scratch_table(spark, "quarantine")
+    folder = scratch_path(spark, "series")
+    return exports.repack_by_series(files, folder, quarantine, tolerant_scan(spark, data_dir), mode="overwrite")
+
+
 def delivery_member_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each delivered version of an archive changed against the one before."""
     return deliveries.diff_members(load(spark, data_dir, "archive_deliveries"))

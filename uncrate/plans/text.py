@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from uncrate.jobs.ingest import ingest_logs
 from uncrate.plans.data import text_files
-from uncrate.scratch import scratch_path
+from uncrate.scratch import scratch_path, scratch_table
 from uncrate.sinks.folders import read_lines, write_lines
 from uncrate.sources import text
 
@@ -36,3 +37,8 @@ def sink_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def zip_text_search(spark: SparkSession, data_dir: str, words: Sequence[str] = ("timeout", "failed")) -> DataFrame:
     """The lines that tell of trouble, each with its neighbours."""
     return text.search_lines(_blocks(spark, data_dir), words)
+
+
+def zip_logs_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the events of all zipped transfer logs, and show the table."""
+    return ingest_logs(text_files(spark, data_dir), scratch_table(spark, "events"), scratch_table(spark, "quarantine"))

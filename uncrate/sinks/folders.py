@@ -1,4 +1,4 @@
-"""Folders of CSV and text that read back unchanged, and folders of loose files.
+"""Folders of CSV and text that read back unchanged, and folders of loose files or of ZIP archives.
 
 ``mode`` is Spark's save mode. An existing folder is an error unless the caller asks for ``"overwrite"``.
 """
@@ -6,13 +6,19 @@
 from __future__ import annotations
 
 import logging
+import uuid
+import zipfile
 from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from uncrate.decode.storage import publish_file
-from uncrate.filesystem import literal, qualify
+from uncrate.decode.storage import file_exists, publishing
+from uncrate.filesystem import hadoop_path, literal, qualify
+from uncrate.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -25,19 +31,22 @@ _LOSSLESS_CSV = {
     "ignoreTrailingWhiteSpace": False,
 }
 # A CSV file with line breaks inside quotes cannot be split when it is read, so files are kept modest.
-_RECORDS_PER_CSV_FILE = 1_000_000
+_BYTES_PER_CSV_FILE = 128 << 20
 
 
-def log_preview(rows: DataFrame, n_rows: int) -> int:
-    """Log the first few rows, and return how many there were."""
+def log_preview(rows: DataFrame, n_rows: int) -> list[Row]:
+    """Log the first few rows, and return them."""
     first_rows = rows.take(n_rows)
     logger.info("First %d rows:\n%s", len(first_rows), "\n".join(map(str, first_rows)))
-    return len(first_rows)
+    return first_rows
 
 
-def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
-    """Write headerless CSV in which any text survives. Empty text and null both read back as null."""
-    writer = rows.write.options(**_LOSSLESS_CSV, quoteAll=True, maxRecordsPerFile=_RECORDS_PER_CSV_FILE)
+def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists", record_bytes: int = 128) -> None:
+    """Write headerless CSV in which any text survives. Empty text and null both read back as null.
+
+    ``record_bytes``, the size of an average record, decides how many go into one file.
+    """
+    writer = rows.write.options(**_LOSSLESS_CSV, quoteAll=True, maxRecordsPerFile=_BYTES_PER_CSV_FILE // record_bytes + 1)
     writer.format("csv").mode(mode).save(folder)
 
 
@@ -57,18 +66,56 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(literal(folder), lineSep="\n").toDF("line")
 
 
-def write_files(files: DataFrame, folder: str) -> None:
-    """Have the executors write each ``(file_name, content)`` row into an existing folder.
+@contextmanager
+def _filling(spark: SparkSession, folder: str, mode: str) -> Iterator[tuple[str, str]]:
+    """The URI of ``folder``, prepared by the save mode, and that of a staging folder which lasts for the block."""
+    # Written in partitions and without a marker, no rows leave no file.
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False, "partitionOverwriteMode": "static"}
+    spark.range(0).selectExpr("id", "id AS part").write.options(**options).parquet(folder, mode, "part")
+    filesystem, staging = hadoop_path(spark, f"{folder}/_unfinished-{uuid.uuid4().hex}")
+    filesystem.mkdirs(staging)
+    try:
+        yield qualify(spark, folder), staging.toString()
+    finally:
+        filesystem.delete(staging, True)
+
+
+def write_files(files: DataFrame, folder: str, mode: str = "errorifexists") -> DataFrame:
+    """Write each ``(file_name, content)`` row where it is computed, and return the rows, stored, without ``content``.
 
-    A name that is already there is left alone, so names should be derived from the content.
+    Null content is not written, nor is a name that is already there; so names should be derived from the content.
     """
-    folder_uri = qualify(files.sparkSession, folder)
+    others = files.drop("content").schema
+    with _filling(files.sparkSession, folder, mode) as (folder_uri, staging_uri):
 
-    def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["file_name"], batch["content"]):
-                publish_file(f"{folder_uri}/{name.as_py()}", content.as_py())
-            yield batch.select(["file_name"])
+        def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
+                    if content.is_valid and not file_exists(f"{folder_uri}/{name}"):
+                        with publishing(f"{folder_uri}/{name}", staging_uri) as target:
+                            target.write(content.as_buffer())
+                yield batch.drop_columns("content")
 
-    written = files.select("file_name", "content").mapInArrow(publish, "file_name string")
-    written.write.format("noop").mode("append").save()
+        return materialize(files.mapInArrow(publish, others))
+
+
+def write_archives(members: DataFrame, folder: str, mode: str = "errorifexists", level: int = 1) -> None:
+    """Write ``(zipfile, member, content)`` rows as ZIP archives; of rows with equal names, one is written.
+
+    A ZIP file can only be written as one stream. Spark sorts the rows on disk, and a task copies them through one at a
+    time, so an archive of any size needs memory only for its directory. The same rows always give the same bytes.
+    ``level`` is the effort to deflate with; at 0, even a huge archive takes no longer than copying it.
+    """
+    with _filling(members.sparkSession, folder, mode) as (folder_uri, staging_uri):
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2]))
+            for name, its_rows in groupby(rows, itemgetter(0)):
+                with publishing(f"{folder_uri}/{name}", staging_uri) as target, zipfile.ZipFile(target, "w") as archive:
+                    for member, copies in groupby(its_rows, itemgetter(1)):
+                        archive.writestr(zipfile.ZipInfo(member), next(copies)[2].as_py(), zipfile.ZIP_DEFLATED, level)
+                yield pa.record_batch({"zipfile": [name]})
+
+        dealt = members.select("zipfile", "member", "content").repartition("zipfile")
+        written = dealt.sortWithinPartitions("zipfile", "member").mapInArrow(pack, "zipfile string")
+        written.write.format("noop").mode("append").save()

@@ -3,19 +3,49 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from itertools import takewhile
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _PREVIOUS = "__uncrate_previous"
+_PENDING = "__uncrate_pending"
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
-def _beside(name: str, suffix: str) -> str:
+class Layout(NamedTuple):
+    """How a table is stored. None keeps what the table has; a new table is then unpartitioned Parquet."""
+
+    file_format: str | None = None
+    partition_by: Sequence[str] | None = None
+
+
+def table_layout(spark: SparkSession, name: str) -> Layout:
+    """The format and partition columns that the catalog has for a table."""
+    facts = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name}).collect()
+    labels = [label for label, *_ in facts]
+    listed = labels[labels.index("# Partition Information") + 2 :] if "# Partition Information" in labels else []
+    file_format = {label: value for label, value, _ in facts}["Provider"].lower()
+    return Layout(file_format, tuple(takewhile(bool, listed)))
+
+
+def _quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
+def beside(name: str, suffix: str) -> str:
+    """The name of a companion table in the same database."""
     return name[:-1] + suffix + "`" if name.endswith("`") else name + suffix
 
 
-def _rename(spark: SparkSession, old: str, new: str) -> None:
+def _rename(spark: SparkSession, old: str, new: str, layout: Layout) -> None:
     spark.sql("ALTER TABLE IDENTIFIER(:old) RENAME TO IDENTIFIER(:new)", args={"old": old, "new": new})
+    if layout.partition_by and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        # This catalog moves a renamed table's folder, but goes on looking for its partitions in the old place.
+        spark.sql("REPAIR TABLE IDENTIFIER(:new) SYNC PARTITIONS", args={"new": new})
 
 
 def _drop(spark: SparkSession, name: str) -> None:
@@ -23,9 +53,13 @@ def _drop(spark: SparkSession, name: str) -> None:
 
 
 def _recover(spark: SparkSession, name: str) -> None:
-    """Undo a ``replace_table`` that was stopped between its two renames."""
-    if not spark.catalog.tableExists(name) and spark.catalog.tableExists(_beside(name, _PREVIOUS)):
-        _rename(spark, _beside(name, _PREVIOUS), name)
+    """Undo a ``replace_table`` that was stopped between its two renames, and finish a ``replace_partitions``."""
+    previous = beside(name, _PREVIOUS)
+    if spark.catalog.tableExists(name):
+        if spark.catalog.tableExists(beside(name, _PENDING)):
+            _apply_pending(spark, name)
+    elif spark.catalog.tableExists(previous):
+        _rename(spark, previous, name, table_layout(spark, previous))
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
@@ -61,25 +95,69 @@ def merge_schemas(rows: DataFrame, old: StructType) -> DataFrame:
     return merged.to(StructType([*old.toNullable(), *merged.schema[len(old) :]]))
 
 
-def replace_table(rows: DataFrame, name: str, *, merge_schema: bool = False, file_format: str = "parquet") -> DataFrame:
+def add_columns(spark: SparkSession, name: str, schema: StructType) -> None:
+    """Give the table those columns of ``schema`` that it lacks, without touching its files; old rows read as null."""
+    known = {column.lower() for column in read_table(spark, name).columns}
+    if added := [field for field in schema.toNullable() if field.name.lower() not in known]:
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({StructType(added).toDDL()})", args={"name": name})
+
+
+def replace_table(rows: DataFrame, name: str, *, merge_schema: bool = False, layout: Layout = Layout()) -> DataFrame:
     """Make ``rows`` the content of a managed table, and return that table.
 
     The rows are written under another name and swapped in by renaming. The old table is thus untouched until the
     new one is complete, a failed job loses nothing, and ``rows`` may be computed from the table they replace.
-    With ``merge_schema`` the table keeps the columns that ``rows`` lacks.
-
-    The new table is never partitioned: Spark's in-memory catalog loses track of a renamed table's partitions.
+    With ``merge_schema`` the table keeps the columns that ``rows`` lacks. Unless ``layout`` says otherwise, it keeps
+    its format, and its partitioning by the columns that remain.
     """
     spark = rows.sparkSession
     exists = table_exists(spark, name)
     if exists and merge_schema:
         rows = merge_schemas(rows, read_table(spark, name).schema)
-    staged, previous = _beside(name, f"__uncrate_{uuid.uuid4().hex[:12]}"), _beside(name, _PREVIOUS)
-    rows.write.saveAsTable(staged, file_format)
+    old = table_layout(spark, name) if exists else Layout("parquet", ())
+    remaining = [column for column in old.partition_by if column.lower() in map(str.lower, rows.columns)]
+    new = Layout(layout.file_format or old.file_format, remaining if layout.partition_by is None else layout.partition_by)
+    staged, previous = beside(name, f"__uncrate_{uuid.uuid4().hex[:12]}"), beside(name, _PREVIOUS)
+    if new.partition_by:
+        # Otherwise every task would leave a small file in every partition. Spark splits the large ones again.
+        rows = rows.hint("rebalance", *map(_quoted, new.partition_by))
+    rows.write.saveAsTable(staged, new.file_format, partitionBy=list(new.partition_by) or None)
     if exists:
         _drop(spark, previous)
-        _rename(spark, name, previous)
-    _rename(spark, staged, name)
+        _rename(spark, name, previous, old)
+    _rename(spark, staged, name, new)
     if exists:
         _drop(spark, previous)
     return read_table(spark, name)
+
+
+def partition_key(columns: Sequence[str]) -> Column:
+    """A text that names a row's partition. A condition on it alone reads no file of any other partition."""
+    return F.to_json(F.array(*(F.nullif(F.col(_quoted(column)).cast("string"), F.lit("")) for column in columns)))
+
+
+def replace_partitions(rows: DataFrame, name: str, partitions: DataFrame) -> None:
+    """Make ``rows`` the content of the ``partitions`` that they lie in or that are listed; no other file is touched.
+
+    The change is first saved whole as a table of its own. If applying it is stopped, the next use of the table through
+    this module applies it again.
+    """
+    change = rows.withColumn("_is_row", F.lit(True)).unionByName(partitions, allowMissingColumns=True)
+    replace_table(change, beside(name, _PENDING))
+    _apply_pending(rows.sparkSession, name)
+
+
+def _apply_pending(spark: SparkSession, name: str) -> None:
+    change, keys = spark.table(beside(name, _PENDING)), list(map(_quoted, table_layout(spark, name).partition_by))
+    mode = spark.conf.get(_OVERWRITE_MODE)
+    spark.conf.set(_OVERWRITE_MODE, "dynamic")
+    try:
+        change.where("_is_row").select(*map(_quoted, spark.table(name).columns)).write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(_OVERWRITE_MODE, mode)
+    emptied = change.groupBy(*keys).agg(F.max("_is_row").alias("_has_rows")).where(F.col("_has_rows").isNull())
+    spec = ", ".join(f"{key} = :value{number}" for number, key in enumerate(keys))
+    for values in emptied.select(*(F.col(key).cast("string") for key in keys)).collect():
+        arguments = {"name": name} | {f"value{number}": value for number, value in enumerate(values)}
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) DROP IF EXISTS PARTITION ({spec})", args=arguments)
+    _drop(spark, beside(name, _PENDING))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uncrate.decode.images import HeaderDecoder, ImageDecoder, ValueListDecoder
+from uncrate.decode.images import HeaderDecoder, ValueListDecoder
 from uncrate.filesystem import path_status
 from uncrate.functions.paths import ARCHIVE_PATTERN, image_path
 from uncrate.operators.members import check_tasks, expand_members
@@ -72,16 +72,17 @@ def scan_images(
     options: ScanOptions = ScanOptions(),
     *,
     only_keys: Collection[str] | None = None,
-    with_content: bool = False,
+    decoder: type[HeaderDecoder] = HeaderDecoder,
+    expand: Callable[..., DataFrame] = expand_members,
 ) -> DataFrame:
     """Everything that a scan of a file table finds; take it apart with ``sound_images`` and ``damaged_items``.
 
     A file that ends in ``.dcm`` is one image. Any other is opened as an archive, whose ``.dcm`` members are images.
-    Rows are those of ``expand_members`` with the image's ``path`` and the fields of ``HeaderDecoder``. A job that
+    Rows are those of ``expand_members`` with the image's ``path`` and the fields of the ``decoder``. A job that
     needs few tags names them in ``only_keys``, and the others are never rendered.
     """
-    decoder = (ImageDecoder if with_content else HeaderDecoder)(options.dictionary, options.drop_keys, only_keys)
-    scan = expand_members(files, decoder, strict=options.strict, tasks=options.tasks)
+    chosen = decoder(options.dictionary, options.drop_keys, only_keys)
+    scan = expand(files, chosen, strict=options.strict, tasks=options.tasks)
     return scan.withColumn("path", image_path(F.col("zipfile"), F.col("member")))
 
 
@@ -140,5 +141,4 @@ def read_elements(files: DataFrame, options: ScanOptions = ScanOptions()) -> Dat
     ``location`` is the tag after its enclosing tags and item numbers, as in ``00081140/1/00081155``.
     A sequence or an empty element gives one row with ``value_no`` 0.
     """
-    scan = expand_members(files, ValueListDecoder(options.dictionary), strict=options.strict, tasks=options.tasks)
-    return scan.select(image_path(F.col("zipfile"), F.col("member")).alias("path"), "entry_no", F.inline("values"))
+    return scan_images(files, options, decoder=ValueListDecoder).select("path", "entry_no", F.inline("values"))

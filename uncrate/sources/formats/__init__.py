@@ -1,7 +1,9 @@
 """The three sources as read formats, for ``spark.read.format(...)`` and for SQL.
 
-A data source cannot run DataFrame code, so these list their files in one planning process. They give the same rows
-as ``read_dicom``, ``read_zip_text`` and ``generate_transactions``, which are the better choice for very large trees.
+They give the same rows as ``read_dicom``, ``read_zip_text`` and ``generate_transactions``. Those are the better choice
+for very large archives: a data source cannot run DataFrame code, so each file is read by one task. One process lists
+the folder, unless the option ``inventory`` names a Parquet table ``(path, length)`` of its files, of which each task
+then reads its own part; row ids follow that table's order.
 A path without a scheme means a folder that is mounted on every node.
 """
 

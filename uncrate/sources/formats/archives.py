@@ -4,19 +4,17 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from typing import BinaryIO, NamedTuple
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow import fs
+import pyarrow.compute as pc
+from pyarrow import dataset, fs
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from uncrate.decode.archive import Decoder, decode_file, in_batches, wanted_entries
-from uncrate.decode.damage import DamagedInput
-from uncrate.decode.directory import Entry
+from uncrate.decode.archive import Decoder, decode_file, in_batches
 from uncrate.decode.images import HeaderDecoder
 from uncrate.decode.lines import LineBlockDecoder
 from uncrate.decode.storage import open_file, resolve
@@ -28,7 +26,9 @@ from uncrate.sources.formats.common import MIN_TASKS, as_batch, choice, flag, ta
 from uncrate.sources.text import LINE_SCHEMA
 
 _BYTES_PER_TASK = 128 << 20
-_MIN_SPLIT_BYTES = 1 << 20
+_INVENTORY_ROWS_PER_TASK = 256
+# Spark's file sources also pass over files that Hadoop is still copying.
+_HIDDEN = re.compile(HIDDEN_SEGMENT + r"|\._COPYING_(?:/|\Z)")
 
 
 def dictionary_option(dictionary: Mapping[str, str]) -> str:
@@ -40,7 +40,7 @@ class DicomFormat(DataSource):
     """DICOM headers from archives and loose files.
 
     Options: ``pathGlobFilter``, ``recursiveFileLookup``, ``numPartitions``, ``dicomKeysFilter``, ``tagDictionary``,
-    ``basePath`` and ``mode``, which is ``FAILFAST`` unless set to ``DROPMALFORMED``.
+    ``basePath``, ``inventory`` and ``mode``, which is ``FAILFAST`` unless set to ``DROPMALFORMED``.
     """
 
     @classmethod
@@ -57,8 +57,8 @@ class DicomFormat(DataSource):
 class ZipTextFormat(DataSource):
     """Labelled text lines from archives.
 
-    Options: ``pathGlobFilter``, ``recursiveFileLookup``, ``numPartitions``, ``keepLineEnding``, ``basePath`` and
-    ``mode``, which is ``DROPMALFORMED`` unless set to ``FAILFAST``.
+    Options: ``pathGlobFilter``, ``recursiveFileLookup``, ``numPartitions``, ``keepLineEnding``, ``basePath``,
+    ``inventory`` and ``mode``, which is ``DROPMALFORMED`` unless set to ``FAILFAST``.
     """
 
     @classmethod
@@ -72,14 +72,31 @@ class ZipTextFormat(DataSource):
         return _TextReader(schema, self.options)
 
 
-class _Share(NamedTuple):
-    """A whole file or, with ``span``, the members of an archive that start within that range of its bytes."""
-
-    file_no: int
+class _File(NamedTuple):
+    number: int
     path: str
     uri: str
-    length: int
-    span: range | None
+
+
+class _InventoryShare(NamedTuple):
+    """Every ``step``-th row, from ``start`` on, of one row group of an inventory that has ``n_before`` rows before it."""
+
+    row_group: dataset.Fragment
+    n_before: int
+    start: int
+    step: int
+
+
+def _locate(given: str, base: str | None) -> tuple[str, str]:
+    """How the paths beneath a root begin in the result, and the root's URI."""
+    filesystem, root = resolve(given)
+    uri = f"file:{root}" if isinstance(filesystem, fs.LocalFileSystem) else given
+    if base is None:
+        return given, uri
+    outer = resolve(base)[1].rstrip("/") + "/"
+    if not f"{root}/".startswith(outer):
+        raise ValueError(f"{given} does not lie beneath {base}")
+    return root[len(outer) :], uri
 
 
 class _ArchiveReader(DataSourceReader):
@@ -89,8 +106,9 @@ class _ArchiveReader(DataSourceReader):
         self.root = options.get("path")
         if not self.root:
             raise ValueError("The path to load is not set")
-        self.base = options.get("basePath")
-        self.pattern = options.get("pathGlobFilter", ARCHIVE_PATTERN)
+        self.shown_root, self.root_uri = _locate(as_given(self.root), options.get("basePath"))
+        self.inventory = options.get("inventory")
+        self.name_pattern = re.compile(pattern_regex(options.get("pathGlobFilter", ARCHIVE_PATTERN)))
         self.recursive = flag(options, "recursiveFileLookup", True)
         self.strict = choice(options, "mode", default_mode, ("FAILFAST", "DROPMALFORMED")) == "FAILFAST"
         self.tasks = task_count(options, "numPartitions")
@@ -102,61 +120,56 @@ class _ArchiveReader(DataSourceReader):
             raise FileNotFoundError(f"Path does not exist: {self.root}")
         return found
 
-    def _list(self) -> list[tuple[str, str, int]]:
-        """The shown path, URI and length of each selected file, in path order."""
-        given = as_given(self.root)
-        filesystem, root = resolve(given)
-        root_uri = f"file:{root}" if isinstance(filesystem, fs.LocalFileSystem) else given
-        shown = given
-        if self.base is not None:
-            base = resolve(self.base)[1].rstrip("/") + "/"
-            if not f"{root}/".startswith(base):
-                raise ValueError(f"{self.root} does not lie beneath {self.base}")
-            shown = root[len(base) :]
-        if self.root_type(must_exist=False) == fs.FileType.File:
-            return [(shown or root.rpartition("/")[2], root_uri, filesystem.get_file_info(root).size)]
-        name = re.compile(pattern_regex(self.pattern))
-        files = []
-        for info in filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True, recursive=self.recursive)):
-            below = info.path[len(root) :].lstrip("/")
-            if info.is_file and info.size and name.fullmatch(info.base_name) and not re.search(HIDDEN_SEGMENT, below):
-                files.append((f"{shown}/{below}" if shown else below, f"{root_uri}/{below}", info.size))
-        return sorted(files)
+    def _is_selected(self, below: str, length: int | None) -> bool:
+        folder, _, name = below.rpartition("/")
+        is_visible = bool(length) and not _HIDDEN.search(below)
+        return is_visible and (self.recursive or not folder) and bool(self.name_pattern.fullmatch(name))
+
+    def _file(self, number: int, below: str) -> _File:
+        return _File(number, f"{self.shown_root}/{below}" if self.shown_root else below, f"{self.root_uri}/{below}")
 
     def partitions(self) -> list[InputPartition]:
-        """Lay the files end to end and cut that into equal ranges; only a large archive is split by a cut."""
-        files = self._list()
-        total = sum(length for _, _, length in files)
-        n_tasks = self.tasks or max(MIN_TASKS, math.ceil(total / _BYTES_PER_TASK))
-        task_bytes, start, shares = total // n_tasks + 1, 0, defaultdict(list)
-        for file_no, (path, uri, length) in enumerate(files, 1):
-            if length <= _MIN_SPLIT_BYTES or self.decoder.is_loose(path):
-                shares[start // task_bytes].append(_Share(file_no, path, uri, length, None))
-            else:
-                for task in range(start // task_bytes, (start + length - 1) // task_bytes + 1):
-                    span = range(task * task_bytes - start, (task + 1) * task_bytes - start)
-                    shares[task].append(_Share(file_no, path, uri, length, span))
-            start += length
-        return [InputPartition(listed) for listed in shares.values()] or [InputPartition([])]
-
-    def decoded(self, partition: InputPartition) -> Iterator[tuple[_Share, int, str | None, tuple]]:
-        """The decoder's rows for a task's shares, each with its entry number and member name."""
-        for share in partition.value:
-            with open_file(share.uri) as stream:
-                entries = self._entries(share, stream)
-                for entry_no, member, _, row in decode_file(share.path, stream, self.decoder, self.strict, entries):
+        """Deal out the files like cards, the largest first."""
+        filesystem, root = resolve(self.root_uri)
+        if self.root_type(must_exist=False) == fs.FileType.File:
+            return [InputPartition([_File(1, self.shown_root or root.rpartition("/")[2], self.root_uri)])]
+        if self.inventory:
+            cards = list(self._inventory_shares())
+            n_tasks = self.tasks or len(cards)
+        else:
+            listing = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True, recursive=self.recursive))
+            lengths = {info.path[len(root) :].lstrip("/"): info.size for info in listing}
+            numbered = enumerate(sorted(below for below in lengths if self._is_selected(below, lengths[below])), 1)
+            by_size = sorted(numbered, key=lambda file: -lengths[file[1]])
+            cards = [self._file(*file) for file in by_size]
+            n_tasks = self.tasks or max(MIN_TASKS, sum(lengths[below] for _, below in by_size) // _BYTES_PER_TASK)
+        return [InputPartition(cards[task::n_tasks]) for task in range(min(n_tasks, len(cards)))] or [InputPartition([])]
+
+    def _inventory_shares(self) -> Iterator[_InventoryShare]:
+        filesystem, path = resolve(self.inventory)
+        n_before = 0
+        for file in dataset.dataset(path, filesystem=filesystem).get_fragments():
+            for row_group in file.split_by_row_group():
+                n_rows = row_group.row_groups[0].num_rows
+                step = max(math.ceil(n_rows / _INVENTORY_ROWS_PER_TASK), min(self.tasks or 0, n_rows))
+                yield from (_InventoryShare(row_group, n_before, start, step) for start in range(step))
+                n_before += n_rows
+
+    def _files(self, card: _File | _InventoryShare) -> list[_File]:
+        if isinstance(card, _File):
+            return [card]
+        listed = card.row_group.to_table(columns=["path", "length"])
+        indexes = range(card.start, len(listed), card.step)
+        rows = zip(indexes, *listed.take(list(indexes)).to_pydict().values())
+        return [self._file(card.n_before + at + 1, below) for at, below, length in rows if self._is_selected(below, length)]
+
+    def decoded(self, partition: InputPartition) -> Iterator[tuple[_File, int, str | None, tuple]]:
+        """The decoder's rows for a task's files, each with its entry number and member name."""
+        for file in (file for card in partition.value for file in self._files(card)):
+            with open_file(file.uri) as stream:
+                for entry_no, member, _, row in decode_file(file.path, stream, self.decoder, self.strict):
                     if row is not None:
-                        yield share, entry_no, member, row
-
-    def _entries(self, share: _Share, stream: BinaryIO) -> Iterator[Entry] | None:
-        """The share's members; None leaves a whole file, or a damaged directory, to ``decode_file``."""
-        if share.span is None:
-            return None
-        try:
-            wanted = wanted_entries(stream, self.decoder)
-        except DamagedInput:
-            return None
-        return (entry for entry in wanted if entry.offset % share.length in share.span)
+                        yield file, entry_no, member, row
 
 
 class _DicomReader(_ArchiveReader):
@@ -171,11 +184,11 @@ class _DicomReader(_ArchiveReader):
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         rows = (
             (
-                share.file_no * ROWIDS_PER_FILE + entry_no,
-                share.path if member is None else share.path + MEMBER_SEPARATOR + member,
-                header.meta,
+                file.number * ROWIDS_PER_FILE + entry_no,
+                file.path if member is None else file.path + MEMBER_SEPARATOR + member,
+                meta,
             )
-            for share, entry_no, member, header in self.decoded(partition)
+            for file, entry_no, member, (meta, *_) in self.decoded(partition)
         )
         for batch in in_batches(rows, lambda row: len(row[2])):
             yield as_batch([pa.array(column) for column in zip(*batch)], self.arrow_schema)
@@ -188,18 +201,17 @@ class _TextReader(_ArchiveReader):
         self.root_type(must_exist=self.strict)
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        blocks = (self._labelled(share.path, member, row[0]) for share, _, member, row in self.decoded(partition))
+        blocks = (self._labelled(file.path, member, row[0]) for file, _, member, row in self.decoded(partition))
         for batch in in_batches(blocks, lambda lines: lines.nbytes):
             yield as_batch([pa.concat_arrays(batch)], self.arrow_schema)
 
     def _labelled(self, zipfile: str, member: str, raw_lines: list[bytes]) -> pa.Array:
-        label, lines = f"{zipfile}, {member} ", []
-        for raw in raw_lines:
-            if not self.keep_endings and raw.endswith(b"\n"):
-                raw = raw[:-2] if raw.endswith(b"\r\n") else raw[:-1]
-            try:
-                lines.append(label + raw.decode())
-            except UnicodeDecodeError as error:
-                if self.strict:
-                    raise ValueError(f"A line of {zipfile}{MEMBER_SEPARATOR}{member} is not valid UTF-8") from error
-        return pa.array(lines, pa.string())
+        try:
+            lines = pa.array(raw_lines, pa.binary()).cast(pa.string())
+        except pa.ArrowInvalid as error:
+            if self.strict:
+                raise ValueError(f"A line of {zipfile}{MEMBER_SEPARATOR}{member} is not valid UTF-8") from error
+            lines = pa.array([raw for raw in raw_lines if raw.decode(errors="ignore").encode() == raw], pa.string())
+        if not self.keep_endings:
+            lines = pc.replace_substring(pc.replace_substring(lines, "\r\n", ""), "\n", "")
+        return pc.binary_join_element_wise(f"{zipfile}, {member} ", lines, "")

@@ -1,6 +1,7 @@
 """Streams over arriving archives; see ``uncrate.analysis.deliveries`` for what a delivery is.
 
-Archives are unpacked first, so deduplication, joins and state deal only with ids, hashes and headers.
+The content of a batch is read once and unpacked at once, so all else deals only with ids, hashes and headers. What a
+stream remembers lies in tables beside its output, one partition per batch, which a replay of that batch replaces.
 """
 
 from __future__ import annotations
@@ -15,15 +16,14 @@ from uncrate.analysis.deliveries import VERSION_ORDER, images_of, newest_version
 from uncrate.filesystem import path_status
 from uncrate.functions import header
 from uncrate.operators.latest import greatest_rows
-from uncrate.operators.skew import balanced_join
-from uncrate.scratch import Stored, materialize, store
-from uncrate.sources.dicom import ScanOptions, damaged_items
+from uncrate.operators.skew import balanced_join, narrowed_join
+from uncrate.scratch import materialize, store
+from uncrate.sources.dicom import ScanOptions, damaged_items, sound_images
 from uncrate.streaming.target import Target, read_output, write_batch
 
-_INGESTED = (
-    "delivery_id bigint, entry_no int, zipfile string, member string, "
-    "path string, meta string, damage string, kind string"
-)
+_IMAGES = "delivery_id bigint, entry_no int, path string, meta string, batch_id bigint"
+_QUARANTINE = "delivery_id bigint, file_path string, entry_no int, member string, reason string, batch_id bigint"
+_RECEIPTS = "delivery_id bigint, batch_id bigint"
 _NEW_PICTURES = "pixel_hash string, delivery_id bigint, path string, batch_id bigint"
 _MIRROR_HEADERS = "path string, zipfile string, delivery_id bigint, meta string, hash string, batch_id bigint"
 _MIRROR_VERSIONS = "zipfile string, modification_time timestamp_ntz, delivery_id bigint, batch_id bigint"
@@ -32,25 +32,35 @@ _MIRROR_VERSIONS = "zipfile string, modification_time timestamp_ntz, delivery_id
 def start_ingest(deliveries: DataFrame, target: Target, options: ScanOptions = ScanOptions()) -> StreamingQuery:
     """Append the headers of every delivery once, however often it comes, and quarantine what is damaged.
 
-    Both go into one table, partitioned by ``kind``, so that they are committed together.
+    The stream remembers one receipt per delivery. Headers are shuffled only for a delivery that one batch holds twice.
     """
-    scan = scan_deliveries(deliveries, replace(options, strict=False))
-    kind = F.when(F.col("meta").isNotNull(), "image").when(F.col("damage").isNotNull(), "quarantine")
-    found = scan.select("delivery_id", "entry_no", "zipfile", "member", "path", "meta", "damage", kind.alias("kind"))
-    once = found.dropna(subset="kind").dropDuplicates(["delivery_id", "entry_no"])
-    return target.append(once.writeStream.partitionBy("kind"))
+    receipts = f"{target.folder}/receipts"
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        scan = scan_deliveries(batch, replace(options, strict=False))
+        arrivals = scan.where(F.col("entry_no") == 0).groupBy("delivery_id").agg(F.count("*").alias("n_arrivals"))
+        arrivals = store(arrivals, lowest=F.min("delivery_id"), highest=F.max("delivery_id"))
+        is_in_range = F.col("delivery_id").between(arrivals.metrics["lowest"], arrivals.metrics["highest"])
+        earlier = read_output(batch.sparkSession, receipts, _RECEIPTS).where((F.col("batch_id") < batch_id) & is_in_range)
+        fresh = store(arrivals.frame.join(narrowed_join(earlier, arrivals, "delivery_id", "left_semi"), "delivery_id", "left_anti"))
+
+        found, is_repeated = balanced_join(scan, fresh, "delivery_id"), F.col("n_arrivals") > 1
+        once = found.where(~is_repeated).union(found.where(is_repeated).dropDuplicates(["delivery_id", "entry_no"]))
+        write_batch(sound_images(once).select("delivery_id", "entry_no", "path", "meta"), f"{target.folder}/images", batch_id)
+        write_batch(damaged_items(once, "delivery_id"), f"{target.folder}/quarantine", batch_id)
+        write_batch(fresh.frame.select("delivery_id"), receipts, batch_id)
+
+    return target.for_each_batch(deliveries.writeStream, ingest)
 
 
 def ingested_images(spark: SparkSession, target: Target) -> DataFrame:
     """The headers that ``start_ingest`` has appended so far."""
-    images = read_output(spark, target.folder, _INGESTED).where(F.col("kind") == "image")
-    return images.select("delivery_id", "entry_no", "path", "meta")
+    return read_output(spark, f"{target.folder}/images", _IMAGES).drop("batch_id")
 
 
 def quarantined_items(spark: SparkSession, target: Target) -> DataFrame:
     """The damage that ``start_ingest`` has set aside so far."""
-    set_aside = read_output(spark, target.folder, _INGESTED).where(F.col("kind") == "quarantine")
-    return damaged_items(set_aside, "delivery_id")
+    return read_output(spark, f"{target.folder}/quarantine", _QUARANTINE).drop("batch_id")
 
 
 def known_pictures(catalog: DataFrame) -> DataFrame:
@@ -66,16 +76,17 @@ def start_new_pictures(
     The output table doubles as the memory of what was reported, so the stream holds no state. Within a batch the
     copies of a picture, of which a blank one may have very many, are reduced before they are shuffled.
     """
-    scan = scan_deliveries(deliveries, replace(options, strict=False), only_keys=())
 
     def report(batch: DataFrame, batch_id: int) -> None:
-        arrived = store(greatest_rows(batch, ["pixel_hash"], ["delivery_id"]))
+        scan = scan_deliveries(batch, replace(options, strict=False), only_keys=())
+        pictures = scan.select("pixel_hash", "delivery_id", "path").dropna()
+        arrived = store(greatest_rows(pictures, ["pixel_hash"], ["delivery_id"]))
         reported = read_output(batch.sparkSession, target.folder, _NEW_PICTURES).where(F.col("batch_id") < batch_id)
-        # Narrowing the old pictures to those of the batch spares a shuffle of all of them in every batch.
-        old = balanced_join(reported.select("pixel_hash").union(known), arrived, "pixel_hash", "left_semi")
+        # The old pictures are read, but only those that the batch may have are shuffled, however large it is.
+        old = narrowed_join(reported.select("pixel_hash").union(known), arrived, "pixel_hash", "left_semi")
         write_batch(arrived.frame.join(old, "pixel_hash", "left_anti"), target.folder, batch_id)
 
-    return target.for_each_batch(scan.select("pixel_hash", "delivery_id", "path").dropna().writeStream, report)
+    return target.for_each_batch(deliveries.writeStream, report)
 
 
 def new_pictures(spark: SparkSession, target: Target) -> DataFrame:
@@ -84,48 +95,58 @@ def new_pictures(spark: SparkSession, target: Target) -> DataFrame:
 
 
 def start_mirror(deliveries: DataFrame, target: Target, options: ScanOptions = ScanOptions()) -> StreamingQuery:
-    """Keep the table ``<folder>/headers`` equal to the newest version of every archive.
+    """Keep ``mirrored_images`` equal to the newest version of every archive.
 
-    The table is partitioned by the batch that brought each version. A batch adds its own partition and rewrites only
-    those that hold a version it supersedes. ``<folder>/versions`` remembers each accepted version, withdrawals
-    included, so that a late old one neither overwrites a newer one nor revives an archive.
+    A batch only appends: its newest versions, withdrawals included, and their headers. It neither reads nor rewrites
+    what earlier batches brought. Reading the mirror picks each archive's newest version, so a late old one neither
+    overwrites a newer one nor revives an archive. ``compact_mirror`` frees the space of superseded headers.
     """
-    headers, versions = f"{target.folder}/headers", f"{target.folder}/versions"
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        scan = materialize(scan_deliveries(batch, replace(options, strict=False)))
+    def append(batch: DataFrame, batch_id: int) -> None:
+        scan = scan_deliveries(batch, replace(options, strict=False))
         offered = store(newest_versions(scan))
-        earlier = read_output(spark, versions, _MIRROR_VERSIONS).where(F.col("batch_id") < batch_id)
-        held = greatest_rows(balanced_join(earlier, offered, "zipfile", "left_semi"), ["zipfile"], ["batch_id"])
-        held = held.select("zipfile", F.struct(*VERSION_ORDER).alias("held"), "batch_id")
-        is_newer = F.col("held").isNull() | (F.struct(*VERSION_ORDER) > F.col("held"))
-        accepted = store(offered.frame.join(held, "zipfile", "left").where(is_newer), stale=F.collect_set("batch_id"))
+        write_batch(images_of(scan, offered), f"{target.folder}/headers", batch_id)
+        write_batch(offered.frame, f"{target.folder}/versions", batch_id)
 
-        write_batch(accepted.frame.select("zipfile", *VERSION_ORDER), versions, batch_id)
-        if accepted.metrics["stale"]:
-            _remove_superseded(headers, accepted, f"{target.folder}/rewrite", batch_id)
-        write_batch(images_of(scan, accepted), headers, batch_id)
+    return target.for_each_batch(deliveries.writeStream, append)
 
-    return target.for_each_batch(deliveries.writeStream, merge)
 
+def _mirror_tables(spark: SparkSession, target: Target) -> tuple[DataFrame, DataFrame]:
+    """All appended headers, and the ``(delivery_id, batch_id)`` of those that count."""
+    versions = read_output(spark, f"{target.folder}/versions", _MIRROR_VERSIONS)
+    newest = greatest_rows(versions, ["zipfile"], [*VERSION_ORDER, "batch_id"]).select("delivery_id", "batch_id")
+    return read_output(spark, f"{target.folder}/headers", _MIRROR_HEADERS), newest
 
-def _remove_superseded(headers: str, accepted: Stored, staging: str, batch_id: int) -> None:
-    """Rewrite the stale partitions without the accepted archives.
 
-    Replacing a partition is not atomic. The rows that stay are staged first, and a replay starts from those.
-    """
-    spark, stale = accepted.frame.sparkSession, accepted.metrics["stale"]
-    if not all(path_status(spark, f"{staging}/{name}") for name in ("_SUCCESS", f"staged_by={batch_id}")):
-        rows = read_output(spark, headers, _MIRROR_HEADERS).where(F.col("batch_id").isin(stale))
-        staying = balanced_join(rows, accepted, "zipfile", "left_anti").withColumn("staged_by", F.lit(batch_id))
-        staying.write.option("partitionOverwriteMode", "static").parquet(staging, "overwrite", "staged_by")
-    staying = read_output(spark, staging, _MIRROR_HEADERS).drop("staged_by")
-    staying.write.option("partitionOverwriteMode", "dynamic").parquet(headers, "overwrite", "batch_id")
-    for emptied in set(stale) - set(staying.agg(F.collect_set("batch_id")).first()[0]):
-        write_batch(staying.drop("batch_id").limit(0), headers, emptied)
+def mirrored_images(spark: SparkSession, target: Target) -> DataFrame:
+    """``(path, delivery_id, meta, hash)`` for the images of the newest versions that ``start_mirror`` has seen."""
+    headers, newest = _mirror_tables(spark, target)
+    return balanced_join(headers, newest, newest.columns, "left_semi").select("path", "delivery_id", "meta", "hash")
 
 
-def mirrored_images(spark: SparkSession, target: Target) -> DataFrame:
-    """The table that ``start_mirror`` keeps."""
-    return read_output(spark, f"{target.folder}/headers", _MIRROR_HEADERS).select("path", "delivery_id", "meta", "hash")
+def compact_mirror(spark: SparkSession, target: Target, min_superseded: float = 0.5) -> None:
+    """Rewrite the batches of which at least that share of the headers is superseded. Run it while the stream rests.
+
+    Replacing a partition is not atomic, so the headers that stay are staged first. After a stop, run it again.
+    """
+    staging = f"{target.folder}/rewrite"
+    _finish_compaction(spark, target, staging)
+    headers, newest = _mirror_tables(spark, target)
+    marked = balanced_join(headers, newest.withColumn("is_live", F.lit(True)), newest.columns, "left")
+    shares = marked.groupBy("batch_id").agg(F.avg(F.col("is_live").isNull().cast("double")).alias("superseded"))
+    stale = store(shares.where(F.col("superseded") >= min_superseded).select("batch_id"), ids=F.collect_set("batch_id"))
+    staying = marked.where(F.col("is_live") & F.col("batch_id").isin(list(stale.metrics["ids"]))).drop("is_live")
+    # A row without a path stands for each batch, in case none of its headers stays.
+    staying.unionByName(stale.frame, allowMissingColumns=True).write.parquet(staging, "overwrite")
+    _finish_compaction(spark, target, staging)
+
+
+def _finish_compaction(spark: SparkSession, target: Target, staging: str) -> None:
+    if path_status(spark, f"{staging}/_SUCCESS") is None:
+        return
+    staged, headers = read_output(spark, staging, _MIRROR_HEADERS), f"{target.folder}/headers"
+    staged.dropna(subset="path").write.option("partitionOverwriteMode", "dynamic").parquet(headers, "overwrite", "batch_id")
+    nothing = spark.createDataFrame([], _MIRROR_HEADERS).limit(0)
+    for emptied, _ in staged.groupBy("batch_id").agg(F.count("path").alias("n_rows")).where("n_rows = 0").collect():
+        write_batch(nothing.drop("batch_id"), headers, emptied)
+    nothing.write.parquet(staging, "overwrite")
