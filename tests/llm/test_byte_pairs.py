@@ -24,7 +24,8 @@ def test_cutting_at_safe_boundaries_changes_no_token(tokenizer, text, length):
 
 
 def test_odd_rows_encode_as_in_the_library_and_decode_again(spark, tokenizer):
-    documents, vocabulary = odd_documents() + [(20, "<|endoftext|> isn't special"), (21, "é€" * 40_000)], tables.vocabulary()
+    documents = odd_documents() + [(20, "<|endoftext|> isn't special"), (21, "é€" * 40_000)]
+    vocabulary = tables.vocabulary()
     encoded = frame(spark, documents).select("doc_id", byte_pairs.encode(F.col("text"), vocabulary).alias("ids"))
     assert_same_rows(encoded.withColumn("decoded", byte_pairs.decode(F.col("ids"), vocabulary)), [
         (doc_id, tokenizer.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in documents

@@ -49,7 +49,7 @@ def test_votes_equal_those_of_a_plain_search(spark, quality_model):
         return np.average(quality_model.labels, weights=weights) if weights.any() else 0.5
 
     expected = sorted(((doc_id or 0, vote(vector)) for (doc_id, _), vector in zip(documents, vectors)))
-    found = sorted((doc_id or 0, score) for doc_id, score in score_quality(frame(spark, documents), quality_model).collect())
+    found = sorted(score_quality(frame(spark, documents), quality_model).fillna(0, "doc_id").collect())
     assert np.allclose(found, expected, rtol=0, atol=1e-6)
     assert dict(found)[1] == dict(found)[2] == 0.5
 
@@ -79,7 +79,8 @@ def test_without_labels_all_texts_score_alike(spark, fit, score, constant):
 
 def test_gradients_match_finite_differences_and_padding_is_ignored():
     random = np.random.default_rng(1)
-    weights = {name: random.normal(0, 0.5, w.shape).astype(np.float32) for name, w in initial_weights(3, 2, random).items()}
+    shapes = {name: values.shape for name, values in initial_weights(3, 2, random).items()}
+    weights = {name: random.normal(0, 0.5, shape).astype(np.float32) for name, shape in shapes.items()}
     inputs, is_word = random.normal(0, 1, (5, 3, 3)).astype(np.float32), np.arange(5)[:, None] < [5, 3, 1]
     forward = Pass(weights, inputs, is_word)
     assert forward.logits[1] == pytest.approx(Pass(weights, inputs[:3, 1:2], is_word[:3, 1:2]).logits[0], abs=1e-6)

@@ -37,7 +37,7 @@ def test_every_occurrence_of_every_pattern_is_found(unit, cuts):
     packed = Texts.of(pa.array(patterns))
     found = PatternSet(packed.data, packed.offsets[:-1], packed.offsets[1:]).find(np.frombuffer(text, np.uint8))
     assert sorted(zip(*found)) == [
-        (at, number) for at in range(len(text)) for number, pattern in enumerate(patterns) if text.startswith(pattern, at)
+        (at, number) for at in range(len(text)) for number, wanted in enumerate(patterns) if text.startswith(wanted, at)
     ]
 
 

@@ -26,7 +26,7 @@ def test_odd_rows_without_python(spark, written_plans):
 
 def test_colliding_hashes_and_a_huge_group_on_the_routes_of_large_data(spark, as_large_data):
     documents = odd_documents() + CASES + [(100 + number, "The same") for number in range(3000)]
-    groups = copy_groups(frame(spark, documents), "largest", ignore_case=True, content_hash=lambda text: F.length(text) % 5)
+    groups = copy_groups(frame(spark, documents), "largest", True, content_hash=lambda text: F.length(text) % 5)
     assert_same_rows(groups.drop("identity"), expected_groups(documents, max, folded))
 
 

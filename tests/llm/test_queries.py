@@ -85,7 +85,7 @@ def test_repeated_passages_cover_exact_repeats_and_nothing_unrelated(spark, docu
     (queries.toxicity_scores, "sf0.1", "toxic", 5, 0, 0.8),
     pytest.param(
         queries.toxicity_scores, "sf0.01", "toxic", 5, 0, 0.8,
-        marks=pytest.mark.xfail(reason="finds 4 of 6: three or four toxic examples of a language are too few to learn it"),
+        marks=pytest.mark.xfail(reason="finds 4 of 6: three or four toxic examples of a language are too few"),
     ),
 ])
 def test_scores_of_held_out_documents(spark, query, scale, label, n_folds, fold, least_recall):

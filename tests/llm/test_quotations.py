@@ -17,7 +17,7 @@ def test_partial_rewrapped_and_nested_quotations_without_python(spark, written_p
         (1, 0, "ann", "Which kettle is best? Mine has started to leak at the base."),
         (1, 1, "bo", "On Monday, Ann wrote:\r\n> WHICH kettle\r\n> is best?\r\n\r\nThe steel one."),
         (1, 2, "cy", "> Mine has started to leak\n>   at the base.\nThat can be mended: 2 > 1."),
-        (1, 3, "ann", "Thanks!\n\nBo wrote:\n> The steel one.\n> Ann wrote:\n> > Mine has started to leak at the base."),
+        (1, 3, "ann", "Thanks!\nBo wrote:\n> The steel one.\n> Ann wrote:\n> > Mine has started to leak at the base."),
         (1, 4, "di", "> Something from a lost message.\n>> That can be mended: 2 > 1.\nAgreed."),
         (1, 5, "ed", "No quotation, as the manual wrote:\n\nnone."),
         (1, 6, "flo", "> A later message.\nToo early."),

@@ -59,8 +59,11 @@ def _pack(tallies: np.ndarray, blocks: np.ndarray, buckets: np.ndarray) -> pa.Ta
     firsts = np.flatnonzero(changes(blocks, buckets))
     planes = tallies.view(np.uint8).reshape(-1, _TALLY.itemsize).T
     packed = [planes[:, first:stop].tobytes() for first, stop in pairwise([*firsts, len(tallies)])]
-    columns = [pa.array(blocks[firsts], pa.int32()), pa.array(buckets[firsts], pa.int32()), pa.array(packed, pa.binary())]
-    return pa.table(columns, names=["block", "bucket", "tallies"])
+    return pa.table({
+        "block": pa.array(blocks[firsts], pa.int32()),
+        "bucket": pa.array(buckets[firsts], pa.int32()),
+        "tallies": pa.array(packed, pa.binary()),
+    })
 
 
 def _unpack(parcels: pa.Table, sender: str) -> tuple[np.ndarray, np.ndarray]:

@@ -104,4 +104,5 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
 def round_trip(text: Column, vocabulary: Vocabulary) -> Column:
     """Encode and decode in one pass: ``packed_ids``, as little-endian 32-bit numbers, and their ``decoded`` bytes."""
-    return per_text(text, "packed_ids binary, decoded binary", lambda slices: map(_Codec(vocabulary).round_trip, slices))
+    result_type = "packed_ids binary, decoded binary"
+    return per_text(text, result_type, lambda slices: map(_Codec(vocabulary).round_trip, slices))

@@ -66,10 +66,10 @@ def _search(items: DataFrame, window_words: int) -> Column:
 
 def _shards(items: DataFrame, shard_bytes: int) -> Iterator[DataFrame]:
     """The items in parts that are each measured to be within ``shard_bytes``, or else hold a single item."""
-    n_shards = 1
+    n_shards, n_bytes = 1, F.sum(F.octet_length("text") + 8).alias("n_bytes")
     while True:
         shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)).alias("shard")
-        sizes = items.groupBy(shard).agg(F.sum(F.octet_length("text") + 8).alias("n_bytes"), F.count("*").alias("n_items"))
+        sizes = items.groupBy(shard).agg(n_bytes, F.count("*").alias("n_items"))
         largest = sizes.where(F.col("n_items") > 1).agg(F.max("n_bytes")).first()[0] or 0
         if largest <= shard_bytes:
             numbers = sorted(row.shard for row in sizes.select("shard").collect()) if n_shards > 1 else [0]

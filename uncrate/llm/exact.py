@@ -55,7 +55,8 @@ def copy_groups(
 
     # A hash stands for its group unless different texts share it; those rows find their group by the text itself.
     collisions = store(groups.groupBy("digest").count().where(F.col("count") > 1).select("digest"))
-    placed = balanced_join(balanced_join(digests, collisions, "digest", "left_anti"), groups.drop("text"), "digest", "left")
+    unambiguous = balanced_join(digests, collisions, "digest", "left_anti")
+    placed = balanced_join(unambiguous, groups.drop("text"), "digest", "left")
     if collisions.n_rows:
         colliding = balanced_join(members, collisions, "digest", "left_semi")
         placed = placed.unionByName(balanced_join(colliding, groups, ["digest", "text"]).drop("text"))

@@ -32,7 +32,8 @@ def _lines(text: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
         return F.struct(level.alias("level"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("body"))
 
-    return F.transform(F.split(F.regexp_replace(F.regexp_replace(text, r"\r\n?", "\n"), _ATTRIBUTION, ""), "\n"), parsed)
+    unattributed = F.regexp_replace(F.regexp_replace(text, r"\r\n?", "\n"), _ATTRIBUTION, "")
+    return F.transform(F.split(unattributed, "\n"), parsed)
 
 
 def _level_runs(lines: Column) -> Column:
@@ -55,12 +56,13 @@ def _quoted_messages(messages: DataFrame) -> DataFrame:
     Sentences are hashed without case, spacing and punctuation, so quotations may be partial or wrapped anew. The
     original of a sentence is the first message of the topic that wrote it, so no sentence has more than one partner.
     """
-    runs = messages.select("topic", "node", "turn", F.inline(let(_lines(F.col("text")), _level_runs)))
-    sentences = F.transform(F.split(F.lower("body"), _SENTENCE_BREAK), lambda raw: F.regexp_replace(raw, _NOT_A_WORD, ""))
+    place, sentence = ["topic", "node", "turn"], F.col("sentence")
+    sentences = F.split(F.lower("body"), _SENTENCE_BREAK)
     passages = materialize(
-        runs.withColumn("sentence", F.explode(sentences))
-        .where(F.col("sentence") != "")
-        .select("topic", "node", "turn", "level", F.xxhash64("sentence").alias("hash"), F.length("sentence").alias("size"))
+        messages.select(*place, F.inline(let(_lines(F.col("text")), _level_runs)))
+        .withColumn("sentence", F.explode(F.transform(sentences, lambda raw: F.regexp_replace(raw, _NOT_A_WORD, ""))))
+        .where(sentence != "")
+        .select(*place, "level", F.xxhash64(sentence).alias("hash"), F.length(sentence).alias("size"))
     )
     originals = passages.where(F.col("level") == 0).groupBy("topic", "hash")
     originals = originals.agg(F.min("node").alias("quoted"), F.min("turn").alias("quoted_turn"))
@@ -97,9 +99,9 @@ def _depth_first(tree: DataFrame) -> DataFrame:
         behind = state.frame.select(F.col("step").alias("back"), F.struct(*columns[1:4]).alias("behind"))
         counts = [F.col(name) + F.col(f"behind.{name}") for name in ("entries", "exits")]
         # A finished step is carried along only while an open one still points to it.
-        both = F.stack(
-            F.lit(2), "step", "behind.back", *counts, is_new, "back", "behind.back", "behind.entries", "behind.exits", ~is_new
-        )
+        advanced = ["step", "behind.back", *counts, is_new]
+        carried = ["back", "behind.back", "behind.entries", "behind.exits", ~is_new]
+        both = F.stack(F.lit(2), *advanced, *carried)
         steps = state.frame.join(behind, "back").select(both.alias(*columns)).where(F.col("is_new") | ~is_open)
     return reduce(DataFrame.union, finished).select(
         F.shiftright("step", 1).alias("node"),

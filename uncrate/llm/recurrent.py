@@ -59,7 +59,8 @@ class Pass:
         weights, size = self.weights, self.states.shape[2]
         by_evidence = self.shares * by_logit
         by_relevance = by_evidence * (self.evidence - self.pooled)
-        by_output = weights["output"][:, None] * by_evidence[:, None] + weights["attention"][:, None] * by_relevance[:, None]
+        by_output = weights["output"][:, None] * by_evidence[:, None]
+        by_output += weights["attention"][:, None] * by_relevance[:, None]
         by_new_state = np.stack([by_output[:, :size], by_output[::-1, size:]], axis=1)
         by_given = np.empty((len(self.steps), 2, 3 * size, len(by_logit)), np.float32)
         by_recalled, by_state = np.empty_like(by_given), 0

@@ -1,4 +1,4 @@
-"""Find credentials in texts: a trigram index picks each rule's candidates, and its pattern verifies them, in the JVM."""
+"""Find credentials, all in the JVM: a trigram index picks each rule's candidates, and its pattern verifies them."""
 
 from __future__ import annotations
 
@@ -27,8 +27,11 @@ class Rule:
     min_length: int = 1
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
+# A value given to a telltale name, a cloud access key, and a long run of hex digits.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("assign", _ASSIGNMENT, group=2, min_length=6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -40,7 +43,7 @@ FORMAT_RULES = (
     Rule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google_api_key", r"\bAIza[A-Za-z0-9_-]{35}"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
-    Rule("url_password", r"(?<=://)[^\s/:@]+:[^\s/:@]{6,}(?=@)"),
+    Rule("url_password", r"://[^\s/:@]+:[^\s/:@]{6,}@"),
 )
 
 

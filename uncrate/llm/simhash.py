@@ -79,7 +79,8 @@ def _shards(distinct: Stored, max_distance: int, shard_size: int) -> DataFrame:
         masks, n_open = list(crowded.metrics["masks"]), crowded.metrics["n_open"]
     n_tasks = max(shuffle_partitions(entries.sparkSession), n_entries // (64 * shard_size))
     shard = F.pmod(F.xxhash64("mask", "pattern"), F.lit(max(n_tasks, n_entries // shard_size))).cast("int")
-    return reduce(DataFrame.union, settled).select(shard.alias("shard"), "fingerprint").repartitionById(n_tasks, "shard")
+    dealt = reduce(DataFrame.union, settled).select(shard.alias("shard"), "fingerprint")
+    return dealt.repartitionById(n_tasks, "shard")
 
 
 def _link_shard(shard: pa.Table, max_distance: int) -> pa.Table:

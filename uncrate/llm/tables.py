@@ -1,4 +1,4 @@
-"""The tables of a corpus folder, each stored as ``<name>.parquet``, and the models that are fitted on them."""
+"""The tables of a corpus folder, each stored as ``<name>.parquet``, and how its labels are split."""
 
 from __future__ import annotations
 
@@ -32,7 +32,8 @@ class Split(NamedTuple):
         return F.crc32(F.col("doc_id").cast("string")) % self.n_folds == self.test_fold
 
     def training_labels(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return load(spark, data_dir, "labels").where(~self.held_out()).select("doc_id", F.col(self.label).alias("label"))
+        labels = load(spark, data_dir, "labels").where(~self.held_out())
+        return labels.select("doc_id", F.col(self.label).alias("label"))
 
 
 QUALITY = Split("quality", 3, 1)

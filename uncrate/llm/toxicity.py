@@ -85,7 +85,8 @@ class _Embedder:
 
     def __init__(self, model: ToxicityModel, reading: _Reading):
         self.weights, self.reading = model.weights, reading
-        self.word_slots, self.gram_slots = _slots(model.words, reading.word_keys), _slots(model.grams, reading.gram_keys)
+        self.word_slots = _slots(model.words, reading.word_keys)
+        self.gram_slots = _slots(model.grams, reading.gram_keys)
 
     def embed(self, words: np.ndarray) -> np.ndarray:
         owners, grams = self.reading.grams_of(words)

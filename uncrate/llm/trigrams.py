@@ -120,7 +120,8 @@ def build_index(documents: DataFrame, only: Collection[str] | None = None) -> Da
         return F.transform(starts, lambda start: F.substring(data, start, _CHUNK_BYTES + 2))
 
     # Bytes, unlike characters, are found by offset at once; chunks keep the rows small however long a text is.
-    rows = ids_and_texts(documents).select("doc_id", F.explode(let(F.lower("text").cast("binary"), chunks)).alias("chunk"))
+    chunk = F.explode(let(F.lower("text").cast("binary"), chunks)).alias("chunk")
+    rows = ids_and_texts(documents).select("doc_id", chunk)
     positions = F.explode(F.sequence(F.lit(1), F.greatest(F.length("chunk") - 2, F.lit(1))))
     trigram = F.substring("chunk", F.col("at"), 3).cast("string")
     is_wanted = trigram.rlike(r"\A\p{ASCII}{3}\z") if only is None else trigram.isin(sorted(only))
@@ -130,6 +131,7 @@ def build_index(documents: DataFrame, only: Collection[str] | None = None) -> Da
 def candidates(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
     """``(doc_id, names)`` of the documents whose postings satisfy at least one of the named queries."""
     wanted = sorted(set().union(*(query.trigrams() for query in queries.values())))
-    present = index.where(F.col("trigram").isin(wanted)).groupBy("doc_id").agg(F.collect_set("trigram").alias("present"))
+    postings = index.where(F.col("trigram").isin(wanted))
+    present = postings.groupBy("doc_id").agg(F.collect_set("trigram").alias("present"))
     names = F.array_compact(F.array(*(F.when(query.holds(F.col("present")), name) for name, query in queries.items())))
     return present.select("doc_id", names.alias("names")).where(F.size("names") > 0)
