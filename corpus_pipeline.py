@@ -19,8 +19,9 @@ from uncrate.scratch import materialize
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the nearest labelled documents vote down; if none of ``docs`` has a label, all stay."""
-    return drop_low_quality(docs, fit_quality(docs, tables.QUALITY.training_labels(spark, sf_dir)))
+    """Drop the rows that their nearest labelled documents of ``sf_dir`` vote down; without any label, all stay."""
+    model = fit_quality(tables.load(spark, sf_dir, "documents"), tables.QUALITY.training_labels(spark, sf_dir))
+    return drop_low_quality(docs, model)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
