@@ -19,7 +19,9 @@ def test_each_long_subsequence_lies_in_one_window_that_has_its_minimum(n_values)
         for stop in range(max(centre + 1, first + 7), right + 1)
         if hashes[centre] == hashes[first:stop].min()
     ]
-    assert sorted(covered) == [(a, b) for left, right in ranges for a in range(left, right) for b in range(a + 7, right + 1)]
+    assert sorted(covered) == [
+        (first, stop) for left, right in ranges for first in range(left, right) for stop in range(first + 7, right + 1)
+    ]
 
 
 def test_exact_and_near_repeats_go_and_weaker_likenesses_stay(spark):
@@ -59,6 +61,14 @@ def test_every_copy_of_a_much_copied_passage_is_found(spark):
     assert_same_rows(result.select("doc_id", "passages"), [(n, [(1, 52, 0, 1.0)] * (n > 0)) for n, _ in documents])
 
 
+def test_a_repeat_is_found_even_if_all_its_shingles_occur_earlier_in_fragments(spark):
+    passage = prose("passage", 60).split()
+    middles = [passage[:45], passage[15:], passage, passage, passage]
+    documents = [(n, f"{prose(n, 60)} {' '.join(middle)} {prose(-n - 50, 60)}") for n, middle in enumerate(middles)]
+    result = remove_repeated_passages(frame(spark, documents), Likeness(n_hashes=2, min_votes=1))
+    assert_same_rows(result.select("doc_id", "passages"), [(n, [(60, 120, 2, 1.0)] * (n > 2)) for n in range(5)])
+
+
 def test_impossible_settings_are_rejected():
     with pytest.raises(ValueError):
         Likeness(min_votes=9)

@@ -15,10 +15,12 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from xxhash import xxh64_intdigest
 
-from uncrate.llm.arrays import lists, merge_spans, mix, offsets_of, owners_of, pick, spread, structs
+from uncrate.llm.arrays import changes, lists, merge_spans, mix, offsets_of, owners_of, pick, spread, structs
 from uncrate.llm.blocks import BLOCK_BYTES, Block, Blocks, Occurrences
 from uncrate.llm.texts import NOT_ALPHANUMERIC, Texts, Words, excerpts, shingle_hashes
 
@@ -27,9 +29,18 @@ from uncrate.llm.texts import NOT_ALPHANUMERIC, Texts, Words, excerpts, shingle_
 _SHUFFLE = 0x9E3779B1
 _UNSHUFFLE = pow(_SHUFFLE, -1, 1 << 32)
 
-_EXCERPT = "batch int, source_id bigint, is_source boolean, block int, first bigint, text binary"
+_HEATS = 1024
+
+_EXCERPT = "batch int, source_id bigint, rank bigint, block int, first bigint, text binary, may_be_verbatim binary"
+# A verified passage or, without a source, an open one: a shortest passage that may be verbatim in some other document.
 _MATCH = pa.schema({
-    "block": pa.int32(), "first": pa.int64(), "stop": pa.int64(), "source_id": pa.int64(), "similarity": pa.float64()
+    "block": pa.int32(),
+    "first": pa.int64(),
+    "stop": pa.int64(),
+    "source_id": pa.int64(),
+    "similarity": pa.float64(),
+    "rank": pa.int64(),
+    "words_hash": pa.int64(),
 })
 _RESULT = (
     "doc_id bigint, n_words bigint, n_removed bigint, "
@@ -109,6 +120,25 @@ def _with_enough_votes(windows: _Windows, is_voting: np.ndarray, min_votes: int)
     return is_voting & (elected_before[windows.stops] > elected_before[windows.firsts])
 
 
+def _may_be_verbatim(
+    windows: _Windows, is_copy: np.ndarray, earliest: np.ndarray, n_hashes: int, passages: tuple[np.ndarray, ...]
+) -> pa.Array:
+    """For each word of each ``(first, last, source)``, a byte: whether the shortest passage there may be verbatim.
+
+    It may if all its min-hashes occur earlier. Of the documents where they do so first, only the latest can have it
+    all, so only that source is asked.
+    """
+    window, index = spread((windows.stops - windows.firsts)[is_copy])
+    starts = windows.firsts[is_copy][window] + index
+    latest = np.full(len(windows.words.starts), np.iinfo(np.int64).min)
+    np.maximum.at(latest, starts, earliest[is_copy][window])
+    is_unanimous = np.bincount(starts, minlength=len(latest)) == n_hashes
+    firsts, lasts, sources = passages
+    (passage, index), offsets = spread(lasts + 1 - firsts), offsets_of(lasts + 1 - firsts)
+    words = firsts[passage] + index
+    return excerpts(is_unanimous[words] & (latest[words] == sources[passage]), offsets[:-1], offsets[1:])
+
+
 def _propose(
     block: Block,
     windows: _Windows,
@@ -140,13 +170,15 @@ def _propose(
     is_source = sources[lanes] == block.ranks[rows]
     passages, salts = spread(np.where(is_source, n_salts[lanes], 1))
     salts += np.where(is_source, 0, pick(block.number << 32 | rows, n_salts[lanes]))[passages]
+    verbatim = _may_be_verbatim(windows, is_copy, earliest, likeness.n_hashes, (firsts, lasts, sources[lanes]))
     return pa.table({
         "batch": pa.array((pick(sources, n_batches)[lanes[passages]] + salts) % n_batches, pa.int32()),
         "source_id": sources[lanes[passages]],
-        "is_source": is_source[passages],
+        "rank": block.ranks[rows[passages]],
         "block": np.full(len(passages), block.number, np.int32),
         "first": firsts[passages],
         "text": excerpts(block.texts.data, words.starts[firsts], words.ends[lasts]).take(passages),
+        "may_be_verbatim": verbatim.take(passages),
     })
 
 
@@ -159,24 +191,29 @@ class _Source:
     """The shingles of the passages of a document that others may have copied."""
 
     def __init__(self, passages: list[np.ndarray]):
+        # A closing shingle that matches nothing gives every search a place to end.
+        passages = [*passages, np.array([2**64 - 1], np.uint64)]
         self.shingles = np.concatenate(passages)
         self.offsets = offsets_of(np.array([len(passage) for passage in passages]))
         self.packed = bytes(8).join(passage.tobytes() for passage in passages)
         self.distinct, self.places, self.counts = np.unique(self.shingles, return_index=True, return_counts=True)
 
+    def has(self, shingles: np.ndarray) -> bool:
+        return shingles.tobytes() in self.packed
+
     def matches(self, shingles: np.ndarray, likeness: Likeness) -> Iterator[tuple[int, int, float]]:
         """``(start, stop, similarity)`` of the stretches of ``shingles`` that resemble a stretch of one passage.
 
         A stretch runs from one shared shingle to another. If it fails, it is split where it departs most.
         """
-        slots = np.minimum(np.searchsorted(self.distinct, shingles), len(self.distinct) - 1)
+        slots = np.searchsorted(self.distinct, shingles)
         pending = [np.flatnonzero(self.distinct[slots] == shingles)]
         while pending:
             shared = pending.pop()
             if not len(shared) or shared[-1] + 1 - shared[0] < likeness.min_shingles:
                 continue
             start, stop, theirs = int(shared[0]), int(shared[-1]) + 1, slots[shared]
-            if shingles[start:stop].tobytes() in self.packed:
+            if self.has(shingles[start:stop]):
                 yield start, stop, 1.0
                 continue
             # Only the source's rarest shingles tell for sure where a stretch lies in it.
@@ -199,25 +236,62 @@ def _shingles_of_each(texts: Texts, shingle_words: int) -> Iterator[np.ndarray]:
         yield from (shingles[first : stop - shingle_words + 1] for first, stop in pairwise(words.offsets))
 
 
+def _judge(excerpt: dict, shingles: np.ndarray, source: _Source, likeness: Likeness) -> Iterator[dict]:
+    """The passages of a candidate that its source bears out, and those that stay open."""
+    width, is_open = likeness.min_shingles, np.frombuffer(excerpt["may_be_verbatim"], bool).copy()
+
+    def passage(start: int, stop: int, similarity: float = 1.0) -> dict:
+        first, stop = excerpt["first"] + start, excerpt["first"] + stop + likeness.shingle_words - 1
+        return excerpt | {"first": first, "stop": stop, "similarity": similarity}
+
+    for start, stop, similarity in source.matches(shingles, likeness):
+        is_open[start : stop - width + 1] = False
+        yield passage(start, stop, similarity)
+    for start in np.flatnonzero(is_open).tolist():
+        if source.has(shortest := shingles[start : start + width]):
+            yield passage(start, start + width)
+        else:
+            yield passage(start, start + width) | {"source_id": None, "words_hash": xxh64_intdigest(shortest) - 2**63}
+
+
 def _verify(batch: pa.Table, likeness: Likeness) -> pa.Table:
-    batch = batch.sort_by([(name, "descending") for name in ("source_id", "is_source", "text")])
-    columns = (batch[name].to_pylist() for name in ("source_id", "is_source", "block", "first"))
-    rows = zip(*columns, _shingles_of_each(Texts.of(batch["text"]), likeness.shingle_words))
-    found, sources = [], {}
-    for (source_id, is_source), group in groupby(rows, key=lambda row: row[:2]):
-        if is_source:
-            sources = {source_id: _Source([row[-1] for row in group])}
-        elif source_id in sources:
-            for _, _, block, first, shingles in group:
-                for start, stop, similarity in sources[source_id].matches(shingles, likeness):
-                    found.append((block, first + start, first + stop + likeness.shingle_words - 1, source_id, similarity))
-    return pa.Table.from_pylist([dict(zip(_MATCH.names, row)) for row in found], _MATCH)
+    batch = batch.sort_by([(name, "ascending") for name in ("source_id", "rank", "text")])
+    tokens = _shingles_of_each(Texts.of(batch["text"]), likeness.shingle_words)
+    rows, found, sources = zip(batch.drop_columns("text").to_pylist(), tokens), [], {}
+    for (source_id, rank), group in groupby(rows, key=lambda row: (row[0]["source_id"], row[0]["rank"])):
+        if rank == source_id:
+            sources = {source_id: _Source([shingles for _, shingles in group])}
+        else:
+            source = sources.get(source_id) or _Source([])
+            found += [match for excerpt, shingles in group for match in _judge(excerpt, shingles, source, likeness)]
+    return pa.Table.from_pylist(found, _MATCH)
+
+
+def _settle_open(matches: DataFrame) -> DataFrame:
+    """Give an open passage an earlier document with the same words as its source, or else drop it.
+
+    Equal passages first meet in heats, and only the earliest of each heat go on to meet each other.
+    """
+    rank, heat = F.col("rank"), F.pmod(F.xxhash64("rank"), F.lit(_HEATS))
+    keyed = matches.withColumn("words_hash", F.coalesce("words_hash", F.xxhash64("block", "first")))
+    heats = keyed.withColumn("heat", F.when(F.min(rank).over(Window.partitionBy("words_hash", heat)) < rank, heat))
+    earliest = F.min(rank).over(Window.partitionBy("words_hash", "heat"))
+    settled = heats.withColumn("source_id", F.coalesce("source_id", earliest)).where(F.col("source_id") < rank)
+    return settled.drop("rank", "words_hash", "heat")
+
+
+def _joined_up(matches: pa.Table) -> list[np.ndarray]:
+    """First word, stop, source and similarity of each passage in order; those that slide on word by word become one."""
+    matches = matches.sort_by([(name, "ascending") for name in ("source_id", "similarity", "first", "stop")])
+    _, firsts, stops, sources, similarities = (column.to_numpy() for column in matches.columns)
+    begins = changes(sources, similarities, firsts - np.arange(len(firsts)), stops - firsts)
+    joined = firsts[begins], stops[np.roll(begins, -1)], sources[begins], similarities[begins]
+    return [column[np.lexsort(joined[::-1])] for column in joined]
 
 
 def _remove(block: Block, matches: pa.Table) -> pa.Table:
     texts, words = block.texts, block.texts.words(NOT_ALPHANUMERIC)
-    matches = matches.sort_by([(name, "ascending") for name in _MATCH.names])
-    _, firsts, stops, sources, similarities = (column.to_numpy() for column in matches.columns)
+    firsts, stops, sources, similarities = _joined_up(matches)
     origins = words.offsets[owners_of(firsts, words.offsets)]
     passages = structs(start=firsts - origins, end=stops - origins, source_id=sources, similarity=similarities)
     passages = lists(np.searchsorted(firsts, words.offsets), passages)
@@ -243,12 +317,13 @@ def remove_repeated_passages(
     of different sources may overlap; ``n_removed`` counts each word once. Repeats within a document, or among rows
     with the same id, stay. A null id counts as the largest. Null, empty and short texts lose nothing.
 
-    A window is compared with the earliest document that has its min-hash, so n copies cost n comparisons. A passage
-    can be missed if each of its min-hashes occurs first in a document that has too little of it.
+    A window is compared with the earliest document that has its min-hash, so n copies cost n comparisons. Where
+    those documents have too little of a passage, the candidates are compared with each other by their exact words. So
+    no ``min_words`` are ever left verbatim in two documents; near copies are found with the odds of ``Likeness``.
     ``block_bytes`` and ``batch_size``, the number of copies from which a source is spread out, only size the work.
     """
     blocks = Blocks(documents, block_bytes)
     propose = partial(_propose, likeness=likeness, batch_size=batch_size, n_batches=blocks.count)
     proposed = blocks.with_shared(partial(_windows, likeness=likeness), propose, _EXCERPT)
     matches = blocks.regroup(proposed, "batch", partial(_verify, likeness=likeness), from_arrow_schema(_MATCH))
-    return blocks.revisit(matches, _remove, _RESULT)
+    return blocks.revisit(_settle_open(matches), _remove, _RESULT)
