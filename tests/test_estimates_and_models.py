@@ -118,7 +118,10 @@ def test_held_out_labels_teach_nothing(spark):
 
 
 def test_thousands_of_labels_are_told_apart_like_a_few(spark):
-    headers = [{SERIES: f"{n}.2", tags.BODY_REGION: f"R{n}", tags.SERIES_DESCRIPTION: f"word{n}", MODALITY: f"M{n % 100}"} for n in range(5000)]
+    headers = [
+        {SERIES: f"{n}.2", tags.BODY_REGION: f"R{n}", tags.SERIES_DESCRIPTION: f"word{n}", MODALITY: f"M{n % 100}"}
+        for n in range(5000)
+    ]
     assert all(row.predicted == row.label for row in models.impute_body_regions(catalog_of(spark, headers)).collect())
 
 
@@ -187,11 +190,12 @@ def test_faults_in_an_early_image_a_second_value_and_a_nested_tag_rank_first(spa
         nested + tags.ECHO_TIME: {tags.REFERENCED_IMAGES: ({tags.REFERENCED_INSTANCE_UID: "1", tags.ECHO_TIME: 5},)},
         nested + tags.REFERENCED_INSTANCE_UID: {tags.REFERENCED_IMAGES: ({},)},
     }
-    planted = [images(tag, **fault) for tag, fault in faults.items()] + [images("alone", "C", **{tags.ECHO_TIME: 1e308})]
-    planted[-1][1] = planted[-1][1] | {tags.ECHO_TIME: 1}
+    alone = [images("alone", "C", **{tags.ECHO_TIME: echo_time})[0] for echo_time in (1e308, 1)]
+    planted = [alone, *(images(tag, **fault) for tag, fault in faults.items())]
     normal = [images(f"{model}{number}", model) for model in "AB" for number in range(40)]
     ranked = anomalies.score_series(catalog_of(spark, sum(planted + normal, []))).orderBy("anomaly_rank").collect()
-    assert {row.series_uid: row.top_tag for row in ranked if row.score} == {"alone": tags.ECHO_TIME, **{t: t for t in faults}}
+    found = {row.series_uid: row.top_tag for row in ranked if row.score}
+    assert found == {"alone": tags.ECHO_TIME} | {tag: tag for tag in faults}
 
 
 def test_every_series_gets_an_anomaly_rank(spark, data_dir):

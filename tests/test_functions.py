@@ -57,15 +57,18 @@ def test_a_header_of_many_megabytes_is_still_parsable(spark):
 
 def generated_headers(spark, n_rows: int, start: str, repeated: str, times: int, end: str):
     """Rows of one path; the text is built in Spark, with the row's number just before ``end``."""
-    text = F.concat(F.lit(start), F.repeat(F.lit(repeated), times + F.col("id").cast("int") * 0), F.col("id"), F.lit(end))
+    middle = F.repeat(F.when(F.col("id") >= 0, repeated), times)
+    text = F.concat(F.lit(start), middle, F.col("id"), F.lit(end))
     columns = {"path": F.lit("a.zip::1.dcm"), "rowid": F.col("id"), "ingested_at": F.col("id"), "meta": text}
     return spark.range(0, n_rows, 1, 1).withColumns(columns)
 
 
 def test_binary_values_of_any_size_are_counted_and_compared(spark):
     start, end = '{"60003000": {"vr": "OW", "InlineBinary" : "', '"}}'
-    assert_same_rows(profile_tags(generated_headers(spark, 1, start, "AA\\/A", 8_000_000, end)), [("60003000", "OW", 1, 1, 0, 1)])
-    assert [row.change for row in change_log(generated_headers(spark, 2, start, "A", 100_000, end)).collect()] == ["changed"]
+    huge = generated_headers(spark, 1, start, "AA\\/A", 8_000_000, end)
+    assert_same_rows(profile_tags(huge), [("60003000", "OW", 1, 1, 0, 1)])
+    reloaded = generated_headers(spark, 2, start, "A", 100_000, end)
+    assert [row.change for row in change_log(reloaded).collect()] == ["changed"]
 
 
 @pytest.mark.parametrize("start, repeated, times, end", [

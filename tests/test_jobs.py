@@ -137,12 +137,13 @@ def test_a_refresh_touches_only_what_changed(spark, tmp_path, table, quarantine,
     def files_of_same() -> list:
         return read_table(spark, table).where("path LIKE 'same/%'").select(F.input_file_name()).collect()
 
-    ingest.load_table(list_files(spark, root, base=root), table, layout=Layout("orc", [partition_by]), collection=collection)
+    layout = Layout("orc", (partition_by,))
+    ingest.load_table(list_files(spark, root, base=root), table, layout=layout, collection=collection)
     before = files_of_same()
     assert refresh() == 0
     write_tree(tmp_path, {"it's:/b.zip": series_archive(5, 2), "c.zip": archive(), "new/d.zip": series_archive(7, 1)})
     assert (refresh(), refresh()) == (3, 0)
-    assert files_of_same() == before and table_layout(spark, table) == ("orc", (partition_by,))
+    assert files_of_same() == before and table_layout(spark, table) == layout
     assert paths_in(spark, table) == [
         "it's:/b.zip::5.dcm", "it's:/b.zip::6.dcm", "new/d.zip::7.dcm", "same/a.zip::1.dcm", "same/a.zip::2.dcm"
     ]
@@ -235,10 +236,11 @@ def test_images_that_cannot_be_split_are_quarantined(spark, tmp_path, table, qua
         "short_pixels": {"00280008": ("IS", "2")}, "bad_fragments": {"7FE00010": ("OB", [b""])},
     }
     members = [(f"{name}.dcm", image(more=more)) for name, more in changes.items()]
-    cli.main(["ingest-frames", write_tree(tmp_path, {"a.zip": archive(*members, ("not_dicom.dcm", b""))}), table, quarantine])
+    root = write_tree(tmp_path, {"a.zip": archive(*members, ("not_dicom.dcm", b""))})
+    cli.main(["ingest-frames", root, table, quarantine])
     assert [row.content for row in spark.table(table).collect()] == [image()[-8:]]
-    reasons = [*changes, "not_dicom"][1:]
-    assert_same_rows(spark.table(quarantine).select("member", "reason"), [(f"{reason}.dcm", reason) for reason in reasons])
+    reasons = [(f"{reason}.dcm", reason) for reason in [*changes, "not_dicom"][1:]]
+    assert_same_rows(spark.table(quarantine).select("member", "reason"), reasons)
 
 
 def test_text_export_reports_what_it_skipped(spark, data_dir, text_tree, tmp_path, caplog):

@@ -68,7 +68,7 @@ def test_rows_without_a_partner_are_dropped_before_any_shuffle(spark, skewed, mo
 
 def test_a_key_that_is_hot_on_either_side_is_paired_by_many_tasks(spark):
     left = spark.range(0, 103, 1, 1).selectExpr("greatest(id, 99) AS key", "id AS a")
-    right = spark.range(0, 4100, 1, 1).selectExpr("CASE WHEN id < 40 THEN 99 WHEN id < 4090 THEN 100 ELSE 101 END AS key", "id")
+    right = spark.range(0, 4100, 1, 1).selectExpr("IF(id < 40, 99, IF(id < 4090, 100, 101)) AS key", "id")
     pairs = pairing_join(left, right, "key", pairs_per_task=1000)
     assert_same_rows(pairs, left.join(right, "key").collect())
     assert busiest_task_share(pairs) < 0.3
@@ -173,9 +173,8 @@ def test_kmeans_on_degenerate_points(spark, points, n_clusters):
 
 
 def test_kmeans_finds_small_far_groups_beside_a_wide_cloud_or_says_that_it_did_not_settle(spark):
-    points = spark.range(20_000).selectExpr(
-        *(f"hash(id, {axis}) / 2e9 + IF(id % 500 = {axis}, 300, 0) AS x{axis}" for axis in range(3)), "least(id % 500, 3) AS kind"
-    )
+    axes = (f"hash(id, {axis}) / 2e9 + IF(id % 500 = {axis}, 300, 0) AS x{axis}" for axis in range(3))
+    points = spark.range(20_000).selectExpr(*axes, "least(id % 500, 3) AS kind")
     assert kmeans.cluster(points, points.columns[:3], 4).select("kind", "cluster").distinct().count() == 4
     with pytest.raises(RuntimeError, match="still moving"):
         kmeans.cluster(points.where("kind = 3"), points.columns[:3], 2, max_passes=2)

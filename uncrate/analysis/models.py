@@ -75,7 +75,8 @@ def _classify(rows: DataFrame, is_training: Column) -> DataFrame:
     is scored once, for the labels that it shares a term with; if there is none, it gets the commonest label.
     """
     training = rows.where(is_training)
-    labels = store(training.groupBy("label").count(), n_all=F.sum("count"), top=F.max(F.struct("count", "label"))["label"])
+    commonest = F.max(F.struct("count", "label"))["label"]
+    labels = store(training.groupBy("label").count(), n_all=F.sum("count"), top=commonest)
     together = training.select("label", F.explode("terms").alias("term")).groupBy("label", "term")
     prior = F.col("count") / (labels.metrics["n_all"] or 1)
     # Decimal sums do not depend on the order of their terms, so reruns agree.

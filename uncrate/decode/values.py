@@ -101,7 +101,7 @@ class ValueListRenderer:
         return listed or [(tag, 0, vr, None, None)]
 
     def sequence(self, tag: str, items: list[list[tuple]]) -> list[tuple]:
-        inner = ((f"{tag}/{number}/{location}", *rest) for number, item in enumerate(items, 1) for location, *rest in item)
+        inner = ((f"{tag}/{number}/{place}", *rest) for number, item in enumerate(items, 1) for place, *rest in item)
         return [(tag, 0, "SQ", None, None), *inner]
 
     def document(self, elements: Iterable[list[tuple]]) -> list[tuple]:

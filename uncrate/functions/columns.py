@@ -29,7 +29,7 @@ def running_totals(numbers: Column) -> Column:
 
 
 def runs(items: Column, is_start: Callable[[Column], Column], body: Callable[[Column, Column], Column]) -> Column:
-    """Cut an array before each index for which ``is_start`` holds, and give ``body(first index, items)`` of each run."""
+    """Cut an array before each index where ``is_start`` holds, and give ``body(first index, items)`` of each run."""
 
     def each(starts: Column) -> Column:
         def run(start: Column, number: Column) -> Column:
@@ -37,4 +37,5 @@ def runs(items: Column, is_start: Callable[[Column], Column], body: Callable[[Co
 
         return F.transform(starts, run)
 
-    return let(F.array_compact(F.transform(items, lambda _, index: F.when((index == 0) | is_start(index), index))), each)
+    marked = F.transform(items, lambda _, index: F.when((index == 0) | is_start(index), index))
+    return let(F.array_compact(marked), each)

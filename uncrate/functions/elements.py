@@ -82,7 +82,8 @@ def explode_elements(parsed: DataFrame, *kept: str, item_rows: bool = False) ->
     """
     entries = F.map_entries(F.map_filter("elements", lambda _, element: element.isNotNull()))
     if item_rows:
-        entries = F.array_append(entries, F.struct(F.lit(ITEM_TAG).alias("key"), F.lit(None).cast(_ELEMENT).alias("value")))
+        itself = F.struct(F.lit(ITEM_TAG).alias("key"), F.lit(None).cast(_ELEMENT).alias("value"))
+        entries = F.array_append(entries, itself)
     return (
         with_items(parsed)
         .select(*kept, F.inline(F.array_append("items", _item(F.lit(""), F.col("elements")))))

@@ -51,8 +51,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     first, second = edges.columns
     links = edges.where(F.col(first) != F.col(second))
     links = links.select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low"))
+    last_pass: tuple[Stored, ...] = ()
     for is_large_star in itertools.cycle((True, False)):
-        links = materialize(links.distinct().mapInArrow(_combine_links, links.schema))
+        combined = store(links.distinct().mapInArrow(_combine_links, links.schema))
+        for spent in last_pass:
+            spent.discard()
+        links = combined.frame
         ends = links.select(F.stack(F.lit(2), "high", "low", "low", F.lit(None)).alias("node", "below"))
         # A component is finished once it is a star: no node has two links down, or links both down and up.
         nodes = ends.groupBy("node").agg(
@@ -62,6 +66,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = store(nodes.where(F.col("lowest").isNotNull()), unsettled=F.bool_or("is_unsettled"))
         if not lowest.metrics["unsettled"]:
             return lowest.frame.select("node", F.col("lowest").alias("component"))
+        last_pass = (combined, lowest)
         if is_large_star:
             joined = balanced_join(links.withColumn("node", F.col("low")), lowest, "node", "left")
             links = joined.select("high", F.coalesce("lowest", "low").alias("low"))
@@ -117,5 +122,6 @@ def _advance(frontier: DataFrame, state: Stored) -> DataFrame:
     ahead = state.frame.where(F.col("via").isNull()).unionByName(narrow).unionByName(waits, allowMissingColumns=True)
     ahead = ahead.select(F.col("node").alias("via"), F.struct("via", "steps", "root").alias("next"))
     steps = (F.col("steps") + F.col("next.steps")).alias("steps")
-    advanced = balanced_join(frontier, replace(state, frame=ahead), "via").select("node", "next.via", steps, "next.root")
-    return advanced.where(F.col("steps") < _CIRCLING_STEPS).withColumn("is_new", F.lit(True))
+    advanced = balanced_join(frontier, replace(state, frame=ahead), "via")
+    advanced = advanced.select("node", "next.via", steps, "next.root", F.lit(True).alias("is_new"))
+    return advanced.where(F.col("steps") < _CIRCLING_STEPS)

@@ -51,7 +51,7 @@ def _standard_scores(points: DataFrame, features: Sequence[str]) -> Column:
 
 
 def _with_nearest(rows: DataFrame, tries: list[Centres]) -> DataFrame:
-    """Each row once per ``attempt``, with the ``cluster`` whose centre is nearest and the squared ``distance`` to it."""
+    """Each row once per ``attempt``, with its nearest ``cluster`` and the squared ``distance`` to that centre."""
 
     def option(centre: Column, number: Column) -> Column:
         squares = F.zip_with("_point", centre, lambda ours, theirs: (ours - theirs) * (ours - theirs))

@@ -245,9 +245,8 @@ def expand_members(
     is_outsize = F.zeroifnull(F.array_max("entries.size")) > workload.piece_bytes * _PIECES_PER_TASK
     # Both kinds of piece come out of one shuffle, so each archive is cut once.
     dealt = computed_once(pieces.repartition(workload.large_file_tasks), "is_outsize", is_outsize)
-    usual, outsize = (
-        _decode(dealt.where(F.col("is_outsize") == wanted).drop("is_outsize"), decoder, strict) for wanted in (False, True)
-    )
+    kinds = (dealt.where(F.col("is_outsize") == wanted).drop("is_outsize") for wanted in (False, True))
+    usual, outsize = (_decode(kind, decoder, strict) for kind in kinds)
     ordinary = decode_balanced(small).unionByName(usual)
     return ordinary.unionByName(outsize.repartition(workload.large_file_tasks))
 

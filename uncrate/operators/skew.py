@@ -86,7 +86,8 @@ def narrowed_join(rows: DataFrame, other: Stored, on: str, how: str = "inner") -
         key_hash = _key_hash(rows, [on])
         word = F.pmod(F.shiftright(key_hash, 24), F.lit(min(other.n_rows + 1, _MAX_FILTER_WORDS)))
         places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12, 18))
-        bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.lit(1).cast("bigint"), p) for p in places))
+        single_bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+        bits = reduce(lambda some, more: some.bitwiseOR(more), single_bits)
         words = other.frame.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
         may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
         rows = rows.join(F.broadcast(words), may_match, "left_semi")
@@ -99,25 +100,24 @@ def pairing_join(left: DataFrame, right: DataFrame, on: str, pairs_per_task: int
     The pairs of each key are counted first. A key with too many for one task is laid out as a grid: each left row goes
     to one row of cells and each right row to one column, so that every pair meets in exactly one cell.
     """
-    counts = (side.groupBy(on).agg(F.count("*").alias(name)) for side, name in ((left, "n_left"), (right, "n_right")))
+    counts = left.groupBy(on).count().toDF(on, "n_left").join(right.groupBy(on).count().toDF(on, "n_right"), on)
     n_pairs = F.col("n_left").cast("double") * F.col("n_right")
     n_cells = F.ceil(4 * n_pairs / pairs_per_task)
-    height = F.least(F.ceil(F.sqrt(n_cells * F.col("n_left") / F.col("n_right"))), "n_left", n_cells)
-    grids = next(counts).join(next(counts), on).select(
-        on, n_pairs.alias("_pairs"), height.cast("int").alias("_height"), F.ceil(n_cells / height).cast("int").alias("_width")
-    )
-    is_split = F.col("_height") + F.col("_width") > 2
-    grids = store(grids, n_pairs=F.sum("_pairs"), split_bytes=F.sum(F.when(is_split, F.octet_length(F.col(on).cast("string")) + 40)))
+    key_bytes = F.octet_length(F.col(on).cast("string")) + 40
+    counts = store(counts, n_pairs=F.sum(n_pairs), grid_bytes=F.sum(F.when(n_cells > 1, key_bytes)))
     n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = max(n_tasks, int((grids.metrics["n_pairs"] or 0) / pairs_per_task))
-    if not grids.metrics["split_bytes"]:
+    n_tasks = max(n_tasks, int((counts.metrics["n_pairs"] or 0) / pairs_per_task))
+    if not counts.metrics["grid_bytes"]:
         return left.repartition(n_tasks, on).join(right, on)
-    split = replace(grids, frame=grids.frame.where(is_split).drop("_pairs"), n_bytes=grids.metrics["split_bytes"])
+
+    height = F.least(F.ceil(F.sqrt(n_cells * F.col("n_left") / F.col("n_right"))), "n_left", n_cells)
+    cell = [on, "_height", "_width"]
+    shapes = counts.frame.where(n_cells > 1).select(on, height.cast("int"), F.ceil(n_cells / height).cast("int"))
+    grids = replace(counts, frame=shapes.toDF(*cell), n_bytes=counts.metrics["grid_bytes"])
 
     def dealt(side: DataFrame, own: str, across: str) -> DataFrame:
-        cells = {own: row_salt(side, F.col(own)), across: F.explode(F.sequence(F.lit(0), F.col(across) - 1))}
-        placed = balanced_join(side, split, on, "left").fillna(1, [own, across])
-        return placed.select(*side.columns, *(cell.alias(name) for name, cell in cells.items())).repartition(n_tasks, *cell_key)
+        every = F.explode(F.sequence(F.lit(0), F.col(across) - 1)).alias(across)
+        placed = balanced_join(side, grids, on, "left").fillna(1, [own, across])
+        return placed.select(*side.columns, row_salt(side, F.col(own)).alias(own), every).repartition(n_tasks, *cell)
 
-    cell_key = [on, "_height", "_width"]
-    return dealt(left, "_height", "_width").join(dealt(right, "_width", "_height"), cell_key).drop("_height", "_width")
+    return dealt(left, "_height", "_width").join(dealt(right, "_width", "_height"), cell).drop("_height", "_width")

@@ -79,6 +79,12 @@ class Stored:
     n_rows: int
     n_bytes: int
     metrics: dict[str, Any]
+    _folder: str
+
+    def discard(self) -> None:
+        """Free the scratch folder that ``store`` made, once nothing will read the table again."""
+        filesystem, folder = hadoop_path(self.frame.sparkSession, self._folder)
+        filesystem.delete(folder, True)
 
 
 def _memory_bytes(column: Column, data_type: DataType) -> Column:
@@ -92,19 +98,21 @@ def _memory_bytes(column: Column, data_type: DataType) -> Column:
     return F.lit(8)
 
 
+def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(literal(path))
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and read it back from the shared folder, which also cuts its lineage."""
-    spark = frame.sparkSession
-    path = scratch_path(spark, "table")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(literal(path))
+    return _write_and_read(frame, scratch_path(frame.sparkSession, "table"))
 
 
 def store(frame: DataFrame, **metrics: Column) -> Stored:
     """Materialize ``frame`` and, in the same pass, measure its size and any further aggregates."""
     row_bytes = sum((_memory_bytes(frame[field.name], field.dataType) for field in frame.schema), F.lit(8))
     aggregates = {"n_rows": F.count(F.lit(1)), "n_bytes": F.sum(row_bytes), **metrics}
-    observation = Observation()
-    saved = materialize(frame.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    figures = observation.get
-    return Stored(saved, figures["n_rows"], figures["n_bytes"] or 0, {name: figures[name] for name in metrics})
+    observation, path = Observation(), scratch_path(frame.sparkSession, "table")
+    observed = frame.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+    saved, figures = _write_and_read(observed, path), observation.get
+    return Stored(saved, figures["n_rows"], figures["n_bytes"] or 0, {name: figures[name] for name in metrics}, path)

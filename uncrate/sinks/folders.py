@@ -46,7 +46,8 @@ def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists", record_
 
     ``record_bytes``, the size of an average record, decides how many go into one file.
     """
-    writer = rows.write.options(**_LOSSLESS_CSV, quoteAll=True, maxRecordsPerFile=_BYTES_PER_CSV_FILE // record_bytes + 1)
+    n_records = _BYTES_PER_CSV_FILE // record_bytes + 1
+    writer = rows.write.options(**_LOSSLESS_CSV, quoteAll=True, maxRecordsPerFile=n_records)
     writer.format("csv").mode(mode).save(folder)
 
 

@@ -116,7 +116,8 @@ def replace_table(rows: DataFrame, name: str, *, merge_schema: bool = False, lay
         rows = merge_schemas(rows, read_table(spark, name).schema)
     old = table_layout(spark, name) if exists else Layout("parquet", ())
     remaining = [column for column in old.partition_by if column.lower() in map(str.lower, rows.columns)]
-    new = Layout(layout.file_format or old.file_format, remaining if layout.partition_by is None else layout.partition_by)
+    partition_by = remaining if layout.partition_by is None else layout.partition_by
+    new = Layout(layout.file_format or old.file_format, partition_by)
     staged, previous = beside(name, f"__uncrate_{uuid.uuid4().hex[:12]}"), beside(name, _PREVIOUS)
     if new.partition_by:
         # Otherwise every task would leave a small file in every partition. Spark splits the large ones again.

@@ -79,7 +79,7 @@ class _File(NamedTuple):
 
 
 class _InventoryShare(NamedTuple):
-    """Every ``step``-th row, from ``start`` on, of one row group of an inventory that has ``n_before`` rows before it."""
+    """Every ``step``-th row, from ``start`` on, of an inventory's row group that follows ``n_before`` rows."""
 
     row_group: dataset.Fragment
     n_before: int
@@ -143,7 +143,8 @@ class _ArchiveReader(DataSourceReader):
             by_size = sorted(numbered, key=lambda file: -lengths[file[1]])
             cards = [self._file(*file) for file in by_size]
             n_tasks = self.tasks or max(MIN_TASKS, sum(lengths[below] for _, below in by_size) // _BYTES_PER_TASK)
-        return [InputPartition(cards[task::n_tasks]) for task in range(min(n_tasks, len(cards)))] or [InputPartition([])]
+        n_tasks = max(min(n_tasks, len(cards)), 1)
+        return [InputPartition(cards[task::n_tasks]) for task in range(n_tasks)]
 
     def _inventory_shares(self) -> Iterator[_InventoryShare]:
         filesystem, path = resolve(self.inventory)
@@ -161,7 +162,7 @@ class _ArchiveReader(DataSourceReader):
         listed = card.row_group.to_table(columns=["path", "length"])
         indexes = range(card.start, len(listed), card.step)
         rows = zip(indexes, *listed.take(list(indexes)).to_pydict().values())
-        return [self._file(card.n_before + at + 1, below) for at, below, length in rows if self._is_selected(below, length)]
+        return [self._file(card.n_before + at + 1, path) for at, path, size in rows if self._is_selected(path, size)]
 
     def decoded(self, partition: InputPartition) -> Iterator[tuple[_File, int, str | None, tuple]]:
         """The decoder's rows for a task's files, each with its entry number and member name."""

@@ -53,7 +53,8 @@ def split_frames(files: DataFrame, options: ScanOptions = ScanOptions()) -> Data
 def sound_frames(split: DataFrame) -> DataFrame:
     """``(path, entry_no, frame_no, n_frames, size, frame_hash, content)``; frames count from 1."""
     size, frame_hash = F.length("content").cast("bigint").alias("size"), F.sha1("content").alias("frame_hash")
-    return split.dropna(subset="content").select("path", "entry_no", "frame_no", "n_frames", size, frame_hash, "content")
+    frames = split.dropna(subset="content")
+    return frames.select("path", "entry_no", "frame_no", "n_frames", size, frame_hash, "content")
 
 
 def _plain_frames(pixels: Column) -> Column:
@@ -89,7 +90,8 @@ def _joined_fragments(items: Column) -> Column:
         return F.transform(firsts, frame)
 
     def if_complete(frames: Column) -> Column:
-        return F.when((F.size(frames) == F.col("n_frames")) & F.forall(frames, lambda frame: F.length(frame) > 0), frames)
+        none_is_empty = F.forall(frames, lambda frame: F.length(frame) > 0)
+        return F.when((F.size(frames) == F.col("n_frames")) & none_is_empty, frames)
 
     firsts = _first_fragments(items[0], F.slice(items, 2, F.size(items)))
     return F.when(F.size(items) > 1, let(let(firsts, joined), if_complete))

@@ -45,7 +45,8 @@ def log_entries(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     # A line that is not UTF-8 ends an event, even if it starts with a tab.
     is_good = F.array_append(F.transform("raw_lines", lambda raw: F.is_valid_utf8(raw.cast("string"))), False)
     n_event_lines = F.when(F.col("logged_at").isNotNull(), F.array_position(is_good, False) - 1).otherwise(0)
-    return entries.withColumn("logged_at", logged_at).withColumn("n_event_lines", n_event_lines.cast("int")).drop("head")
+    dated = entries.withColumn("logged_at", logged_at).drop("head")
+    return dated.withColumn("n_event_lines", n_event_lines.cast("int"))
 
 
 def events(entries: DataFrame) -> DataFrame:

@@ -34,20 +34,21 @@ def start_ingest(deliveries: DataFrame, target: Target, options: ScanOptions = S
 
     The stream remembers one receipt per delivery. Headers are shuffled only for a delivery that one batch holds twice.
     """
-    receipts = f"{target.folder}/receipts"
+    images, quarantine, receipts = (f"{target.folder}/{name}" for name in ("images", "quarantine", "receipts"))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         scan = scan_deliveries(batch, replace(options, strict=False))
         arrivals = scan.where(F.col("entry_no") == 0).groupBy("delivery_id").agg(F.count("*").alias("n_arrivals"))
         arrivals = store(arrivals, lowest=F.min("delivery_id"), highest=F.max("delivery_id"))
         is_in_range = F.col("delivery_id").between(arrivals.metrics["lowest"], arrivals.metrics["highest"])
-        earlier = read_output(batch.sparkSession, receipts, _RECEIPTS).where((F.col("batch_id") < batch_id) & is_in_range)
-        fresh = store(arrivals.frame.join(narrowed_join(earlier, arrivals, "delivery_id", "left_semi"), "delivery_id", "left_anti"))
+        earlier = read_output(batch.sparkSession, receipts, _RECEIPTS).where(F.col("batch_id") < batch_id)
+        seen = narrowed_join(earlier.where(is_in_range), arrivals, "delivery_id", "left_semi")
+        fresh = store(arrivals.frame.join(seen, "delivery_id", "left_anti"))
 
         found, is_repeated = balanced_join(scan, fresh, "delivery_id"), F.col("n_arrivals") > 1
         once = found.where(~is_repeated).union(found.where(is_repeated).dropDuplicates(["delivery_id", "entry_no"]))
-        write_batch(sound_images(once).select("delivery_id", "entry_no", "path", "meta"), f"{target.folder}/images", batch_id)
-        write_batch(damaged_items(once, "delivery_id"), f"{target.folder}/quarantine", batch_id)
+        write_batch(sound_images(once).select("delivery_id", "entry_no", "path", "meta"), images, batch_id)
+        write_batch(damaged_items(once, "delivery_id"), quarantine, batch_id)
         write_batch(fresh.frame.select("delivery_id"), receipts, batch_id)
 
     return target.for_each_batch(deliveries.writeStream, ingest)
@@ -145,7 +146,8 @@ def _finish_compaction(spark: SparkSession, target: Target, staging: str) -> Non
     if path_status(spark, f"{staging}/_SUCCESS") is None:
         return
     staged, headers = read_output(spark, staging, _MIRROR_HEADERS), f"{target.folder}/headers"
-    staged.dropna(subset="path").write.option("partitionOverwriteMode", "dynamic").parquet(headers, "overwrite", "batch_id")
+    staying = staged.dropna(subset="path")
+    staying.write.option("partitionOverwriteMode", "dynamic").parquet(headers, "overwrite", "batch_id")
     nothing = spark.createDataFrame([], _MIRROR_HEADERS).limit(0)
     for emptied, _ in staged.groupBy("batch_id").agg(F.count("path").alias("n_rows")).where("n_rows = 0").collect():
         write_batch(nothing.drop("batch_id"), headers, emptied)
