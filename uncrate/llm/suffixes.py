@@ -128,10 +128,13 @@ def _cut_pieces(
 
 
 def _window_classes(pieces: Texts, window: int, scratch_folder: str) -> np.ndarray:
-    """A number for each window of each piece in turn, which is equal exactly where the windows are.
+    """A number for each window of each distinct piece in turn, which is equal exactly where the windows are.
 
     The suffixes that begin with the same window are neighbours in sorted order, with common prefixes that long.
+    The winners of heats are single windows already, which leaves nothing to sort.
     """
+    if pieces.lengths.max() == window:
+        return np.arange(len(pieces))
     order = sort_suffixes(pieces, scratch_folder)
     class_at = np.cumsum(order.common < window, dtype=np.int32)
     offsets = offsets_of(pieces.lengths - window + 1)
