@@ -122,14 +122,16 @@ def _odd_numbers(traits: DataFrame) -> DataFrame:
     """Score numbers by how many scales they lie outside the usual range.
 
     That range is drawn from each series' number nearest to zero, so one image with a huge number never widens it,
-    however few peers there are. The numbers are quartered, which keeps their differences finite.
+    however few peers there are. The scale also allows for what most series span in themselves. The numbers are
+    quartered, which keeps their differences finite.
     """
     numbers = traits.where((F.col("state") == "number") & ~F.col("tag").isin(*_PLACE_TAGS))
     lowest, highest = F.col("lowest") / 4, F.col("highest") / 4
     ends = F.percentile_approx(F.when(F.abs(lowest) < F.abs(highest), lowest).otherwise(highest), [0.05, 0.95])
-    ranges = numbers.groupBy(*_TAG, "slot").agg(ends[0].alias("low"), ends[1].alias("high"))
+    span = F.when(F.count("*") > 1, F.percentile_approx(highest - lowest, 0.5))
+    ranges = numbers.groupBy(*_TAG, "slot").agg(ends[0].alias("low"), ends[1].alias("high"), span.alias("span"))
     low, high = F.col("low"), F.col("high")
-    scale = F.coalesce(F.nullifzero(F.greatest(high - low, (F.abs(high) + F.abs(low)) / 2)), F.lit(0.25))
+    scale = F.coalesce(F.nullifzero(F.greatest("span", high - low, (F.abs(high) + F.abs(low)) / 2)), F.lit(0.25))
     bits = 2 * (F.log2(scale + F.greatest(highest - high, low - lowest, F.lit(0.0))) - F.log2(scale))
     found = balanced_join(numbers, ranges, [*_TAG, "slot"])
     return _findings(found.withColumns({"finding": F.lit("outlying number"), "bits": bits}))
