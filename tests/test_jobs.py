@@ -310,13 +310,17 @@ def test_command_line(spark, tmp_path, table, quarantine, capsys):
     cli.main(["refresh", root, table, quarantine])
     assert paths_in(spark, table) == ["a.zip::1.dcm", "a.zip::2.dcm", "b.zip::3.dcm"]
 
-    cli.main(["reload", root, table, "--format", "orc", "--partition-by", "collection", "--collection", "all"])
+    cli.main(["reload", root, table, "--format", "orc", "--partition-by", "collection", "--collection-by-folder"])
     assert table_layout(spark, table) == ("orc", ("collection",)) and len(paths_in(spark, table)) == 3
 
     cli.main(["export-headers", root, str(out)])
     assert spark.read.text(str(out)).count() == 3
     cli.main(["extract-images", root, str(out), "--overwrite"])
     assert len(list(out.glob("*.dcm"))) == 3
+    cli.main(["repack", root, str(out), quarantine, "--overwrite"])
+    assert [file.name for file in out.iterdir()] == ["unknown.zip"]
+    cli.main(["ingest-logs", root, table, quarantine])
+    assert read_table(spark, table).isEmpty()
     cli.main(["generate", str(out), "--rows", "7", "--overwrite"])
     assert spark.read.text(str(out)).count() == 7
     cli.main(["export-text", f"{root}/t", str(out), "--overwrite"])

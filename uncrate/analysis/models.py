@@ -12,7 +12,6 @@ from uncrate.functions import header
 from uncrate.functions.text import ascii_upper
 from uncrate.operators import kmeans
 from uncrate.operators.latest import latest_values
-from uncrate.operators.ordering import with_position
 from uncrate.operators.skew import balanced_join
 from uncrate.scratch import materialize, store
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from uncrate.operators.latest import greatest_rows
-from uncrate.sinks.tables import beside, read_table, replace_table, table_exists
+from uncrate.sinks.tables import beside, read_table, table_exists
 from uncrate.sources.files import utc_now
 
 _SCHEMA = "path string, modification_time timestamp_ntz, length bigint, logged_at timestamp_ntz"
@@ -19,12 +19,12 @@ def log_name(table: str) -> str:
 
 
 def record(files: DataFrame, table: str, *, afresh: bool = False) -> None:
-    """Add the files to the log of ``table`` or, after a full load, start it ``afresh`` with them."""
+    """Add the files to the log of ``table`` or, after a full load, start it ``afresh`` with them.
+
+    This need not be atomic: an entry that is lost only has its archive loaded again.
+    """
     entries = files.select("path", "modification_time", "length", utc_now().alias("logged_at"))
-    if afresh or not table_exists(files.sparkSession, log_name(table)):
-        replace_table(entries, log_name(table))
-    else:
-        entries.write.insertInto(log_name(table))
+    entries.write.saveAsTable(log_name(table), "parquet", "overwrite" if afresh else "append")
 
 
 def logged_files(spark: SparkSession, table: str) -> DataFrame:
