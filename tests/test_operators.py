@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.brute_force import grouped
 from tests.brute_force.catalog import merged_groups, nearest_root, similar_pairs
 from tests.compare import assert_same_rows, physical_plan
+from uncrate.filesystem import path_status
 from uncrate.operators import graph, kmeans, similarity, skew
 from uncrate.operators.ordering import in_sequence, with_position
 from uncrate.operators.skew import BROADCAST_SETTING, balanced_join, narrowed_join, pairing_join
@@ -111,12 +112,13 @@ def test_components_of_a_long_chain_a_hub_and_strays(spark, configure, monkeypat
     chain = chance.sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(400, 600)), (7000, 7000)]
     edges += [(chance.randrange(1000, 1200), chance.randrange(1000, 1200)) for _ in range(120)]
-    passes = count_calls(monkeypatch, graph, "store")
+    tables = count_calls(monkeypatch, graph, "store")
     components = graph.connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
     assert_same_rows(
         components, [(node, min(group)) for node, group in merged_groups(edges).items() if node != min(group)]
     )
-    assert len(passes) < 20
+    assert sum("unsettled" in table.metrics for table in tables) < 20
+    assert sum(path_status(spark, table.frame.inputFiles()[0]) is not None for table in tables) == 2
 
 
 def test_nearest_roots_in_a_long_chain_and_a_tangle(spark, monkeypatch):
