@@ -58,6 +58,8 @@ class _Anchors(Occurrences):
 
 def _rows(**columns: np.ndarray | pa.Array) -> pa.Table:
     absent = pa.nulls(len(columns["block"]))
+    # Spark takes quadratic time to hand a long run of null lists to Python, but not one of empty lists.
+    columns.setdefault("ends", lists(np.zeros(len(absent) + 1, np.int64), np.zeros(0, np.int64)))
     return pa.table({name: columns.get(name, absent) for name in _ROW.names}).cast(_ROW)
 
 
