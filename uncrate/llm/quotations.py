@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uncrate.functions.columns import let, runs
+from uncrate.functions.columns import computed_once, let, runs
 from uncrate.llm.documents import whole_text
 from uncrate.operators.ordering import in_sequence, with_position
 from uncrate.operators.skew import balanced_join
@@ -21,8 +21,8 @@ PART_MESSAGES = 256
 _QUOTE_MARKS = r"\A[ \t]*+>[> \t]*+"
 # A line such as "On Monday, Kim wrote:" that introduces a quotation, in English, German, French or Spanish.
 _ATTRIBUTION = r"(?md)^.*(?:wrote|writes|schrieb|a écrit|escribió)[^:\n]{0,80}:[ \t]*+\n(?=[ \t\n]*+>)"
-_SENTENCE_BREAK = r"(?<=[.!?])\s++|\n\s*\n"
-_NOT_A_WORD = r"[^\p{L}\p{N}]++"
+_SENTENCE_END = r"[.!?]"
+_NEITHER_WORD_NOR_BREAK = r"[^\p{L}\p{N}.!?\n]++"
 
 
 def _lines(text: Column) -> Column:
@@ -45,25 +45,40 @@ def _level_runs(lines: Column) -> Column:
     )
 
 
-def _own_text(text: Column) -> Column:
-    own = F.array_join(F.filter(_lines(text), lambda line: line["level"] == 0)["body"], "\n")
-    return F.btrim(F.regexp_replace(own, r"\n{3,}", "\n\n"), F.lit(" \t\n"))
+def _sentences(run: Column) -> Column:
+    """``(level, hash, size)`` for each sentence of a run; a blank line ends one too.
+
+    They are hashed without case, spacing and punctuation, so a quotation may be partial or wrapped anew.
+    """
+    squeezed = F.regexp_replace(F.lower(F.replace(run["body"], F.lit(" "))), _NEITHER_WORD_NOR_BREAK, "")
+    unwrapped = F.replace(F.replace(squeezed, F.lit("\n\n"), F.lit(".")), F.lit("\n"))
+
+    def hashed(sentence: Column) -> Column:
+        fields = {"level": run["level"], "hash": F.xxhash64(sentence), "size": F.length(sentence)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    return F.transform(F.array_remove(F.split(unwrapped, _SENTENCE_END), ""), hashed)
+
+
+def _parsed(messages: DataFrame) -> DataFrame:
+    """``(message, text, sentences)``: a key, the unquoted text and the hashes, so no quotation is ever shuffled."""
+    message = F.struct("conv_id", "turn", "role", F.md5(whole_text()).alias("digest")).alias("message")
+    keyed = messages.select(message, whole_text().alias("text"))
+    own = F.array_join(F.filter("runs", lambda run: run["level"] == 0)["body"], "\n")
+    return computed_once(keyed, "runs", let(_lines(F.col("text")), _level_runs)).select(
+        "message",
+        F.btrim(F.regexp_replace(own, r"\n{3,}", "\n\n"), F.lit(" \t\n")).alias("text"),
+        F.flatten(F.transform("runs", _sentences)).alias("sentences"),
+    )
 
 
 def _quoted_messages(messages: DataFrame) -> DataFrame:
     """``(node, quoted, quoted_turn)``: the earlier message that each one quotes most, at its shallowest known level.
 
-    Sentences are hashed without case, spacing and punctuation, so quotations may be partial or wrapped anew. The
-    original of a sentence is the first message of the topic that wrote it, so no sentence has more than one partner.
+    The original of a sentence is the first message of the topic that wrote it, so no sentence has several partners.
     """
-    place, sentence = ["topic", "node", "turn"], F.col("sentence")
-    sentences = F.split(F.lower("body"), _SENTENCE_BREAK)
-    passages = materialize(
-        messages.select(*place, F.inline(let(_lines(F.col("text")), _level_runs)))
-        .withColumn("sentence", F.explode(F.transform(sentences, lambda raw: F.regexp_replace(raw, _NOT_A_WORD, ""))))
-        .where(sentence != "")
-        .select(*place, "level", F.xxhash64(sentence).alias("hash"), F.length(sentence).alias("size"))
-    )
+    topic = F.struct("message.conv_id").alias("topic")
+    passages = materialize(messages.select(topic, "node", "message.turn", F.inline("sentences")))
     originals = passages.where(F.col("level") == 0).groupBy("topic", "hash")
     originals = originals.agg(F.min("node").alias("quoted"), F.min("turn").alias("quoted_turn"))
     links = balanced_join(passages.where(F.col("level") > 0), originals, ["topic", "hash"])
@@ -121,16 +136,20 @@ def link_replies(messages: DataFrame) -> DataFrame:
     come last, and equal turns are ordered by role and a hash of the text. A null role stays null. A message that is
     null, empty or all quotation keeps its place, with an empty text. An empty table gives an empty result.
     """
-    distinct = materialize(messages.select("conv_id", "turn", "role", whole_text().alias("text")).distinct())
-    numbered = with_position(distinct, ["conv_id", F.asc_nulls_last("turn"), "role", F.md5("text")], "node")
-    numbered = numbered.withColumn("topic", F.struct("conv_id"))
-    openers = numbered.groupBy("conv_id").agg(F.min("node").alias("node")).select("node", F.lit(True).alias("opens"))
-    links = numbered.select("node").join(_quoted_messages(numbered), "node", "left").join(openers, "node", "left")
+    parsed = materialize(_parsed(messages))
+    posting_order = ["message.conv_id", F.asc_nulls_last("message.turn"), "message"]
+    numbered = with_position(parsed.select("message").distinct(), posting_order, "node")
+
+    def with_parsed(rows: DataFrame, column: str) -> DataFrame:
+        return parsed.select("message", column).dropDuplicates(["message"]).join(rows, "message")
+
+    openers = numbered.groupBy("message.conv_id").agg(F.min("node").alias("node"), F.lit(True).alias("opens"))
+    quoted = _quoted_messages(with_parsed(numbered, "sentences"))
+    links = numbered.join(quoted, "node", "left").join(openers, "node", "left")
     parent = F.when(F.col("opens").isNull(), F.coalesce("quoted", F.col("node") - 1))
-    tree = materialize(links.select("node", parent.alias("parent"), "quoted_turn"))
-    cleaned = numbered.select("node", "conv_id", "turn", "role", _own_text(F.col("text")).alias("text"))
-    placed = cleaned.join(tree, "node").join(_depth_first(tree.select("node", "parent")), "node")
-    return placed.select("conv_id", "position", "depth", "turn", "quoted_turn", "role", "text")
+    tree = materialize(links.select("message", "node", parent.alias("parent"), "quoted_turn"))
+    placed = with_parsed(tree.join(_depth_first(tree.select("node", "parent")), "node"), "text")
+    return placed.select("message.conv_id", "position", "depth", "message.turn", "quoted_turn", "message.role", "text")
 
 
 def format_conversations(replies: DataFrame, part_messages: int = PART_MESSAGES) -> DataFrame:
