@@ -39,6 +39,18 @@ def test_partial_rewrapped_and_nested_quotations_without_python(spark, written_p
     assert not any("Python" in plan or "InArrow" in plan for plan in [*written_plans, physical_plan(replies)])
 
 
+def test_a_sentence_may_run_over_lines_whose_marks_are_spaced_differently(spark):
+    rows = [
+        (1, 0, "ann", "The lid does not close any more."),
+        (1, 1, "bo", "Unrelated."),
+        (1, 2, "cy", "Ann wrote: \t\r>> The lid does\r > > not close\r>\t> any more.\r\rOil it.\n> Lost.\n\n>\nGently."),
+    ]
+    assert_same_rows(
+        link_replies(messages(spark, rows)).select("turn", "quoted_turn", "text"),
+        [(0, None, rows[0][3]), (1, None, "Unrelated."), (2, 0, "Oil it.\n\nGently.")],
+    )
+
+
 def test_odd_rows_and_parts(spark):
     long_text = ".\n".join(prose(number, 8) for number in range(5000))
     rows = [

@@ -18,37 +18,46 @@ from uncrate.scratch import materialize, store
 
 PART_MESSAGES = 256
 
-_QUOTE_MARKS = r"\A[ \t]*+>[> \t]*+"
-# A line such as "On Monday, Kim wrote:" that introduces a quotation, in English, German, French or Spanish.
-_ATTRIBUTION = r"(?md)^.*(?:wrote|writes|schrieb|a écrit|escribió)[^:\n]{0,80}:[ \t]*+\n(?=[ \t\n]*+>)"
+_QUOTE_MARKS = r"(?:[ \t]*+>)*+"
+_LINES_MARKED_ALIKE = rf"(?md)^({_QUOTE_MARKS}).*+(?:\n\1(?![ \t]*+>).*+)*+"
+# A line such as "On Monday, Kim wrote:" that introduces a quotation, in English, German, French or Spanish. A look at
+# its last character spares nearly all other lines the search for a verb.
+_ATTRIBUTION = (
+    r"(?md)^(?=.*+(?<=[: \t]))"
+    r".*(?:wrote|writes|schrieb|a écrit|escribió)[^:\n]{0,80}:[ \t]*+\n(?=[ \t\n]*+>)"
+)
 _SENTENCE_END = r"[.!?]"
 _NEITHER_WORD_NOR_BREAK = r"[^\p{L}\p{N}.!?\n]++"
 
 
-def _lines(text: Column) -> Column:
-    """``(level, body)`` for each line but the attributions: its number of quote marks, and what follows them."""
+def _stretches(text: Column) -> Column:
+    """``(level, body)`` for each stretch of lines with the same quote marks, which ``level`` counts and ``body`` keeps.
 
-    def parsed(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        return F.struct(level.alias("level"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("body"))
+    Attributions are left out.
+    """
+
+    def parsed(body: Column) -> Column:
+        level = F.regexp_count(F.regexp_extract(body, _QUOTE_MARKS, 0), F.lit(">"))
+        return F.struct(level.alias("level"), body.alias("body"))
 
-    unattributed = F.regexp_replace(F.regexp_replace(text, r"\r\n?", "\n"), _ATTRIBUTION, "")
-    return F.transform(F.split(unattributed, "\n"), parsed)
+    unified = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    unattributed = F.regexp_replace(unified, _ATTRIBUTION, "")
+    return F.transform(F.regexp_extract_all(unattributed, F.lit(_LINES_MARKED_ALIKE), 0), parsed)
 
 
-def _level_runs(lines: Column) -> Column:
-    """``(level, body)`` for each run of lines with the same level."""
+def _level_runs(stretches: Column) -> Column:
+    """``(level, body)`` for each run of stretches with the same level, however their marks are spaced."""
     return runs(
-        lines,
-        lambda at: lines[at]["level"] != F.get(lines, at - 1)["level"],
-        lambda at, run: F.struct(lines[at]["level"].alias("level"), F.array_join(run["body"], "\n").alias("body")),
+        stretches,
+        lambda at: stretches[at]["level"] != F.get(stretches, at - 1)["level"],
+        lambda at, run: F.struct(stretches[at]["level"].alias("level"), F.array_join(run["body"], "\n").alias("body")),
     )
 
 
 def _sentences(run: Column) -> Column:
     """``(level, hash, size)`` for each sentence of a run; a blank line ends one too.
 
-    They are hashed without case, spacing and punctuation, so a quotation may be partial or wrapped anew.
+    They are hashed without case, spacing, quote marks and punctuation, so a quotation may be partial or wrapped anew.
     """
     squeezed = F.regexp_replace(F.lower(F.replace(run["body"], F.lit(" "))), _NEITHER_WORD_NOR_BREAK, "")
     unwrapped = F.replace(F.replace(squeezed, F.lit("\n\n"), F.lit(".")), F.lit("\n"))
@@ -65,7 +74,7 @@ def _parsed(messages: DataFrame) -> DataFrame:
     message = F.struct("conv_id", "turn", "role", F.md5(whole_text()).alias("digest")).alias("message")
     keyed = messages.select(message, whole_text().alias("text"))
     own = F.array_join(F.filter("runs", lambda run: run["level"] == 0)["body"], "\n")
-    return computed_once(keyed, "runs", let(_lines(F.col("text")), _level_runs)).select(
+    return computed_once(keyed, "runs", let(_stretches(F.col("text")), _level_runs)).select(
         "message",
         F.btrim(F.regexp_replace(own, r"\n{3,}", "\n\n"), F.lit(" \t\n")).alias("text"),
         F.flatten(F.transform("runs", _sentences)).alias("sentences"),
