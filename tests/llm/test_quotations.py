@@ -65,6 +65,14 @@ def test_odd_rows_and_parts(spark):
     ])
 
 
+def test_repeated_replies_to_a_much_quoted_message_without_any_broadcast(spark, as_large_data):
+    answers = [(None, turn, "user", f"> Who is coming?\nNumber {turn} is.") for turn in range(1, 7)]
+    replies = link_replies(messages(spark, [(None, 0, "host", "Who is coming?"), *answers] * 3))
+    assert_same_rows(replies.select("position", "depth", "quoted_turn", "text"), [
+        (0, 0, None, "Who is coming?"), *((turn, 1, 0, f"Number {turn} is.") for turn in range(1, 7))
+    ])
+
+
 def test_a_deep_and_wide_topic_is_walked_depth_first(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chance = random.Random(1)

@@ -14,7 +14,7 @@ from uncrate.functions.columns import computed_once, let, runs
 from uncrate.llm.documents import whole_text
 from uncrate.operators.ordering import in_sequence, with_position
 from uncrate.operators.skew import balanced_join
-from uncrate.scratch import materialize, store
+from uncrate.scratch import Stored, materialize, store
 
 PART_MESSAGES = 256
 
@@ -70,31 +70,53 @@ def _sentences(run: Column) -> Column:
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    """``(message, text, sentences)``: a key, the unquoted text and the hashes, so no quotation is ever shuffled."""
-    message = F.struct("conv_id", "turn", "role", F.md5(whole_text()).alias("digest")).alias("message")
+    """``(row, message, text, written, quotes)``: the unquoted text, the hashes of its sentences, and the quoted ones.
+
+    The table is stored, which fixes the number ``row``. All later steps know a message by that number alone.
+    """
+
+    def sentences(chosen: Column) -> Column:
+        return F.flatten(F.transform(chosen, _sentences))
+
+    message = F.struct("conv_id", "turn", "role", F.unhex(F.md5(whole_text())).alias("digest")).alias("message")
     keyed = messages.select(message, whole_text().alias("text"))
-    own = F.array_join(F.filter("runs", lambda run: run["level"] == 0)["body"], "\n")
-    return computed_once(keyed, "runs", let(_stretches(F.col("text")), _level_runs)).select(
+    own, quoted = F.filter("runs", lambda run: run["level"] == 0), F.filter("runs", lambda run: run["level"] > 0)
+    parsed = computed_once(keyed, "runs", let(_stretches(F.col("text")), _level_runs)).select(
+        F.monotonically_increasing_id().alias("row"),
         "message",
-        F.btrim(F.regexp_replace(own, r"\n{3,}", "\n\n"), F.lit(" \t\n")).alias("text"),
-        F.flatten(F.transform("runs", _sentences)).alias("sentences"),
+        F.btrim(F.regexp_replace(F.array_join(own["body"], "\n"), r"\n{3,}", "\n\n"), F.lit(" \t\n")).alias("text"),
+        F.array_distinct(sentences(own)["hash"]).alias("written"),
+        sentences(quoted).alias("quotes"),
     )
+    return materialize(parsed)
+
+
+def _topic() -> Column:
+    """``conv_id`` in a struct, so that a null one is joined like any other."""
+    return F.struct("message.conv_id").alias("topic")
 
 
-def _quoted_messages(messages: DataFrame) -> DataFrame:
-    """``(node, quoted, quoted_turn)``: the earlier message that each one quotes most, at its shallowest known level.
+def _in_posting_order(parsed: DataFrame) -> Stored:
+    """``(row, node, opens)`` for one row of each distinct message; ``node`` counts on through all topics."""
+    distinct = parsed.groupBy("message").agg(F.min("row").alias("row"))
+    numbered = with_position(distinct, ["message.conv_id", F.asc_nulls_last("message.turn"), "message"], "node")
+    openers = numbered.groupBy("message.conv_id").agg(F.min("node").alias("node"), F.lit(True).alias("opens"))
+    return store(numbered.join(openers, "node", "left").select("row", "node", "opens"))
+
+
+def _quoted_messages(parsed: DataFrame, nodes: Stored) -> DataFrame:
+    """``(row, quoted, quoted_turn)``: the earlier message that each one quotes most, at its shallowest known level.
 
     The original of a sentence is the first message of the topic that wrote it, so no sentence has several partners.
     """
-    topic = F.struct("message.conv_id").alias("topic")
-    passages = materialize(messages.select(topic, "node", "message.turn", F.inline("sentences")))
-    originals = passages.where(F.col("level") == 0).groupBy("topic", "hash")
+    written = balanced_join(parsed.select("row", _topic(), "message.turn", "written"), nodes, "row")
+    originals = written.withColumn("hash", F.explode("written")).groupBy("topic", "hash")
     originals = originals.agg(F.min("node").alias("quoted"), F.min("turn").alias("quoted_turn"))
-    links = balanced_join(passages.where(F.col("level") > 0), originals, ["topic", "hash"])
-    votes = links.where(F.col("quoted") < F.col("node")).groupBy("node", "level", "quoted", "quoted_turn")
+    links = balanced_join(parsed.select("row", _topic(), F.inline("quotes")), originals, ["topic", "hash"])
+    votes = links.groupBy("row", "level", "quoted", "quoted_turn").agg(F.sum("size").alias("size"))
+    earlier = votes.join(nodes.frame, "row").where(F.col("quoted") < F.col("node"))
     best = F.max(F.struct(-F.col("level"), "size", "quoted", "quoted_turn")).alias("best")
-    chosen = votes.agg(F.sum("size").alias("size")).groupBy("node").agg(best)
-    return chosen.select("node", "best.quoted", "best.quoted_turn")
+    return earlier.groupBy("row").agg(best).select("row", "best.quoted", "best.quoted_turn")
 
 
 def _depth_first(tree: DataFrame) -> DataFrame:
@@ -145,20 +167,14 @@ def link_replies(messages: DataFrame) -> DataFrame:
     come last, and equal turns are ordered by role and a hash of the text. A null role stays null. A message that is
     null, empty or all quotation keeps its place, with an empty text. An empty table gives an empty result.
     """
-    parsed = materialize(_parsed(messages))
-    posting_order = ["message.conv_id", F.asc_nulls_last("message.turn"), "message"]
-    numbered = with_position(parsed.select("message").distinct(), posting_order, "node")
-
-    def with_parsed(rows: DataFrame, column: str) -> DataFrame:
-        return parsed.select("message", column).dropDuplicates(["message"]).join(rows, "message")
-
-    openers = numbered.groupBy("message.conv_id").agg(F.min("node").alias("node"), F.lit(True).alias("opens"))
-    quoted = _quoted_messages(with_parsed(numbered, "sentences"))
-    links = numbered.join(quoted, "node", "left").join(openers, "node", "left")
+    parsed = _parsed(messages)
+    nodes = _in_posting_order(parsed)
+    links = nodes.frame.join(_quoted_messages(parsed, nodes), "row", "left")
     parent = F.when(F.col("opens").isNull(), F.coalesce("quoted", F.col("node") - 1))
-    tree = materialize(links.select("message", "node", parent.alias("parent"), "quoted_turn"))
-    placed = with_parsed(tree.join(_depth_first(tree.select("node", "parent")), "node"), "text")
-    return placed.select("message.conv_id", "position", "depth", "message.turn", "quoted_turn", "message.role", "text")
+    tree = materialize(links.select("row", "node", parent.alias("parent"), "quoted_turn"))
+    places = tree.join(_depth_first(tree.select("node", "parent")), "node").drop("node", "parent")
+    placed = balanced_join(parsed.select("row", "message.*", "text").drop("digest"), places, "row")
+    return placed.select("conv_id", "position", "depth", "turn", "quoted_turn", "role", "text")
 
 
 def format_conversations(replies: DataFrame, part_messages: int = PART_MESSAGES) -> DataFrame:
