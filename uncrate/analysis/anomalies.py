@@ -6,6 +6,8 @@ finding is scored in bits of surprise, so that a missing tag, a rare code and an
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from uncrate.analysis.series import series_uid
 from uncrate.functions import elements, header
 from uncrate.operators.ordering import with_position
 from uncrate.operators.skew import balanced_join
-from uncrate.scratch import materialize, store
+from uncrate.scratch import materialize, store, through_stages
+from uncrate.session import side_by_side
 
 _NUMERIC_VRS = ("DS", "FD", "FL", "IS", "SL", "SS", "SV", "UL", "US", "UV")
 _SCANNER_TAGS = {"modality": tags.MODALITY, "manufacturer": tags.MANUFACTURER, "model": tags.MODEL_NAME}
@@ -30,6 +33,10 @@ def score_series(catalog: DataFrame) -> DataFrame:
 
     A nested tag is named after its enclosing tags, as in ``00081140/00081155``.
     """
+    return with_position(through_stages(catalog, _scores), [F.desc("score"), "series_uid"], "anomaly_rank")
+
+
+def _scores(catalog: DataFrame) -> DataFrame:
     described = materialize(_describe_series(catalog))
     # A series is known by the codes that any of its images has, so an image that lacks one stays among its peers.
     scanner = F.struct(*(F.max(name).alias(name) for name in _SCANNER_TAGS)).alias("scanner")
@@ -39,7 +46,9 @@ def score_series(catalog: DataFrame) -> DataFrame:
     )
     traits = materialize(balanced_join(merged, series, "series_uid"))
 
-    findings = _odd_tags(traits).unionByName(_odd_states(traits)).unionByName(_odd_numbers(traits))
+    searches = [partial(search, traits) for search in (_odd_tags, _odd_states, _odd_numbers)]
+    among_peers, *found = side_by_side(catalog.sparkSession, partial(_with_peers, series.frame), *searches)
+    findings = reduce(DataFrame.unionByName, found)
     strongest = F.max(F.struct("bits", F.concat("parents", "tag").alias("tag"), "finding"))
     scores = findings.where(F.col("bits") >= _MIN_BITS).groupBy("series_uid").agg(
         # A decimal sum does not depend on the order of its terms, so reruns rank alike.
@@ -48,14 +57,12 @@ def score_series(catalog: DataFrame) -> DataFrame:
         strongest["tag"].alias("top_tag"),
         strongest["finding"].alias("top_finding"),
     )
-    peers = series.frame.groupBy("scanner").agg(F.count("*").alias("n_peers"))
-    scored = (
-        balanced_join(series.frame, peers, "scanner")
-        .select("series_uid", "scanner.*", "n_peers")
-        .join(scores, "series_uid", "left")
-        .fillna(0, ["score", "n_findings"])
-    )
-    return with_position(scored, [F.desc("score"), "series_uid"], "anomaly_rank")
+    return among_peers.join(scores, "series_uid", "left").fillna(0, ["score", "n_findings"])
+
+
+def _with_peers(series: DataFrame) -> DataFrame:
+    peers = series.groupBy("scanner").agg(F.count("*").alias("n_peers"))
+    return balanced_join(series, peers, "scanner").select("series_uid", "scanner.*", "n_peers")
 
 
 def _describe_series(catalog: DataFrame) -> DataFrame:

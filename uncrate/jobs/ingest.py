@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, replace
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,7 +16,8 @@ from uncrate.analysis.archives import strict_outcomes
 from uncrate.decode.damage import DamagedInput
 from uncrate.functions.paths import archive_buckets
 from uncrate.jobs import load_log
-from uncrate.scratch import materialize, store
+from uncrate.scratch import materialize, scratch_scope, store
+from uncrate.session import side_by_side
 from uncrate.sinks.tables import Layout, drop_table, read_table, replace_table, table_exists
 from uncrate.sources import frames, logs
 from uncrate.sources.dicom import ScanOptions, damaged_items, list_image_files, scan_with_rowids, sound_images
@@ -57,8 +59,9 @@ def load_table(
     derived = archive_buckets([*old_columns, *(layout.partition_by or ())])
     if collection is not None:
         derived["collection"] = F.lit(collection)
-    rows = sound_images(scan_with_rowids(files, options)).withColumns(derived).select("rowid", "path", "meta", *derived)
-    saved = replace_table(rows, table, merge_schema=True, layout=layout)
+    with scratch_scope(spark):
+        rows = sound_images(scan_with_rowids(files, options)).withColumns(derived)
+        saved = replace_table(rows.select("rowid", "path", "meta", *derived), table, merge_schema=True, layout=layout)
     load_log.record(files, table, afresh=True)
     return saved
 
@@ -79,7 +82,7 @@ def ingest_and_report(
     drop_table(spark, table)
     saved = load_table(archives.frame, table, options, layout)
 
-    ranking = holdings.rank_archives(saved)
+    ranking, preview = side_by_side(spark, partial(holdings.rank_archives, saved), holdings.preview(saved).collect)
     fullest = ranking.first()
     totals = holdings.summarize(saved).select(
         F.lit(archives.n_rows).cast("bigint").alias("archives"),
@@ -87,17 +90,18 @@ def ingest_and_report(
         F.lit(fullest and fullest.zipfile).cast("string").alias("top_archive"),
         F.lit(fullest and fullest.n_images).cast("bigint").alias("top_images"),
     )
-    return LoadReport(totals, ranking, holdings.preview(saved).collect())
+    return LoadReport(totals, ranking, preview)
 
 
 def ingest_with_quarantine(
     files: DataFrame, table: str, quarantine_table: str, options: ScanOptions = ScanOptions()
 ) -> DataFrame:
     """In one scan, load the sound images and set aside all damage with its reason. Returns the quarantine table."""
-    scan = materialize(scan_with_rowids(files, replace(options, strict=False)))
-    replace_table(sound_images(scan).select("rowid", "path", "meta"), table)
-    load_log.record(files, table, afresh=True)
-    return replace_table(damaged_items(scan), quarantine_table)
+    with scratch_scope(files.sparkSession):
+        scan = materialize(scan_with_rowids(files, replace(options, strict=False)))
+        replace_table(sound_images(scan).select("rowid", "path", "meta"), table)
+        load_log.record(files, table, afresh=True)
+        return replace_table(damaged_items(scan), quarantine_table)
 
 
 def ingest_frames(
@@ -107,9 +111,10 @@ def ingest_frames(
 
     Damage, and images that cannot be split, go to ``quarantine_table`` with their reason.
     """
-    split = materialize(frames.split_frames(files, replace(options, strict=False)))
-    replace_table(damaged_items(split), quarantine_table)
-    return replace_table(frames.sound_frames(split), table)
+    with scratch_scope(files.sparkSession):
+        split = materialize(frames.split_frames(files, replace(options, strict=False)))
+        replace_table(damaged_items(split), quarantine_table)
+        return replace_table(frames.sound_frames(split), table)
 
 
 def ingest_logs(files: DataFrame, table: str, quarantine_table: str) -> DataFrame:
@@ -117,9 +122,10 @@ def ingest_logs(files: DataFrame, table: str, quarantine_table: str) -> DataFram
 
     Lines that are neither empty nor part of an event go to ``quarantine_table`` with their place.
     """
-    entries = materialize(logs.log_entries(files))
-    replace_table(logs.stray_lines(entries), quarantine_table)
-    return replace_table(logs.events(entries), table)
+    with scratch_scope(files.sparkSession):
+        entries = materialize(logs.log_entries(files))
+        replace_table(logs.stray_lines(entries), quarantine_table)
+        return replace_table(logs.events(entries), table)
 
 
 def rehearse_strict_load(files: DataFrame, options: ScanOptions = ScanOptions()) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -48,16 +48,22 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scope.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def _free(spark: SparkSession, own_path: str) -> None:
+    """Remove a folder that this module took from ``scratch_path``."""
+    filesystem, folder = hadoop_path(spark, own_path)
+    filesystem.delete(folder, True)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch data made inside the block when it ends, so that a long-running stream does not pile it up."""
-    filesystem, folder = hadoop_path(spark, scratch_path(spark, "scope"))
-    token = _scope.set(folder.toString())
+    """Remove the scratch data made inside the block when it ends, so that a long application does not pile it up."""
+    folder = scratch_path(spark, "scope")
+    token = _scope.set(folder)
     try:
         yield
     finally:
         _scope.reset(token)
-        filesystem.delete(folder, True)
+        _free(spark, folder)
 
 
 def scratch_table(spark: SparkSession, label: str) -> str:
@@ -83,8 +89,7 @@ class Stored:
 
     def discard(self) -> None:
         """Free the scratch folder that ``store`` made, once nothing will read the table again."""
-        filesystem, folder = hadoop_path(self.frame.sparkSession, self._folder)
-        filesystem.delete(folder, True)
+        _free(self.frame.sparkSession, self._folder)
 
 
 def _memory_bytes(column: Column, data_type: DataType) -> Column:
@@ -108,6 +113,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _write_and_read(frame, scratch_path(frame.sparkSession, "table"))
 
 
+def through_stages(frame: DataFrame, *stages: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply each stage to the materialized result of the one before. Only the last result is left on disk.
+
+    A stage's working tables are freed when it ends, and its result when the next stage ends.
+    """
+    spark, spent = frame.sparkSession, None
+    for stage in stages:
+        path = scratch_path(spark, "table")
+        with scratch_scope(spark):
+            frame = _write_and_read(stage(frame), path)
+        if spent:
+            _free(spark, spent)
+        spent = path
+    return frame
+
+
 def store(frame: DataFrame, **metrics: Column) -> Stored:
     """Materialize ``frame`` and, in the same pass, measure its size and any further aggregates."""
     row_bytes = sum((_memory_bytes(frame[field.name], field.dataType) for field in frame.schema), F.lit(8))

@@ -1,9 +1,13 @@
-"""Session settings that suit archive scans and header tables."""
+"""Session settings that suit archive scans and header tables, and a way to run independent jobs together."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -33,3 +37,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps, whose Spark jobs are submitted together so that small ones leave no core idle.
+
+    Each step runs in the caller's job group and scratch scope. An error is raised once all steps have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(copy_context().run), step) for step in steps]
+    return [step.result() for step in running]
