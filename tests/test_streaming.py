@@ -68,6 +68,29 @@ def test_each_delivery_is_ingested_once(spark, data_dir, replay, target):
     assert spark.read.parquet(f"{target.folder}/receipts").count() == len(expected.deliveries(data_dir))
 
 
+@pytest.mark.parametrize("n_recent_batches, n_unpacked", [(1, [2, 1, 1]), (16, [2, 1, 0])])
+def test_recent_repeats_are_not_unpacked_and_old_ones_not_appended(
+    spark, tmp_path, target, monkeypatch, n_recent_batches, n_unpacked
+):
+    counts, scan_deliveries = [], deliveries.scan_deliveries
+
+    def counting(batch, options):
+        scan = scan_deliveries(batch, options)
+        counts.append(scan.count())
+        return scan
+
+    monkeypatch.setattr(deliveries, "scan_deliveries", counting)
+    monkeypatch.setattr(deliveries, "_RECENT_BATCHES", n_recent_batches)
+    inbox, schema = str(tmp_path / "inbox"), SCHEMAS["archive_deliveries"]
+    for ids in ([1, 2], [2, 3], [1]):
+        # The damaged content is made up for the test: it gives exactly one row per delivery.
+        rows = [(number, f"{number}.zip", NOON, NOON, b"no archive") for number in ids]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(inbox, "append")
+        deliveries.start_ingest(watch_table(spark, inbox, schema), target).awaitTermination()
+    assert counts == n_unpacked
+    assert_same_rows(deliveries.quarantined_items(spark, target).select("delivery_id"), [(1,), (2,), (3,)])
+
+
 def test_the_mirror_holds_the_newest_versions(spark, data_dir, replay, target):
     replay("archive_deliveries", lambda rows, to: deliveries.start_mirror(rows, to, tolerant_scan(spark, data_dir)))
     assert_same_rows(deliveries.mirrored_images(spark, target), [

@@ -28,20 +28,27 @@ _NEW_PICTURES = "pixel_hash string, delivery_id bigint, path string, batch_id bi
 _MIRROR_HEADERS = "path string, zipfile string, delivery_id bigint, meta string, hash string, batch_id bigint"
 _MIRROR_VERSIONS = "zipfile string, modification_time timestamp_ntz, delivery_id bigint, batch_id bigint"
 
+# Most repeats come soon. This many receipts of the latest batches, 8 MB of ids, are broadcast to spare their unpacking.
+_RECENT_BATCHES = 16
+_RECENT_RECEIPTS = 1_000_000
+
 
 def start_ingest(deliveries: DataFrame, target: Target, options: ScanOptions = ScanOptions()) -> StreamingQuery:
     """Append the headers of every delivery once, however often it comes, and quarantine what is damaged.
 
-    The stream remembers one receipt per delivery. Headers are shuffled only for a delivery that one batch holds twice.
+    The stream remembers one receipt per delivery. A repeat of a recent delivery is dropped before it is unpacked, and
+    any other afterwards. Headers are shuffled only for a delivery that one batch holds twice.
     """
     images, quarantine, receipts = (f"{target.folder}/{name}" for name in ("images", "quarantine", "receipts"))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        scan = scan_deliveries(batch, replace(options, strict=False))
+        earlier = read_output(batch.sparkSession, receipts, _RECEIPTS).where(F.col("batch_id") < batch_id)
+        recent = earlier.where(F.col("batch_id") >= batch_id - _RECENT_BATCHES).limit(_RECENT_RECEIPTS)
+        unseen = batch.join(F.broadcast(recent.select("delivery_id")), "delivery_id", "left_anti")
+        scan = scan_deliveries(unseen, replace(options, strict=False))
         arrivals = scan.where(F.col("entry_no") == 0).groupBy("delivery_id").agg(F.count("*").alias("n_arrivals"))
         arrivals = store(arrivals, lowest=F.min("delivery_id"), highest=F.max("delivery_id"))
         is_in_range = F.col("delivery_id").between(arrivals.metrics["lowest"], arrivals.metrics["highest"])
-        earlier = read_output(batch.sparkSession, receipts, _RECEIPTS).where(F.col("batch_id") < batch_id)
         seen = narrowed_join(earlier.where(is_in_range), arrivals, "delivery_id", "left_semi")
         fresh = store(arrivals.frame.join(seen, "delivery_id", "left_anti"))
 
