@@ -7,6 +7,8 @@ stage; one of them survives the second, and ends up without tokens. An empty tab
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from uncrate.llm.decontamination import drop_contaminated
 from uncrate.llm.exact import drop_copies
 from uncrate.llm.quality import drop_low_quality, fit_quality
 from uncrate.llm.simhash import drop_near_copies
-from uncrate.scratch import materialize
+from uncrate.scratch import through_stages
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +57,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet, and read back."""
-    docs = tables.load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet, and read back.
+
+    A result is freed once the next is written, so the shared folder never holds more than two of them.
+    """
+    stages = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return through_stages(tables.load(spark, sf_dir, "documents"), *stages)

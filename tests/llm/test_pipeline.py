@@ -31,12 +31,16 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, tmp_path, monkey
     inputs = []
 
     def watched(stage):
-        return lambda spark, docs, folder: inputs.append(docs) or stage(spark, docs, folder)
+        def apply(spark, docs, sf_dir):
+            assert docs.columns == documents.column_names
+            inputs.append(list(map(tuple, docs.select("doc_id", "text").collect())))
+            return stage(spark, docs, sf_dir)
+
+        return apply
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
     tokens = corpus_pipeline.run(spark, str(tmp_path))
-    assert all(docs.columns == documents.column_names for docs in inputs)
-    _, good, distinct, unlike, clean = (list(map(tuple, docs.select("doc_id", "text").collect())) for docs in inputs)
+    _, good, distinct, unlike, clean = inputs
 
     verdicts = [(doc_id in dict(good)) == quality for doc_id, quality in sample_rows("labels", "doc_id", "quality")]
     assert sum(verdicts) >= 0.99 * len(verdicts)
