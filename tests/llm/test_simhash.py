@@ -51,4 +51,12 @@ def test_odd_rows(spark, as_large_data):
     groups = brute_force.components([(doc_id, brute_force.simhash(text)) for doc_id, text in documents])
     assert (22, 9) in [(doc_id, component) for doc_id, _, component in groups]
     kept = [row for row, (doc_id, _, component) in zip(documents, groups) if doc_id == component]
-    assert ids_and_texts(simhash.drop_near_copies(frame(spark, documents))) == sorted(kept, key=repr)
+    assert ids_and_texts(simhash.drop_near_copies(frame(spark, documents))) == sorted(set(kept), key=repr)
+
+
+def test_one_row_of_each_group_stays_where_ids_tie_or_are_missing(spark):
+    originals = [(None, prose("x", 40)), (None, prose("y", 40)), (7, prose("z", 40)), (7, prose("w", 40))]
+    documents = [(doc_id, text.replace(" ", gap)) for doc_id, text in originals for gap in (" ", " ", "  ", "\t")]
+    kept = ids_and_texts(simhash.drop_near_copies(frame(spark, documents)))
+    assert sorted(((doc_id, " ".join(text.split())) for doc_id, text in kept), key=repr) == sorted(originals, key=repr)
+    assert ids_and_texts(simhash.drop_near_copies(frame(spark, documents[::-1]))) == kept

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from uncrate.operators.skew import balanced_join
-from uncrate.scratch import Stored
+from uncrate.scratch import Stored, materialize, store
 
 Model = TypeVar("Model")
 
@@ -39,6 +39,23 @@ def without(documents: DataFrame, dropped: DataFrame | Stored) -> DataFrame:
     return balanced_join(boxed(documents), dropped, "identity", "left_anti").select("row.*")
 
 
+def one_of_each(documents: DataFrame, members: DataFrame) -> DataFrame:
+    """The documents, with all their columns, less all but one row of each group of copies.
+
+    ``members`` has ``(identity, group, kept)`` for each row that has a copy. Where several rows of a group are ``kept``
+    because their ids tie, the text with the smallest hash stays, and of its repeats any one.
+    """
+    members = materialize(members)
+    rest, winners = without(documents, members.where(~F.col("kept")).select("identity")), members.where("kept")
+    firsts = winners.groupBy("group").agg(F.min("identity").alias("identity"), F.count("*").alias("n_rows"))
+    ties = store(firsts.where(F.col("n_rows") > 1))
+    if not ties.n_rows:
+        return rest
+    tied = balanced_join(winners, ties, "group", "left_semi").select("identity").distinct()
+    chosen = balanced_join(boxed(documents), ties, "identity", "left_semi").dropDuplicates(["identity"])
+    return without(rest, tied).union(chosen.select("row.*"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

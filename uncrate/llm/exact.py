@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from uncrate.functions.columns import computed_once
 from uncrate.functions.text import ascii_lower
-from uncrate.llm.documents import boxed, identity, ids_and_texts, without
+from uncrate.llm.documents import identity, ids_and_texts, one_of_each
 from uncrate.operators.skew import balanced_join
 from uncrate.scratch import materialize, store
 
@@ -73,14 +73,6 @@ def copy_groups(
 
 
 def drop_copies(documents: DataFrame, keep: Keep = "smallest", ignore_case: bool = False) -> DataFrame:
-    """Exactly one row, with all its columns, of each group of ``copy_groups``; of rows that tie in id, any one."""
+    """Exactly one row, with all its columns, of each group of ``copy_groups``; see ``one_of_each`` for ties."""
     members = copy_groups(documents, keep, ignore_case).where(F.col("group_size") > 1)
-    members = materialize(members.select("identity", "text_sha256", "kept"))
-    rest = without(documents, members.where(~F.col("kept")).select("identity"))
-    winners = members.where("kept")
-    ties = store(winners.groupBy("text_sha256").count().where(F.col("count") > 1).select("text_sha256"))
-    if not ties.n_rows:
-        return rest
-    tied = store(balanced_join(winners, ties, "text_sha256", "left_semi").distinct())
-    one_of_each = balanced_join(boxed(rest), tied, "identity").dropDuplicates(["text_sha256"]).select("row.*")
-    return without(rest, tied).union(one_of_each)
+    return one_of_each(documents, members.select("identity", F.col("text_sha256").alias("group"), "kept"))

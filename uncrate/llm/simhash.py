@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uncrate.llm.arrays import offsets_of, spread
-from uncrate.llm.documents import identity, ids_and_texts, shuffle_partitions, without
+from uncrate.llm.documents import identity, ids_and_texts, one_of_each, shuffle_partitions
 from uncrate.llm.gray_index import GrayIndex
 from uncrate.llm.texts import WHITE_SPACE, Texts, per_text
 from uncrate.operators.graph import connected_components, lowest_connected
@@ -109,6 +109,11 @@ def near_copy_groups(
     No link is missed. Equal fingerprints are reduced to one first; the distinct ones are dealt to shards of about
     ``shard_size``, and each shard is searched through a ``GrayIndex``.
     """
+    return _placed(documents, shingle_words, max_distance, shard_size).drop("group")
+
+
+def _placed(documents: DataFrame, shingle_words: int, max_distance: int, shard_size: int) -> DataFrame:
+    """``near_copy_groups`` with a ``group``, which is null for a lone row and tells components without ids apart."""
     if not 0 <= max_distance < shard_size.bit_length():
         raise ValueError("max_distance must be from 0 to the binary logarithm of shard_size")
     prints = materialize(
@@ -123,15 +128,20 @@ def near_copy_groups(
     linked = distinct.frame.join(connected_components(links).toDF("fingerprint", "component"), "fingerprint", "left")
     linked = materialize(linked.withColumn("component", F.coalesce("component", "fingerprint")))
     groups = linked.groupBy("component").agg(F.min("first_id").alias("component_id"), F.sum("n_rows").alias("size"))
-    members = balanced_join(linked, groups.where(F.col("size") > 1), "component").select("fingerprint", "component_id")
+    members = balanced_join(linked, groups.where(F.col("size") > 1), "component")
+    members = members.select("fingerprint", "component_id", F.col("component").alias("group"))
     return balanced_join(prints, members, "fingerprint", "left").select(
-        "doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id"), "identity"
+        "doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id"), "identity", "group"
     )
 
 
 def drop_near_copies(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The rows, with all their columns, whose ``doc_id`` is their ``component_id``; rows that tie in it all stay."""
-    groups = near_copy_groups(documents, shingle_words, max_distance)
-    return without(documents, groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("identity"))
+    """Exactly one row, with all its columns, of each component of ``near_copy_groups``.
+
+    It is the one with the smallest id, null being highest; see ``one_of_each`` for ties.
+    """
+    members = _placed(documents, shingle_words, max_distance, SHARD_SIZE).dropna(subset="group")
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return one_of_each(documents, members.select("identity", "group", kept.alias("kept")))
