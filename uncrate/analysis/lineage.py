@@ -10,7 +10,7 @@ from uncrate.analysis.series import instance_uid, series_uid
 from uncrate.functions import elements, header
 from uncrate.operators.graph import nearest_roots
 from uncrate.operators.skew import balanced_join
-from uncrate.scratch import materialize
+from uncrate.scratch import materialize, through_stages
 
 
 def dangling_uids(catalog: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def trace_to_originals(catalog: DataFrame) -> DataFrame:
     images = materialize(header.parsable(catalog).select(instance_uid(), sources).dropna(subset="instance_uid"))
     edges = images.select("instance_uid", F.explode("sources").alias("source")).dropna()
 
-    roots = nearest_roots(edges).toDF("instance_uid", "root_uid", "depth")
+    roots = through_stages(edges, nearest_roots).toDF("instance_uid", "root_uid", "depth")
     loaded = images.select(F.col("instance_uid").alias("root_uid"), F.lit(True).alias("is_loaded")).distinct()
     reached = (
         roots.select("root_uid")
