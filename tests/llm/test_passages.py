@@ -69,6 +69,32 @@ def test_a_repeat_is_found_even_if_all_its_shingles_occur_earlier_in_fragments(s
     assert_same_rows(result.select("doc_id", "passages"), [(n, [(60, 120, 2, 1.0)] * (n > 2)) for n in range(5)])
 
 
+def chains_of_edits(n_chains: int, edits: tuple[int, ...]) -> list[tuple[int, str]]:
+    """Made-up texts of 60 words; each differs in one word from the one before it in its chain."""
+    texts = []
+    for chain in range(n_chains):
+        words = prose(f"chain{chain}", 60).split()
+        texts.append(" ".join(words))
+        for at in edits:
+            words[at] = f"edit{at}"
+            texts.append(" ".join(words))
+    return list(enumerate(texts))
+
+
+@pytest.mark.parametrize("sizes", [{}, {"block_bytes": 2000, "batch_size": 1}])
+def test_near_copies_are_found_all_along_chains_of_edits(spark, sizes):
+    documents = chains_of_edits(100, (20, 40, 30, 10))
+    expected = {
+        n
+        for n, text in documents
+        if any(brute_force.jaccard(text.split(), earlier.split()) >= 0.8 for _, earlier in documents[n - n % 5 : n])
+    }
+    result = remove_repeated_passages(frame(spark, documents), **sizes)
+    found = {row.doc_id for row in result.collect() if row.n_removed}
+    print(f"Found {len(found & expected)} of {len(expected)} near copies")
+    assert found <= expected and len(found) >= 0.99 * len(expected)
+
+
 def test_impossible_settings_are_rejected():
     with pytest.raises(ValueError):
         Likeness(min_votes=9)

@@ -10,15 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from xxhash import xxh64_intdigest
 
 from uncrate.llm.arrays import changes, lists, merge_spans, mix, offsets_of, owners_of, pick, spread, structs
 from uncrate.llm.blocks import BLOCK_BYTES, Block, Blocks, Occurrences
@@ -29,10 +28,13 @@ from uncrate.llm.texts import NOT_ALPHANUMERIC, Texts, Words, excerpts, shingle_
 _SHUFFLE = 0x9E3779B1
 _UNSHUFFLE = pow(_SHUFFLE, -1, 1 << 32)
 
-_HEATS = 1024
+# What an excerpt takes up in the index of its peers, besides its text.
+_INDEX_BYTES = 1024
+_BITS = 1 << np.arange(64, dtype=np.uint64)
 
-_EXCERPT = "batch int, source_id bigint, rank bigint, block int, first bigint, text binary, may_be_verbatim binary"
-# A verified passage or, without a source, an open one: a shortest passage that may be verbatim in some other document.
+_EXCERPT = "batch int, source_id bigint, rank bigint, block int, first bigint, text binary, has_peers boolean"
+# A verified passage or, with a text, an open excerpt, which has yet to meet its peers: the other candidates of its
+# source. ``is_removed`` has a byte for each of its words.
 _MATCH = pa.schema({
     "block": pa.int32(),
     "first": pa.int64(),
@@ -40,7 +42,8 @@ _MATCH = pa.schema({
     "source_id": pa.int64(),
     "similarity": pa.float64(),
     "rank": pa.int64(),
-    "words_hash": pa.int64(),
+    "text": pa.binary(),
+    "is_removed": pa.binary(),
 })
 _RESULT = (
     "doc_id bigint, n_words bigint, n_removed bigint, "
@@ -120,25 +123,6 @@ def _with_enough_votes(windows: _Windows, is_voting: np.ndarray, min_votes: int)
     return is_voting & (elected_before[windows.stops] > elected_before[windows.firsts])
 
 
-def _may_be_verbatim(
-    windows: _Windows, is_copy: np.ndarray, earliest: np.ndarray, n_hashes: int, passages: tuple[np.ndarray, ...]
-) -> pa.Array:
-    """For each word of each ``(first, last, source)``, a byte: whether the shortest passage there may be verbatim.
-
-    It may if all its min-hashes occur earlier. Of the documents where they do so first, only the latest can have it
-    all, so only that source is asked.
-    """
-    window, index = spread((windows.stops - windows.firsts)[is_copy])
-    starts = windows.firsts[is_copy][window] + index
-    latest = np.full(len(windows.words.starts), np.iinfo(np.int64).min)
-    np.maximum.at(latest, starts, earliest[is_copy][window])
-    is_unanimous = np.bincount(starts, minlength=len(latest)) == n_hashes
-    firsts, lasts, sources = passages
-    (passage, index), offsets = spread(lasts + 1 - firsts), offsets_of(lasts + 1 - firsts)
-    words = firsts[passage] + index
-    return excerpts(is_unanimous[words] & (latest[words] == sources[passage]), offsets[:-1], offsets[1:])
-
-
 def _propose(
     block: Block,
     windows: _Windows,
@@ -170,7 +154,6 @@ def _propose(
     is_source = sources[lanes] == block.ranks[rows]
     passages, salts = spread(np.where(is_source, n_salts[lanes], 1))
     salts += np.where(is_source, 0, pick(block.number << 32 | rows, n_salts[lanes]))[passages]
-    verbatim = _may_be_verbatim(windows, is_copy, earliest, likeness.n_hashes, (firsts, lasts, sources[lanes]))
     return pa.table({
         "batch": pa.array((pick(sources, n_batches)[lanes[passages]] + salts) % n_batches, pa.int32()),
         "source_id": sources[lanes[passages]],
@@ -178,7 +161,7 @@ def _propose(
         "block": np.full(len(passages), block.number, np.int32),
         "first": firsts[passages],
         "text": excerpts(block.texts.data, words.starts[firsts], words.ends[lasts]).take(passages),
-        "may_be_verbatim": verbatim.take(passages),
+        "has_peers": crowds[lanes[passages]] > 2,
     })
 
 
@@ -187,6 +170,28 @@ def _jaccard(left: np.ndarray, right: np.ndarray) -> float:
     return len(ours & theirs) / len(ours | theirs)
 
 
+def _sliding_sums(values: np.ndarray, width: int) -> np.ndarray:
+    totals = offsets_of(values)
+    return totals[width:] - totals[:-width]
+
+
+def _distinct_counts(shingles: np.ndarray, is_shared: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The number of distinct shingles in each shortest passage, and of shared ones, for each row of ``is_shared``."""
+    order, starts = np.argsort(shingles, kind="stable"), np.arange(len(shingles) - width + 1)
+    # A shingle counts from the first passage that includes it but not its previous occurrence.
+    since = np.maximum(order - width + 1, np.where(changes(shingles[order]), 0, np.roll(order, 1) + 1))
+    arrivals = np.argsort(since)
+    n_arrived = np.searchsorted(since[arrivals], starts, side="right")
+    arrived, gone = np.cumsum(is_shared[..., order[arrivals]], -1), np.cumsum(is_shared, -1) - is_shared
+    return n_arrived - starts, arrived[..., n_arrived - 1] - gone[..., starts]
+
+
+def _within_reach(shingles: np.ndarray, is_shared: np.ndarray, likeness: Likeness) -> np.ndarray:
+    """For each shortest passage, whether enough of its shingles are shared that it may reach the threshold."""
+    n_own, n_shared = _distinct_counts(shingles, is_shared, likeness.min_shingles)
+    return n_shared / n_own >= likeness.threshold
+
+
 class _Source:
     """The shingles of the passages of a document that others may have copied."""
 
@@ -228,6 +233,34 @@ class _Source:
             cut = np.lexsort([nearness_to_middle, np.abs(np.diff(shifts)), np.diff(shared)])[-1] + 1
             pending += [shared[:cut], shared[cut:]]
 
+    def shortest_matches(
+        self, shingles: np.ndarray, is_open: np.ndarray, likeness: Likeness
+    ) -> Iterator[tuple[int, int, float]]:
+        """``(start, stop, similarity)`` of the open shortest passages that the source has word for word."""
+        is_shared = self.distinct[np.searchsorted(self.distinct, shingles)] == shingles
+        for start in np.flatnonzero(is_open & _within_reach(shingles, is_shared, likeness)).tolist():
+            if self.has(shingles[start : start + likeness.min_shingles]):
+                yield start, start + likeness.min_shingles, 1.0
+
+
+class _Holders:
+    """Which excerpts have each key, as rows of bits."""
+
+    def __init__(self, keys: list[np.ndarray]):
+        counts = np.array([len(own) for own in keys])
+        _, slots, n_uses = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+        # All keys that occur only once share the first row, which stays empty.
+        self.rows, self.offsets = (np.cumsum(n_uses > 1) * (n_uses > 1))[slots], offsets_of(counts)
+        self.bits = np.zeros((self.rows.max() + 1, len(keys) // 64 + 1), "<u8")
+        owners = spread(counts)[0][self.rows > 0].astype(np.uint64)
+        np.bitwise_or.at(self.bits, (self.rows[self.rows > 0], owners >> 6), 1 << (owners & 63))
+
+    def before(self, n_earlier: int, number: int) -> np.ndarray:
+        """For each key of excerpt ``number``, its holders among the first ``n_earlier``."""
+        bits = self.bits[self.rows[self.offsets[number] : self.offsets[number + 1]], : n_earlier // 64 + 1]
+        bits[:, -1] &= np.uint64((1 << n_earlier % 64) - 1)
+        return bits
+
 
 def _shingles_of_each(texts: Texts, shingle_words: int) -> Iterator[np.ndarray]:
     for part in texts.slices():
@@ -236,62 +269,151 @@ def _shingles_of_each(texts: Texts, shingle_words: int) -> Iterator[np.ndarray]:
         yield from (shingles[first : stop - shingle_words + 1] for first, stop in pairwise(words.offsets))
 
 
-def _judge(excerpt: dict, shingles: np.ndarray, source: _Source, likeness: Likeness) -> Iterator[dict]:
-    """The passages of a candidate that its source bears out, and those that stay open."""
-    width, is_open = likeness.min_shingles, np.frombuffer(excerpt["may_be_verbatim"], bool).copy()
+def _judge(
+    excerpt: dict, shingles: np.ndarray, is_removed: np.ndarray, source_id: int, source: _Source, likeness: Likeness
+) -> list[dict]:
+    """The passages of a candidate that a source bears out and that add to ``is_removed``, which is updated."""
+    found = []
 
-    def passage(start: int, stop: int, similarity: float = 1.0) -> dict:
-        first, stop = excerpt["first"] + start, excerpt["first"] + stop + likeness.shingle_words - 1
-        return excerpt | {"first": first, "stop": stop, "similarity": similarity}
+    def take(matches: Iterator[tuple[int, int, float]]) -> None:
+        for start, stop, similarity in matches:
+            stop += likeness.shingle_words - 1
+            if not is_removed[start:stop].all():
+                is_removed[start:stop] = True
+                span = {"block": excerpt["block"], "first": excerpt["first"] + start, "stop": excerpt["first"] + stop}
+                found.append(span | {"source_id": source_id, "similarity": similarity})
 
-    for start, stop, similarity in source.matches(shingles, likeness):
-        is_open[start : stop - width + 1] = False
-        yield passage(start, stop, similarity)
-    for start in np.flatnonzero(is_open).tolist():
-        if source.has(shortest := shingles[start : start + width]):
-            yield passage(start, start + width)
-        else:
-            yield passage(start, start + width) | {"source_id": None, "words_hash": xxh64_intdigest(shortest) - 2**63}
+    take(source.matches(shingles, likeness))
+    if not is_removed.all():
+        take(source.shortest_matches(shingles, _sliding_sums(~is_removed, likeness.min_words) > 0, likeness))
+    return found
 
 
 def _verify(batch: pa.Table, likeness: Likeness) -> pa.Table:
+    """The passages that the earliest sources bear out, and one of each kind of excerpt that differs from its source."""
     batch = batch.sort_by([(name, "ascending") for name in ("source_id", "rank", "text")])
-    tokens = _shingles_of_each(Texts.of(batch["text"]), likeness.shingle_words)
-    rows, found, sources = zip(batch.drop_columns("text").to_pylist(), tokens), [], {}
-    for (source_id, rank), group in groupby(rows, key=lambda row: (row[0]["source_id"], row[0]["rank"])):
-        if rank == source_id:
-            sources = {source_id: _Source([shingles for _, shingles in group])}
-        else:
-            source = sources.get(source_id) or _Source([])
-            found += [match for excerpt, shingles in group for match in _judge(excerpt, shingles, source, likeness)]
+    rows, found = zip(batch.to_pylist(), _shingles_of_each(Texts.of(batch["text"]), likeness.shingle_words)), []
+    for source_id, lane in groupby(rows, key=lambda row: row[0]["source_id"]):
+        source, first_ranks = _Source([]), {}
+        for rank, group in groupby(lane, key=lambda row: row[0]["rank"]):
+            if rank == source_id:
+                source = _Source([shingles for _, shingles in group])
+                continue
+            for excerpt, shingles in group:
+                is_removed = np.zeros(len(shingles) + likeness.shingle_words - 1, bool)
+                found += _judge(excerpt, shingles, is_removed, source_id, source, likeness)
+                if not excerpt["has_peers"] or source.has(shingles):
+                    continue
+                twin = first_ranks.setdefault(excerpt["text"], rank)
+                if twin == rank:
+                    found.append(excerpt | {"is_removed": is_removed.tobytes()})
+                elif not is_removed.all():
+                    found += _judge(excerpt, shingles, is_removed, twin, _Source([shingles]), likeness)
     return pa.Table.from_pylist(found, _MATCH)
 
 
-def _settle_open(matches: DataFrame) -> DataFrame:
-    """Give an open passage an earlier document with the same words as its source, or else drop it.
+def _best_cases(
+    shingles: np.ndarray, held: np.ndarray, starts: np.ndarray, fewest: np.ndarray, likeness: Likeness
+) -> np.ndarray:
+    """An upper bound on the similarity of the shortest passages at ``starts`` to any of each holder.
 
-    Equal passages first meet in heats, and only the earliest of each heat go on to meet each other.
+    A holder has the shingles in its row of ``held``, and at least ``fewest`` distinct ones in every shortest passage.
     """
-    rank, heat = F.col("rank"), F.pmod(F.xxhash64("rank"), F.lit(_HEATS))
-    keyed = matches.withColumn("words_hash", F.coalesce("words_hash", F.xxhash64("block", "first")))
-    heats = keyed.withColumn("heat", F.when(F.min(rank).over(Window.partitionBy("words_hash", heat)) < rank, heat))
-    earliest = F.min(rank).over(Window.partitionBy("words_hash", "heat"))
-    settled = heats.withColumn("source_id", F.coalesce("source_id", earliest)).where(F.col("source_id") < rank)
-    return settled.drop("rank", "words_hash", "heat")
-
-
-def _joined_up(matches: pa.Table) -> list[np.ndarray]:
+    width = likeness.min_shingles
+    firsts, stops = merge_spans(starts, starts + width)
+    span, index = spread(stops - firsts)
+    covered = firsts[span] + index
+    counts = _distinct_counts(shingles[covered], held[:, covered], width)
+    n_own, n_shared = (count[..., np.searchsorted(covered, starts)] for count in counts)
+    # Where words were inserted, the holder's own shingles may be just those that bridge the gap.
+    return n_shared / (n_own + np.clip(fewest[:, None] - n_shared, 0, likeness.shingle_words - 1))
+
+
+def _among_peers(peers: list[dict], tokens: list[np.ndarray], likeness: Likeness) -> Iterator[dict]:
+    """Compare each excerpt, in order of rank, with every earlier one that may bear out a word which it still has."""
+    width, ranks = likeness.min_shingles, [excerpt["rank"] for excerpt in peers]
+    holders = _Holders(tokens)
+
+    @cache
+    def fewest(number: int) -> int:
+        theirs = tokens[number]
+        return _distinct_counts(theirs, np.ones(len(theirs), bool), width)[0].min()
+
+    for number, n_earlier in enumerate(np.searchsorted(ranks, ranks).tolist()):
+        excerpt, own = peers[number], tokens[number]
+        is_removed = np.frombuffer(excerpt["is_removed"], bool).copy()
+        if not n_earlier or is_removed.all():
+            continue
+        held = holders.before(n_earlier, number)
+        # A source has both ends of a passage.
+        framed = held[: len(held) - width + 1] & held[width - 1 :]
+        is_open = framed.any(axis=1) & (_sliding_sums(~is_removed, likeness.min_words) > 0)
+        if not is_open.any():
+            continue
+        is_open &= _within_reach(own, held.any(axis=1), likeness)
+        for column in np.flatnonzero(framed[is_open].any(axis=0)).tolist():
+            starts = np.flatnonzero(is_open & (framed[:, column] > 0))
+            if not len(starts):
+                continue
+            bits = np.flatnonzero(np.bitwise_or.reduce(framed[starts, column]) & _BITS)
+            others, masks = (64 * column + bits).tolist(), _BITS[bits, None]
+            sizes = np.array([fewest(other) for other in others])
+            bounds = _best_cases(own, held[:, column] & masks > 0, starts, sizes, likeness)
+            may_match = (bounds >= likeness.threshold) & (framed[starts, column] & masks > 0)
+            for at in np.flatnonzero(may_match.any(axis=1)).tolist():
+                if is_open[starts[may_match[at]]].any():
+                    source = _Source([tokens[others[at]]])
+                    yield from _judge(excerpt, own, is_removed, ranks[others[at]], source, likeness)
+                    is_open &= _sliding_sums(~is_removed, likeness.min_words) > 0
+
+
+def _verify_open(cell: pa.Table, likeness: Likeness) -> pa.Table:
+    is_open, found = cell["text"].is_valid(), []
+    unsettled = cell.filter(is_open).sort_by([(name, "ascending") for name in ("source_id", "rank", "text")])
+    rows = zip(unsettled.to_pylist(), _shingles_of_each(Texts.of(unsettled["text"]), likeness.shingle_words))
+    for _, lane in groupby(rows, key=lambda row: row[0]["source_id"]):
+        found += _among_peers(*map(list, zip(*lane)), likeness)
+    verified = cell.filter(cell["text"].is_null()).select(_MATCH.names).cast(_MATCH)
+    return pa.concat_tables([verified, pa.Table.from_pylist(found, _MATCH)])
+
+
+def _settle_open(matches: DataFrame, blocks: Blocks, block_bytes: int, likeness: Likeness) -> DataFrame:
+    """Replace the open excerpts by the passages that their peers bear out.
+
+    All holders of a min-hash are candidates of the same source. Where those fill over two blocks, they are dealt to
+    heats, and every two heats meet in a cell of their own.
+    """
+    is_open = F.col("text").isNotNull()
+    needed = F.ceil(F.sum(F.octet_length("text") + _INDEX_BYTES) / block_bytes)
+    crowded = matches.where(is_open).groupBy("source_id").agg(needed.alias("n_heats")).where(F.col("n_heats") > 2)
+    n_heats = F.coalesce(F.when(is_open, F.col("n_heats")), F.lit(1))
+    heat, rival = F.pmod(F.xxhash64("text"), n_heats), F.col("rival")
+    paired = matches.join(F.broadcast(crowded), "source_id", "left")
+    paired = paired.withColumn("rival", F.explode(F.sequence(F.lit(0), n_heats - 1)))
+    paired = paired.where((n_heats == 1) | (heat != rival))
+    cell = F.least(heat, rival) * n_heats + F.greatest(heat, rival)
+    batch = F.when(is_open, F.pmod(F.xxhash64("source_id", cell), F.lit(blocks.count))).otherwise(F.col("block"))
+    dealt = paired.select(*_MATCH.names, batch.cast("int").alias("batch"), cell.alias("cell"))
+    cells = dealt.repartitionById(blocks.n_tasks, "batch").groupBy("batch", "cell")
+    settled = cells.applyInArrow(lambda rows: _verify_open(rows, likeness), from_arrow_schema(_MATCH))
+    return settled.drop("rank", "text", "is_removed")
+
+
+def _joined_up(matches: pa.Table, min_words: int) -> list[np.ndarray]:
     """First word, stop, source and similarity of each passage in order; those that slide on word by word become one."""
-    matches = matches.sort_by([(name, "ascending") for name in ("source_id", "similarity", "first", "stop")])
+    matches = matches.sort_by([(name, "ascending") for name in ("source_id", "similarity")])
     _, firsts, stops, sources, similarities = (column.to_numpy() for column in matches.columns)
-    begins = changes(sources, similarities, firsts - np.arange(len(firsts)), stops - firsts)
-    joined = firsts[begins], stops[np.roll(begins, -1)], sources[begins], similarities[begins]
+    begins, lane_words = changes(sources, similarities), stops.max(initial=0) + 1
+    origins = (np.cumsum(begins) - 1) * lane_words
+    firsts, stops = merge_spans(origins + firsts, origins + stops - min_words + 1)
+    kinds = np.flatnonzero(begins)[firsts // lane_words]
+    joined = firsts % lane_words, stops % lane_words + min_words - 1, sources[kinds], similarities[kinds]
     return [column[np.lexsort(joined[::-1])] for column in joined]
 
 
-def _remove(block: Block, matches: pa.Table) -> pa.Table:
+def _remove(block: Block, matches: pa.Table, min_words: int) -> pa.Table:
     texts, words = block.texts, block.texts.words(NOT_ALPHANUMERIC)
-    firsts, stops, sources, similarities = _joined_up(matches)
+    firsts, stops, sources, similarities = _joined_up(matches, min_words)
     origins = words.offsets[owners_of(firsts, words.offsets)]
     passages = structs(start=firsts - origins, end=stops - origins, source_id=sources, similarity=similarities)
     passages = lists(np.searchsorted(firsts, words.offsets), passages)
@@ -317,13 +439,14 @@ def remove_repeated_passages(
     of different sources may overlap; ``n_removed`` counts each word once. Repeats within a document, or among rows
     with the same id, stay. A null id counts as the largest. Null, empty and short texts lose nothing.
 
-    A window is compared with the earliest document that has its min-hash, so n copies cost n comparisons. Where
-    those documents have too little of a passage, the candidates are compared with each other by their exact words. So
-    no ``min_words`` are ever left verbatim in two documents; near copies are found with the odds of ``Likeness``.
-    ``block_bytes`` and ``batch_size``, the number of copies from which a source is spread out, only size the work.
+    A window is first compared with the earliest document that has its min-hash, so n copies cost n comparisons. What
+    is left of it then meets all other earlier holders of that min-hash. So no ``min_words`` are ever left verbatim in
+    two documents; near copies are found with the odds of ``Likeness``. ``block_bytes`` and ``batch_size``, the number
+    of copies from which a source is spread out, size the work; they can sway which of several sources is matched.
     """
     blocks = Blocks(documents, block_bytes)
     propose = partial(_propose, likeness=likeness, batch_size=batch_size, n_batches=blocks.count)
     proposed = blocks.with_shared(partial(_windows, likeness=likeness), propose, _EXCERPT)
     matches = blocks.regroup(proposed, "batch", partial(_verify, likeness=likeness), from_arrow_schema(_MATCH))
-    return blocks.revisit(_settle_open(matches), _remove, _RESULT)
+    settled = _settle_open(matches, blocks, block_bytes, likeness)
+    return blocks.revisit(settled, partial(_remove, min_words=likeness.min_words), _RESULT)
