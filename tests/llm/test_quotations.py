@@ -51,6 +51,29 @@ def test_a_sentence_may_run_over_lines_whose_marks_are_spaced_differently(spark)
     )
 
 
+def test_a_sentence_counts_for_every_message_that_wrote_it(spark, monkeypatch):
+    monkeypatch.setattr("uncrate.llm.quotations._PAGE_MESSAGES", 4, raising=False)
+    # The footer and the turns are made up for the test.
+    footer = "This message is meant only for the members of the kettle club."
+    texts_and_quoted = [
+        (f"Hello. {footer}", None),
+        (f"Yes, Friday. {footer}", None),
+        (f"Bring tea. And cups. {footer}", None),
+        ("Odd.", None),
+        ("Bring tea. Soon.", None),
+        (f"> Yes, Friday. {footer}\nWhole.", 1),
+        (f"> And cups. {footer}\n>> Odd.\nPartial.", 2),
+        (f"> Odd. Bring tea. {footer}\nThe rarest sentence misleads.", 2),
+        (f"> Not yet written. {footer}\nA tie.", 2),
+        (f"Not yet written. {footer}", None),
+    ]
+    rows = [(1, turn, "user", text) for turn, (text, _) in enumerate(texts_and_quoted)]
+    assert_same_rows(
+        link_replies(messages(spark, rows)).select("turn", "quoted_turn"),
+        [(turn, quoted) for turn, (_, quoted) in enumerate(texts_and_quoted)],
+    )
+
+
 def test_odd_rows_and_parts(spark):
     long_text = ".\n".join(prose(number, 8) for number in range(5000))
     rows = [

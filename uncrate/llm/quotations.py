@@ -7,17 +7,20 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uncrate.functions.columns import computed_once, let, runs
 from uncrate.llm.documents import whole_text
 from uncrate.operators.ordering import in_sequence, with_position
-from uncrate.operators.skew import balanced_join
+from uncrate.operators.skew import balanced_join, pairing_join
 from uncrate.scratch import Stored, materialize, store
 
 PART_MESSAGES = 256
 
+# A text that many messages of a topic share is looked up in pages of this many messages.
+_PAGE_MESSAGES = 1024
+
 _QUOTE_MARKS = r"(?:[ \t]*+>)*+"
 _LINES_MARKED_ALIKE = rf"(?md)^({_QUOTE_MARKS}).*+(?:\n\1(?![ \t]*+>).*+)*+"
 # A line such as "On Monday, Kim wrote:" that introduces a quotation, in English, German, French or Spanish. A look at
@@ -96,6 +99,11 @@ def _topic() -> Column:
     return F.struct("message.conv_id").alias("topic")
 
 
+def _key() -> Column:
+    """What a sentence or a passage is known by."""
+    return F.struct("topic", "hash").alias("key")
+
+
 def _in_posting_order(parsed: DataFrame) -> Stored:
     """``(row, node, opens)`` for one row of each distinct message; ``node`` counts on through all topics."""
     distinct = parsed.groupBy("message").agg(F.min("row").alias("row"))
@@ -104,19 +112,87 @@ def _in_posting_order(parsed: DataFrame) -> Stored:
     return store(numbered.join(openers, "node", "left").select("row", "node", "opens"))
 
 
+def _with_latest_writer(uses: DataFrame) -> DataFrame:
+    """Add ``quoted`` to the rows of ``(key, node, level, ...)`` that have a level; those without one wrote the key.
+
+    It is the latest node before theirs that did so, or null.
+    """
+    paged = uses.withColumn("page", F.floor(F.col("node") / _PAGE_MESSAGES))
+    writer = F.max(F.when(F.col("level").isNull(), F.col("node")))
+    in_page = Window.partitionBy("key", "page").orderBy("node").rangeBetween(Window.unboundedPreceding, -1)
+    pages_before = Window.partitionBy("key").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    pages = paged.groupBy("key", "page").agg(writer.alias("carried"))
+    carried = pages.withColumn("carried", F.max("carried").over(pages_before)).where(F.col("carried").isNotNull())
+    asking = paged.withColumn("quoted", writer.over(in_page)).where(F.col("level").isNotNull())
+    answered = asking.join(carried.hint("merge"), ["key", "page"], "left")
+    return answered.withColumn("quoted", F.coalesce("quoted", "carried")).drop("page", "carried")
+
+
+def _whole_quotations(messages: DataFrame) -> DataFrame:
+    """``(node, level, quoted)`` for the shallowest level that has just the sentences of an earlier message."""
+
+    def passage(hashes: Column, level: Column) -> Column:
+        return F.struct(F.xxhash64(F.sort_array(F.array_distinct(hashes))).alias("hash"), level.alias("level"))
+
+    def quotation(level: Column) -> Column:
+        return passage(F.filter("quotes", lambda quote: quote["level"] == level)["hash"], level)
+
+    quotations = F.transform(F.array_distinct("quotes.level"), quotation)
+    passages = F.array_append(quotations, passage(F.col("written"), F.lit(None).cast("int")))
+    uses = messages.select("node", "topic", F.inline(passages)).select(_key(), "node", "level")
+    links = _with_latest_writer(materialize(uses)).where(F.col("quoted").isNotNull())
+    return links.groupBy("node").agg(F.min("level").alias("level"), F.min_by("quoted", "level").alias("quoted"))
+
+
+def _partial_quotations(messages: DataFrame, asked: DataFrame) -> DataFrame:
+    """``(node, level, quoted)``: the earlier message with most of the sentences ``(node, level, key, size)`` asked for.
+
+    The latest writer of the rarest sentence is scored first. If it lacks some, so are all earlier writers of the rarer
+    sentences, until the remaining ones are together too short to equal its score.
+    """
+    quotation, is_earlier = ["node", "level"], F.col("quoted") < F.col("node")
+    written = messages.select("topic", F.col("node").alias("quoted"), F.explode("written").alias("hash"))
+    writers = store(balanced_join(written.select(_key(), "quoted"), asked.select("key").distinct(), "key", "left_semi"))
+    counts = writers.frame.groupBy("key").agg(F.count("quoted").alias("n_writers"), F.min("quoted").alias("quoted"))
+    by_rarity = Window.partitionBy(*quotation).orderBy("n_writers", "key")
+    remaining = F.sum("size").over(Window.partitionBy(*quotation).orderBy(F.desc("n_writers"), F.desc("key")))
+    known = balanced_join(asked, counts, "key").where(is_earlier).drop("quoted")
+    known = materialize(known.withColumns({"remaining": remaining, "is_rarest": F.row_number().over(by_rarity) == 1}))
+
+    def scored(candidates: DataFrame) -> DataFrame:
+        sentences = candidates.select(*quotation, "quoted").distinct().join(known, quotation)
+        held = balanced_join(sentences, writers, ["key", "quoted"], "left_semi")
+        return held.groupBy(*quotation, "quoted").agg(F.sum("size").alias("score"))
+
+    rarest = known.where("is_rarest").select("key", *quotation)
+    uses = rarest.unionByName(writers.frame.withColumnRenamed("quoted", "node"), allowMissingColumns=True)
+    scores = materialize(scored(_with_latest_writer(uses)))
+    bounded = known.join(scores.drop("quoted"), quotation)
+    unsure = bounded.where(F.col("is_rarest") & (F.col("score") < F.col("remaining"))).select(*quotation)
+    probes = store(bounded.where(F.col("score") <= F.col("remaining")).join(unsure, quotation, "left_semi"))
+    if probes.n_rows:
+        rivals = pairing_join(probes.frame.select("key", *quotation), writers.frame, "key").where(is_earlier)
+        scores = scores.unionByName(scored(rivals))
+    return scores.groupBy(*quotation).agg(F.max(F.struct("score", "quoted"))["quoted"].alias("quoted"))
+
+
 def _quoted_messages(parsed: DataFrame, nodes: Stored) -> DataFrame:
-    """``(row, quoted, quoted_turn)``: the earlier message that each one quotes most, at its shallowest known level.
+    """``(node, quoted, quoted_turn)``: the earlier message that each one quotes most, at its shallowest known level.
 
-    The original of a sentence is the first message of the topic that wrote it, so no sentence has several partners.
+    A sentence counts, by its size, for every earlier message of the topic that wrote it.
     """
-    written = balanced_join(parsed.select("row", _topic(), "message.turn", "written"), nodes, "row")
-    originals = written.withColumn("hash", F.explode("written")).groupBy("topic", "hash")
-    originals = originals.agg(F.min("node").alias("quoted"), F.min("turn").alias("quoted_turn"))
-    links = balanced_join(parsed.select("row", _topic(), F.inline("quotes")), originals, ["topic", "hash"])
-    votes = links.groupBy("row", "level", "quoted", "quoted_turn").agg(F.sum("size").alias("size"))
-    earlier = votes.join(nodes.frame, "row").where(F.col("quoted") < F.col("node"))
-    best = F.max(F.struct(-F.col("level"), "size", "quoted", "quoted_turn")).alias("best")
-    return earlier.groupBy("row").agg(best).select("row", "best.quoted", "best.quoted_turn")
+    messages = balanced_join(parsed.select("row", _topic(), "message.turn", "written", "quotes"), nodes, "row")
+    whole = materialize(_whole_quotations(messages))
+    unsettled = balanced_join(messages, whole.select("node", F.col("level").alias("settled")), "node", "left")
+    above = F.filter("quotes", lambda quote: F.col("settled").isNull() | (quote["level"] < F.col("settled")))
+    sentences = unsettled.select("node", "topic", F.inline(above))
+    asked = store(sentences.groupBy("node", "level", _key()).agg(F.sum("size").alias("size")))
+    links = whole
+    if asked.n_rows:
+        links = whole.unionByName(_partial_quotations(messages, asked.frame))
+        links = materialize(links.groupBy("node").agg(F.min_by("quoted", "level").alias("quoted")))
+    turns = messages.select(F.col("node").alias("quoted"), F.col("turn").alias("quoted_turn"))
+    return balanced_join(links.select("node", "quoted"), turns, "quoted")
 
 
 def _depth_first(tree: DataFrame) -> DataFrame:
@@ -161,7 +237,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     A message answers the one of its topic that it quotes, ``quoted_turn``; if it quotes nothing known, that is null
     and it answers the one posted before it. ``position`` puts each message's replies right after it, oldest first,
-    and ``depth`` is its number of ancestors. Of two messages that are quoted equally, the later one is answered.
+    and ``depth`` is its number of ancestors. Of two messages that are quoted equally, one that consists of just the
+    quotation is answered, or else the later one.
 
     Repeated rows count once, and other columns are left out. A null ``conv_id`` is a topic like any other. Null turns
     come last, and equal turns are ordered by role and a hash of the text. A null role stays null. A message that is
@@ -169,7 +246,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     """
     parsed = _parsed(messages)
     nodes = _in_posting_order(parsed)
-    links = nodes.frame.join(_quoted_messages(parsed, nodes), "row", "left")
+    links = nodes.frame.join(_quoted_messages(parsed, nodes), "node", "left")
     parent = F.when(F.col("opens").isNull(), F.coalesce("quoted", F.col("node") - 1))
     tree = materialize(links.select("row", "node", parent.alias("parent"), "quoted_turn"))
     places = tree.join(_depth_first(tree.select("node", "parent")), "node").drop("node", "parent")
