@@ -95,6 +95,16 @@ def test_near_copies_are_found_all_along_chains_of_edits(spark, sizes):
     assert found <= expected and len(found) >= 0.99 * len(expected)
 
 
+def test_edits_near_an_end_or_on_both_sides_of_the_middle_hide_no_passage(spark):
+    documents = []
+    for n_words, edits in [(52, {3}), (89, {29, 59})]:
+        words = prose(n_words, n_words).split()
+        edited = ["edit" if at in edits else word for at, word in enumerate(words)]
+        documents += [(n_words, " ".join(words)), (n_words + 1, " ".join(edited))]
+    result = remove_repeated_passages(frame(spark, documents))
+    assert_same_rows(result.select("doc_id", "n_removed"), [(52, 0), (53, 52), (89, 0), (90, 89)])
+
+
 def test_impossible_settings_are_rejected():
     with pytest.raises(ValueError):
         Likeness(min_votes=9)

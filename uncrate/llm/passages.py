@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, cached_property, partial
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -56,8 +56,9 @@ class Likeness:
     """What counts as a repeated passage, and how hard to look for one.
 
     A passage has at least ``min_words``, and its set of shingles a Jaccard similarity of at least ``threshold`` with
-    that of its source. It becomes a candidate if ``min_votes`` of ``n_hashes`` min-hashes match, which with these
-    defaults happens 99 times in 100 at the threshold, and always for an exact copy.
+    that of its source, which has its first and its last word too. It becomes a candidate if ``min_votes`` of
+    ``n_hashes`` min-hashes match, which with these defaults happens 99 times in 100 at the threshold, and always for
+    an exact copy.
     """
 
     min_words: int = 50
@@ -192,12 +193,21 @@ def _within_reach(shingles: np.ndarray, is_shared: np.ndarray, likeness: Likenes
     return n_shared / n_own >= likeness.threshold
 
 
+@dataclass(frozen=True)
+class _Tokens:
+    """The shingles of an excerpt, and the *frame* of each shortest passage: a hash of its first and last word."""
+
+    shingles: np.ndarray
+    frames: np.ndarray
+
+
 class _Source:
     """The shingles of the passages of a document that others may have copied."""
 
-    def __init__(self, passages: list[np.ndarray]):
+    def __init__(self, tokens: list[_Tokens]):
+        self.tokens = tokens
         # A closing shingle that matches nothing gives every search a place to end.
-        passages = [*passages, np.array([2**64 - 1], np.uint64)]
+        passages = [*(passage.shingles for passage in tokens), np.array([2**64 - 1], np.uint64)]
         self.shingles = np.concatenate(passages)
         self.offsets = offsets_of(np.array([len(passage) for passage in passages]))
         self.packed = bytes(8).join(passage.tobytes() for passage in passages)
@@ -233,14 +243,30 @@ class _Source:
             cut = np.lexsort([nearness_to_middle, np.abs(np.diff(shifts)), np.diff(shared)])[-1] + 1
             pending += [shared[:cut], shared[cut:]]
 
+    @cached_property
+    def framed(self) -> dict[int, list[int]]:
+        """Where the shortest passages with each frame start."""
+        starts = {}
+        for offset, passage in zip(self.offsets.tolist(), self.tokens):
+            for start, frame in enumerate(passage.frames.tolist(), offset):
+                starts.setdefault(frame, []).append(start)
+        return starts
+
     def shortest_matches(
-        self, shingles: np.ndarray, is_open: np.ndarray, likeness: Likeness
+        self, own: _Tokens, is_open: np.ndarray, likeness: Likeness
     ) -> Iterator[tuple[int, int, float]]:
-        """``(start, stop, similarity)`` of the open shortest passages that the source has word for word."""
-        is_shared = self.distinct[np.searchsorted(self.distinct, shingles)] == shingles
-        for start in np.flatnonzero(is_open & _within_reach(shingles, is_shared, likeness)).tolist():
-            if self.has(shingles[start : start + likeness.min_shingles]):
-                yield start, start + likeness.min_shingles, 1.0
+        """``(start, stop, similarity)`` of the open shortest passages that resemble one with the same frame."""
+        width, best = likeness.min_shingles, {}
+        is_shared = self.distinct[np.searchsorted(self.distinct, own.shingles)] == own.shingles
+        for start in np.flatnonzero(is_open & _within_reach(own.shingles, is_shared, likeness)).tolist():
+            frame, ours = int(own.frames[start]), own.shingles[start : start + width]
+            if frame not in self.framed:
+                continue
+            if (key := ours.tobytes()) not in best:
+                similarities = (_jaccard(ours, self.shingles[at : at + width]) for at in self.framed[frame])
+                best[key] = 1.0 if self.has(ours) else max(similarities)
+            if best[key] >= likeness.threshold:
+                yield start, start + width, best[key]
 
 
 class _Holders:
@@ -262,15 +288,17 @@ class _Holders:
         return bits
 
 
-def _shingles_of_each(texts: Texts, shingle_words: int) -> Iterator[np.ndarray]:
+def _tokens_of_each(texts: Texts, likeness: Likeness) -> Iterator[_Tokens]:
     for part in texts.slices():
         words = part.words(NOT_ALPHANUMERIC)
-        shingles = shingle_hashes(words.hashes(), shingle_words)
-        yield from (shingles[first : stop - shingle_words + 1] for first, stop in pairwise(words.offsets))
+        hashes, reach = words.hashes(), likeness.min_words - 1
+        shingles, frames = shingle_hashes(hashes, likeness.shingle_words), mix(hashes[:-reach]) ^ hashes[reach:]
+        for first, stop in pairwise(words.offsets):
+            yield _Tokens(shingles[first : stop - likeness.shingle_words + 1], frames[first : stop - reach])
 
 
 def _judge(
-    excerpt: dict, shingles: np.ndarray, is_removed: np.ndarray, source_id: int, source: _Source, likeness: Likeness
+    excerpt: dict, own: _Tokens, is_removed: np.ndarray, source_id: int, source: _Source, likeness: Likeness
 ) -> list[dict]:
     """The passages of a candidate that a source bears out and that add to ``is_removed``, which is updated."""
     found = []
@@ -283,32 +311,32 @@ def _judge(
                 span = {"block": excerpt["block"], "first": excerpt["first"] + start, "stop": excerpt["first"] + stop}
                 found.append(span | {"source_id": source_id, "similarity": similarity})
 
-    take(source.matches(shingles, likeness))
+    take(source.matches(own.shingles, likeness))
     if not is_removed.all():
-        take(source.shortest_matches(shingles, _sliding_sums(~is_removed, likeness.min_words) > 0, likeness))
+        take(source.shortest_matches(own, _sliding_sums(~is_removed, likeness.min_words) > 0, likeness))
     return found
 
 
 def _verify(batch: pa.Table, likeness: Likeness) -> pa.Table:
     """The passages that the earliest sources bear out, and one of each kind of excerpt that differs from its source."""
     batch = batch.sort_by([(name, "ascending") for name in ("source_id", "rank", "text")])
-    rows, found = zip(batch.to_pylist(), _shingles_of_each(Texts.of(batch["text"]), likeness.shingle_words)), []
+    rows, found = zip(batch.to_pylist(), _tokens_of_each(Texts.of(batch["text"]), likeness)), []
     for source_id, lane in groupby(rows, key=lambda row: row[0]["source_id"]):
         source, first_ranks = _Source([]), {}
         for rank, group in groupby(lane, key=lambda row: row[0]["rank"]):
             if rank == source_id:
-                source = _Source([shingles for _, shingles in group])
+                source = _Source([own for _, own in group])
                 continue
-            for excerpt, shingles in group:
-                is_removed = np.zeros(len(shingles) + likeness.shingle_words - 1, bool)
-                found += _judge(excerpt, shingles, is_removed, source_id, source, likeness)
-                if not excerpt["has_peers"] or source.has(shingles):
+            for excerpt, own in group:
+                is_removed = np.zeros(len(own.shingles) + likeness.shingle_words - 1, bool)
+                found += _judge(excerpt, own, is_removed, source_id, source, likeness)
+                if not excerpt["has_peers"] or source.has(own.shingles):
                     continue
                 twin = first_ranks.setdefault(excerpt["text"], rank)
                 if twin == rank:
                     found.append(excerpt | {"is_removed": is_removed.tobytes()})
                 elif not is_removed.all():
-                    found += _judge(excerpt, shingles, is_removed, twin, _Source([shingles]), likeness)
+                    found += _judge(excerpt, own, is_removed, twin, _Source([own]), likeness)
     return pa.Table.from_pylist(found, _MATCH)
 
 
@@ -329,14 +357,14 @@ def _best_cases(
     return n_shared / (n_own + np.clip(fewest[:, None] - n_shared, 0, likeness.shingle_words - 1))
 
 
-def _among_peers(peers: list[dict], tokens: list[np.ndarray], likeness: Likeness) -> Iterator[dict]:
+def _among_peers(peers: list[dict], tokens: list[_Tokens], likeness: Likeness) -> Iterator[dict]:
     """Compare each excerpt, in order of rank, with every earlier one that may bear out a word which it still has."""
     width, ranks = likeness.min_shingles, [excerpt["rank"] for excerpt in peers]
-    holders = _Holders(tokens)
+    holders, framers = _Holders([own.shingles for own in tokens]), _Holders([own.frames for own in tokens])
 
     @cache
     def fewest(number: int) -> int:
-        theirs = tokens[number]
+        theirs = tokens[number].shingles
         return _distinct_counts(theirs, np.ones(len(theirs), bool), width)[0].min()
 
     for number, n_earlier in enumerate(np.searchsorted(ranks, ranks).tolist()):
@@ -346,11 +374,11 @@ def _among_peers(peers: list[dict], tokens: list[np.ndarray], likeness: Likeness
             continue
         held = holders.before(n_earlier, number)
         # A source has both ends of a passage.
-        framed = held[: len(held) - width + 1] & held[width - 1 :]
+        framed = held[: len(held) - width + 1] & held[width - 1 :] | framers.before(n_earlier, number)
         is_open = framed.any(axis=1) & (_sliding_sums(~is_removed, likeness.min_words) > 0)
         if not is_open.any():
             continue
-        is_open &= _within_reach(own, held.any(axis=1), likeness)
+        is_open &= _within_reach(own.shingles, held.any(axis=1), likeness)
         for column in np.flatnonzero(framed[is_open].any(axis=0)).tolist():
             starts = np.flatnonzero(is_open & (framed[:, column] > 0))
             if not len(starts):
@@ -358,7 +386,7 @@ def _among_peers(peers: list[dict], tokens: list[np.ndarray], likeness: Likeness
             bits = np.flatnonzero(np.bitwise_or.reduce(framed[starts, column]) & _BITS)
             others, masks = (64 * column + bits).tolist(), _BITS[bits, None]
             sizes = np.array([fewest(other) for other in others])
-            bounds = _best_cases(own, held[:, column] & masks > 0, starts, sizes, likeness)
+            bounds = _best_cases(own.shingles, held[:, column] & masks > 0, starts, sizes, likeness)
             may_match = (bounds >= likeness.threshold) & (framed[starts, column] & masks > 0)
             for at in np.flatnonzero(may_match.any(axis=1)).tolist():
                 if is_open[starts[may_match[at]]].any():
@@ -370,7 +398,7 @@ def _among_peers(peers: list[dict], tokens: list[np.ndarray], likeness: Likeness
 def _verify_open(cell: pa.Table, likeness: Likeness) -> pa.Table:
     is_open, found = cell["text"].is_valid(), []
     unsettled = cell.filter(is_open).sort_by([(name, "ascending") for name in ("source_id", "rank", "text")])
-    rows = zip(unsettled.to_pylist(), _shingles_of_each(Texts.of(unsettled["text"]), likeness.shingle_words))
+    rows = zip(unsettled.to_pylist(), _tokens_of_each(Texts.of(unsettled["text"]), likeness))
     for _, lane in groupby(rows, key=lambda row: row[0]["source_id"]):
         found += _among_peers(*map(list, zip(*lane)), likeness)
     verified = cell.filter(cell["text"].is_null()).select(_MATCH.names).cast(_MATCH)
