@@ -1,12 +1,17 @@
 """Compact windows, and the removal of nearly repeated passages."""
 
+import random
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpus import frame, odd_documents, prose
+from uncrate.llm import passages
 from uncrate.llm.passages import Likeness, compact_windows, remove_repeated_passages
+from uncrate.llm.texts import Texts
 
 
 @pytest.mark.parametrize("n_values", [1, 3, 1 << 32])
@@ -105,6 +110,44 @@ def test_edits_near_an_end_or_on_both_sides_of_the_middle_hide_no_passage(spark)
     assert_same_rows(result.select("doc_id", "n_removed"), [(52, 0), (53, 52), (89, 0), (90, 89)])
 
 
+def settle_near_copies(n_copies: int, words: list[str]) -> list[dict]:
+    """What made-up copies of ``words``, in which words are changed, added and dropped at random, find in each other."""
+    chance, peers = random.Random(1), []
+    for rank in range(n_copies):
+        edits = (chance.choice(["", f"x{rank}", f"{word} y"]) if chance.random() < 0.03 else word for word in words)
+        text = " ".join(edits)
+        place = {"rank": rank, "text_hash": 0, "first": 0, "heat": 0}
+        peers.append(place | {"text": text, "is_removed": bytes(len(text.split()))})
+    tokens = passages._tokens_of_each(Texts.of(pa.array([peer["text"] for peer in peers])), Likeness())
+    return list(passages._among_peers(peers, list(tokens), Likeness()))
+
+
+def test_a_near_copy_is_judged_against_few_of_its_many_peers(monkeypatch):
+    judge, calls = passages._judge, []
+    monkeypatch.setattr(passages, "_judge", lambda *arguments: calls.append(1) or judge(*arguments))
+    assert len({match["rank"] for match in settle_near_copies(200, prose("crowd", 300).split())}) >= 195
+    assert len(calls) < 200 * 15
+
+
+@pytest.mark.parametrize("text", [prose("crowd", 300), f"{prose('verse', 40)} {'la ' * 30}" * 3], ids=["plain", "song"])
+def test_screening_the_peers_loses_no_passage(monkeypatch, text):
+    monkeypatch.setattr(passages, "_SCREEN_COST", 0)
+    screened = settle_near_copies(100, text.split())
+    monkeypatch.setattr(passages, "_SCREEN_COST", 1000)
+    assert screened == settle_near_copies(100, text.split())
+
+
+def test_texts_that_share_only_a_line_do_not_all_meet(spark, monkeypatch):
+    verify, n_met = passages._verify_open, spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(passages, "_verify_open", lambda cell, likeness: n_met.add(len(cell)) or verify(cell, likeness))
+    documents = [(n, f"{prose(n, 30)} {prose('line', 30)}") for n in range(300)]
+    words = documents[200][1].split()
+    documents.append((300, " ".join([*words[:15], "edit", *words[16:]])))
+    result = remove_repeated_passages(frame(spark, documents), block_bytes=20_000)
+    assert_same_rows(result.select("doc_id", "n_removed"), [(n, 60 * (n == 300)) for n in range(301)])
+    assert 0 < n_met.value < len(documents)
+
+
 def test_impossible_settings_are_rejected():
     with pytest.raises(ValueError):
         Likeness(min_votes=9)

@@ -8,7 +8,7 @@ blocks, and Spark reuses that shuffle for every pass over them.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uncrate.llm.arrays import changes
-from uncrate.llm.documents import ids_and_texts, shuffle_partitions
+from uncrate.llm.documents import shuffle_partitions, whole_text
 from uncrate.llm.texts import Texts
 
 BLOCK_BYTES = 4 << 20
 
 _BLOCKS_PER_TASK = 32
-_NO_ID = np.iinfo(np.int64).max
+NO_ID = np.iinfo(np.int64).max
 _TALLY = np.dtype([("key", "<u4"), ("n_documents", "<i8"), ("label", "<i8")])
 _PARCEL_SCHEMA = "block int, bucket int, tallies binary"
 
@@ -37,12 +37,13 @@ class Block:
     doc_ids: pa.ChunkedArray
     ranks: np.ndarray
     texts: Texts
+    rows: pa.Table
 
     @classmethod
     def of(cls, rows: pa.Table) -> Block:
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        ranks = rows["doc_id"].fill_null(_NO_ID).to_numpy()
-        return cls(rows["block"][0].as_py(), rows["doc_id"], ranks, Texts.of(rows["text"]))
+        ranks = rows["doc_id"].fill_null(NO_ID).to_numpy()
+        return cls(rows["block"][0].as_py(), rows["doc_id"], ranks, Texts.of(rows["text"]), rows)
 
 
 @dataclass(frozen=True)
@@ -81,7 +82,7 @@ def _addresses(keys: np.ndarray, n_buckets: int) -> np.ndarray:
 def _tally_block(number: int, found: Occurrences, n_buckets: int) -> pa.Table:
     addresses, slots = np.unique(_addresses(found.keys, n_buckets), return_inverse=True)
     holdings = np.sort(slots << 32 | found.rows)
-    labels = np.full(len(addresses), _NO_ID)
+    labels = np.full(len(addresses), NO_ID)
     np.minimum.at(labels, slots, found.labels)
     tallies = np.empty(len(addresses), _TALLY)
     tallies["key"], tallies["label"] = addresses, labels
@@ -92,7 +93,7 @@ def _tally_block(number: int, found: Occurrences, n_buckets: int) -> pa.Table:
 def _tally_bucket(parcels: pa.Table) -> pa.Table:
     tallies, blocks = _unpack(parcels, "block")
     keys, slots = np.unique(tallies["key"], return_inverse=True)
-    labels = np.full(len(keys), _NO_ID)
+    labels = np.full(len(keys), NO_ID)
     np.minimum.at(labels, slots, tallies["label"].copy())
     n_documents = np.bincount(slots, tallies["n_documents"])[slots]
     shared = np.flatnonzero(n_documents > 1)
@@ -103,18 +104,18 @@ def _tally_bucket(parcels: pa.Table) -> pa.Table:
 
 def _look_up(keys: np.ndarray, parcels: pa.Table, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
     answers, buckets = _unpack(parcels.sort_by("bucket"), "bucket")
-    known = np.append(buckets.astype(np.uint64) << 32 | answers["key"], np.uint64(_NO_ID))
+    known = np.append(buckets.astype(np.uint64) << 32 | answers["key"], np.uint64(NO_ID))
     wanted = _addresses(keys, n_buckets)
     slots = np.searchsorted(known, wanted)
     slots[known[slots] != wanted] = len(answers)
-    return np.append(answers["n_documents"], 1)[slots], np.append(answers["label"], _NO_ID)[slots]
+    return np.append(answers["n_documents"], 1)[slots], np.append(answers["label"], NO_ID)[slots]
 
 
 class Blocks:
-    """Documents dealt to ``count`` blocks, as many as their measured size calls for."""
+    """Documents dealt to ``count`` blocks, as many as their measured size calls for, with the ``carried`` columns."""
 
-    def __init__(self, documents: DataFrame, block_bytes: int = BLOCK_BYTES):
-        texts = ids_and_texts(documents)
+    def __init__(self, documents: DataFrame, block_bytes: int = BLOCK_BYTES, carried: Sequence[str] = ()):
+        texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"), *carried)
         n_bytes = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
         self.n_tasks = max(shuffle_partitions(texts.sparkSession), n_bytes // (block_bytes * _BLOCKS_PER_TASK))
         self.count = self.n_tasks * (n_bytes // (block_bytes * self.n_tasks) + 1)
