@@ -6,7 +6,7 @@ import json
 from collections import Counter
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.brute_force.catalog import parse
 
@@ -44,3 +44,16 @@ def assert_unique_rowids(result: DataFrame) -> None:
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_bytes(frame: DataFrame) -> int:
+    """How many bytes were written to shuffles when ``frame`` was collected, by the metrics of its plan."""
+    n_bytes, pending = 0, [frame._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            n_bytes += node.metrics().apply("shuffleBytesWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += [node.children().apply(number) for number in range(node.children().size())]
+    return n_bytes

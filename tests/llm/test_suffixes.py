@@ -6,7 +6,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from tests.compare import assert_same_rows, physical_plan
+from tests.compare import assert_same_rows, physical_plan, shuffled_bytes
 from tests.llm import brute_force
 from tests.llm.corpus import frame, odd_documents, prose
 from uncrate.llm import bwt, suffixes
@@ -51,3 +51,12 @@ def test_passages_of_very_many_documents_meet_in_heats(spark, monkeypatch):
     ]
     result = suffixes.remove_repeated_bytes(frame(spark, documents), window_bytes=11, block_bytes=3000, heat_size=4)
     assert_same_rows(result, brute_force.repeated_bytes(documents, 11))
+
+
+def test_a_corpus_of_copies_is_shuffled_in_less_than_twice_its_size(spark):
+    documents = [(doc_id, prose(doc_id % 10, 1000)) for doc_id in range(300)]
+    sizes = [len(text.encode()) for _, text in documents]
+    corpus = frame(spark, documents).localCheckpoint()
+    result = suffixes.remove_repeated_bytes(corpus, heat_size=16).select("doc_id", "removed")
+    assert sorted(result.collect()) == [(n, [(0, size)] * (n >= 10)) for n, size in enumerate(sizes)]
+    assert 0 < shuffled_bytes(result) / sum(sizes) < 2

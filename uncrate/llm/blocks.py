@@ -2,14 +2,15 @@
 
 The substring operators make tens of millions of fingerprints per gigabyte, and most occur only once. As rows, they
 would outweigh the corpus many times over. Here each block reduces its own fingerprints, sends them to buckets as
-packed arrays, and hears back only about the shared ones. The texts themselves are shuffled just once, into their
-blocks, and Spark reuses that shuffle for every pass over them.
+packed arrays, and hears back only about the shared ones. The texts themselves are compressed and shuffled just once,
+into their blocks, and Spark reuses that shuffle for every pass over them within a job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -19,12 +20,13 @@ from pyspark.sql import functions as F
 
 from uncrate.llm.arrays import changes
 from uncrate.llm.documents import shuffle_partitions, whole_text
-from uncrate.llm.texts import Texts
+from uncrate.llm.texts import Texts, per_text
 
 BLOCK_BYTES = 4 << 20
+NO_ID = np.iinfo(np.int64).max
 
 _BLOCKS_PER_TASK = 32
-NO_ID = np.iinfo(np.int64).max
+_CODEC = "zstd"
 _TALLY = np.dtype([("key", "<u4"), ("n_documents", "<i8"), ("label", "<i8")])
 _PARCEL_SCHEMA = "block int, bucket int, tallies binary"
 
@@ -41,6 +43,9 @@ class Block:
 
     @classmethod
     def of(cls, rows: pa.Table) -> Block:
+        unpack = partial(pa.Codec(_CODEC).decompress, asbytes=True)
+        texts = pa.array(map(unpack, rows["packed"].to_pylist(), rows["n_bytes"].to_pylist()), pa.large_binary())
+        rows = rows.drop_columns("packed").append_column("text", texts)
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         ranks = rows["doc_id"].fill_null(NO_ID).to_numpy()
         return cls(rows["block"][0].as_py(), rows["doc_id"], ranks, Texts.of(rows["text"]), rows)
@@ -55,6 +60,13 @@ class Occurrences:
     labels: np.ndarray
 
 
+def _compressed(slices: Iterator[Texts]) -> Iterator[pa.Array]:
+    """Each text on its own, which still takes far less room than the shuffle's default compression leaves."""
+    codec = pa.Codec(_CODEC)
+    for texts in slices:
+        yield pa.array([codec.compress(text, asbytes=True) for text in texts], pa.binary())
+
+
 def _pack(tallies: np.ndarray, blocks: np.ndarray, buckets: np.ndarray) -> pa.Table:
     """A row for each run of block and bucket. Bytes of equal significance lie together, where they compress well."""
     firsts = np.flatnonzero(changes(blocks, buckets))
@@ -90,8 +102,10 @@ def _tally_block(number: int, found: Occurrences, n_buckets: int) -> pa.Table:
     return _pack(tallies, np.full(len(tallies), number), addresses >> 32)
 
 
-def _tally_bucket(parcels: pa.Table) -> pa.Table:
+def _tally_bucket(parcels: pa.Table, widen: Callable[[np.ndarray, np.ndarray], np.ndarray] | None) -> pa.Table:
     tallies, blocks = _unpack(parcels, "block")
+    if widen:
+        tallies["label"] = widen(blocks, tallies["label"])
     keys, slots = np.unique(tallies["key"], return_inverse=True)
     labels = np.full(len(keys), NO_ID)
     np.minimum.at(labels, slots, tallies["label"].copy())
@@ -120,7 +134,8 @@ class Blocks:
         self.n_tasks = max(shuffle_partitions(texts.sparkSession), n_bytes // (block_bytes * _BLOCKS_PER_TASK))
         self.count = self.n_tasks * (n_bytes // (block_bytes * self.n_tasks) + 1)
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int")
-        self._dealt = texts.withColumn("block", block).repartitionById(self.n_tasks, "block")
+        packed = {"packed": per_text(F.col("text"), "binary", _compressed), "n_bytes": F.octet_length("text")}
+        self._dealt = texts.withColumns({"block": block, **packed}).drop("text").repartitionById(self.n_tasks, "block")
 
     def regroup(self, rows: DataFrame, by: str, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``work`` to each group of ``rows``; the groups are numbered below ``count`` and dealt out evenly."""
@@ -136,11 +151,13 @@ class Blocks:
         fingerprint: Callable[[Block], Occurrences],
         work: Callable[[Block, Occurrences, np.ndarray, np.ndarray], pa.Table],
         schema: str,
+        widen: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
     ) -> DataFrame:
         """Apply ``work`` to each block, its fingerprints, and for each of those two facts about the whole corpus.
 
         These are the number of documents that have the key and, if there are several, its smallest label. Equal keys
         always get equal answers. About one key in ten thousand is taken for another, so ``work`` must verify matches.
+        Small labels travel best; ``widen`` then makes the labels to compare from their blocks' numbers and themselves.
         """
         count = self.count
 
@@ -153,4 +170,5 @@ class Blocks:
             return work(block, found, *_look_up(found.keys, parcels, count))
 
         parcels = self._dealt.groupBy("block").applyInArrow(tally, _PARCEL_SCHEMA)
-        return self.revisit(self.regroup(parcels, "bucket", _tally_bucket, _PARCEL_SCHEMA), inform, schema)
+        answers = self.regroup(parcels, "bucket", partial(_tally_bucket, widen=widen), _PARCEL_SCHEMA)
+        return self.revisit(answers, inform, schema)

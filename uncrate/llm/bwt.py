@@ -24,6 +24,7 @@ MAX_LENGTH = 254
 
 _CHUNK = 1 << 16
 _UNBOUNDED = 255
+_ALPHABET = np.arange(256, dtype=np.uint8)
 
 
 @dataclass(frozen=True)
@@ -36,22 +37,14 @@ class _Suffixes:
     with_next: np.ndarray
 
 
-class _Minima:
-    """The least of ``values[start:stop]`` for many ranges at once, from the minima of all power-of-two ranges."""
-
-    def __init__(self, values: np.ndarray):
-        self.width = len(values) + 1
-        table = np.full((len(values).bit_length() + 1, self.width), _UNBOUNDED, np.uint8)
-        table[1, :-1] = values
-        for level in range(2, len(table)):
-            half = 1 << (level - 2)
-            np.minimum(table[level - 1, :-half], table[level - 1, half:], out=table[level, :-half])
-        self.table = table.ravel()
-
-    def __call__(self, starts: np.ndarray | int, stops: np.ndarray | int) -> np.ndarray:
-        levels = np.frexp(np.float32(stops - starts))[1].astype(np.int64)
-        rows = levels * self.width
-        return np.minimum(self.table[rows + starts], self.table[rows + stops - (1 << levels >> 1)])
+def _minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The least of each ``values[start:stop]``. Going backwards spares ``reduceat`` the gaps between the ranges."""
+    order = starts.astype(np.uint16).argsort(kind="stable")[::-1]
+    bounds, least = np.empty(2 * len(order), np.intp), np.empty(len(order), np.int16)
+    bounds[::2], bounds[1::2] = starts[order], stops[order]
+    least[order] = np.minimum.reduceat(np.concatenate([values, values[:1]]), bounds)[::2]
+    least[starts == stops] = _UNBOUNDED
+    return least
 
 
 class _Census:
@@ -71,26 +64,33 @@ class _Census:
         self.last_inserted = np.full(256, -1)
 
     def read(self, symbols: np.ndarray, prefixes: np.ndarray, inserted: np.ndarray, n_before: int) -> None:
-        least, order = _Minima(prefixes), np.argsort(symbols, kind="stable")
-        bounds = np.append(np.searchsorted(symbols, np.arange(256, dtype=np.uint8), sorter=order), len(symbols))
-        present = np.flatnonzero(np.diff(bounds))
+        order, is_inserted = symbols.argsort(kind="stable"), np.zeros(len(symbols), bool)
+        is_inserted[inserted] = True
+        (slots,), who = is_inserted.take(order, mode="wrap").nonzero(), symbols[inserted].argsort(kind="stable")
+        bounds = np.zeros(257, np.intp)
+        bounds[1:] = symbols.searchsorted(_ALPHABET, "right", order)
+        counts, theirs, who = bounds[1:] - bounds[:-1], symbols[inserted[who]].astype(np.intp), n_before + who
+        (present,), ranks, is_last = counts.nonzero(), slots - bounds[theirs], slots + 1 == bounds[theirs + 1]
+
+        # The gaps on both sides of each inserted symbol, and between each symbol and both ends of the chunk.
+        ends = np.concatenate([slots, slots + ~is_last, bounds[present], bounds[present + 1] - 1])
+        starts, stops = order[ends - 1] + 1, order[ends] + 1
+        starts[-2 * len(present) : -len(present)], starts[-len(present) :] = 0, stops[-len(present) :]
+        stops[-len(present) :] = len(symbols)
+        least = _minima(prefixes, starts, stops)
+        back, onward = least[: 2 * len(slots)].reshape(2, -1)
+        until_first, since_last = least[2 * len(slots) :].reshape(2, -1)
+
         across = self.since_last.copy()
-        across[present] = np.minimum(across[present], least(0, order[bounds[present]] + 1))
+        across[present] = np.minimum(across[present], until_first)
         self.onward[self.last_inserted[present]] = across[present]
-
-        is_inserted = np.zeros(len(symbols), bool)
-        is_inserted[inserted] = True
-        slots = np.flatnonzero(is_inserted.take(order))
-        at, who = order[slots], n_before + np.argsort(symbols[inserted], kind="stable")
-        theirs = symbols[at].astype(np.int64)
-        ranks, is_last = slots - bounds[theirs], slots + 1 == bounds[theirs + 1]
         self.ranks[who] = self.counts[theirs] + ranks
-        self.back[who] = np.where(ranks == 0, across[theirs], least(order[slots - (ranks > 0)] + 1, at + 1))
-        self.onward[who] = np.where(is_last, np.int16(-1), least(at + 1, order[slots + ~is_last] + 1))
+        self.back[who] = np.where(ranks == 0, across[theirs], back)
+        self.onward[who] = np.where(is_last, -1, onward)
 
-        self.counts += np.diff(bounds)
+        self.counts += counts
         self.since_last = np.minimum(self.since_last, prefixes.min())
-        self.since_last[present] = least(order[bounds[present + 1] - 1] + 1, len(symbols))
+        self.since_last[present] = since_last
         self.last_inserted[present] = -1
         self.last_inserted[theirs[is_last]] = who[is_last]
 
@@ -118,12 +118,12 @@ def _merged(
         inserted = suffixes.positions[first:last] - start
         is_old = np.ones(stop - start, bool)
         is_old[inserted] = False
-        entries = np.empty(stop - start, np.uint16)
-        entries[is_old] = np.frombuffer(source.read(2 * (len(entries) - len(inserted))), np.uint16)
+        entries = np.empty(stop - start, "<u2")
+        entries[is_old] = np.frombuffer(source.read(2 * (len(entries) - len(inserted))), "<u2")
         before, prefixes = entries.view(np.uint8).reshape(-1, 2).T
         prefixes[suffixes.positions[preceding:followed] + 1 - start] = suffixes.with_next[preceding:followed]
         before[inserted], prefixes[inserted] = symbols[first:last], suffixes.with_previous[first:last]
-        census.read(before.copy(), prefixes.copy(), inserted, first)
+        census.read(entries.astype(np.uint8), (entries >> 8).astype(np.uint8), inserted, first)
         yield entries
 
 

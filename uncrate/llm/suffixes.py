@@ -7,8 +7,9 @@ such a way that equal windows of bytes always meet in one:
 1. Each window has an *anchor*, a stretch inside it that only its own bytes decide. Neighbours mostly share theirs.
 2. A window whose anchor is in no other document cannot repeat, and stays at home.
 3. The other windows go to a collection that only their anchor decides, which sorts its suffixes (``llm.bwt``).
-4. An anchor of very many documents is spread over several collections. The first occurrences of each window in those
-   then meet in further heats, dealt by the window's own bytes, until one is left.
+4. An anchor of many documents is spread over several collections, its *heats*. The first occurrences of each window in
+   those then meet in one collection, still in pieces. Where the heats are too many for that, they travel as single
+   windows to further heats, dealt by the window's own bytes, until one is left.
 """
 
 from __future__ import annotations
@@ -34,14 +35,17 @@ _PIECE_WINDOWS = 80
 _STRETCH_BYTES = 4096
 _SCAN_WINDOWS = 65000
 _HEATS_PER_HEAT = 256
+_LABELS_PER_BLOCK = 256
 
 # A piece of a document with the places in its block where it starts; or, without a piece, spans to remove from a block.
+# Pieces that follow each other travel as one, with a byte of ``cuts`` for the number of windows in each.
 _ROW = pa.schema({
     "collection": pa.int32(),
     "block": pa.int32(),
     "rank": pa.int64(),
     "piece": pa.binary(),
-    "is_heat": pa.bool_(),
+    "cuts": pa.binary(),
+    "n_heats": pa.int32(),
     "starts": pa.list_(pa.int64()),
     "ends": pa.list_(pa.int64()),
 })
@@ -78,8 +82,9 @@ def _anchor_places(lanes: np.ndarray, n_places: int, probe_bytes: int) -> np.nda
     return lowest - np.uint32(n_places) * (lowest - positions[: len(lowest)] >= n_places)
 
 
-def _anchors(block: Block, window: int) -> _Anchors:
-    texts, n_places = block.texts, (window - 4) // 2
+def _anchor_runs(texts: Texts, window: int) -> tuple[np.ndarray, ...]:
+    """Key, text, first window and stop of each run of windows with one anchor, in order."""
+    n_places = (window - 4) // 2
     lanes, n_windows = eight_bytes(texts.data), len(texts.data) - window + 1
     is_border = np.zeros(len(lanes), bool)
     is_border[texts.offsets] = is_border[np.maximum(texts.offsets - window + 1, 0)] = True
@@ -93,10 +98,18 @@ def _anchors(block: Block, window: int) -> _Anchors:
     stops, rows = np.append(firsts, n_windows)[1:], owners_of(firsts, texts.offsets)
     is_inside = firsts + window <= texts.offsets[rows + 1]
     firsts, stops, places, rows = firsts[is_inside], stops[is_inside], places[is_inside], rows[is_inside]
+    return hash_spans(texts.data, places, places + window - n_places + 1), rows, firsts, stops
+
+
+def _anchors(block: Block, window: int) -> _Anchors:
+    keys, rows, firsts, stops = _anchor_runs(block.texts, window)
     # Anchors that lie close together get the same label, so a copied passage travels to one collection in long pieces.
-    stretches = mix(block.ranks)[rows].view(np.int64) + (firsts - texts.offsets[rows]) // _STRETCH_BYTES
-    keys = hash_spans(texts.data, places, places + window - n_places + 1)
-    return _Anchors(keys, rows, pick(stretches, 1 << 32), firsts, stops)
+    stretches = mix(block.ranks)[rows].view(np.int64) + (firsts - block.texts.offsets[rows]) // _STRETCH_BYTES
+    return _Anchors(keys, rows, pick(stretches, _LABELS_PER_BLOCK), firsts, stops)
+
+
+def _corpus_labels(blocks: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    return pick(blocks.astype(np.int64) * _LABELS_PER_BLOCK + labels, 1 << 32)
 
 
 def _cut_pieces(
@@ -112,20 +125,36 @@ def _cut_pieces(
     keys, rows, firsts, stops = (part[shared] for part in (anchors.keys, anchors.rows, anchors.firsts, anchors.stops))
     n_heats = 1 << np.ceil(np.log2(np.maximum(n_documents[shared] / heat_size, 1))).astype(np.int64)
     collections = (pick(labels[shared], n_collections) + pick(block.number << 32 | rows, n_heats)) % n_collections
+    departs = changes(collections, n_heats)
+    departs[1:] |= firsts[1:] != stops[:-1]
     # Cuts follow the content, so that copies of a passage give equal pieces, which are sorted only once.
-    begins = changes(collections, n_heats > 1) | (changes(keys) & (keys % 4 == 0))
-    begins[1:] |= firsts[1:] != stops[:-1]
-    leaders, stops = np.flatnonzero(begins), stops[np.roll(begins, -1)]
-    run, part = spread(-((firsts[leaders] - stops) // _PIECE_WINDOWS))
-    leaders = leaders[run]
-    starts = firsts[leaders] + part * _PIECE_WINDOWS
+    begins = departs | (changes(keys) & (keys % 4 == 0))
+    n_windows = stops[np.roll(begins, -1)] - firsts[begins]
+    run, part = spread(-(-n_windows // _PIECE_WINDOWS))
+    cuts = np.minimum(n_windows[run] - part * _PIECE_WINDOWS, _PIECE_WINDOWS).astype(np.uint8)
+    bounds = np.append(np.flatnonzero(departs[begins][run] & (part == 0)), len(cuts))
+    return _rows(
+        collection=collections[departs],
+        block=np.full(len(bounds) - 1, block.number),
+        rank=block.ranks[rows[departs]],
+        piece=excerpts(block.texts.data, firsts[departs], stops[np.roll(departs, -1)] + window - 1),
+        cuts=excerpts(cuts, bounds[:-1], bounds[1:]),
+        n_heats=n_heats[departs],
+        starts=lists(np.arange(len(bounds)), firsts[departs]),
+    )
+
+
+def _taken_apart(joined: pa.Table, window: int) -> pa.Table:
+    """A row for each of the overlapping pieces that travelled as one."""
+    texts, cuts = Texts.of(joined["piece"]), Texts.of(joined["cuts"])
+    rows, n_windows = spread(cuts.lengths)[0], cuts.data.astype(np.int64)
+    before = offsets_of(n_windows)
+    shifts = before[:-1] - before[cuts.offsets[rows]]
+    at = texts.offsets[rows] + shifts
     return _rows(
-        collection=collections[leaders],
-        block=np.full(len(starts), block.number),
-        rank=block.ranks[rows[leaders]],
-        piece=excerpts(block.texts.data, starts, np.minimum(starts + _PIECE_WINDOWS, stops[run]) + window - 1),
-        is_heat=n_heats[leaders] > 1,
-        starts=lists(np.arange(len(starts) + 1), starts),
+        **{name: joined[name].to_numpy()[rows] for name in ("collection", "block", "rank", "n_heats")},
+        piece=excerpts(texts.data, at, at + n_windows + window - 1),
+        starts=lists(np.arange(len(rows) + 1), _places(joined, rows, shifts)[1]),
     )
 
 
@@ -133,14 +162,21 @@ def _window_classes(pieces: Texts, window: int, scratch_folder: str) -> np.ndarr
     """A number for each window of each distinct piece in turn, which is equal exactly where the windows are.
 
     The suffixes that begin with the same window are neighbours in sorted order, with common prefixes that long.
-    The winners of heats are single windows already, which leaves nothing to sort.
+    Single windows leave nothing to sort, and nor does a piece whose anchors occur nowhere else.
     """
-    if pieces.lengths.max() == window:
-        return np.arange(len(pieces))
-    order = sort_suffixes(pieces, scratch_folder)
-    class_at = np.cumsum(order.common < window, dtype=np.int32)
     offsets = offsets_of(pieces.lengths - window + 1)
-    classes, slots, stops, positions = np.empty(offsets[-1], np.int32), offsets[:-1], offsets[1:], order.whole
+    classes = np.arange(offsets[-1], dtype=np.int32)
+    if len(classes) == len(pieces):
+        return classes
+    keys, rows, _, _ = _anchor_runs(pieces, window)
+    _, anchors, n_uses = np.unique(keys, return_inverse=True, return_counts=True)
+    overlaps = np.bincount(rows[n_uses[anchors] > 1], minlength=len(pieces)) > 0
+    if not overlaps.any():
+        return classes
+    overlapping = Texts(pieces.data[np.repeat(overlaps, pieces.lengths)], offsets_of(pieces.lengths[overlaps]))
+    order = sort_suffixes(overlapping, scratch_folder)
+    class_at = len(classes) + np.cumsum(order.common < window, dtype=np.int32)
+    slots, stops, positions = offsets[:-1][overlaps], offsets[1:][overlaps], order.whole
     while len(slots):
         classes[slots] = class_at[positions]
         goes_on = slots + 1 < stops
@@ -156,20 +192,46 @@ def _places(pieces: pa.Table, rows: np.ndarray, shifts: np.ndarray) -> tuple[np.
 
 
 def _spans_to_remove(pieces: pa.Table, rows: np.ndarray, shifts: np.ndarray, window: int) -> pa.Table:
-    """One row per block for these windows, which are in order; the pieces are in order of block."""
+    """One row per block for these windows, which are in order; those that follow each other become one span."""
     firsts = np.flatnonzero(changes(rows, shifts - np.arange(len(shifts))))
     runs, starts = _places(pieces, rows[firsts], shifts[firsts])
-    ends = starts + np.diff(firsts, append=len(rows))[runs] + window - 1
-    blocks, counts = np.unique(pieces["block"].to_numpy()[rows[firsts[runs]]], return_counts=True)
-    offsets = offsets_of(counts)
-    return _rows(collection=blocks, block=blocks, starts=lists(offsets, starts), ends=lists(offsets, ends))
+    # Each block has a lane of its own on one number line. Windows of different texts never follow each other.
+    starts += pieces["block"].to_numpy()[rows[firsts[runs]]].astype(np.int64) << 32
+    starts, stops = merge_spans(starts, starts + np.diff(firsts, append=len(rows))[runs])
+    blocks, counts = np.unique(starts >> 32, return_counts=True)
+    starts, ends = (lists(offsets_of(counts), places & 0xFFFFFFFF) for places in (starts, stops + window - 1))
+    return _rows(collection=blocks, block=blocks, starts=starts, ends=ends)
+
+
+def _finalists(pieces: pa.Table, rows: np.ndarray, shifts: np.ndarray, window: int, n_collections: int) -> pa.Table:
+    """These windows, which are in order, as pieces for the one collection that their anchor decides."""
+    used, slots = np.unique(rows, return_inverse=True)
+    texts = Texts.of(pieces["piece"].take(used))
+    keys, _, firsts, _ = _anchor_runs(texts, window)
+    at = texts.offsets[slots] + shifts
+    collections = pick(keys, n_collections)[owners_of(at, firsts)]
+    firsts = np.flatnonzero(changes(collections, at - np.arange(len(at))))
+    n_windows, offsets = np.diff(firsts, append=len(at)), np.arange(len(firsts) + 1)
+    return _rows(
+        collection=collections[firsts],
+        **{name: pieces[name].to_numpy()[rows[firsts]] for name in ("block", "rank")},
+        piece=excerpts(texts.data, at[firsts], at[firsts] + n_windows + window - 1),
+        cuts=excerpts(n_windows.astype(np.uint8), offsets[:-1], offsets[1:]),
+        n_heats=np.ones(len(firsts), np.int32),
+        starts=lists(offsets, _places(pieces, rows[firsts], shifts[firsts])[1]),
+    )
 
 
-def _search(rows: pa.Table, window: int, scratch_folder: str, n_collections: int, n_next_heats: int) -> pa.Table:
+def _search(rows: pa.Table, window: int, scratch_folder: str, n_collections: int) -> pa.Table:
     """Mark the windows of a collection that an earlier document has there, and send on the winners of heats."""
-    settled, pieces = rows.filter(pc.is_null(rows["piece"])), rows.filter(pc.is_valid(rows["piece"])).sort_by("block")
-    if not len(pieces):
-        return settled
+    is_joined, is_settled = rows["cuts"].is_valid().to_numpy(), rows["piece"].is_null().to_numpy()
+    # Single windows have other anchors than the pieces have, so the two kinds need not meet.
+    kinds = {False: _taken_apart(rows.filter(is_joined), window), True: rows.filter(~is_joined & ~is_settled)}
+    found = (_compete(kind, single, window, scratch_folder, n_collections) for single, kind in kinds.items() if kind)
+    return pa.concat_tables([rows.filter(is_settled).cast(_ROW), *found])
+
+
+def _compete(pieces: pa.Table, are_single: bool, window: int, scratch_folder: str, n_collections: int) -> pa.Table:
     encoded = pieces["piece"].combine_chunks().dictionary_encode()
     distinct, which = Texts.of(encoded.dictionary), encoded.indices.to_numpy()
     n_windows = distinct.lengths - window + 1
@@ -182,22 +244,27 @@ def _search(rows: pa.Table, window: int, scratch_folder: str, n_collections: int
     is_repeat = earliest[classes] < ranks
     spans = _spans_to_remove(pieces, owners[is_repeat], shifts[is_repeat], window)
 
-    winners = np.flatnonzero(pieces["is_heat"].to_numpy()[owners] & ~is_repeat)
+    n_heats = pieces["n_heats"].to_numpy()
+    winners = np.flatnonzero((n_heats > 1)[owners] & ~is_repeat)
+    goes_single = (n_heats[owners[winners]] > _HEATS_PER_HEAT) | are_single
+    winners, others = winners[goes_single], winners[~goes_single]
+    finalists = _finalists(pieces, owners[others], shifts[others], window, n_collections)
     winners = winners[np.argsort(classes[winners], kind="stable")]
     firsts = np.flatnonzero(changes(classes[winners], blocks[owners[winners]]))
     places_of, places = _places(pieces, owners[winners], shifts[winners])
     leaders = winners[firsts]
     at = distinct.offsets[which[owners[leaders]]] + shifts[leaders]
+    n_next_heats = -(-np.minimum(n_heats[owners[leaders]], n_collections) // _HEATS_PER_HEAT)
     heat = pieces["collection"][0].as_py() % n_next_heats
     advancing = _rows(
         collection=(pick(hash_spans(distinct.data, at, at + window), n_collections) + heat) % n_collections,
         block=blocks[owners[leaders]],
         rank=ranks[leaders],
         piece=excerpts(distinct.data, at, at + window),
-        is_heat=np.full(len(leaders), n_next_heats > 1),
+        n_heats=n_next_heats,
         starts=lists(np.append(np.searchsorted(places_of, firsts), len(places)), places),
     )
-    return pa.concat_tables([settled.cast(_ROW), spans, advancing])
+    return pa.concat_tables([spans, finalists, advancing])
 
 
 def _remove(block: Block, spans: pa.Table) -> pa.Table:
@@ -235,9 +302,10 @@ def remove_repeated_bytes(
     sizes = {"window": window_bytes, "n_collections": blocks.count}
     search = partial(_search, scratch_folder=scratch_path(documents.sparkSession, "suffixes"), **sizes)
     cut = partial(_cut_pieces, heat_size=heat_size, **sizes)
-    rows, n_heats = blocks.with_shared(partial(_anchors, window=window_bytes), cut, schema), blocks.count
+    rows = blocks.with_shared(partial(_anchors, window=window_bytes), cut, schema, _corpus_labels)
+    n_heats = blocks.count
     while n_heats > 1:
         n_heats = -(-n_heats // _HEATS_PER_HEAT)
-        rows = blocks.regroup(rows, "collection", partial(search, n_next_heats=n_heats), schema)
-    rows = blocks.regroup(rows, "collection", partial(search, n_next_heats=1), schema)
+        rows = blocks.regroup(rows, "collection", search, schema)
+    rows = blocks.regroup(rows, "collection", search, schema)
     return blocks.revisit(rows.select("block", "starts", "ends"), _remove, _RESULT)
