@@ -13,7 +13,7 @@ from tests.brute_force import grouped
 from tests.brute_force import text as expected_text
 from tests.brute_force.catalog import spot_checks
 from tests.builders import CATALOG_SCHEMA, NOON, archive, image, meta, series_archive, write_tree
-from tests.compare import assert_same_rows, assert_unique_rowids
+from tests.compare import assert_same_rows, assert_unique_rowids, shuffled_bytes
 from uncrate import cli
 from uncrate.analysis.headers import with_spot_checks
 from uncrate.functions.paths import top_folder
@@ -327,3 +327,12 @@ def test_command_line(spark, tmp_path, table, quarantine, capsys):
     cli.main(["watch-text", f"{root}/t", str(tmp_path / "watched"), str(tmp_path / "checkpoint")])
     for folder in (out, tmp_path / "watched"):
         assert read_lines(spark, str(folder)).collect() == [("c.zip, m hello",)]
+
+
+def test_only_the_headers_of_reloaded_paths_are_shuffled_to_find_the_latest(spark):
+    # Made-up headers that do not compress.
+    paths = [*(f"a.zip::{number}.dcm" for number in range(300)), "a.zip::7.dcm", None, None]
+    rows = [(path, hashlib.shake_128(b"%d" % number).hexdigest(1000)) for number, path in enumerate(paths)]
+    latest = upkeep.without_superseded(saved_rows(spark, *rows)).select("path", "meta")
+    assert_same_rows(latest, dict(rows).items())
+    assert 0 < shuffled_bytes(latest) < 20 * 2000

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import grouped
 from tests.brute_force.catalog import merged_groups, nearest_root, similar_pairs
-from tests.compare import assert_same_rows, physical_plan
+from tests.compare import assert_same_rows, physical_plan, shuffled_bytes
 from uncrate.filesystem import path_status
 from uncrate.operators import graph, kmeans, similarity, skew
 from uncrate.operators.ordering import in_sequence, with_position
@@ -67,6 +67,13 @@ def test_rows_without_a_partner_are_dropped_before_any_shuffle(spark, skewed, mo
     assert to_shuffle.count() < 100 and "BroadcastHashJoin" in physical_plan(to_shuffle)
 
 
+def test_rows_without_a_partner_are_kept_without_a_shuffle(spark):
+    rows = spark.range(5000).selectExpr("nullif(id, 1) AS id", "sha2(string(id), 512) AS payload")
+    kept = narrowed_join(rows, store(spark.range(0, 5000, 500)), "id", "left_anti")
+    assert_same_rows(kept, [row for row in rows.collect() if row.id is None or row.id % 500])
+    assert 0 < shuffled_bytes(kept) < 500 * 128
+
+
 def test_a_key_that_is_hot_on_either_side_is_paired_by_many_tasks(spark):
     left = spark.range(0, 103, 1, 1).selectExpr("greatest(id, 99) AS key", "id AS a")
     right = spark.range(0, 4100, 1, 1).selectExpr("IF(id < 40, 99, IF(id < 4090, 100, 101)) AS key", "id")
