@@ -1,8 +1,10 @@
 """Opening archives and sharing out their members."""
 
 import io
+import tracemalloc
 import zipfile
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -110,3 +112,23 @@ def test_a_probe_stops_at_the_first_sound_image():
     content = archive(("1.dcm", b""), ("2.dcm", image()), ("3.dcm", b""), ("4.dcm", image()))
     outcomes = decode_file("a.zip", io.BytesIO(content), FirstImageDecoder({}), strict=False)
     assert [entry_no for entry_no, *_ in outcomes] == [0, 1, 2]
+
+
+def peak_python_bytes(spark, monkeypatch, contents: list[bytes], decoder: Decoder) -> tuple[int, int]:
+    """The rows that a task gives for one batch of archives, and the most that its Python objects take meanwhile."""
+    files = spark.createDataFrame([], "path string, length bigint, content binary")
+    monkeypatch.setattr(type(files), "mapInArrow", lambda frame, task, _: tasks.append(task) or frame)
+    tasks, paths = [], [f"{number}.zip" for number in range(len(contents))]
+    expand_members(files, decoder)
+    batch = pa.record_batch({"path": paths, "length": list(map(len, contents)), "content": contents})
+    tracemalloc.start()
+    try:
+        return sum(map(len, tasks[0]([batch]))), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_task_copies_one_archive_at_a_time(spark, monkeypatch):
+    content = archive(("a.txt", b"line"), ("b.bin", bytes(200_000)), method=zipfile.ZIP_STORED)
+    n_rows, peak = peak_python_bytes(spark, monkeypatch, [content] * 100, Decoder(".txt"))
+    assert n_rows == 200 and peak < 10 * len(content)
