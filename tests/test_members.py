@@ -132,3 +132,9 @@ def test_a_task_copies_one_archive_at_a_time(spark, monkeypatch):
     content = archive(("a.txt", b"line"), ("b.bin", bytes(200_000)), method=zipfile.ZIP_STORED)
     n_rows, peak = peak_python_bytes(spark, monkeypatch, [content] * 100, Decoder(".txt"))
     assert n_rows == 200 and peak < 10 * len(content)
+
+
+def test_a_task_holds_few_decoded_rows_at_a_time(spark, monkeypatch):
+    content = archive(*((f"{number}.txt", bytes(100_000)) for number in range(400)))
+    n_rows, peak = peak_python_bytes(spark, monkeypatch, [content], Decoder(".txt"))
+    assert n_rows == 401 and peak < 50 * 100_000
