@@ -13,11 +13,12 @@ from tests.brute_force import grouped
 from tests.brute_force import text as expected_text
 from tests.brute_force.catalog import spot_checks
 from tests.builders import CATALOG_SCHEMA, NOON, archive, image, meta, series_archive, write_tree
-from tests.compare import assert_same_rows, assert_unique_rowids, shuffled_bytes
+from tests.compare import assert_same_rows, assert_unique_rowids, rows_read, shuffled_bytes
 from uncrate import cli
 from uncrate.analysis.headers import with_spot_checks
 from uncrate.functions.paths import top_folder
 from uncrate.jobs import exports, ingest, transactions, updates, upkeep, views
+from uncrate.operators.skew import BROADCAST_SETTING
 from uncrate.plans.data import SCHEMAS, tolerant_scan
 from uncrate.sinks.folders import read_lines
 from uncrate.sinks.tables import Layout, read_table, replace_table, set_property, table_layout
@@ -150,6 +151,47 @@ def test_a_refresh_touches_only_what_changed(spark, tmp_path, table, quarantine,
     assert_unique_rowids(read_table(spark, table))
 
 
+@pytest.mark.parametrize("settings", [{}, {BROADCAST_SETTING: "-1"}])
+def test_a_refresh_reads_untouched_partitions_once(spark, tmp_path, table, quarantine, configure, settings):
+    configure(settings)
+    paths = ["small/a.zip::old.dcm", *(f"large/b.zip::{number}.dcm" for number in range(2000))]
+    rows = saved_rows(spark, *((path, "{}") for path in paths)).withColumn("collection", top_folder(F.col("path")))
+    replace_table(rows, table, layout=Layout(partition_by=["collection"]))
+    root = write_tree(tmp_path, {"small/a.zip": series_archive(1, 1)}, NOON + DAY)
+    files = list_files(spark, root, base=root)
+    assert 2000 < rows_read(spark, lambda: updates.ingest_incrementally(files, table, quarantine)) < 2200
+    assert paths_in(spark, table) == sorted(["small/a.zip::1.dcm", *paths[1:]])
+
+
+@pytest.mark.parametrize("partition_by", [[], ["collection"], ["collection", "ingested_at"]])
+def test_a_refresh_judges_an_archive_by_its_rows_in_all_partitions(spark, tmp_path, table, quarantine, partition_by):
+    kept = [
+        (1, "same.zip::1.dcm", "{}", "x", NOON - DAY), (1, "same.zip::2.dcm", None, None, NOON + DAY),
+        (None, "broken.zip::1.dcm", "", "x", None), (90, None, "{}", "x", NOON), (-5, "", "{}", "z", NOON),
+    ] * 2
+    stale = [
+        (2, "changed.zip::old.dcm", "{}", "x", NOON - DAY), (2, "changed.zip::old.dcm", "{}", "y", None),
+        (3, "changed.zip::a::b.dcm", "{}", None, NOON - DAY), (4, "undated.zip::old.dcm", "{}", "y", None),
+    ]
+    saved = spark.createDataFrame(kept + stale, CATALOG_SCHEMA)
+    replace_table(saved, table, layout=Layout(partition_by=partition_by))
+    archives = {f"{name}.zip": series_archive(7, 1) for name in ("same", "changed", "undated")}
+    # The damaged archive is made up for the test.
+    root = write_tree(tmp_path, {**archives, "broken.zip": b"made-up junk"})
+    assert updates.ingest_incrementally(list_files(spark, root, base=root), table, quarantine) == (3, 90)
+    rows, is_loaded = read_table(spark, table).select(saved.columns), F.zeroifnull("rowid") > 90
+    assert_same_rows(rows.where(~is_loaded), kept)
+    assert_same_rows(rows.where(is_loaded).select("path"), [("changed.zip::7.dcm",), ("undated.zip::7.dcm",)])
+    assert_unique_rowids(rows.where(is_loaded))
+
+
+@pytest.mark.parametrize(("rowids", "last"), [([], 0), ([None], 0), ([-3], 0), ([None, 7, 7], 7)])
+def test_a_refresh_without_files_still_tells_the_last_row_id(spark, tmp_path, table, quarantine, rowids, last):
+    rows = [(rowid, "a.zip::1.dcm", "{}", None, None) for rowid in rowids]
+    replace_table(spark.createDataFrame(rows, CATALOG_SCHEMA), table, layout=Layout(partition_by=["collection"]))
+    assert updates.ingest_incrementally(list_files(spark, str(tmp_path)), table, quarantine) == (0, last)
+
+
 @pytest.mark.parametrize("layout", [Layout(), Layout(partition_by=["collection"])])
 def test_a_half_finished_append_is_done_again(spark, tmp_path, table, quarantine, layout):
     replace_table(saved_rows(spark, ("a.zip::1.dcm", "{}"), ("b.zip::1.dcm", "{}")), table, layout=layout)

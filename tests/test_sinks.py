@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_read
 from uncrate.filesystem import path_status, qualify
 from uncrate.scratch import materialize, scratch_path, scratch_scope, shared_folder, store
 from uncrate.sinks import tables
@@ -61,6 +61,32 @@ def test_a_stopped_replacement_of_partitions_is_finished_by_the_next_reader(spar
     assert_same_rows(read_table(spark, table), [(4, "a"), (2, "b")])
 
 
+def test_a_saved_change_of_partitions_is_read_once(spark, table):
+    rows = spark.createDataFrame([(number, number % 3) for number in range(3000)], "id int, part int")
+    replace_table(rows, table, layout=Layout(partition_by=["part"]))
+    wanted, listed = rows.where("part > 0"), rows.select("part").distinct()
+    assert 2000 <= rows_read(spark, lambda: tables.replace_partitions(wanted, table, listed)) < 2100
+    assert_same_rows(read_table(spark, table), wanted.collect())
+
+
+def test_only_listed_partitions_that_get_no_row_are_dropped(spark, table):
+    schema = "id int, part string, number int"
+    old = spark.createDataFrame([(1, "a", 1), (2, "a", None), (3, None, 1), (4, None, 2), (5, "it's/=", 1)], schema)
+    replace_table(old, table, layout=Layout(partition_by=["part", "number"]))
+    listed = old.union(old).where("id > 1").drop("id")
+    tables.replace_partitions(spark.createDataFrame([(6, None, 1), (7, "b", 1)], schema), table, listed)
+    assert_same_rows(read_table(spark, table), [(1, "a", 1), (6, None, 1), (7, "b", 1)])
+    tables.replace_partitions(old.limit(0), table, old.drop("id"))
+    assert_same_rows(read_table(spark, table), [(7, "b", 1)])
+
+
+def test_rows_with_the_empty_text_fill_the_null_partition(spark, table):
+    old = spark.createDataFrame([(1, None)], "id int, part string")
+    replace_table(old, table, layout=Layout(partition_by=["part"]))
+    tables.replace_partitions(spark.sql("SELECT 2 AS id, '' AS part"), table, old.drop("id"))
+    assert_same_rows(read_table(spark, table), [(2, None)])
+
+
 def test_a_failed_write_leaves_the_old_rows(spark, table):
     replace_table(spark.range(3), table)
     with pytest.raises(Exception, match="made-up failure"):
