study_header_conflicts: shuffle each path once for all tags

Symptom: Looking for conflicting headers shuffled about three times the size of the table it read.
Evidence: Each image became one row per checked tag before the first shuffle, and two shuffles carried its path. On a 400,000-row table those two wrote 100 of 122 MB, and the first was read twice.
Fix: Gather a path's texts for all tags in one row, count the paths of a study that hold the same texts, and only then split by tag. Nothing is broadcast, and a large study is still spread over tasks by path.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 500 -> 396 s, shuffle 1.87 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 403 -> 71 MB; at 6 GB of input CPU 2479 -> 1503 s, shuffle 13.36 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 2.10 GB, longest task 51 -> 47 s, peak JVM execution memory of a task 537 -> 117 MB; with hot keys, at 1 GB of input CPU 570 -> 399 s, shuffle 1.87 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 403 -> 71 MB.

@@ -36,27 +36,24 @@ def study_timeline(catalog: DataFrame) -> DataFrame:
 
 def find_conflicts(catalog: DataFrame, checked_tags: Sequence[str] = STUDY_WIDE_TAGS) -> DataFrame:
     """Studies whose images disagree on a tag, with the commonest value and the number of paths that hold another."""
-    checked = F.array(*(F.struct(F.lit(tag).alias("tag"), header.text(tag).alias("text")) for tag in checked_tags))
-    claims = (
-        header.parsable(catalog)
-        .select(header.text(tags.STUDY_UID).alias("study_uid"), "path", checked.alias("checked"))
-        .select("study_uid", "path", F.inline("checked"))
-        .dropna()
-        .distinct()
+    checked = list(dict.fromkeys(checked_tags))
+    images = header.parsable(catalog).select(
+        header.text(tags.STUDY_UID).alias("study_uid"), "path", *(header.text(tag).alias(tag) for tag in checked)
+    )
+    # Paths are the bulk of the data, so each is shuffled once for all tags, and from then on only counted.
+    paths = images.dropna(subset=["study_uid", "path"]).groupBy("study_uid", "path").agg(
+        *(F.sort_array(F.collect_set(tag)).alias(tag) for tag in checked)
     )
+    alike = paths.groupBy("study_uid", *checked).agg(F.count("*").alias("n_alike"))
+    by_tag = alike.unpivot(["study_uid", "n_alike"], checked, "tag", "texts")
+    claims = by_tag.select("*", F.posexplode("texts").alias("position", "text"))
     # A path dissents unless it is loyal to the commonest text: the only one that it ever held. Each path is
     # counted once, under its smallest text, so the dissenters follow by subtraction and no join is needed.
-    paths = claims.groupBy("study_uid", "tag", "path").agg(
-        F.min("text").alias("text"), (F.count("*") == 1).alias("is_loyal")
-    )
-    texts = (
-        claims.unionByName(paths, allowMissingColumns=True)
-        .groupBy("study_uid", "tag", "text")
-        .agg(
-            F.count_if(F.col("is_loyal").isNull()).alias("n_holders"),
-            F.count("is_loyal").alias("n_paths"),
-            F.count_if("is_loyal").alias("n_loyal"),
-        )
+    n_alike = F.col("n_alike")
+    texts = claims.groupBy("study_uid", "tag", "text").agg(
+        F.sum(n_alike).alias("n_holders"),
+        F.sum(F.when(F.col("position") == 0, n_alike).otherwise(0)).alias("n_paths"),
+        F.sum(F.when(F.size("texts") == 1, n_alike).otherwise(0)).alias("n_loyal"),
     )
     commonest = F.min(F.struct(-F.col("n_holders"), "text", "n_loyal"))
     studies = texts.groupBy("study_uid", "tag").agg(
